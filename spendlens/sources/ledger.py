@@ -1,0 +1,153 @@
+"""The stored ledger: one row per paid invoice line, with no key, so equal rows are all real."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendlens.functions.dates import month_starts, whole_months
+from spendlens.functions.parsing import parse_amount, parse_date
+from spendlens.schema import (
+    CHUNK_FIELDS,
+    FIELD_TYPES,
+    FIELDS,
+    INPUT_SCHEMAS,
+    REQUIRED_FIELDS,
+    header_spellings,
+)
+from spendlens.sources import files
+from spendlens.sources.table import Table
+
+_TEXT_PARSERS = {"paid_on": parse_date, "amount": parse_amount}
+
+
+def conform_ledger(rows: DataFrame) -> DataFrame:
+    """Give a table the ledger's field names and types, keeping any other columns.
+
+    Columns may carry the field names or the export headers in any of their spellings. A missing
+    vendor or invoice column is filled with nulls; any other missing field raises ``ValueError``.
+    """
+    columns = {name.strip(" "): name for name in reversed(rows.columns)}
+    found = {}
+    for field in FIELDS:
+        spellings = [name for name in (field, *header_spellings(field)) if name in columns]
+        if spellings:
+            found[field] = columns[spellings[0]]
+    if missing := [field for field in REQUIRED_FIELDS if field not in found]:
+        raise ValueError(f"The ledger has no column for: {', '.join(missing)}")
+
+    types = dict(rows.dtypes)
+    converted = {
+        field: _convert(field, types.get(found.get(field)))
+        for field, wanted in FIELD_TYPES.items()
+        if types.get(found.get(field)) != wanted
+    }
+    if renamed := {name: field for field, name in found.items() if name != field}:
+        rows = rows.withColumnsRenamed(renamed)
+    return rows.withColumns(converted) if converted else rows
+
+
+def _convert(field: str, stored_type: str | None) -> Column:
+    if stored_type is None:
+        return F.lit(None).cast(FIELD_TYPES[field])
+    if stored_type == "string":
+        return _TEXT_PARSERS[field](field)
+    return F.col(field).try_cast(FIELD_TYPES[field])
+
+
+def require_chunks(ledger: DataFrame) -> None:
+    """Raise ``ValueError`` unless the six fields and the chunk window have their declared types."""
+    types = dict(ledger.dtypes)
+    declared = FIELD_TYPES | dict.fromkeys(CHUNK_FIELDS, "date")
+    if wrong := [f"{name} {kind}" for name, kind in declared.items() if types.get(name) != kind]:
+        raise ValueError(f"The ledger needs these columns: {', '.join(wrong)}")
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ledger that a job has published, or any plain Parquet file or folder of lines."""
+    stored = MonthlyLedger(spark, path)
+    if stored.exists():
+        return stored.read()
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no ledger at {path}; load or backfill one first")
+    return conform_ledger(spark.read.parquet(path))
+
+
+class MonthlyLedger:
+    """A ledger stored by ``part_month``, the month of the export that delivered each line.
+
+    Lines have no key, so the only safe way to load a day again is to replace its whole month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.table = Table(spark, path, partition_by="part_month")
+
+    def exists(self) -> bool:
+        """Whether a ledger has been published here."""
+        return self.table.exists()
+
+    def adopt(self, source_path: str) -> "MonthlyLedger":
+        """Start from an existing ledger without copying or changing it.
+
+        Its lines are read where they lie, except for the months that are replaced later on.
+        """
+        source = _with_month(read_ledger(self.spark, source_path))
+        self.table.overwrite(source.limit(0), adopted=source_path, replaced=[])
+        return self
+
+    def read(self) -> DataFrame:
+        """All current lines."""
+        lines, notes = self.table.read_with_notes()
+        if not notes.get("adopted"):
+            return lines
+        adopted = read_ledger(self.spark, notes["adopted"])
+        day = _month_source(adopted)
+        for first, last in notes["replaced"]:
+            adopted = adopted.where(f"{day} IS NULL OR {day} < '{first}' OR {day} > '{last}'")
+        return _with_month(adopted).unionByName(lines, allowMissingColumns=True)
+
+    def read_or_empty(self) -> DataFrame:
+        """All current lines, or none if the ledger has not been published yet."""
+        if self.exists():
+            return self.read()
+        return _with_month(self.spark.read.schema(INPUT_SCHEMAS["ledger_lines"]).parquet())
+
+    def overwrite(self, lines: DataFrame) -> None:
+        """Replace the whole ledger."""
+        self.table.overwrite(_by_month(lines), adopted=None, replaced=[])
+
+    def append(self, lines: DataFrame, **notes) -> None:
+        """Add lines to their months."""
+        self.table.append(_by_month(lines), **notes)
+
+    def replace_months(self, lines: DataFrame, start: date, end: date) -> None:
+        """Replace every month that a range touches, emptying those that get no line.
+
+        A line of any other month fails the job before anything is published.
+        """
+        first, last = whole_months(start, end)
+        in_range = F.assert_true(
+            F.col("part_month").between(first, last),
+            f"A line lies outside the months from {first} to {last}",
+        )
+        ranges = {*map(tuple, self.table.notes().get("replaced", [])), (str(first), str(last))}
+        self.table.replace_partitions(
+            _by_month(lines).where(in_range.isNull()),
+            month_starts(first, last),
+            replaced=sorted(ranges),
+        )
+
+
+def _month_source(lines: DataFrame) -> str:
+    return "chunk_from" if "chunk_from" in lines.columns else "paid_on"
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("part_month", F.trunc(_month_source(lines), "month"))
+
+
+def _by_month(lines: DataFrame) -> DataFrame:
+    """Rebalancing gives a small month one file and spreads a large one over many tasks."""
+    return _with_month(lines).hint("rebalance", "part_month")

@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@functools.cache
+def _private_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself and removes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="spendlens-", ignore_cleanup_errors=True)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        root = _private_folder().name
+    return f"{root.rstrip('/')}/spendlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, write them to scratch and read them back.
+
+    This cuts the lineage, and it gives Spark their measured size: a join broadcasts them if they
+    are under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles with skew handling otherwise.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Prepare a join side that is usually small, such as an aggregate of a large table.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side of the
+    join before it learns better. Unless even that estimate allows a broadcast, the rows are
+    written out so that the choice rests on their real size.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if _estimated_bytes(rows) <= limit else materialize(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows that are costly to process among all cores, if a scan would leave some idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(cores)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

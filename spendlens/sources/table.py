@@ -1,0 +1,128 @@
+"""Parquet tables that change all at once.
+
+Spark's overwrite mode deletes before it writes, so a stopped job can leave a table half replaced,
+and it cannot empty a partition. Here each write goes to a new folder, and a small JSON file that
+lists the table's current folders is added last. Readers see the old table or the new one, and
+nothing is ever deleted. A table takes one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spendlens.sources import files
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Table:
+    """A table at ``path``, optionally partitioned by a column of few dates, numbers or keywords.
+
+    Every write takes keyword ``notes``, which are published with the rows and stay until a later
+    write changes them. Streams use one to remember the last batch that they applied.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+
+    def version(self) -> int:
+        """How many writes have been published."""
+        names = files.list_names(self.spark, f"{self.path}/_versions")
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return self.version() > 0
+
+    def notes(self) -> dict:
+        """The notes of the current version."""
+        return self._contents(self.version())["notes"]
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the returned DataFrame."""
+        return self.read_with_notes()[0]
+
+    def read_with_notes(self) -> tuple[DataFrame, dict]:
+        """The current rows and the notes that were published with them."""
+        version = self.version()
+        if not version:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        contents = self._contents(version)
+        schema = StructType.fromJson(contents["schema"])
+        folders = [f"{self.path}/{folder}" for folder in contents["folders"]]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.to(schema), contents["notes"]
+
+    def overwrite(self, rows: DataFrame, **notes) -> None:
+        """Replace all rows."""
+        self._publish(rows, lambda folder: False, notes)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows."""
+        self._publish(rows, lambda folder: True, notes)
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable, **notes) -> None:
+        """Replace the listed partitions, emptying those without rows. Others are not touched."""
+        replaced = tuple(
+            f"/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+            for value in values
+        )
+        self._publish(rows, lambda folder: not folder.endswith(replaced), notes)
+
+    def merge(self, rows: DataFrame, keys: DataFrame, **notes) -> None:
+        """Delete the stored rows that match ``keys`` in all its columns, and insert ``rows``.
+
+        Null matches null. In a partitioned table the keys must include the partition column, and
+        only the partitions that they name are rewritten.
+        """
+        if not self.exists():
+            self.overwrite(rows, **notes)
+            return
+        stored, keys = self.read().alias("stored"), keys.alias("keys")
+        same = F.expr(" AND ".join(f"stored.{name} <=> keys.{name}" for name in keys.columns))
+        kept = stored.join(keys, same, "left_anti")
+        if self.partition_by is None:
+            self.overwrite(kept.unionByName(rows), **notes)
+            return
+        touched = [row[0] for row in keys.select(self.partition_by).distinct().collect()]
+        partition = F.col(self.partition_by)
+        kept = kept.where(partition.isin(touched) | (partition.isNull() & F.lit(None in touched)))
+        self.replace_partitions(kept.unionByName(rows), touched, **notes)
+
+    def superseded(self) -> list[str]:
+        """Folders that the current version no longer reads, for the storage's retention rules."""
+        current = set(self._contents(self.version())["folders"])
+        writes = files.list_names(self.spark, self.path)
+        folders = (folder for write in writes for folder in self._folders_of(write))
+        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+
+    def _contents(self, version: int) -> dict:
+        if not version:
+            return {"folders": [], "notes": {}}
+        return json.loads(files.read_text(self.spark, self._version_file(version)))
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010}.json"
+
+    def _folders_of(self, write: str) -> list[str]:
+        if self.partition_by is None:
+            return [write]
+        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
+
+    def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
+        version = self.version()
+        before = self._contents(version)
+        write = f"write=v{version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        after = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "folders": [*filter(keeps, before["folders"]), *self._folders_of(write)],
+            "notes": before["notes"] | notes,
+        }
+        files.create_text(self.spark, self._version_file(version + 1), json.dumps(after))
