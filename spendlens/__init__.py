@@ -1,3 +1,37 @@
 """Payment-ledger analytics on Spark: load monthly exports, explore spend and flag anomalies."""
 
-__version__ = "0.1.0"
+from spendlens.jobs.anomalies import build_anomalies
+from spendlens.jobs.loads import load_range, run_loads
+from spendlens.jobs.refresh import backfill, refresh, reload_range, update
+from spendlens.operators.anomalies import Limits, find_anomalies
+from spendlens.pages import Drilldown, Explorer, FlagBrowser, Report
+from spendlens.session import build_session
+from spendlens.sources.downloads import recorded_fetcher, url_fetcher
+from spendlens.sources.ledger import MonthlyLedger, read_ledger
+from spendlens.sources.providers import ExportError, ServiceProvider, TableProvider
+from spendlens.sources.table import Table
+
+__all__ = [
+    "Drilldown",
+    "Explorer",
+    "ExportError",
+    "FlagBrowser",
+    "Limits",
+    "MonthlyLedger",
+    "Report",
+    "ServiceProvider",
+    "Table",
+    "TableProvider",
+    "backfill",
+    "build_anomalies",
+    "build_session",
+    "find_anomalies",
+    "load_range",
+    "read_ledger",
+    "recorded_fetcher",
+    "refresh",
+    "reload_range",
+    "run_loads",
+    "update",
+    "url_fetcher",
+]

@@ -1,0 +1,244 @@
+"""Load, refresh and query a payment ledger with Spark."""
+
+import argparse
+import logging
+import sys
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendlens.functions.dates import SEARCH_START, as_date
+from spendlens.jobs import refresh
+from spendlens.jobs.anomalies import AnomalyTables, build_anomalies
+from spendlens.jobs.loads import load_range
+from spendlens.operators.drilldown import CHILD_DIMS
+from spendlens.operators.names import search_names
+from spendlens.pages import Drilldown, Explorer, FlagBrowser, Report
+from spendlens.schema import ID_FIELDS, INPUT_SCHEMAS, NAME_FIELDS
+from spendlens.session import build_session
+from spendlens.sources.downloads import url_fetcher
+from spendlens.sources.ledger import MonthlyLedger, read_ledger
+from spendlens.sources.providers import ExportError, Provider, ServiceProvider, TableProvider
+from spendlens.sources.table import Table
+
+Args = argparse.Namespace
+
+OPTIONS = {
+    "ledger": {"required": True, "help": "where the ledger is stored"},
+    "yearly": {"required": True, "help": "where the yearly totals are stored"},
+    "flags": {"required": True, "help": "where the flags are stored"},
+    "folder": {"required": True, "help": "where the load keeps its tables"},
+    "url": {"help": "the export service's address, or a template such as file:///m/{window_label}"},
+    "provider-table": {"help": "a Parquet table of the provider's lines, in place of --url"},
+    "from": {"dest": "start", "type": as_date, "help": "the first day, as yyyy-MM-dd"},
+    "to": {"dest": "end", "type": as_date, "default": date.today(), "help": "default: today"},
+    "search-from": {"type": as_date, "default": SEARCH_START, "help": "default: %(default)s"},
+    "search-to": {"type": as_date, "help": "where the search for the first month ends"},
+    "org-id": {"type": int, "help": "only this buyer"},
+    "vendor-id": {"type": int, "help": "only this vendor"},
+    "type-id": {"type": int, "help": "only this category"},
+    "raw-dir": {"help": "exports that are already there, named payments_LABEL.SUFFIX"},
+    "fallback-workbook": {"help": "an XLSX file to load if the first month fails or is empty"},
+    "force": {"action": "store_true", "help": "download months that are already there"},
+    "exact": {"action": "store_true", "help": "find the day rather than the month"},
+    "adopt": {"help": "an existing Parquet ledger to start from, which is not copied or changed"},
+    "year": {"type": int},
+    "buyer": {},
+    "vendor": {},
+    "category": {},
+    "page": {"type": int, "default": 1},
+    "page-size": {"type": int},
+    "parent-dim": {"choices": NAME_FIELDS, "default": "buyer"},
+    "parent-value": {},
+    "child-dim": {"choices": CHILD_DIMS},
+    "child-value": {},
+    "direction": {"choices": ["increase", "decrease"]},
+    "dim": {"choices": NAME_FIELDS, "default": "category"},
+    "dim-value": {},
+    "mode": {"choices": ["by_buyer", "by_category"], "default": "by_buyer"},
+    "text": {"required": True},
+    "export": {"help": "write all rows as CSV to this new folder"},
+    "rows": {"type": int, "default": 500, "help": "how many rows to print (default: %(default)s)"},
+}
+
+_PROVIDER = "url provider-table org-id vendor-id type-id"
+
+
+def _ids(args: Args) -> dict[str, int | None]:
+    return {name: getattr(args, name) for name in ID_FIELDS}
+
+
+def _provider(spark: SparkSession, args: Args) -> Provider:
+    if bool(args.url) == bool(args.provider_table):
+        raise ValueError("Give either --url or --provider-table")
+    if args.url:
+        return ServiceProvider(spark, url_fetcher(args.url), **_ids(args))
+    lines = spark.read.schema(INPUT_SCHEMAS["provider_lines"]).parquet(args.provider_table)
+    return TableProvider(lines, **_ids(args))
+
+
+def _monthly_ledger(spark: SparkSession, args: Args) -> MonthlyLedger:
+    ledger = MonthlyLedger(spark, args.ledger)
+    return ledger.adopt(args.adopt) if args.adopt and not ledger.exists() else ledger
+
+
+def _counts(built: AnomalyTables) -> str:
+    return f"{built.yearly_rows} yearly totals, {built.flag_rows} flags"
+
+
+def _earliest(spark: SparkSession, args: Args) -> date:
+    """Find the provider's first month or day with data."""
+    day = _provider(spark, args).earliest(args.search_from, args.end, args.exact)
+    if day is None:
+        raise ExportError(f"The provider has no data from {args.search_from} to {args.end}")
+    return day
+
+
+def _load(spark: SparkSession, args: Args) -> str:
+    """Load a range from raw files and downloads. Without --from, start at the first month."""
+    if not args.url:
+        raise ValueError("Give the export service's --url")
+    start = args.start or _earliest(spark, Args(**vars(args), provider_table=None, exact=False))
+    lines = load_range(
+        spark,
+        start,
+        args.end,
+        url_fetcher(args.url),
+        args.folder,
+        args.raw_dir,
+        args.fallback_workbook,
+        args.force,
+        **_ids(args),
+    )
+    return f"{lines.count()} lines in {args.folder}/ledgers"
+
+
+def _backfill(spark: SparkSession, args: Args) -> DataFrame:
+    """Build the ledger from the provider's first month."""
+    ledger, provider = MonthlyLedger(spark, args.ledger), _provider(spark, args)
+    windows = refresh.backfill(ledger, provider, args.end, args.search_from, args.search_to)
+    return windows.orderBy("window_label")
+
+
+def _reload(spark: SparkSession, args: Args) -> DataFrame:
+    """Replace the months of a range."""
+    provider = _provider(spark, args)
+    months = refresh.reload_range(_monthly_ledger(spark, args), provider, args.start, args.end)
+    return months.orderBy("part_month")
+
+
+def _refresh(spark: SparkSession, args: Args) -> str:
+    """Bring the ledger up to date."""
+    provider = _provider(spark, args)
+    ledger = _monthly_ledger(spark, args)
+    start = refresh.refresh(ledger, provider, args.end, args.start, args.search_from)
+    return f"Loaded {start} to {args.end}" if start else "Nothing to load"
+
+
+def _update(spark: SparkSession, args: Args) -> str:
+    """Bring the ledger up to date and rebuild the anomaly tables."""
+    provider = _provider(spark, args)
+    ledger = _monthly_ledger(spark, args)
+    tables = (args.yearly, args.flags)
+    return _counts(
+        refresh.update(ledger, provider, args.end, *tables, args.start, args.search_from)
+    )
+
+
+def _anomalies(spark: SparkSession, args: Args) -> str:
+    """Rebuild the anomaly tables."""
+    return _counts(build_anomalies(spark, args.ledger, args.yearly, args.flags))
+
+
+def _explore(spark: SparkSession, args: Args) -> DataFrame:
+    """Show a page of lines, or the facet counts."""
+    ledger = read_ledger(spark, args.ledger)
+    explorer = Explorer(ledger, args.year, args.buyer, args.vendor, args.category)
+    return explorer.page(args.page, args.page_size) if args.show == "page" else explorer.facets()
+
+
+def _drilldown(spark: SparkSession, args: Args) -> DataFrame | str:
+    """Show where the money of a buyer, vendor or category went."""
+    choices = (args.parent_dim, args.parent_value, args.child_dim, args.child_value, args.year)
+    drilldown = Drilldown(read_ledger(spark, args.ledger), *choices)
+    if args.export:
+        return f"{drilldown.export(args.export).count()} lines in {args.export}"
+    if args.show == "records":
+        return drilldown.records(args.page, args.page_size)
+    return getattr(drilldown, args.show)()
+
+
+def _flags(spark: SparkSession, args: Args) -> DataFrame | str:
+    """Show a page of flags, or their trend."""
+    flags = Table(spark, args.flags).read()
+    browser = FlagBrowser(flags, args.year, args.direction, args.dim, args.dim_value)
+    if args.export:
+        return f"{browser.export(args.export).count()} flags in {args.export}"
+    return browser.page(args.page, args.page_size) if args.show == "page" else browser.trend()
+
+
+def _report(spark: SparkSession, args: Args) -> DataFrame:
+    """Show how spend splits between buyers and categories."""
+    ledger = read_ledger(spark, args.ledger)
+    return getattr(Report(ledger, args.mode, args.buyer, args.category, args.year), args.show)()
+
+
+def _search(spark: SparkSession, args: Args) -> DataFrame:
+    """Show the names that contain a text."""
+    return search_names(read_ledger(spark, args.ledger), args.text).orderBy("dim", "pos")
+
+
+# Each command's function, its options, and what --show can choose, of which the first is default.
+COMMANDS = {
+    "earliest": (_earliest, f"{_PROVIDER} search-from to exact", ""),
+    "load": (
+        _load,
+        "folder url from to search-from org-id vendor-id type-id raw-dir fallback-workbook force",
+        "",
+    ),
+    "backfill": (_backfill, f"ledger {_PROVIDER} to search-from search-to", ""),
+    "reload": (_reload, f"ledger {_PROVIDER} from to adopt", ""),
+    "refresh": (_refresh, f"ledger {_PROVIDER} from to search-from adopt", ""),
+    "update": (_update, f"ledger yearly flags {_PROVIDER} from to search-from adopt", ""),
+    "anomalies": (_anomalies, "ledger yearly flags", ""),
+    "explore": (_explore, "ledger year buyer vendor category page page-size rows", "page facets"),
+    "drilldown": (
+        _drilldown,
+        "ledger parent-dim parent-value child-dim child-value year page page-size export rows",
+        "children yearly records selection",
+    ),
+    "flags": (_flags, "flags year direction dim dim-value page page-size export rows", "page trend"),
+    "report": (_report, "ledger mode buyer category year rows", "table yearly top_series chart"),
+    "search": (_search, "ledger text rows", ""),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="spendlens", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options, views) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, rows=OPTIONS["rows"]["default"])
+        for option in options.split():
+            command.add_argument(f"--{option}", **OPTIONS[option])
+        if views:
+            command.add_argument("--show", choices=views.split(), default=views.split()[0])
+    return parser
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("spendlens").setLevel(logging.INFO)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ExportError, FileNotFoundError, ValueError) as error:
+        print(f"spendlens: {error}", file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame):
+        result.show(args.rows, truncate=60)
+    else:
+        print(result)
+    return 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.operators.ranking import number_rows
-from spendlens.operators.reports import NO_CATEGORY
+from spendlens.operators.reports import label_category
 from spendlens.sources.scratch import materialize, measured
 
 GROUP_COUNT = 6
@@ -50,7 +50,7 @@ def peer_groups(
 
 
 def _category_shares(ledger: DataFrame, min_lines: int) -> DataFrame:
-    lines = ledger.where("buyer IS NOT NULL").fillna(NO_CATEGORY, ["category"])
+    lines = label_category(ledger.where("buyer IS NOT NULL"))
     counts = materialize(lines.groupBy("buyer", "category").agg(F.expr("count(*) AS lines")))
     sizes = counts.groupBy("buyer").agg(F.expr("sum(lines) AS line_count"))
     return materialize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.reports import NO_CATEGORY
+from spendlens.operators.reports import label_category
 from spendlens.operators.scopes import with_year
 from spendlens.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def amount_yardsticks(ledger: DataFrame) -> DataFrame:
     """The estimated median, upper tail and median deviation of amounts, per category and year."""
     group = ["category", "year"]
     priced = ledger.where("paid_on IS NOT NULL AND amount IS NOT NULL")
-    lines = with_year(priced.fillna(NO_CATEGORY, ["category"])).select(*group, "amount")
+    lines = with_year(label_category(priced)).select(*group, "amount")
     quantiles = f"percentile_approx(amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     centres = materialize(
         lines.groupBy(*group)

@@ -1,7 +1,7 @@
 """Reports: how spend splits between buyers and categories, in total and year by year.
 
-``views`` has the columns of the ``report_views`` input. Every report is answered from ``totals``,
-the result of ``report_totals``, so the ledger is scanned once however many reports there are.
+Every report is answered from ``totals``, the result of ``report_totals``, so the ledger is scanned
+once however many there are. ``reports`` is the result of ``resolve_reports``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from spendlens.functions.amounts import SIGNED_SUMS, add_signed_sums, signed_sum
 from spendlens.functions.arrays import list_by
 from spendlens.operators.names import repair_names
 from spendlens.operators.ranking import number_rows, top_rows
-from spendlens.operators.scopes import match_views, with_year
+from spendlens.operators.scopes import filter_ledger, match_views, with_year
 from spendlens.sources.scratch import materialize
 
 # How reports show a line without a category.
@@ -21,18 +21,26 @@ MAX_SERIES = 12
 _LISTED_NAME = "if(by_category, buyer, category)"
 
 
-def _label_category(ledger: DataFrame) -> DataFrame:
+def label_category(ledger: DataFrame) -> DataFrame:
+    """Put the lines without a category under ``NO_CATEGORY``."""
     return ledger.fillna(NO_CATEGORY, ["category"])
 
 
+def filter_category(ledger: DataFrame, category: str | None) -> DataFrame:
+    """The lines that reports show under a category, in a form that reaches the Parquet scan."""
+    if category == NO_CATEGORY:
+        return ledger.where(F.isnull("category") | (F.col("category") == category))
+    return filter_ledger(ledger, category=category)
+
+
 def report_totals(ledger: DataFrame) -> DataFrame:
     """Signed sums and line counts per year, buyer and category. The ledger may be a stream."""
-    lines = with_year(_label_category(ledger))
+    lines = with_year(label_category(ledger))
     return lines.groupBy("year", "buyer", "category").agg(*signed_sums())
 
 
 def resolve_reports(totals: DataFrame, views: DataFrame) -> DataFrame:
-    """Settle each report's mode, and clear a selected buyer or category that no line has."""
+    """Settle the mode of each of the ``report_views``, and clear a selection that no line has."""
     resolved = views
     for field in ("buyer", "category"):
         known = totals.select(field).join(views.select(field), field, "left_semi").distinct()
@@ -58,10 +66,10 @@ def _own_selection(reports: DataFrame) -> DataFrame:
     )
 
 
-def report_tables(totals: DataFrame, views: DataFrame) -> DataFrame:
+def report_tables(totals: DataFrame, reports: DataFrame) -> DataFrame:
     """Each report's groups from the largest net spend down, after a grand total at ``pos`` 0."""
     groups = (
-        match_views(totals, _own_selection(resolve_reports(totals, views)))
+        match_views(totals, _own_selection(reports))
         .groupBy("view_id", F.expr(_LISTED_NAME).alias("group_label"))
         .agg(*add_signed_sums())
     )
@@ -70,7 +78,7 @@ def report_tables(totals: DataFrame, views: DataFrame) -> DataFrame:
         "view_id", "pos", "group_label", *SIGNED_SUMS
     )
     sums = listed.groupBy("view_id").agg(*add_signed_sums())
-    grand_totals = views.join(sums, "view_id", "left").selectExpr(
+    grand_totals = reports.join(sums, "view_id", "left").selectExpr(
         "view_id", "0L AS pos", *(f"nvl({name}, 0) AS {name}" for name in SIGNED_SUMS)
     )
     return listed.unionByName(grand_totals, allowMissingColumns=True)
@@ -79,7 +87,7 @@ def report_tables(totals: DataFrame, views: DataFrame) -> DataFrame:
 def option_totals(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
     """Totals of the whole ledger per buyer and per category, and over all named buyers."""
     names = (
-        _label_category(ledger)
+        label_category(ledger)
         .unpivot("amount", ["buyer", "category"], "section", "name")
         .where("name IS NOT NULL")
         .groupBy("section", "name")
@@ -107,9 +115,9 @@ def _yearly_series(totals: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def yearly_series(totals: DataFrame, views: DataFrame) -> DataFrame:
+def yearly_series(totals: DataFrame, reports: DataFrame) -> DataFrame:
     """Each report's spend per year and series, under both its selections but not its year."""
-    series = _yearly_series(totals, resolve_reports(totals, views))
+    series = _yearly_series(totals, reports)
     numbered = number_rows(series, ["view_id"], ["year", F.asc_nulls_last("series_name")])
     return numbered.select("view_id", "pos", "year", "series_name", "total_sum")
 
@@ -134,9 +142,9 @@ def _top_series(series: DataFrame, count: int) -> DataFrame:
     )
 
 
-def top_series_grid(totals: DataFrame, views: DataFrame, count: int = MAX_SERIES) -> DataFrame:
+def top_series_grid(totals: DataFrame, reports: DataFrame, count: int = MAX_SERIES) -> DataFrame:
     """Each report's largest series, with a value for every year in which the report has lines."""
-    series = materialize(_yearly_series(totals, resolve_reports(totals, views)))
+    series = materialize(_yearly_series(totals, reports))
     return _top_series(series, count).selectExpr(
         "view_id",
         "pos AS series_rank",
@@ -146,9 +154,8 @@ def top_series_grid(totals: DataFrame, views: DataFrame, count: int = MAX_SERIES
     )
 
 
-def chart_json(totals: DataFrame, views: DataFrame, count: int = MAX_SERIES) -> DataFrame:
+def chart_json(totals: DataFrame, reports: DataFrame, count: int = MAX_SERIES) -> DataFrame:
     """What a chart needs for each report, as JSON: axis labels, year choices and the series."""
-    reports = resolve_reports(totals, views)
     series = materialize(_yearly_series(totals, reports))
     selectable = match_views(totals, _own_selection(reports).drop("want_year"))
     datasets = (
@@ -157,7 +164,7 @@ def chart_json(totals: DataFrame, views: DataFrame, count: int = MAX_SERIES) ->
         .agg(list_by("pos", "struct(series_name AS label, data)").alias("datasets"))
     )
     return (
-        views.join(_years(series, "labels"), "view_id", "left")
+        reports.join(_years(series, "labels"), "view_id", "left")
         .join(_years(selectable, "year_options"), "view_id", "left")
         .join(datasets, "view_id", "left")
         .selectExpr(

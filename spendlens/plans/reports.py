@@ -32,7 +32,7 @@ _REPORTS = f"""{_LINES}, reports AS (
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     totals = materialize(reports.report_totals(input_ledger(spark, data_dir)))
-    return totals, read_input(spark, data_dir, "report_views")
+    return totals, reports.resolve_reports(totals, read_input(spark, data_dir, "report_views"))
 
 
 def report_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import math
 import os
+from collections import Counter
 from datetime import date, datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -83,13 +85,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Compare two bags of rows, allowing for the last digits of floating-point numbers."""
     actual, expected = (
-        sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key)
-        for rows in (actual, expected)
+        Counter(rows if isinstance(rows, list) else tuples(rows)) for rows in (actual, expected)
     )
-    for got, wanted in zip(actual, expected):
-        if got != wanted:
-            assert len(got) == len(wanted) and all(map(_close, got, wanted)), (got, wanted)
-    assert len(actual) == len(expected)
+    surplus = sorted((actual - expected).elements(), key=_sort_key)
+    missing = sorted((expected - actual).elements(), key=_sort_key)
+    for got, wanted in zip_longest(surplus, missing, fillvalue=()):
+        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
