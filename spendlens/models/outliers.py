@@ -41,9 +41,12 @@ def learn_usual_amounts(ledger: DataFrame) -> DataFrame:
             F.expr("var_pop(magnitude) * count(*) AS squares"),
         )
     ).selectExpr("*", "struct(series.category) AS kind", "struct(series.vendor) AS seller")
+    # One very large series must not set the spread for its whole category.
+    weight = f"least(lines - 1, {_SPREAD_PRIOR_LINES})"
+    weighted_variance = f"sum(squares / greatest(lines - 1, 1) * {weight})"
     categories = series.groupBy("kind").agg(
         F.expr("avg(mean) AS category_mean"),
-        F.expr(f"(sum(squares) + {_PRIOR_VARIANCE}) / (sum(lines - 1) + 1) AS line_variance"),
+        F.expr(f"({weighted_variance} + {_PRIOR_VARIANCE}) / (sum({weight}) + 1) AS line_variance"),
         F.expr(f"(var_pop(mean) * count(*) + {_PRIOR_VARIANCE}) / count(*) AS prior_variance"),
     )
     vendors = series.groupBy("kind", "seller").agg(
@@ -65,7 +68,12 @@ def learn_usual_amounts(ledger: DataFrame) -> DataFrame:
 
 
 def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The lines at least ``min_score`` standard deviations from their ``usual_amount``, ranked."""
+    """The lines at least ``min_score`` standard deviations from their ``usual_amount``, ranked.
+
+    A spread taken from few lines is uncertain. So the distance follows Student's t, and is put on
+    the normal scale with the approximation of Wallace (1959) to make all series comparable.
+    """
+    t_squared = "pow(magnitude - usual, 2) / (variance + 1 / precision)"
     other_squares = "squares - pow(magnitude - mean, 2) * lines / greatest(lines - 1, 1)"
     scored = (
         _with_magnitude(ledger)
@@ -73,8 +81,9 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         .selectExpr(
             "*",
             "lines - 1 AS peer_lines",
-            f"(greatest({other_squares}, 0) + {_SPREAD_PRIOR_LINES} * line_variance) "
-            f"/ (greatest(lines - 2, 0) + {_SPREAD_PRIOR_LINES}) AS variance",
+            f"greatest(lines - 2, 0) + {_SPREAD_PRIOR_LINES} AS freedom",
+            f"(greatest({other_squares}, 0) + {_SPREAD_PRIOR_LINES} * line_variance) / freedom "
+            "AS variance",
         )
         .selectExpr("*", "1 / prior_variance + peer_lines / variance AS precision")
         .selectExpr(
@@ -87,7 +96,7 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
             "peer_lines",
             "pow(10, usual) AS usual_amount",
             "if(magnitude > usual, 'larger', 'smaller') AS departure",
-            "abs(magnitude - usual) / sqrt(variance + 1 / precision) AS outlier_score",
+            f"sqrt((freedom - 0.5) * log1p({t_squared} / freedom)) AS outlier_score",
         )
         .where(F.col("outlier_score") >= min_score)
     )

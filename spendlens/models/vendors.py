@@ -6,8 +6,9 @@ entry in the hand-kept fixes. An identity is a connected set of links. Accents a
 kept, because names that differ in them are usually different firms.
 """
 
+import unicodedata
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,10 @@ from spendlens.sources.scratch import materialize, measured
 
 
 def spelling_key(name: str) -> Column:
-    """A name without the differences that typing and conversion bring in."""
+    """A name, which is not null, without the differences that typing and conversion bring in."""
 
     def compose(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(names, "NFKC")
+        return pa.array([unicodedata.normalize("NFKC", n) for n in names.to_pylist()], "string")
 
     # UTF-8 that was read as Latin-1 is the only such text whose bytes are valid UTF-8 again.
     reread = F.expr(

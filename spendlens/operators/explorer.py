@@ -42,6 +42,9 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
         f"greatest(nvl(page_size, {PAGE_SIZE}), 1) AS page_size",
         *(f"{name} AS want_{name}" for name in _FILTERS),
     )
+    others = ["_others.*"] if set(ledger.columns) - set(FIELDS) else []
+    if others:
+        ledger = ledger.selectExpr(*FIELDS, f"struct(* EXCEPT ({', '.join(FIELDS)})) AS _others")
     days = aggregate_views(with_year(ledger), views, ["paid_on"], signed_sums())
     days = materialize(locate_pages(days))
     lines = page_lines(ledger, days.drop("page", *SIGNED_SUMS), _order_within_day())
@@ -51,7 +54,8 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
         .selectExpr(
             "view_id",
             "nvl(pos, 0) AS pos",
-            *(f"`{name}`" for name in ledger.columns),
+            *FIELDS,
+            *others,
             "nvl(row_count, 0) AS row_count",
             "(nvl(row_count, 0) + page_size - 1) div page_size AS page_count",
             *_TOTALS,

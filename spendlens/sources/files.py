@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,13 +23,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
+def iter_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without hidden ones; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith((".", "_")))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """All of ``iter_names``, sorted."""
+    return sorted(iter_names(spark, folder))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

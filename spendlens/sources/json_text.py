@@ -9,6 +9,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A string cannot hold a raw line break, so this only ever matches between two documents.
 _BETWEEN_LINES = r"\}[ \t\r]*+\n\s*+\{"
+_NEXT_LINE = r"\n[ \t\r]*+\S"
 
 
 def json_text(content: str) -> Column:
@@ -38,16 +39,21 @@ def _objects(text: Column) -> Column:
     """All objects of a text, or null.
 
     Spark's parser stops after one document and ignores the rest. So every document is made an
-    array of objects, and these are parsed as one outer array, whose end marker has to be reached.
+    array of objects, and these are parsed as one outer array. That ends with the text's own hash,
+    which the parser only reaches in the right place if it has read everything before it.
     """
     is_array = text.startswith("[")
+    end_mark = F.xxhash64(text).cast("string")
     lines = F.concat(F.lit("["), F.regexp_replace(text, _BETWEEN_LINES, "}],[{"), F.lit("]"))
-    outer = F.concat(F.lit("["), F.when(is_array, text).otherwise(lines), F.lit(",null]"))
+    outer = F.format_string('[%s,[{"end":%s}]]', F.when(is_array, text).otherwise(lines), end_mark)
+    expected = F.when(is_array, 1).otherwise(F.regexp_count(text, F.lit(_BETWEEN_LINES)) + 1)
 
     def checked(documents: Column) -> Column:
         count = F.array_size(documents) - 1
+        is_whole = (count == expected) & (F.get(F.get(documents, count), 0)["end"] == end_mark)
+        one_per_line = (count == 1) | (F.regexp_count(text, F.lit(_NEXT_LINE)) == count - 1)
         objects = F.flatten(F.slice(documents, 1, count))
-        is_whole = F.get(documents, count).isNull() & (is_array | (F.array_size(objects) <= count))
-        return F.when(is_whole, objects)
+        is_separated = is_array | (one_per_line & (F.array_size(objects) <= count))
+        return F.when(is_whole & is_separated, objects)
 
     return let(F.from_json(outer, "array<array<map<string, string>>>", _STRICT), checked)

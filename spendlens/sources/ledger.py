@@ -15,8 +15,7 @@ from spendlens.schema import (
     REQUIRED_FIELDS,
     header_spellings,
 )
-from spendlens.sources import files
-from spendlens.sources.table import Table
+from spendlens.sources.table import Table, holds_other_data
 
 _TEXT_PARSERS = {"paid_on": parse_date, "amount": parse_amount}
 
@@ -68,7 +67,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     stored = MonthlyLedger(spark, path)
     if stored.exists():
         return stored.read()
-    if not files.exists(spark, path):
+    if not holds_other_data(spark, path):
         raise FileNotFoundError(f"There is no ledger at {path}; load or backfill one first")
     return conform_ledger(spark.read.parquet(path))
 

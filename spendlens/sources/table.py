@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 from spendlens.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_PREFIX = "write=v"
+
+
+def holds_other_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is data at a path that was not written as a ``Table``."""
+    return any(not name.startswith(_WRITE_PREFIX) for name in files.iter_names(spark, path))
 
 
 class Table:
@@ -117,8 +123,10 @@ class Table:
 
     def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
         version = self.version()
+        if not version and holds_other_data(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds other data; choose a new place for the table")
         before = self._contents(version)
-        write = f"write=v{version + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"{_WRITE_PREFIX}{version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         after = {
             "schema": rows.schema.toNullable().jsonValue(),

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from spendlens import build_session
+from spendlens.sources import files
 from tests.odd_inputs import odd_tables
 from tests.support import data_dir, write_inputs
 
@@ -59,3 +60,24 @@ def empty_dir(tmp_path_factory):
 def folder(request):
     """A data folder: first the given tables, then small ones full of awkward rows."""
     return data_dir("sf0.01") if request.param == "given" else request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def stop_publishing():
+    """Inside a ``with`` block, stop a job just after it has written a table's rows."""
+
+    @contextmanager
+    def stop(table_name: str):
+        create_text = files.create_text
+
+        def create_or_stop(spark, path: str, text: str) -> None:
+            if f"/{table_name}/_versions/" in path:
+                raise RuntimeError("stopped by the test")
+            create_text(spark, path, text)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(files, "create_text", create_or_stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return stop

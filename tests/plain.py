@@ -5,6 +5,7 @@ import json
 import math
 import re
 import zipfile
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import groupby
 from xml.dom import minidom
@@ -253,3 +254,19 @@ def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tup
     status = "loaded" if rows else "failed" if stops else "no_data" if labels else "invalid_range"
     stop = stops[0] if stops else (None, None)
     return (load_id, status, len(labels), cached, fallback, *stop, len(rows)), rows
+
+
+def present(lines: list[tuple], place: int) -> list:
+    return [line[place] for line in lines if line[place] is not None]
+
+
+def newest_windows(responses: list[dict]) -> list[tuple]:
+    windows = defaultdict(list)
+    for response in sorted(responses, key=arrival):
+        windows[response["load_id"], response["window_label"]].append(response)
+    expected = []
+    for window, tries in windows.items():
+        read = [(response["response_id"], *read_response(response)) for response in tries]
+        winner, _, lines = [(None, None, []), *(r for r in read if r[1] in ("ok", "empty"))][-1]
+        expected.append((*window, len(tries), winner, len(lines), float(sum(present(lines, 5)))))
+    return expected

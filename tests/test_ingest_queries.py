@@ -1,7 +1,6 @@
 """The queries that open files, against plain readers that take one file at a time."""
 
 import hashlib
-from collections import defaultdict
 
 import pytest
 
@@ -29,10 +28,6 @@ def text_records(raw_files):
     return {key: plain.split_records(text, mark) for key, (text, _, mark, _) in profiles.items()}
 
 
-def present(lines: list[tuple], place: int) -> list:
-    return [line[place] for line in lines if line[place] is not None]
-
-
 @pytest.mark.parametrize(
     "kind, query",
     [
@@ -51,7 +46,7 @@ def test_typed_lines(spark, folder, raw_files, kind, query):
 def test_file_verdicts(spark, folder, raw_files):
     expected = []
     for file in raw_files:
-        days, amounts = present(file["lines"], 0), present(file["lines"], 5)
+        days, amounts = plain.present(file["lines"], 0), plain.present(file["lines"], 5)
         summary = (min(days, default=None), max(days, default=None), sum(amounts) if amounts else None)
         expected.append((file["file_id"], file["kind"], file["status"], len(file["lines"]), *summary))
     assert_same_rows(ingest.raw_files_to_chunks(spark, folder), expected)
@@ -120,18 +115,6 @@ def test_streamed_files(spark, folder, raw_files):
     assert_same_rows(streams.stream_raw_file_ingest(spark, folder), expected)
 
 
-def newest_windows(responses: list[dict]) -> list[tuple]:
-    windows = defaultdict(list)
-    for response in sorted(responses, key=plain.arrival):
-        windows[response["load_id"], response["window_label"]].append(response)
-    expected = []
-    for window, tries in windows.items():
-        read = [(response["response_id"], *plain.read_response(response)) for response in tries]
-        winner, _, lines = [(None, None, []), *(r for r in read if r[1] in ("ok", "empty"))][-1]
-        expected.append((*window, len(tries), winner, len(lines), float(sum(present(lines, 5)))))
-    return expected
-
-
 def test_streamed_windows(spark, folder):
-    expected = newest_windows(read_rows(folder, "export_responses"))
+    expected = plain.newest_windows(read_rows(folder, "export_responses"))
     assert_same_rows(streams.stream_window_replace(spark, folder), expected)
