@@ -7,9 +7,9 @@ from spendlens.operators.anomalies import Limits, find_anomalies
 from spendlens.pages import Drilldown, Explorer, FlagBrowser, Report
 from spendlens.session import build_session
 from spendlens.sources.downloads import recorded_fetcher, url_fetcher
-from spendlens.sources.ledger import MonthlyLedger, read_ledger
+from spendlens.storage.ledger import MonthlyLedger, read_ledger
 from spendlens.sources.providers import ExportError, ServiceProvider, TableProvider
-from spendlens.sources.table import Table
+from spendlens.storage.table import Table
 
 __all__ = [
     "Drilldown",

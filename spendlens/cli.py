@@ -17,9 +17,9 @@ from spendlens.pages import Drilldown, Explorer, FlagBrowser, Report
 from spendlens.schema import ID_FIELDS, INPUT_SCHEMAS, NAME_FIELDS
 from spendlens.session import build_session
 from spendlens.sources.downloads import url_fetcher
-from spendlens.sources.ledger import MonthlyLedger, read_ledger
+from spendlens.storage.ledger import MonthlyLedger, read_ledger
 from spendlens.sources.providers import ExportError, Provider, ServiceProvider, TableProvider
-from spendlens.sources.table import Table
+from spendlens.storage.table import Table
 
 Args = argparse.Namespace
 

@@ -2,6 +2,7 @@
 
 import calendar
 import re
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -46,6 +47,12 @@ def paid_in_year(year: int) -> Column:
     return F.expr(f"paid_on BETWEEN DATE '{year:04}-01-01' AND DATE '{year:04}-12-31'")
 
 
+def is_any_day(column: str, days: Iterable[date | str]) -> Column:
+    """Whether a date is one of some days, as a list of literals that reaches the Parquet scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def window_label(start: Column | str, end: Column | str) -> Column:
     """The name of a window, such as ``20240201_20240229``."""
     return F.concat_ws("_", F.date_format(start, "yyyyMMdd"), F.date_format(end, "yyyyMMdd"))

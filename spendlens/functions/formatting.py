@@ -8,7 +8,7 @@ from spendlens.functions.parsing import parse_amount
 
 def format_amount(amount: Column | str) -> Column:
     """Whole units with ``.`` between thousands, as in ``1.234.568``. Null gives empty text."""
-    return F.coalesce(F.translate(F.format_number(amount, 0), ",", "."), F.lit(""))
+    return F.coalesce(F.replace(F.format_number(amount, 0), F.lit(","), F.lit(".")), F.lit(""))
 
 
 def format_amount_text(text: Column | str) -> Column:
@@ -28,4 +28,4 @@ def format_percent(ratio: Column) -> Column:
 
 
 def _decimals(number: Column, places: int) -> Column:
-    return F.translate(F.format_number(number, places), ",", "")
+    return F.replace(F.format_number(number, places), F.lit(","))

@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 
 _ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{1,2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?: ?(?:Z|[+-]\d{2}(?::?\d{2})?))?"
-_DOTTED_DAY = r"\A *(\d{2})\.(\d{2})\.(\d{4}) *\z"
-_DECIMAL = r"\A *([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?) *\z"
+_DOTTED_DAY = r"\d{2}\.\d{2}\.(?!0000)\d{4}"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # The two days from which spreadsheets count.
 _EPOCH_1900 = date(1899, 12, 30)
 _EPOCH_1904 = date(1904, 1, 1)
 
 
+def _is_written_as(text: Column | str, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
+
+
 def parse_iso_date(text: Column | str) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
-    return F.regexp_extract(text, rf"\A({_ISO_DAY})\z", 1).try_cast("date")
+    return F.regexp_substr(text, F.lit(rf"\A{_ISO_DAY}\z")).try_cast("date")
 
 
 def parse_date(text: Column | str) -> Column:
     """A payment date written as ``dd.MM.yyyy``, or as ``yyyy-MM-dd`` with an ignored time."""
-    iso = F.regexp_replace(text, _DOTTED_DAY, "$3-$2-$1")
-    return F.regexp_extract(iso, rf"\A *({_ISO_DAY})(?:[ T]{_TIME})? *\z", 1).try_cast("date")
+    text = F.trim(text)
+    year_first = F.array_join(F.reverse(F.split(text, r"\.")), "-")
+    return (
+        F.when(_is_written_as(text, f"{_ISO_DAY}(?:[ T]{_TIME})?"), F.substring(text, 1, 10))
+        .when(_is_written_as(text, _DOTTED_DAY), year_first)
+        .try_cast("date")
+    )
 
 
 def parse_amount(text: Column | str) -> Column:
     """A finite decimal number. There is no locale: ``1.234`` is a fraction, ``1,5`` is null."""
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    text = F.trim(text)
+    number = F.when(_is_written_as(text, _DECIMAL), text).try_cast("double")
     return F.when(F.abs(number) <= sys.float_info.max, number)
 
 

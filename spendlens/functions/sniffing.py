@@ -43,18 +43,22 @@ def body_format(content: str, content_type: str) -> Column:
 def text_encoding(content: str) -> Column:
     """UTF-16 if the start has zero bytes, whose places give the byte order; else UTF-8 or Latin-1.
 
-    UTF-8 is only chosen if the whole file is valid in it.
+    UTF-8 is only chosen if the whole file is valid in it. Zero bytes are slow to count, so that is
+    left for the rare file that has them at both even and odd offsets.
     """
     head = f"substring({content}, 1, {ENCODING_SAMPLE_BYTES})"
+    letters = f"decode({head}, 'ISO-8859-1')"
+    pairs_start_without_zero = r"(?:[^\x00].?+)*+\z"
     units = f"regexp_replace(hex({head}), '.{{1,4}}', '<$0>')"
     return F.expr(
-        f"""CASE
-            WHEN contains({head}, X'00') THEN
-                CASE signum(regexp_count({units}, '<00') - regexp_count({units}, '<..00>'))
-                    WHEN 1 THEN 'utf-16-be' WHEN -1 THEN 'utf-16-le' ELSE 'utf-16'
-                END
-            WHEN is_valid_utf8(string({content})) THEN 'utf-8'
-            ELSE 'latin-1'
+        rf"""CASE
+            WHEN NOT contains({head}, X'00')
+                THEN if(is_valid_utf8(string({content})), 'utf-8', 'latin-1')
+            WHEN {letters} RLIKE r'(?s)\A{pairs_start_without_zero}' THEN 'utf-16-le'
+            WHEN {letters} RLIKE r'(?s)\A.{pairs_start_without_zero}' THEN 'utf-16-be'
+            ELSE CASE signum(regexp_count({units}, '<00') - regexp_count({units}, '<..00>'))
+                WHEN 1 THEN 'utf-16-be' WHEN -1 THEN 'utf-16-le' ELSE 'utf-16'
+            END
         END"""
     )
 

@@ -14,9 +14,9 @@ from spendlens.operators.anomalies import (
     flagged_years,
     yearly_totals,
 )
-from spendlens.sources.ledger import read_ledger
-from spendlens.sources.scratch import materialize
-from spendlens.sources.table import Table
+from spendlens.storage.ledger import read_ledger
+from spendlens.storage.scratch import materialize
+from spendlens.storage.table import Table
 
 log = logging.getLogger(__name__)
 

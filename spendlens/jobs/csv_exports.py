@@ -24,7 +24,7 @@ def export_drilldowns(
     Formatted amounts are rounded and grouped for people; turn that off for files to load again.
     """
     newest_first = ["view_id", F.desc_nulls_last("paid_on")]
-    lines = sort_in_ranges(export_lines(ledger, views), newest_first, has_ties=True)
+    lines = sort_in_ranges(export_lines(ledger, views), newest_first)
     if format_amounts:
         lines = lines.withColumn("amount", format_amount("amount"))
     write_exports(lines, views, path, EXPORT_HEADERS)
@@ -37,5 +37,5 @@ def export_anomalies(flags: DataFrame, views: DataFrame, path: str) -> DataFrame
     shown = ranked.select("view_id", *SHOWN_COLUMNS)
     write_exports(shown, views, path, {name: EXPORT_HEADERS[name] for name in NAME_FIELDS})
     schema = ", ".join(f"{name} {kind}" for name, kind in shown.drop("view_id").dtypes)
-    records = number_records(read_exports_back(flags.sparkSession, path, schema))
+    records = number_records(read_exports_back(flags.sparkSession, path, schema), flags.count())
     return records.fillna("", NAME_FIELDS).select("view_id", "pos", *SHOWN_COLUMNS)

@@ -8,8 +8,8 @@ from spendlens.operators.windows import invalid_requests, split_into_months
 from spendlens.sources.delimited import malformed_records
 from spendlens.sources.exports import KINDS, of_kinds, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.sources.scratch import measured, spread
-from spendlens.sources.table import Table
+from spendlens.storage.scratch import measured, spread
+from spendlens.storage.table import Table
 
 
 def accept_requests(requests: DataFrame, rejected_path: str) -> DataFrame:
@@ -54,12 +54,12 @@ def convert_files(files: DataFrame, chunks_path: str, kinds: Sequence[str] = KIN
     under its own status, so each file is parsed once and one write publishes both.
     """
     chunks = Table(files.sparkSession, chunks_path, partition_by="status")
-    chunks.overwrite(read_exports(files, kinds))
+    chunks.overwrite(read_exports(spread(files), kinds))
     return chunks.read()
 
 
 def quarantine_records(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Store the malformed records of the delimited files, and return them as stored."""
     quarantine = Table(files.sparkSession, quarantine_path)
-    quarantine.overwrite(malformed_records(of_kinds(files, ["delimited"])))
+    quarantine.overwrite(malformed_records(of_kinds(spread(files), ["delimited"])))
     return quarantine.read()

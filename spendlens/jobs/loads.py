@@ -5,6 +5,7 @@ The output folder holds four tables: ``downloads``, ``chunks``, ``ledgers`` and
 """
 
 import hashlib
+import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -20,8 +21,10 @@ from spendlens.sources.exports import USABLE, file_verdicts, read_folder
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
 from spendlens.sources.providers import ExportError
-from spendlens.sources.scratch import materialize
-from spendlens.sources.table import Table
+from spendlens.storage.scratch import materialize, spread
+from spendlens.storage.table import Table
+
+log = logging.getLogger(__name__)
 
 # A workbook of this name stands in for a load whose first window fails or is empty.
 FALLBACK_NAME = "export.xlsx"
@@ -37,26 +40,23 @@ class LoadRun(NamedTuple):
     outcomes: DataFrame
 
 
-def run_loads(requests: DataFrame, raw_files: DataFrame, fetch: Fetcher, folder: str) -> LoadRun:
+def run_loads(
+    requests: DataFrame, raw_files: DataFrame, fetch: Fetcher, folder: str, waves: int = 1
+) -> LoadRun:
     """Run every request, reusing its raw files and fetching the windows that have none.
 
     A load is published only if all its windows could be read. Running again in the same folder
     fetches only what has not landed yet, and replaces a load's lines rather than adding to them.
+    Downloads are split by year into ``waves``, so that a stop loses at most the wave under way.
     """
     spark = requests.sparkSession
-    ledgers = Table(spark, f"{folder}/ledgers")
+    ledgers = Table(spark, f"{folder}/ledgers", partition_by="run_no")
     run_log = Table(spark, f"{folder}/run_log")
     run_no = run_log.version() + 1
 
     plan = materialize(plan_downloads(requests, raw_files))
-    downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no)
-    cached = raw_files.join(plan.select("file_id", "window_label"), "file_id")
-    fallbacks = raw_files.where(F.col("file_name") == FALLBACK_NAME)
-    files = (
-        cached.select(*_FILE)
-        .union(fallbacks.withColumn("window_label", F.lit(FALLBACK_LABEL)).select(*_FILE))
-        .union(downloads.where("status = 'landed'").select(*_FILE))
-    )
+    downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no, waves)
+    files = _local_files(plan, raw_files).union(downloads.where("status = 'landed'").select(*_FILE))
     chunks = convert_files(files, f"{folder}/chunks")
 
     verdicts = file_verdicts(chunks, WINDOW_KEY).select(*WINDOW_KEY, "status", "line_count")
@@ -68,10 +68,12 @@ def run_loads(requests: DataFrame, raw_files: DataFrame, fetch: Fetcher, folder:
         chunks.where("status = 'ok'")
         .join(loaded, "load_id")
         .where(f"used_fallback = (window_label = '{FALLBACK_LABEL}')")
+        .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
     )
-    ledgers.merge(lines.select(*WINDOW_KEY, *FIELDS, "extra"), loaded.select("load_id"))
+    ledgers.merge(lines, loaded.select("load_id"))
     run_log.append(outcomes.withColumn("run_no", F.lit(run_no)))
-    return LoadRun(ledgers.read(), outcomes)
+    log.info("Run %d has published its ledgers and outcomes in %s", run_no, folder)
+    return LoadRun(ledgers.read().drop("run_no"), outcomes)
 
 
 def load_range(
@@ -108,7 +110,7 @@ def load_range(
         raw_files = raw_files.where(F.col("file_name") != FALLBACK_NAME).union(
             fallback.withColumn("file_name", F.lit(FALLBACK_NAME))
         )
-    run = run_loads(request, raw_files, fetch, folder)
+    run = run_loads(request, raw_files, fetch, folder, waves=end.year - start.year + 1)
     outcome = run.outcomes.first()
     if outcome.status == "failed":
         raise ExportError(f"The export of {outcome.failed_label} is unusable: {outcome.reason}")
@@ -117,7 +119,20 @@ def load_range(
     return run.ledgers.where(F.col("load_id") == load_id).drop("load_id")
 
 
-def _download(windows: DataFrame, fetch: Fetcher, folder: str, run_no: int) -> DataFrame:
+def _local_files(plan: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """The raw files that the plan reuses, and the fallback workbooks of its loads."""
+    wanted = plan.selectExpr("load_id", f"explode(array(file_name, '{FALLBACK_NAME}')) AS file_name")
+    label = rf"nvl(regexp_substr(file_name, r'\d+_\d+'), '{FALLBACK_LABEL}')"
+    return (
+        raw_files.join(wanted, wanted.columns, "left_semi")
+        .withColumn("window_label", F.expr(label))
+        .select(*_FILE)
+    )
+
+
+def _download(
+    windows: DataFrame, fetch: Fetcher, folder: str, run_no: int, waves: int
+) -> DataFrame:
     """The windows' stored downloads, after fetching those that have not landed yet.
 
     A run's number only advances when it finishes. So a forced window is fetched once per run, even
@@ -136,8 +151,10 @@ def _download(windows: DataFrame, fetch: Fetcher, folder: str, run_no: int) -> D
             .agg(F.max("attempt").alias("attempt"))
         )
         windows = windows.join(finished, WINDOW_KEY, "left_anti")
-    landed = land_responses(fetch(windows))
-    table.append(landed.selectExpr("*", f"{run_no} AS run_no", f"{attempt} AS attempt"))
+    for wave in range(waves):
+        responses = fetch(windows.where(f"year(start_date) % {waves} = {wave}"))
+        landed = land_responses(spread(responses))
+        table.append(landed.selectExpr("*", f"{run_no} AS run_no", f"{attempt} AS attempt"))
 
     stored = table.read()
     fresh = stored.where(f"attempt = {attempt}")

@@ -1,28 +1,31 @@
 """Build the monthly ledger and keep it up to date.
 
-Each job replaces whole months in a single publication. So a day is never loaded twice, a stopped
-job changes nothing, and running one again leaves the same ledger.
+Months are replaced whole, and published all at once. So a day is never loaded twice, a stopped job
+leaves no month half replaced, and running one again leaves the same ledger.
 """
 
 import logging
-from datetime import date
+from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
-from spendlens.functions.dates import SEARCH_START, as_date, as_range, whole_months
+from spendlens.functions.dates import SEARCH_START, as_date, as_range, month_starts, whole_months
 from spendlens.jobs.anomalies import AnomalyTables, build_anomalies
 from spendlens.operators.anomalies import Limits
 from spendlens.operators.quality import mark_overlaps
 from spendlens.operators.windows import split_into_months
 from spendlens.sources.inputs import single_row
-from spendlens.sources.ledger import MonthlyLedger
+from spendlens.storage.ledger import MonthlyLedger
 from spendlens.sources.providers import Provider
-from spendlens.sources.table import Table
+from spendlens.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+MONTHS_PER_STEP = 24
+
 
 def high_water_mark(lines: DataFrame) -> DataFrame:
     """One row with the ``latest_paid_on``, which is null if no line has a date."""
@@ -48,13 +51,18 @@ def backfill(
     end: date | str,
     search_from: date | str = SEARCH_START,
     search_to: date | str | None = None,
+    months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
-    """Load everything from the provider's first month to ``end``, and account for each window."""
+    """Load everything from the provider's first month to ``end``, and account for each window.
+
+    The months are published in steps, each with a note of how far the backfill has come. One that
+    was stopped goes on from there, and one that had finished starts over.
+    """
     end = as_date(end)
     start = provider.earliest(search_from, min(as_date(search_to or end), end))
     if start is not None:
         start = start.replace(day=1)
-        _load(ledger, provider, start, end)
+        _load_in_steps(ledger, provider, start, end, months_per_step)
     request = single_row(ledger.spark, "load_requests", date_from=start, date_to=end)
     return (
         split_into_months(request)
@@ -141,6 +149,17 @@ def repair_overlaps(lines: DataFrame, repaired: Table | MonthlyLedger, dropped:
     repaired.overwrite(marked.where("NOT superseded").drop("superseded"))
 
 
-def _load(ledger: MonthlyLedger, provider: Provider, start: date, end: date) -> None:
-    ledger.replace_months(provider.export(start, end), start, end)
+def _load(ledger: MonthlyLedger, provider: Provider, start: date, end: date, **notes) -> None:
+    ledger.replace_months(provider.export(start, end), start, end, **notes)
     log.info("Loaded %s to %s into %s", start, end, ledger.path)
+
+
+def _load_in_steps(
+    ledger: MonthlyLedger, provider: Provider, start: date, end: date, months_per_step: int
+) -> None:
+    progress = ledger.table.notes().get("backfill") or {}
+    resume_at = as_date(progress["next"]) if progress.get("start") == str(start) else start
+    for months in batched(month_starts(resume_at, end), months_per_step):
+        first, last = whole_months(months[0], months[-1])
+        progress = {"start": str(start), "next": str(last + timedelta(1))} if last < end else None
+        _load(ledger, provider, first, min(last, end), backfill=progress)

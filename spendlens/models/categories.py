@@ -11,47 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.schema import FIELDS
-from spendlens.sources.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured
 
 log = logging.getLogger(__name__)
 
 FEATURES = ["vendor", "buyer", "size"]
-CONTEXTS = [
-    ["vendor", "buyer", "size"],
-    ["vendor", "buyer"],
-    ["vendor"],
-    ["buyer", "size"],
-    ["buyer"],
-    [],
-]
+CONTEXTS = [FEATURES, ["vendor", "buyer"], ["vendor"], ["buyer"], []]
 
 # The amount's number of digits, negative for a credit.
 _SIZE = "try_cast(signum(amount) * ceil(log10(1 + abs(amount))) AS int) AS size"
 
 
-def _in_each_context(rows: DataFrame, *kept: str) -> DataFrame:
-    """Repeat rows under every ``context`` whose features they all have."""
-    contexts = []
+def _with_contexts(lines: DataFrame) -> DataFrame:
+    """Add ``contexts``: a hash of the line's features in each context, or null if it lacks one."""
+    hashes = []
     for level, features in enumerate(CONTEXTS):
-        known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in features)])
-        values = ", ".join(f"if({name in features}, {name}, NULL) AS {name}" for name in FEATURES)
-        contexts.append(f"if({known}, struct({level} AS level, {values}), NULL)")
-    stacked = rows.selectExpr(*kept, f"explode(array({', '.join(contexts)})) AS context")
-    return stacked.where("context IS NOT NULL")
+        is_known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in features)])
+        hashes.append(f"if({is_known}, xxhash64({', '.join([str(level), *features])}), NULL)")
+    return lines.selectExpr("*", _SIZE).selectExpr("*", f"array({', '.join(hashes)}) AS contexts")
 
 
 def learn_categories(lines: DataFrame) -> DataFrame:
     """Each context's most frequent category, and its share with one line of doubt added."""
-    counts = (
-        lines.where("category IS NOT NULL")
-        .selectExpr("*", _SIZE)
-        .groupBy(*FEATURES, "category")
-        .agg(F.expr("count(*) AS lines"))
-    )
     return materialize(
-        _in_each_context(counts, "category", "lines")
+        _with_contexts(lines.where("category IS NOT NULL"))
+        .selectExpr("explode(contexts) AS context", "category")
+        .where("context IS NOT NULL")
         .groupBy("context", "category")
-        .agg(F.expr("sum(lines) AS lines"))
+        .agg(F.expr("count(*) AS lines"))
         .groupBy("context")
         .agg(
             F.expr("min(struct(-lines, category)).category AS predicted_category"),
@@ -62,15 +49,16 @@ def learn_categories(lines: DataFrame) -> DataFrame:
 
 def predict_categories(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence``. Lines that look alike are looked up once."""
-    described = lines.selectExpr("*", _SIZE).withColumn("features", F.struct(*FEATURES))
-    cases = described.select("features").distinct().select("features", "features.*")
+    described = _with_contexts(lines).withColumn("look", F.xxhash64("contexts"))
     answers = (
-        _in_each_context(cases, "features")
+        described.select("look", "contexts")
+        .distinct()
+        .selectExpr("look", "posexplode(contexts) AS (level, context)")
         .join(model, "context")
-        .groupBy("features")
-        .agg(F.expr("min(struct(context.level, predicted_category, confidence)) AS answer"))
+        .groupBy("look")
+        .agg(F.expr("min_by(struct(predicted_category, confidence), level) AS answer"))
     )
-    return described.join(measured(answers), "features", "left").select(
+    return described.join(measured(answers), "look", "left").select(
         *lines.columns, "answer.predicted_category", "answer.confidence"
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.anomalies import SERIES
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 MIN_HISTORY = 4
 # How much a total counts compared with the next one.

@@ -1,104 +1,130 @@
 """Rank single lines whose amount is unusual for their buyer, vendor and category.
 
-Amounts are compared as orders of magnitude. A line is measured against the other lines of its
-series, so it cannot hide by pulling the mean towards itself. A series with few lines leans on what
-the vendor charges other buyers in that category, and that in turn on the category. The model is
-made of counts and sums only, so it is fitted with one aggregation of the ledger.
+Amounts are compared as orders of magnitude. A series is fitted without its most extreme line, so an
+outlier cannot hide by pulling the mean towards itself. A series with few lines leans on what the
+vendor charges other buyers in that category, and that in turn on the category. The model is made of
+counts and sums only, so it is fitted with one aggregation of the ledger.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.anomalies import SERIES
 from spendlens.operators.ranking import number_rows
-from spendlens.schema import FIELDS
-from spendlens.sources.scratch import materialize, measured
+from spendlens.schema import FIELDS, NAME_FIELDS
+from spendlens.storage.scratch import materialize, measured
 
 MIN_SCORE = 4.0
 
+_SERIES = [f"{name}_key" for name in NAME_FIELDS]
 # A series' own spread counts for as much as its category's once it has this many lines.
 _SPREAD_PRIOR_LINES = 4
 # The variance, in squared orders of magnitude, assumed of a category before any line is seen.
 _PRIOR_VARIANCE = 0.25
 
 
-def _with_magnitude(ledger: DataFrame) -> DataFrame:
-    """A missing name is a name of its own here, and a credit is as large as its absolute value."""
-    lines = ledger.where("amount != 0 AND abs(amount) < double('inf')")
-    return lines.selectExpr(
-        *FIELDS, f"struct({', '.join(SERIES)}) AS series", "log10(abs(amount)) AS magnitude"
+def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The lines at least ``min_score`` standard deviations from their ``usual_amount``, ranked.
+
+    No line scores higher than its series' smallest or largest one. So only the few series in which
+    one of those two reaches the score are joined back to the ledger.
+    """
+    suspects = learn_usual_amounts(ledger).where(
+        f"greatest({_score('lowest')}, {_score('highest')}) >= {min_score}"
     )
+    scored = (
+        _with_magnitude(ledger)
+        .join(materialize(suspects), _SERIES)
+        .selectExpr(
+            *FIELDS,
+            "peer_lines",
+            "pow(10, usual) AS usual_amount",
+            "if(magnitude > usual, 'larger', 'smaller') AS departure",
+            f"{_score('magnitude')} AS outlier_score",
+        )
+        .where(f"outlier_score >= {min_score}")
+    )
+    ranked = number_rows(scored, [], [F.desc("outlier_score"), *FIELDS])
+    return ranked.select("pos", *scored.columns)
 
 
 def learn_usual_amounts(ledger: DataFrame) -> DataFrame:
-    """Per ``series``, the moments of its magnitudes and the prior that its relatives give."""
-    series = materialize(
+    """Per series, the ``usual`` magnitude of a line and the ``uncertainty`` of that, as a variance."""
+    centre = "(mean * lines + prior_mean) / (lines + 1)"
+    peer_squares = "greatest(squares - pow(extreme - mean, 2) * lines / greatest(peer_lines, 1), 0)"
+    return (
+        _with_priors(_series_moments(ledger))
+        .selectExpr(
+            "*",
+            f"if(highest - {centre} >= {centre} - lowest, highest, lowest) AS extreme",
+            "lines - 1 AS peer_lines",
+            f"greatest(lines - 2, 0) + {_SPREAD_PRIOR_LINES} AS freedom",
+        )
+        .selectExpr(
+            "*",
+            "mean * lines - extreme AS peer_sum",
+            f"({peer_squares} + {_SPREAD_PRIOR_LINES} * line_variance) / freedom AS variance",
+        )
+        .selectExpr("*", "1 / prior_variance + peer_lines / variance AS precision")
+        .selectExpr(
+            *_SERIES,
+            "lowest",
+            "highest",
+            "peer_lines",
+            "freedom",
+            "(prior_mean / prior_variance + peer_sum / variance) / precision AS usual",
+            "variance + 1 / precision AS uncertainty",
+        )
+    )
+
+
+def _score(magnitude: str) -> str:
+    """How many standard deviations a magnitude lies from the usual one.
+
+    A spread taken from few lines is uncertain. So the distance follows Student's t, and is put on
+    the normal scale with the approximation of Wallace (1959) to make all series comparable.
+    """
+    return f"sqrt((freedom - 0.5) * log1p(pow({magnitude} - usual, 2) / uncertainty / freedom))"
+
+
+def _with_magnitude(ledger: DataFrame) -> DataFrame:
+    """A missing name counts as an empty one here, and a credit is as large as its absolute value."""
+    return ledger.where("amount != 0 AND abs(amount) < double('inf')").selectExpr(
+        *FIELDS,
+        *(f"nvl({name}, '') AS {key}" for name, key in zip(NAME_FIELDS, _SERIES)),
+        "log10(abs(amount)) AS magnitude",
+    )
+
+
+def _series_moments(ledger: DataFrame) -> DataFrame:
+    return materialize(
         _with_magnitude(ledger)
-        .groupBy("series")
+        .groupBy(*_SERIES)
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("avg(magnitude) AS mean"),
             F.expr("var_pop(magnitude) * count(*) AS squares"),
+            F.expr("min(magnitude) AS lowest"),
+            F.expr("max(magnitude) AS highest"),
         )
-    ).selectExpr("*", "struct(series.category) AS kind", "struct(series.vendor) AS seller")
+    )
+
+
+def _with_priors(series: DataFrame) -> DataFrame:
+    """Add what a series' category, and its vendor's other buyers in it, lead one to expect."""
     # One very large series must not set the spread for its whole category.
     weight = f"least(lines - 1, {_SPREAD_PRIOR_LINES})"
     weighted_variance = f"sum(squares / greatest(lines - 1, 1) * {weight})"
-    categories = series.groupBy("kind").agg(
+    categories = series.groupBy("category_key").agg(
         F.expr("avg(mean) AS category_mean"),
         F.expr(f"({weighted_variance} + {_PRIOR_VARIANCE}) / (sum({weight}) + 1) AS line_variance"),
         F.expr(f"(var_pop(mean) * count(*) + {_PRIOR_VARIANCE}) / count(*) AS prior_variance"),
     )
-    vendors = series.groupBy("kind", "seller").agg(
+    offer = ["vendor_key", "category_key"]
+    vendors = series.groupBy(*offer).agg(
         F.expr("count(*) AS buyers"), F.expr("sum(mean) AS buyer_means")
     )
-    return materialize(
-        series.join(measured(vendors), ["kind", "seller"])
-        .join(measured(categories), "kind")
-        .selectExpr(
-            "series",
-            "lines",
-            "mean",
-            "squares",
-            "line_variance",
-            "(buyer_means - mean + category_mean) / buyers AS prior_mean",
-            "prior_variance",
-        )
+    return (
+        series.join(measured(vendors), offer)
+        .join(measured(categories), "category_key")
+        .selectExpr("*", "(buyer_means - mean + category_mean) / buyers AS prior_mean")
     )
-
-
-def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The lines at least ``min_score`` standard deviations from their ``usual_amount``, ranked.
-
-    A spread taken from few lines is uncertain. So the distance follows Student's t, and is put on
-    the normal scale with the approximation of Wallace (1959) to make all series comparable.
-    """
-    t_squared = "pow(magnitude - usual, 2) / (variance + 1 / precision)"
-    other_squares = "squares - pow(magnitude - mean, 2) * lines / greatest(lines - 1, 1)"
-    scored = (
-        _with_magnitude(ledger)
-        .join(learn_usual_amounts(ledger), "series")
-        .selectExpr(
-            "*",
-            "lines - 1 AS peer_lines",
-            f"greatest(lines - 2, 0) + {_SPREAD_PRIOR_LINES} AS freedom",
-            f"(greatest({other_squares}, 0) + {_SPREAD_PRIOR_LINES} * line_variance) / freedom "
-            "AS variance",
-        )
-        .selectExpr("*", "1 / prior_variance + peer_lines / variance AS precision")
-        .selectExpr(
-            "*",
-            "(prior_mean / prior_variance + (mean * lines - magnitude) / variance) / precision "
-            "AS usual",
-        )
-        .selectExpr(
-            *FIELDS,
-            "peer_lines",
-            "pow(10, usual) AS usual_amount",
-            "if(magnitude > usual, 'larger', 'smaller') AS departure",
-            f"sqrt((freedom - 0.5) * log1p({t_squared} / freedom)) AS outlier_score",
-        )
-        .where(F.col("outlier_score") >= min_score)
-    )
-    ranked = number_rows(scored, [], [F.desc("outlier_score"), *FIELDS], has_ties=True)
-    return ranked.select("pos", *scored.columns)

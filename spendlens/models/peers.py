@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from spendlens.operators.ranking import number_rows
 from spendlens.operators.reports import label_category
-from spendlens.sources.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured
 
 GROUP_COUNT = 6
 MIN_LINES = 50

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.names import is_damaged, match_damaged_names, name_counts
-from spendlens.sources.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured
 
 
 def spelling_key(name: str) -> Column:

@@ -97,6 +97,7 @@ def with_statistics(changes: DataFrame, series: Sequence[str] = SERIES) -> DataF
         changes.withColumns(
             {
                 "year_count": F.count("*").over(whole_series),
+                "ratio_count": F.count(ratio).over(whole_series),
                 "median_ratio": F.median(ratio).over(whole_series),
             }
         )
@@ -141,15 +142,9 @@ def find_anomalies(ledger: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def series_statistics(yearly: DataFrame) -> DataFrame:
     """One row per series that describes how it usually moves."""
-    return (
-        with_statistics(with_changes(yearly))
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("int(count(*)) AS year_count"),
-            F.expr("int(count(yoy_real_pct)) AS ratio_count"),
-            F.expr("max(median_ratio) AS median_ratio"),
-            F.expr("max(mad_ratio) AS mad_ratio"),
-        )
+    first_years = with_statistics(with_changes(yearly)).where("prior_year IS NULL")
+    return first_years.selectExpr(
+        *SERIES, "int(year_count)", "int(ratio_count)", "median_ratio", "mad_ratio"
     )
 
 

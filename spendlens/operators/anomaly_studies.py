@@ -19,7 +19,7 @@ from spendlens.operators.anomalies import (
 )
 from spendlens.operators.names import repair_names
 from spendlens.operators.scopes import with_year
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 SWEEP_CHOICES = {
     "min_ratio": (0.1, 0.25, 0.5),

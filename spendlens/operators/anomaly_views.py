@@ -1,6 +1,6 @@
 """Browsing the flags: ranked pages, other sort orders, trends and the detail behind a flag.
 
-``views`` has the columns of the ``anomaly_views`` input.
+``flags`` is the stored table of flags, and ``views`` has the columns of the ``anomaly_views`` input.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,9 @@ from spendlens.functions.arrays import list_by
 from spendlens.functions.formatting import format_amount, format_percent, format_score
 from spendlens.operators.anomalies import FLAG_KEY, SERIES, Limits, flagged_years, yearly_totals
 from spendlens.operators.paging import clamp_page
-from spendlens.operators.ranking import number_rows, top_rows
+from spendlens.operators.ranking import Order, number_rows, top_rows
 from spendlens.operators.scopes import field_named_by, match_views
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 SHOWN_COLUMNS = [
     "year",
@@ -53,9 +53,13 @@ def view_flags(flags: DataFrame, views: DataFrame) -> DataFrame:
     return match_views(flags, _filters(views))
 
 
+def _numbered_flags(flags: DataFrame, views: DataFrame, order: Order) -> DataFrame:
+    return number_rows(view_flags(flags, views), ["view_id"], order, largest_group=flags.count())
+
+
 def ranked_pages(flags: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's page of flags in ranking order. A page past the end gives the last one."""
-    ranked = number_rows(view_flags(flags, views), ["view_id"], ranking())
+    ranked = _numbered_flags(flags, views, ranking())
     on_page = clamp_page(ranked, "group_size").where("(pos - 1) div page_size + 1 = page")
     return on_page.select(
         "view_id",
@@ -94,7 +98,7 @@ def sort_flags(flags: DataFrame, views: DataFrame, locale: str = "UNICODE") -> D
         *(F.when(~descending, key).asc() for key in (number, text)),
         *ranking(),
     ]
-    resorted = number_rows(view_flags(flags, views), ["view_id"], order)
+    resorted = _numbered_flags(flags, views, order)
     return resorted.select("view_id", "pos", *SHOWN_COLUMNS).drop("anomaly_score")
 
 

@@ -7,7 +7,7 @@ combination of ids that someone asks for.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
@@ -15,9 +15,12 @@ from spendlens.functions.dates import SEARCH_START
 from spendlens.functions.parsing import parse_amount, parse_date, parse_iso_date
 from spendlens.operators.windows import WINDOW_KEY, split_into_months
 from spendlens.schema import ID_FIELDS
-from spendlens.sources.scratch import measured
+from spendlens.storage.scratch import measured
 
-_IDS = f"array({', '.join(ID_FIELDS)}) AS ids"
+# A choice of ids as columns without nulls: a bit for each id that is set, and the ids or zeros.
+_CHOICE = ["ids_set", *ID_FIELDS]
+_BITS = {name: 1 << place for place, name in enumerate(ID_FIELDS)}
+_IDS_SET = " + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
 
 
 def type_lines(provider_lines: DataFrame) -> DataFrame:
@@ -27,37 +30,41 @@ def type_lines(provider_lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_requested_ids(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat each line under every requested ``ids`` that selects it: eight at most."""
-    bits = {name: 1 << place for place, name in enumerate(ID_FIELDS)}
-    present = " + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in bits.items())
-    ids = ", ".join(f"if(_subset & {bit} = 0, NULL, {name})" for name, bit in bits.items())
+def _with_choice(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("ids_set", F.expr(_IDS_SET)).fillna(0, ID_FIELDS)
+
+
+def _by_requested_choice(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Repeat each line under every requested choice of ids that selects it: eight at most."""
+    chosen = {name: F.expr(f"if(ids_set & {bit} = 0, 0, {name})") for name, bit in _BITS.items()}
     return (
-        lines.selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS _subset")
-        .where(f"_subset & ({present}) = _subset")
-        .selectExpr("*", f"array({ids}) AS ids")
-        .join(measured(requests.select("ids").distinct()), "ids", "left_semi")
+        lines.selectExpr("*", f"explode(sequence(0, {sum(_BITS.values())})) AS ids_set")
+        .where(f"ids_set & ({_IDS_SET}) = ids_set")
+        .withColumns(chosen)
+        .join(measured(_with_choice(requests).select(*_CHOICE).distinct()), _CHOICE, "left_semi")
     )
 
 
 def window_manifest(requests: DataFrame, provider_lines: DataFrame) -> DataFrame:
     """The lines, amount and last publication that each requested window's export would have."""
-    windows = split_into_months(requests).selectExpr(
-        *WINDOW_KEY, _IDS, "start_date", "end_date", "trunc(start_date, 'month') AS month"
+    windows = _with_choice(split_into_months(requests)).selectExpr(
+        *WINDOW_KEY, *_CHOICE, "start_date", "end_date", "trunc(start_date, 'month') AS month"
     )
     days = (
-        _by_requested_ids(type_lines(provider_lines), requests.selectExpr(_IDS))
-        .groupBy("ids", "booked_on")
+        _by_requested_choice(type_lines(provider_lines), requests)
+        .groupBy(*_CHOICE, "booked_on")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("sum(amount) AS amount_sum"),
             F.expr("max(published_at) AS published_at"),
         )
-        .selectExpr("* EXCEPT (ids)", "ids AS day_ids", "trunc(booked_on, 'month') AS day_month")
+        .selectExpr("*", "trunc(booked_on, 'month') AS month")
     )
-    in_window = "ids = day_ids AND month = day_month AND booked_on BETWEEN start_date AND end_date"
+    same_month = " AND ".join(f"windows.{name} = days.{name}" for name in [*_CHOICE, "month"])
+    in_window = F.expr(f"{same_month} AND booked_on BETWEEN start_date AND end_date")
     return (
-        windows.join(days, F.expr(in_window), "left")
+        windows.alias("windows")
+        .join(days.alias("days"), in_window, "left")
         .groupBy(*WINDOW_KEY)
         .agg(
             F.expr("nvl(sum(line_count), 0) AS line_count"),
@@ -74,24 +81,25 @@ def earliest_dates(requests: DataFrame, provider_lines: DataFrame, today: date)
     among the days with data and take the next one, so a window holds two rows per day at most.
     """
 
-    def bound(text: str, default: date):
+    def bound(text: str, default: date) -> Column:
         return F.when(F.isnull(text), F.lit(default)).otherwise(parse_iso_date(text))
 
-    searches = requests.select(
+    searches = _with_choice(requests).select(
         "load_id",
         "exact_day",
-        F.expr(_IDS),
+        *_CHOICE,
         bound("date_from", SEARCH_START).alias("day"),
         bound("date_to", today).alias("last_day"),
     )
-    data_days = _by_requested_ids(provider_lines, searches).selectExpr(
-        "ids", "booked_on AS day", "booked_on"
+    data_days = _by_requested_choice(provider_lines, requests).selectExpr(
+        *_CHOICE, "booked_on AS day", "booked_on"
     )
+    from_this_day = f"OVER (PARTITION BY {', '.join(_CHOICE)} ORDER BY day DESC)"
     next_data = (
-        searches.select("ids", "day")
+        searches.select(*_CHOICE, "day")
         .unionByName(data_days, allowMissingColumns=True)
         .distinct()
-        .selectExpr("*", "min(booked_on) OVER (PARTITION BY ids ORDER BY day DESC) AS next_day")
+        .selectExpr("*", f"min(booked_on) {from_this_day} AS next_day")
         .where("booked_on IS NULL")
     )
     status = """CASE
@@ -100,7 +108,7 @@ def earliest_dates(requests: DataFrame, provider_lines: DataFrame, today: date)
         ELSE 'no_data'
     END"""
     earliest = "if(exact_day, next_day, greatest(trunc(next_day, 'month'), day))"
-    return searches.join(next_data, ["ids", "day"], "left").selectExpr(
+    return searches.join(next_data, [*_CHOICE, "day"], "left").selectExpr(
         "load_id",
         f"{status} AS status",
         f"if(next_day <= last_day, {earliest}, NULL) AS earliest_on",

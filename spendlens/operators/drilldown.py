@@ -5,6 +5,8 @@ parent value and, if it has one, of its child value. A year in which the scope h
 all years, except in exports, which take the year literally.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from spendlens.operators.paging import clamp_page, locate_pages, page_lines
 from spendlens.operators.ranking import top_rows
 from spendlens.operators.scopes import aggregate_views, field_named_by, match_views, with_year
 from spendlens.schema import FIELDS, NAME_FIELDS
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 PARENT_DIMS = NAME_FIELDS
 CHILD_DIMS = [*NAME_FIELDS, "invoice_no"]
@@ -35,13 +37,17 @@ def resolve_scopes(ledger: DataFrame, views: DataFrame) -> DataFrame:
         F.when(child.isin(CHILD_DIMS) & (child != parent), child).otherwise(first_other),
     )
 
-    values = stack_names(ledger).toDF("parent_dim", "parent_value")
-    known = values.join(views, values.columns, "left_semi").distinct()
-    least = stack_names(ledger.agg(*(F.min(dim).alias(dim) for dim in PARENT_DIMS)))
-    resolved = (
-        views.join(known.withColumn("known", F.lit(True)), values.columns, "left")
-        .join(least.toDF("parent_dim", "least"), "parent_dim", "left")
-        .withColumn("parent_value", F.expr("if(known, parent_value, least)"))
+    values = stack_names(ledger).toDF("parent_dim", "parent_value").distinct()
+    dims = (
+        values.join(views.select("view_id", *values.columns), values.columns, "left")
+        .groupBy("parent_dim")
+        .agg(
+            F.expr("min(parent_value) AS least"),
+            F.expr("collect_set(parent_value) FILTER (WHERE view_id IS NOT NULL) AS chosen"),
+        )
+    )
+    resolved = views.join(dims, "parent_dim", "left").withColumn(
+        "parent_value", F.expr("if(array_contains(chosen, parent_value), parent_value, least)")
     )
     filters = (
         f"CASE '{dim}' WHEN parent_dim THEN parent_value WHEN child_dim THEN child_value END "
@@ -145,32 +151,27 @@ def all_largest_children(ledger: DataFrame, count: int = MAX_CHILDREN) -> DataFr
 
     Buyers by vendor and vendors by buyer are the same groups, so six groupings serve the nine.
     """
-    pairs = [
-        f"'{parent}', {parent}, '{child}', {child}"
-        for place, parent in enumerate(PARENT_DIMS)
-        for child in CHILD_DIMS[place + 1 :]
-    ]
-    groups = (
-        ledger.selectExpr(
-            f"stack({len(pairs)}, {', '.join(pairs)}) AS (a_dim, a, b_dim, b)", "amount"
-        )
-        .dropna(subset=["a", "b"])
-        .groupBy("a_dim", "a", "b_dim", "b")
+    pairs = [(parent, child) for parent in PARENT_DIMS for child in CHILD_DIMS if child != parent]
+    groupings = [list(pair) for pair in combinations(CHILD_DIMS, 2)]
+    each_pair = ", ".join(f"{no}, {parent}, {child}" for no, (parent, child) in enumerate(pairs))
+    children = (
+        ledger.groupingSets(groupings, *CHILD_DIMS)
         .agg(*_child_totals())
+        .selectExpr(
+            f"stack({len(pairs)}, {each_pair}) AS (pair, parent_value, child_value)",
+            "amount_sum",
+            "row_count",
+        )
+        .where("parent_value IS NOT NULL AND child_value IS NOT NULL")
     )
-    both_ways = groups.selectExpr(
-        "stack(2, a_dim, a, b_dim, b, b_dim, b, a_dim, a) "
-        "AS (parent_dim, parent_value, child_dim, child_value)",
-        "amount_sum",
-        "row_count",
-    ).where(F.col("parent_dim").isin(PARENT_DIMS))
-    return top_rows(both_ways, _CHOICES, _largest_first(), count).selectExpr(
-        "parent_dim",
-        "child_dim",
+    parent_dims, child_dims = (F.lit(list(dims)) for dims in zip(*pairs))
+    return top_rows(children, ["parent_value", "pair"], _largest_first(), count).select(
+        F.get(parent_dims, "pair").alias("parent_dim"),
+        F.get(child_dims, "pair").alias("child_dim"),
         "parent_value",
         "pos",
         "child_value",
-        "nvl(amount_sum, 0) AS amount_sum",
+        F.expr("nvl(amount_sum, 0) AS amount_sum"),
         "row_count",
     )
 

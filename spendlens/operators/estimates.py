@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.reports import label_category
 from spendlens.operators.scopes import with_year
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 # 2^14 registers give a standard error of about 0.8%. Small sets are stored sparsely.
 _DISTINCT_BITS = 14

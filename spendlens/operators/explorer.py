@@ -3,31 +3,34 @@
 ``views`` has the columns of the ``explorer_views`` input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.amounts import SIGNED_SUMS, add_signed_sums, signed_sums
+from spendlens.functions.amounts import signed_sums
 from spendlens.functions.formatting import format_amount
-from spendlens.operators.names import repair_names
+from spendlens.operators.names import repair_names, repair_stored_names
 from spendlens.operators.paging import locate_pages, page_lines
 from spendlens.operators.ranking import number_rows
 from spendlens.operators.scopes import aggregate_views, field_named_by, with_year
 from spendlens.schema import FIELDS, NAME_FIELDS
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 PAGE_SIZE = 50
 
 _FILTERS = ["vendor", "buyer", "category", "year"]
 
-# The explorer shows credits as a magnitude, and zero where there is nothing to add.
-_TOTALS = [
-    "nvl(total_sum, 0) AS sum_total",
-    "nvl(positive_sum, 0) AS sum_pos",
-    "abs(nvl(negative_sum, 0)) AS sum_neg",
-]
 
+def _totals(over: str = "") -> list[str]:
+    """Add up ``signed_sums`` as the explorer shows them: credits as a magnitude, and never null."""
+    return [
+        f"sum(row_count) {over} AS row_count",
+        f"nvl(sum(total_sum) {over}, 0) AS sum_total",
+        f"nvl(sum(positive_sum) {over}, 0) AS sum_pos",
+        f"abs(nvl(sum(negative_sum) {over}, 0)) AS sum_neg",
+    ]
 
-def _order_within_day() -> list:
+
+def _order_within_day() -> list[Column]:
     return [F.asc_nulls_last(field) for field in FIELDS if field != "paid_on"]
 
 
@@ -45,20 +48,35 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
     others = ["_others.*"] if set(ledger.columns) - set(FIELDS) else []
     if others:
         ledger = ledger.selectExpr(*FIELDS, f"struct(* EXCEPT ({', '.join(FIELDS)})) AS _others")
-    days = aggregate_views(with_year(ledger), views, ["paid_on"], signed_sums())
-    days = materialize(locate_pages(days))
-    lines = page_lines(ledger, days.drop("page", *SIGNED_SUMS), _order_within_day())
+
+    # Every view also gets a day without lines, which stands for its page if that turns out empty.
+    days = aggregate_views(with_year(ledger), views, ["paid_on"], signed_sums()).unionByName(
+        views.selectExpr("*", "0L AS row_count"), allowMissingColumns=True
+    )
+    whole_view = "OVER (PARTITION BY view_id)"
+    days = materialize(
+        locate_pages(days)
+        .selectExpr(
+            "* EXCEPT (total_sum, positive_sum, negative_sum)",
+            f"struct({', '.join(_totals(whole_view))}) AS totals",
+            f"row_count = 0 AND NOT max(on_page) {whole_view} AS is_empty_page",
+        )
+        .where("on_page OR is_empty_page")
+    )
+    empty = days.where("is_empty_page").selectExpr("view_id", "0 AS pos", "page_size", "totals")
     return (
-        views.join(days.groupBy("view_id").agg(*add_signed_sums()), "view_id", "left")
-        .join(lines.drop("page_size"), "view_id", "left")
+        page_lines(ledger, days, _order_within_day())
+        .unionByName(empty, allowMissingColumns=True)
         .selectExpr(
             "view_id",
-            "nvl(pos, 0) AS pos",
+            "pos",
             *FIELDS,
             *others,
-            "nvl(row_count, 0) AS row_count",
-            "(nvl(row_count, 0) + page_size - 1) div page_size AS page_count",
-            *_TOTALS,
+            "totals.row_count",
+            "(totals.row_count + page_size - 1) div page_size AS page_count",
+            "totals.sum_total",
+            "totals.sum_pos",
+            "totals.sum_neg",
         )
     )
 
@@ -95,22 +113,21 @@ def totals_cube(ledger: DataFrame) -> DataFrame:
     filters = ["year", *NAME_FIELDS]
     finest = with_year(ledger).groupBy(*filters).agg(*signed_sums())
     nothing = ledger.sparkSession.range(0, 1, numPartitions=1).selectExpr("0L AS row_count")
-    cube = (
+    values_present = " + ".join(f"int({name} IS NOT NULL)" for name in filters)
+    return (
         finest.unionByName(nothing, allowMissingColumns=True)
         .cube(*filters)
-        .agg(F.expr("int(15 - grouping_id()) AS filter_mask"), *add_signed_sums())
-    )
-    values_present = " + ".join(f"int({name} IS NOT NULL)" for name in filters)
-    return cube.where(f"bit_count(filter_mask) = {values_present}").selectExpr(
-        "filter_mask", *filters, "row_count", *_TOTALS
+        .agg(F.expr("int(15 - grouping_id()) AS filter_mask"), *map(F.expr, _totals()))
+        .where(f"bit_count(filter_mask) = {values_present}")
+        .selectExpr("filter_mask", "* EXCEPT (filter_mask)")
     )
 
 
 def display_pages(ledger: DataFrame, fixes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole ledger in numbered pages, newest first, with names and amounts ready to show."""
     newest_first = [F.desc_nulls_last("paid_on"), *_order_within_day()]
-    numbered = number_rows(ledger.select(*FIELDS), [], newest_first, has_ties=True)
-    return repair_names(numbered, fixes, NAME_FIELDS).select(
+    numbered = number_rows(ledger.select(*FIELDS), [], newest_first, largest_group=ledger.count())
+    return repair_stored_names(numbered, fixes, NAME_FIELDS).select(
         F.expr(f"(pos - 1) div {page_size} + 1 AS page"),
         F.expr(f"int((pos - 1) % {page_size} + 1) AS pos"),
         "paid_on",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.ranking import top_rows
 from spendlens.operators.scopes import with_year
 from spendlens.schema import NAME_FIELDS
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import is_small, materialize, measured
 
 MAX_OPTIONS = 1500
 MAX_MATCHES = 50
@@ -45,9 +45,26 @@ def repair_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> D
     return rows
 
 
+def repair_stored_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``repair_names`` for a large stored table.
+
+    Fixes that are too many to broadcast would shuffle the table once per column. So they are first
+    narrowed to those that each column needs, which for buyers and categories leaves few.
+    """
+    if is_small(fixes):
+        return repair_names(rows, fixes, columns)
+    used = stack_names(rows, columns).toDF("dim", "bad_name").distinct()
+    needed = materialize(used.join(fixes, "bad_name"))
+    for column in columns:
+        rows = repair_names(rows, measured(needed.where(F.col("dim") == column)), [column])
+    return rows
+
+
 def search_names(ledger: DataFrame, text: str, count: int = MAX_MATCHES) -> DataFrame:
     """The first names of each dimension that contain a text, ignoring case but not accents."""
-    matches = stack_names(ledger).where(F.lower("name").contains(F.lower(F.lit(text)))).distinct()
+    # Reading the count keeps the filter after the grouping, so a name is lower-cased only once.
+    lower_case = F.expr("lower(if(line_count > 0, name, NULL))")
+    matches = name_counts(ledger).where(lower_case.contains(F.lower(F.lit(text))))
     return top_rows(matches, ["dim"], ["name"], count).select("dim", "pos", "name")
 
 

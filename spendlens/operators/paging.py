@@ -4,9 +4,10 @@ Sorting a whole scope to reach a late page would move most of the ledger. Instea
 counted per day, the counts tell on which days a page lies, and only those days are read and sorted.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import is_any_day
 from spendlens.operators.ranking import Order, number_rows
 from spendlens.operators.scopes import filter_columns, passes_filters, with_year
 
@@ -34,13 +35,13 @@ def locate_pages(days: DataFrame) -> DataFrame:
     ``days`` has one row per ``view_id`` and ``paid_on``, with the day's ``row_count`` and the
     view's ``page`` and ``page_size``. A window holds at most one row per calendar day.
     """
-    newest_first = Window.partitionBy("view_id").orderBy(F.desc_nulls_last("paid_on"))
-    return (
-        days.withColumn("_lines_so_far", F.sum("row_count").over(newest_first))
-        .withColumn("day_start", F.expr("_lines_so_far - row_count - (page - 1L) * page_size"))
-        .withColumn("on_page", F.expr("day_start < page_size AND day_start + row_count > 0"))
-        .drop("_lines_so_far")
+    lines_so_far = (
+        "sum(row_count) OVER "
+        "(PARTITION BY view_id ORDER BY paid_on DESC NULLS LAST ROWS UNBOUNDED PRECEDING)"
     )
+    return days.selectExpr(
+        "*", f"{lines_so_far} - row_count - (page - 1L) * page_size AS day_start"
+    ).selectExpr("*", "greatest(day_start, 0) < least(day_start + row_count, page_size) AS on_page")
 
 
 def page_lines(ledger: DataFrame, days: DataFrame, order: Order) -> DataFrame:
@@ -50,12 +51,17 @@ def page_lines(ledger: DataFrame, days: DataFrame, order: Order) -> DataFrame:
     the lines of one day. The list of days, which the calendar bounds, is pushed into the scan.
     """
     days = days.where("on_page").withColumnRenamed("paid_on", "_day")
-    dates = [row[0] for row in days.select("_day").dropna().distinct().collect()]
-    lines = with_year(ledger.where(F.col("paid_on").isin(dates) | F.isnull("paid_on")))
-    candidates = lines.join(days, F.expr("paid_on <=> _day") & passes_filters(days))
-    candidates = candidates.drop("_day", "year", "on_page", *filter_columns(days))
+    dates, has_undated, busiest_day = days.selectExpr(
+        "collect_set(string(_day))", "count_if(_day IS NULL) > 0", "nvl(max(row_count), 0)"
+    ).first()
+    wanted = is_any_day("paid_on", dates) | (F.isnull("paid_on") & has_undated)
+    candidates = (
+        with_year(ledger.where(wanted))
+        .join(days, F.expr("paid_on <=> _day") & passes_filters(days))
+        .drop("_day", "year", "on_page", "row_count", *filter_columns(days))
+    )
     return (
-        number_rows(candidates, ["view_id", "day_start"], order, has_ties=True)
+        number_rows(candidates, ["view_id", "day_start"], order, largest_group=busiest_day)
         .where("day_start + pos BETWEEN 1 AND page_size")
         .withColumn("pos", F.expr("int(day_start + pos)"))
         .drop("day_start", "group_size")

@@ -8,8 +8,8 @@ from spendlens.functions.dates import utc_date, whole_months
 from spendlens.operators.availability import type_lines
 from spendlens.operators.names import DAMAGE_MARKS
 from spendlens.schema import CHUNK_FIELDS, FIELDS, NAME_FIELDS
-from spendlens.sources.ledger import require_chunks
-from spendlens.sources.scratch import materialize
+from spendlens.storage.ledger import require_chunks
+from spendlens.storage.scratch import materialize
 
 # When a line fails each check.
 LINE_CHECKS = {
@@ -167,7 +167,8 @@ def repeated_payments(ledger: DataFrame) -> DataFrame:
         ledger.where("buyer IS NOT NULL AND vendor IS NOT NULL AND paid_on IS NOT NULL")
         .where("invoice_no != '' AND amount IS NOT NULL")
         .groupBy(*invoice, "paid_on")
-        .agg(F.expr("round(sum(amount), 2) AS paid"))
+        .agg(F.expr("sum(amount) AS paid"))
+        .withColumn("paid", F.expr("if(paid = rint(paid), paid, round(paid, 2))"))
         .groupBy(*invoice, F.abs("paid").alias("total"))
         .agg(
             F.expr("min(paid_on) FILTER (WHERE paid > 0) AS first_paid_on"),

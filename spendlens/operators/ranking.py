@@ -1,8 +1,8 @@
 """Ordering and numbering for groups of any size.
 
-A window function sends a whole group to one task. One buyer or one view can cover much of the
-ledger, so these operators cut sorted groups into ranges, and only small summaries of the ranges
-ever meet in one task.
+A window function sends a whole group to one task, and one buyer or one view can cover much of the
+ledger. So a window is only used on rows that were counted and found few. Otherwise the sorted rows
+are cut into ranges, and only small summaries of the ranges ever meet in one task.
 """
 
 from collections.abc import Sequence
@@ -10,45 +10,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.sources.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured
 
 Order = Sequence[Column | str]
 
-_TOP_SHARDS = 1024
+# The most rows that one task is asked to number.
+MAX_WINDOW_ROWS = 100_000
 
 
-def sort_in_ranges(rows: DataFrame, order: Order, has_ties: bool = False) -> DataFrame:
+def sort_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows across partitions of about equal size.
 
-    With ``has_ties``, a long run of tied or equal rows is cut between partitions too. They are
-    told apart by their place in the sorted input partition, which a retried task reproduces.
+    Tied rows are told apart by the partition that they come from. So a long run of equal rows is
+    cut too, and in a way that a retried task reproduces.
     """
-    if not has_ties:
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    every_column = [f"`{name}`" for name in rows.columns]
     return (
-        rows.sortWithinPartitions(F.xxhash64(*every_column), *every_column)
-        .withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_tie")
-        .drop("_tie")
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .sortWithinPartitions(*order)
     )
 
 
-def store_in_ranges(rows: DataFrame, order: Order, has_ties: bool = False) -> DataFrame:
+def store_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows, and add their range as ``_range`` and consecutive numbers in it as ``_serial``.
 
     Range bounds come from a sample, so the result is written out to fix them for all its readers.
     """
-    ranged = sort_in_ranges(rows, order, has_ties)
     return materialize(
-        ranged.selectExpr(
+        sort_in_ranges(rows, order).selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
         )
     )
 
 
-def number_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, largest_group: int | None = None
+) -> DataFrame:
+    """Add each row's ``pos`` in its group, from 1, and the ``group_size``.
+
+    The group columns must not be null. ``largest_group`` is a count that no group exceeds. Without
+    one the rows are stored and counted first, which also keeps sampling from computing them twice.
+    """
+    if largest_group is None:
+        rows = materialize(rows)
+        largest_group = rows.count()
+    if largest_group > MAX_WINDOW_ROWS:
+        return _number_ranges(store_in_ranges(rows, [*group, *order]), group)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "group_size": F.count("*").over(whole_group),
+            "pos": F.row_number().over(in_order).cast("bigint"),
+        }
+    )
+
+
+def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 as ``pos``.
+
+    Up to a threshold, Spark itself cuts every group to ``count`` rows per partition before the
+    group is gathered. Above it, the same is done here.
+    """
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if count > threshold:
+        parts = rows.withColumn("_origin", F.spark_partition_id())
+        rows = _first_rows(parts, [*group, "_origin"], order, count).drop("_origin", "pos")
+    return _first_rows(rows, group, order, count)
+
+
+def _number_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     """Turn ``_range`` and ``_serial`` into ``pos``, from 1 in each group, and ``group_size``."""
     whole_group = Window.partitionBy(*group)
     rows_so_far = F.sum("_rows").over(whole_group.orderBy("_range"))
@@ -69,29 +101,6 @@ def number_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, has_ties: bool = False
-) -> DataFrame:
-    """Add each row's ``pos`` in its group, from 1, and the ``group_size``.
-
-    The group columns must not be null.
-    """
-    return number_ranges(store_in_ranges(rows, [*group, *order], has_ties), group)
-
-
-def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 as ``pos``.
-
-    Up to a threshold, Spark itself cuts every group to ``count`` rows per task before the shuffle.
-    Above it, the same is done here on shards of each group.
-    """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count > threshold:
-        sharded = rows.withColumn("_shard", F.pmod(F.xxhash64("*"), F.lit(_TOP_SHARDS)))
-        rows = _first_rows(sharded, [*group, "_shard"], order, count).drop("_shard", "pos")
-    return _first_rows(rows, group, order, count)
-
-
 def _first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("pos", place).where(f"pos <= {count}")

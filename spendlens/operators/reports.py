@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import SIGNED_SUMS, add_signed_sums, signed_sums, sum_or_zero
 from spendlens.functions.arrays import list_by
-from spendlens.operators.names import repair_names
+from spendlens.operators.names import repair_names, stack_names
 from spendlens.operators.ranking import number_rows, top_rows
 from spendlens.operators.scopes import filter_ledger, match_views, with_year
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 # How reports show a line without a category.
 NO_CATEGORY = "(empty)"
@@ -41,16 +41,18 @@ def report_totals(ledger: DataFrame) -> DataFrame:
 
 def resolve_reports(totals: DataFrame, views: DataFrame) -> DataFrame:
     """Settle the mode of each of the ``report_views``, and clear a selection that no line has."""
-    resolved = views
-    for field in ("buyer", "category"):
-        known = totals.select(field).join(views.select(field), field, "left_semi").distinct()
-        resolved = resolved.join(known.selectExpr(field, f"{field} AS want_{field}"), field, "left")
+    fields = ["buyer", "category"]
+    found = (
+        stack_names(totals, fields)
+        .join(views.unpivot("view_id", fields, "dim", "name"), ["dim", "name"])
+        .groupBy("view_id")
+        .agg(*(F.expr(f"any(dim = '{field}') AS has_{field}") for field in fields))
+    )
     return materialize(
-        resolved.selectExpr(
+        views.join(found, "view_id", "left").selectExpr(
             "view_id",
             "mode <=> 'by_category' AS by_category",
-            "want_buyer",
-            "want_category",
+            *(f"if(has_{field}, {field}, NULL) AS want_{field}" for field in fields),
             "year AS want_year",
         )
     )
@@ -77,9 +79,11 @@ def report_tables(totals: DataFrame, reports: DataFrame) -> DataFrame:
     listed = number_rows(groups, ["view_id"], order).select(
         "view_id", "pos", "group_label", *SIGNED_SUMS
     )
-    sums = listed.groupBy("view_id").agg(*add_signed_sums())
-    grand_totals = reports.join(sums, "view_id", "left").selectExpr(
-        "view_id", "0L AS pos", *(f"nvl({name}, 0) AS {name}" for name in SIGNED_SUMS)
+    grand_totals = (
+        listed.unionByName(reports.select("view_id"), allowMissingColumns=True)
+        .groupBy("view_id")
+        .agg(F.expr("0L AS pos"), *add_signed_sums())
+        .fillna(0)
     )
     return listed.unionByName(grand_totals, allowMissingColumns=True)
 

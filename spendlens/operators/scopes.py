@@ -55,15 +55,23 @@ def passes_filters(views: DataFrame) -> Column:
 def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
     """Pair each row with the views that cover it.
 
-    Optional filters alone would need a nested loop over all views. Instead each view is keyed by
-    its first filter that is set, and a row looks up one key per filter column in a hash join.
+    Optional filters alone would need a nested loop over all views. Instead each view is keyed by a
+    hash of its first filter that is set, or by 0 if it has none. A row looks up one key per filter
+    column in a hash join, and only the views found that way are tested in full.
     """
     filters = filter_columns(views)
-    wanted = ", ".join(f"'{name}=' || {name}" for name in filters)
-    offered = ", ".join(f"'{name}=' || {name.removeprefix(_FILTER_PREFIX)}" for name in filters)
+    types = dict(rows.dtypes)
+    offered, wanted = [], []
+    for place, name in enumerate(filters, 1):
+        field = name.removeprefix(_FILTER_PREFIX)
+        # The remainder tells the columns apart, so no row can find the same view twice.
+        key = f"hash({{}}) * {len(filters) + 1}L + {place}"
+        offered.append(key.format(field))
+        same_type = f"try_cast({name} AS {types[field]})"
+        wanted.append(f"WHEN {name} IS NOT NULL THEN {key.format(same_type)}")
     return (
-        rows.selectExpr("*", f"explode(array({offered}, '')) AS _key")
-        .join(views.selectExpr("*", f"coalesce({wanted}, '') AS _key"), "_key")
+        rows.selectExpr("*", f"explode(array({', '.join(offered)}, 0L)) AS _key")
+        .join(views.selectExpr("*", f"CASE {' '.join(wanted)} ELSE 0L END AS _key"), "_key")
         .where(passes_filters(views))
         .drop("_key", *filters)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.amounts import sum_or_zero
 from spendlens.operators.ranking import store_in_ranges
 from spendlens.operators.scopes import with_year
-from spendlens.sources.scratch import measured
+from spendlens.storage.scratch import measured
 
 MAIN_SHARE = Fraction(4, 5)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import window_label
 from spendlens.functions.parsing import parse_iso_date
-from spendlens.sources.landing import FILE_PREFIX
+from spendlens.schema import FILE_PREFIX
 
 WINDOW_KEY = ["load_id", "window_label"]
 

@@ -14,8 +14,8 @@ from spendlens.operators import anomaly_views, drilldown, explorer, reports
 from spendlens.operators.scopes import filter_ledger
 from spendlens.schema import NAME_FIELDS
 from spendlens.sources.inputs import single_row
-from spendlens.sources.ledger import conform_ledger
-from spendlens.sources.scratch import materialize
+from spendlens.storage.ledger import conform_ledger
+from spendlens.storage.scratch import materialize
 
 
 def _view(rows: DataFrame, table: str, **choices) -> DataFrame:

@@ -6,7 +6,7 @@ from spendlens.jobs.anomalies import build_anomalies
 from spendlens.operators import anomalies, anomaly_studies
 from spendlens.plans.shared import IS_FLAGGED_SQL, flags_sql, repaired_name_sql, scored_years_sql
 from spendlens.sources.inputs import input_ledger, input_path, read_input
-from spendlens.sources.scratch import scratch_path
+from spendlens.storage.scratch import scratch_path
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from spendlens.operators import anomaly_views
 from spendlens.operators.anomalies import FLAG_KEY, find_anomalies, flagged_years, yearly_totals
 from spendlens.plans.shared import IS_FLAGGED_SQL, amount_text_sql, flags_sql, scored_years_sql
 from spendlens.sources.inputs import input_ledger, read_input
-from spendlens.sources.scratch import materialize, scratch_path
+from spendlens.storage.scratch import materialize, scratch_path
 
 _SHOWN = ", ".join(anomaly_views.SHOWN_COLUMNS)
 

@@ -6,7 +6,7 @@ from spendlens.jobs.csv_exports import export_drilldowns
 from spendlens.operators import drilldown
 from spendlens.plans.shared import amount_text_sql
 from spendlens.sources.inputs import input_ledger, read_input
-from spendlens.sources.scratch import scratch_path
+from spendlens.storage.scratch import scratch_path
 
 _PAIRS = """
 WITH parents AS (

@@ -13,7 +13,7 @@ from spendlens.sources import exports
 from spendlens.sources.delimited import column_types
 from spendlens.sources.downloads import recorded_fetcher
 from spendlens.sources.inputs import read_input
-from spendlens.sources.scratch import scratch_path
+from spendlens.storage.scratch import scratch_path, spread
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +81,15 @@ def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and delimiter of every text export, and whether it is a web page."""
-    return exports.profile_text_files(_raw_files(spark, data_dir))
+    return exports.profile_text_files(spread(_raw_files(spark, data_dir)))
 
 
 def file_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw file seems to hold anything after its header."""
-    probed = exports.probe_files(_raw_files(spark, data_dir))
+    probed = exports.probe_files(spread(_raw_files(spark, data_dir)))
     return probed.select("file_id", "file_name", "has_data")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and ledger field of every column of every text export."""
-    return column_types(exports.of_kinds(_raw_files(spark, data_dir), ["delimited"]))
+    return column_types(exports.of_kinds(spread(_raw_files(spark, data_dir)), ["delimited"]))

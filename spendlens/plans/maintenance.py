@@ -11,10 +11,10 @@ from spendlens.operators.anomalies import find_anomalies
 from spendlens.plans.shared import LINE_FIELDS, STORED_LINES_SQL, TODAY, TYPED_LINES_SQL, flags_sql
 from spendlens.schema import FIELDS
 from spendlens.sources.inputs import input_ledger, input_path, read_input
-from spendlens.sources.ledger import MonthlyLedger
+from spendlens.storage.ledger import MonthlyLedger
 from spendlens.sources.providers import TableProvider
-from spendlens.sources.scratch import scratch_path
-from spendlens.sources.table import Table
+from spendlens.storage.scratch import scratch_path
+from spendlens.storage.table import Table
 
 RELOAD_RANGE = (date(2024, 7, 15), date(2024, 12, 10))
 

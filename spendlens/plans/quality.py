@@ -6,8 +6,8 @@ from spendlens.jobs.refresh import repair_overlaps
 from spendlens.operators import quality
 from spendlens.plans.shared import LINE_FIELDS, STORED_LINES_SQL, TYPED_LINES_SQL
 from spendlens.sources.inputs import input_ledger, read_input
-from spendlens.sources.scratch import scratch_path
-from spendlens.sources.table import Table
+from spendlens.storage.scratch import scratch_path
+from spendlens.storage.table import Table
 
 
 def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:

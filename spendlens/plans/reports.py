@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import reports, spending
 from spendlens.plans.shared import repaired_name_sql
 from spendlens.sources.inputs import input_ledger, read_input
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 
 _LINES = """
 WITH lines AS (

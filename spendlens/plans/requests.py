@@ -8,7 +8,7 @@ from spendlens.operators.scopes import with_year
 from spendlens.plans.shared import LINE_FIELDS, TODAY, TYPED_LINES_SQL
 from spendlens.schema import FIELDS
 from spendlens.sources.inputs import read_input
-from spendlens.sources.scratch import scratch_path
+from spendlens.storage.scratch import scratch_path
 
 _REQUESTS = r"""
 WITH requests AS (

@@ -7,8 +7,8 @@ from spendlens.jobs.refresh import describe_months
 from spendlens.plans.shared import TYPED_LINES_SQL
 from spendlens.schema import FIELDS
 from spendlens.sources.inputs import input_path
-from spendlens.sources.scratch import scratch_path
-from spendlens.sources.table import Table
+from spendlens.storage.scratch import scratch_path
+from spendlens.storage.table import Table
 from spendlens.streaming import ledger, totals
 from spendlens.streaming.runner import replay, watch
 

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from itertools import islice
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -82,38 +83,51 @@ def _first_member(archive: zipfile.ZipFile) -> dict:
     return {"is_workbook": False, "name": member.filename, "content": archive.read(member)}
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind from an XML part, with their namespaces dropped."""
-    name = {name.lower(): name for name in archive.namelist()}[part.lower()]
-    for _, element in ElementTree.iterparse(archive.open(name)):
-        element.tag = element.tag.rpartition("}")[2]
-        if element.tag == tag:
-            yield element
-            element.clear()
+class _Workbook:
+    """The parts of an XLSX archive. Sheets are streamed, so only their cell texts are kept."""
 
+    def __init__(self, archive: zipfile.ZipFile):
+        self.archive = archive
+        self.members = {name.lower(): name for name in archive.namelist()}
+        self.links = self.whole("xl/_rels/workbook.xml.rels")
+        self.strings = [
+            _joined_runs(item)
+            for part in self.parts("sharedStrings").values()
+            for item in self.stream(part, "si")
+        ]
 
-def _parts(archive: zipfile.ZipFile, kind: str) -> dict[str, str]:
-    """The workbook's parts of one kind, by the id under which it links to them."""
-    return {
-        link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
-        if link.get("Type", "").endswith(f"/{kind}")
-    }
+    def whole(self, part: str) -> Element:
+        return ElementTree.fromstring(self.archive.read(self.members[part.lower()]))
+
+    def stream(self, part: str, tag: str) -> Iterator[Element]:
+        in_namespace = f"}}{tag}"
+        for _, element in ElementTree.iterparse(self.archive.open(self.members[part.lower()])):
+            if element.tag.endswith(in_namespace) or element.tag == tag:
+                yield element
+                element.clear()
 
+    def parts(self, kind: str) -> dict[str, str]:
+        """The parts of one kind, by the id under which the workbook links to them."""
+        return {
+            link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
+            for link in self.links
+            if link.get("Type", "").endswith(f"/{kind}")
+        }
 
-def _joined_runs(text: ElementTree.Element) -> str:
-    return text.findtext("t", "") + "".join(run.findtext("t", "") for run in text.findall("r"))
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
-def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
-    parts = _parts(archive, "sharedStrings").values()
-    return [_joined_runs(item) for part in parts for item in _elements(archive, part, "si")]
 
+def _joined_runs(text: Element) -> str:
+    space = _namespace(text)
+    return "".join(run.findtext(f"{space}t", "") for run in [text, *text.findall(f"{space}r")])
 
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str:
-    kind, value = cell.get("t", "n"), cell.findtext("v")
+
+def _cell_text(cell: Element, space: str, strings: list[str]) -> str:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{space}v")
     if not value:
-        return "".join(map(_joined_runs, cell.findall("is")))
+        return "".join(map(_joined_runs, cell.findall(f"{space}is")))
     if kind == "s":
         return strings[int(value)]
     if kind == "b":
@@ -123,28 +137,31 @@ def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str:
     return value
 
 
-def _sheet_row(row: ElementTree.Element, strings: list[str]) -> dict:
-    cells, numeric = [], []
-    for cell in row.findall("c"):
+def _sheet_row(row: Element, strings: list[str]) -> dict:
+    space, cells, numeric = _namespace(row), [], []
+    for cell in row.findall(f"{space}c"):
         column = 0
         for letter in cell.get("r", "").rstrip("0123456789"):
-            column = min(column * 26 + int(letter, 36) - 9, _LAST_COLUMN)
-        cells.extend([""] * (column - 1 - len(cells)))
+            column = column * 26 + int(letter, 36) - 9
+        if column > len(cells) + 1:
+            cells.extend([""] * (min(column, _LAST_COLUMN) - 1 - len(cells)))
         if cell.get("t", "n") == "n":
             numeric.append(len(cells))
-        cells.append(_cell_text(cell, strings))
+        cells.append(_cell_text(cell, space, strings))
     return {"cells": cells, "numeric": numeric}
 
 
 def _active_sheet(archive: zipfile.ZipFile) -> dict:
+    book = _Workbook(archive)
+    index = book.whole(_WORKBOOK)
+
     def settings(tag: str) -> list[dict]:
-        found = _elements(archive, _WORKBOOK, tag)
+        found = index.iter(_namespace(index) + tag)
         return [{key.rpartition("}")[2]: value for key, value in e.items()} for e in found] or [{}]
 
     sheet = settings("sheet")[int(settings("workbookView")[0].get("activeTab", 0))]
-    part = _parts(archive, "worksheet")[sheet["id"]]
-    strings = _shared_strings(archive)
-    rows = (_sheet_row(row, strings) for row in _elements(archive, part, "row"))
+    part = book.parts("worksheet")[sheet["id"]]
+    rows = (_sheet_row(row, book.strings) for row in book.stream(part, "row"))
     return {
         "from_1904": settings("workbookPr")[0].get("date1904") in ("1", "true"),
         "rows": [row for row in rows if any(row["cells"])],
@@ -152,10 +169,14 @@ def _active_sheet(archive: zipfile.ZipFile) -> dict:
 
 
 def _has_two_rows(archive: zipfile.ZipFile) -> bool:
-    strings = _shared_strings(archive)
+    book = _Workbook(archive)
 
-    def is_filled(row: ElementTree.Element) -> bool:
-        return any((_cell_text(c, strings) + c.findtext("f", "")).strip() for c in row.findall("c"))
+    def is_filled(row: Element) -> bool:
+        space = _namespace(row)
+        return any(
+            (_cell_text(cell, space, book.strings) + cell.findtext(f"{space}f", "")).strip()
+            for cell in row.findall(f"{space}c")
+        )
 
-    sheets = (_elements(archive, part, "row") for part in _parts(archive, "worksheet").values())
+    sheets = (book.stream(part, "row") for part in book.parts("worksheet").values())
     return any(len(list(islice(filter(is_filled, rows), 2))) == 2 for rows in sheets)

@@ -10,9 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.ranking import number_ranges
-from spendlens.sources import files
-from spendlens.sources.scratch import materialize
+from spendlens.operators.ranking import number_rows
+from spendlens.storage import files
 
 # Standard CSV that leaves text exactly as it is.
 _DIALECT = {
@@ -49,14 +48,14 @@ def read_exports_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return records.selectExpr("view_id", "* EXCEPT (view_id)")
 
 
-def number_records(records: DataFrame) -> DataFrame:
+def number_records(records: DataFrame, longest_export: int) -> DataFrame:
     """Add each record's ``pos`` in its export, as the files have it, to ``read_exports_back``.
 
-    A file is read whole by one task, so its records get consecutive serial numbers.
+    A file is read whole by one task, so its records get rising serial numbers.
     """
-    in_file_order = records.select(
-        "*",
-        F.expr(r"int(regexp_extract(_metadata.file_name, r'part-(\d+)', 1)) AS _range"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    return number_ranges(materialize(in_file_order), ["view_id"]).drop("group_size")
+    places = {
+        "_part": F.expr(r"int(regexp_extract(_metadata.file_name, r'part-(\d+)', 1))"),
+        "_record": F.monotonically_increasing_id(),
+    }
+    numbered = number_rows(records.withColumns(places), ["view_id"], list(places), longest_export)
+    return numbered.drop("group_size", *places)

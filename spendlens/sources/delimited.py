@@ -27,6 +27,7 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD_IN_TEXT = rf'(?:{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD_IN_TEXT}(?:[,]{_FIELD_IN_TEXT})*+)(?:\r?\n|\z)"
 _CLOSED_FIELD = rf'(?:{_QUOTED}"|(?!"))[^,]*+'
+_ALL_CLOSED = rf"\A(?:{_CLOSED_FIELD}[,])*+\z"
 
 
 def _for_delimiter(pattern: str) -> str:
@@ -38,7 +39,7 @@ _RECORDS = f"array_remove(regexp_extract_all(text, {_for_delimiter(_RECORD)}, 1)
 # A record's fields, or null if a quote never closes.
 _FIELDS_OF_RECORD = rf"""CASE
     WHEN NOT contains(record, '"') THEN split(record, '\\' || delimiter)
-    WHEN record || delimiter RLIKE {_for_delimiter(rf"\A(?:{_CLOSED_FIELD}[,])*+\z")}
+    WHEN regexp_instr(record || delimiter, {_for_delimiter(_ALL_CLOSED)}) = 1
     THEN transform(
         regexp_extract_all(record || delimiter, {_for_delimiter(f"({_CLOSED_FIELD})[,]")}, 1),
         field -> if(startswith(field, '"'), regexp_replace(substr(field, 2), '"("?)', '$1'), field)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from spendlens.operators.windows import WINDOW_KEY
 from spendlens.sources.landing import last_response_ids
-from spendlens.sources.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured
 
 # Ship this module's functions with the tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

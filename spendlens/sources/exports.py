@@ -13,11 +13,10 @@ from spendlens.functions.arrays import let
 from spendlens.functions.parsing import parse_amount, parse_date, serial_date
 from spendlens.functions.sniffing import column_of, decode_text, file_suffix, text_encoding
 from spendlens.schema import FIELDS, INPUT_SCHEMAS, REQUIRED_FIELDS
-from spendlens.sources import files as file_system
+from spendlens.storage import files as file_system
 from spendlens.sources.archives import active_sheet, any_sheet_has_data
 from spendlens.sources.delimited import delimited_table, with_text
 from spendlens.sources.json_text import json_table, json_text
-from spendlens.sources.scratch import spread
 
 KINDS = ("delimited", "json", "workbook", "unfinished")
 
@@ -52,7 +51,7 @@ def of_kinds(files: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
         .when(suffix == "download", "unfinished")
         .otherwise("delimited")
     )
-    return spread(files.withColumn("kind", kind).where(F.col("kind").isin(*kinds)))
+    return files.withColumn("kind", kind).where(F.col("kind").isin(*kinds))
 
 
 def read_exports(files: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -118,17 +117,16 @@ def profile_text_files(files: DataFrame) -> DataFrame:
 
 def probe_files(files: DataFrame) -> DataFrame:
     """Add ``has_data``, a quick look for anything after the header. It validates nothing."""
-    suffix = file_suffix("file_name")
-    text = decode_text("content", "_encoding")
+    suffix, content = file_suffix("file_name"), F.col("content")
+    is_text = suffix.isin("csv", "tsv", "txt")
     has_data = (
-        F.when(suffix.isin("csv", "tsv", "txt"), text.rlike(r"(?U)\A[^\n]*+\n\s*+\S"))
+        F.when(is_text, decode_text("content", "_encoding").rlike(r"(?U)\A[^\n]*+\n\s*+\S"))
         .when(suffix == "json", json_text("content").rlike(r"\A(?:\{|\[(?!\]))"))
-        .when(suffix == "xlsx", any_sheet_has_data(F.when(suffix == "xlsx", F.col("content"))))
-        .otherwise(F.length("content") > 0)
+        .when(suffix == "xlsx", any_sheet_has_data(F.when(suffix == "xlsx", content)))
+        .otherwise(F.length(content) > 0)
     )
     return (
-        spread(files)
-        .withColumn("_encoding", text_encoding("content"))
+        files.withColumn("_encoding", F.when(is_text, text_encoding("content")))
         .withColumn("has_data", has_data.eqNullSafe(True))
         .drop("_encoding")
     )

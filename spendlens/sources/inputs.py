@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.schema import INPUT_SCHEMAS
-from spendlens.sources.ledger import read_ledger
+from spendlens.storage.ledger import read_ledger
 
 
 def input_path(data_dir: str, name: str) -> str:

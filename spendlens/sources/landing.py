@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.sniffing import body_format
+from spendlens.schema import FILE_PREFIX
 from spendlens.sources.archives import unpack_first
 
-# A window's raw file is named by this prefix, the window's label and the format.
-FILE_PREFIX = "payments_"
-
 
 def land_responses(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``format`` and ``file_name``, and replace ``content`` by the file's bytes.

@@ -15,7 +15,7 @@ from spendlens.sources.downloads import Fetcher
 from spendlens.sources.exports import USABLE, probe_files, read_exports
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize, spread
 
 
 class ExportError(RuntimeError):
@@ -80,7 +80,7 @@ class ServiceProvider:
         return None
 
     def export(self, start: date, end: date) -> DataFrame:
-        read = materialize(read_exports(self._download(self._request(start, end))))
+        read = materialize(read_exports(spread(self._download(self._request(start, end)))))
         _raise_for_any(read.where(~F.col("status").isin(*USABLE)))
         first, last = window_bounds("window_label")
         lines = read.where("status = 'ok'")

@@ -15,7 +15,7 @@ from spendlens.schema import (
     REQUIRED_FIELDS,
     header_spellings,
 )
-from spendlens.sources.table import Table, holds_other_data
+from spendlens.storage.table import Table, holds_other_data
 
 _TEXT_PARSERS = {"paid_on": parse_date, "amount": parse_amount}
 
@@ -121,7 +121,7 @@ class MonthlyLedger:
         """Add lines to their months."""
         self.table.append(_by_month(lines), **notes)
 
-    def replace_months(self, lines: DataFrame, start: date, end: date) -> None:
+    def replace_months(self, lines: DataFrame, start: date, end: date, **notes) -> None:
         """Replace every month that a range touches, emptying those that get no line.
 
         A line of any other month fails the job before anything is published.
@@ -136,6 +136,7 @@ class MonthlyLedger:
             _by_month(lines).where(in_range.isNull()),
             month_starts(first, last),
             replaced=sorted(ranges),
+            **notes,
         )
 
 

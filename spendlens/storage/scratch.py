@@ -6,6 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A join side that is estimated below this is not worth a write to learn its real size.
+_SMALL_BYTES = 10 * 1024**2
+# A scan gives every core work once it has this much for each.
+_BYTES_PER_CORE = 128 * 1024**2
+
 
 @functools.cache
 def _private_folder() -> tempfile.TemporaryDirectory:
@@ -39,21 +44,23 @@ def measured(rows: DataFrame) -> DataFrame:
     """Prepare a join side that is usually small, such as an aggregate of a large table.
 
     Spark takes an aggregate to be as large as its input, and would shuffle the other side of the
-    join before it learns better. Unless even that estimate allows a broadcast, the rows are
-    written out so that the choice rests on their real size.
+    join before it learns better. Unless even that estimate is small, the rows are written out so
+    that the choice rests on their real size.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if _estimated_bytes(rows) <= limit else materialize(rows)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows that are costly to process among all cores, if a scan would leave some idle."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_bytes(rows) >= cores * _BYTES_PER_CORE else rows.repartition(cores)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can already tell that the rows take only a few megabytes."""
+    return estimated_bytes(rows) <= _SMALL_BYTES
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. For stored rows it is that of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

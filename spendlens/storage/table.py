@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.sources import files
+from spendlens.storage import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_PREFIX = "write=v"
@@ -84,8 +84,8 @@ class Table:
     def merge(self, rows: DataFrame, keys: DataFrame, **notes) -> None:
         """Delete the stored rows that match ``keys`` in all its columns, and insert ``rows``.
 
-        Null matches null. In a partitioned table the keys must include the partition column, and
-        only the partitions that they name are rewritten.
+        Null matches null. Of a partitioned table, only the partitions that lose rows are rewritten.
+        Keys that include the partition column save the scan that would find those.
         """
         if not self.exists():
             self.overwrite(rows, **notes)
@@ -96,7 +96,8 @@ class Table:
         if self.partition_by is None:
             self.overwrite(kept.unionByName(rows), **notes)
             return
-        touched = [row[0] for row in keys.select(self.partition_by).distinct().collect()]
+        hits = keys if self.partition_by in keys.columns else stored.join(keys, same, "left_semi")
+        touched = [row[0] for row in hits.select(self.partition_by).distinct().collect()]
         partition = F.col(self.partition_by)
         kept = kept.where(partition.isin(touched) | (partition.isNull() & F.lit(None in touched)))
         self.replace_partitions(kept.unionByName(rows), touched, **notes)

@@ -11,8 +11,9 @@ from spendlens.operators.windows import WINDOW_KEY
 from spendlens.schema import FIELDS
 from spendlens.sources.exports import USABLE, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.sources.ledger import MonthlyLedger
-from spendlens.sources.table import Table
+from spendlens.storage.ledger import MonthlyLedger
+from spendlens.storage.scratch import spread
+from spendlens.storage.table import Table
 from spendlens.streaming.runner import cached, lacks_batch, start
 
 
@@ -46,7 +47,7 @@ def append_landed_files(
     def append(batch: DataFrame, batch_id: int) -> None:
         ledger = Table(batch.sparkSession, f"{folder}/ledger")
         rejected = Table(batch.sparkSession, f"{folder}/rejected")
-        with cached(read_exports(batch)) as read:
+        with cached(read_exports(spread(batch))) as read:
             if lacks_batch(ledger, batch_id):
                 lines = read.where("status = 'ok'").select("load_id", "file_id", *FIELDS, "extra")
                 ledger.append(lines, batch_id=batch_id)
@@ -106,7 +107,7 @@ def describe_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_responses(responses: DataFrame) -> DataFrame:
     """``read_exports`` for downloads; one that does not land keeps its landing status."""
-    landed = land_responses(responses).withColumnRenamed("status", "landing")
+    landed = land_responses(spread(responses)).withColumnRenamed("status", "landing")
     first_day, _ = window_bounds("window_label")
     return (
         read_exports(landed.withColumn("part_month", F.trunc(first_day, "month")))

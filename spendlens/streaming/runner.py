@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.schema import INPUT_SCHEMAS
-from spendlens.sources import files
-from spendlens.sources.scratch import scratch_path
-from spendlens.sources.table import Table
+from spendlens.storage import files
+from spendlens.storage.scratch import scratch_path
+from spendlens.storage.table import Table
 
 BYTES_PER_BATCH = 256 * 1024**3
 

@@ -19,7 +19,7 @@ from spendlens.operators.anomalies import (
 )
 from spendlens.operators.availability import type_lines
 from spendlens.operators.reports import report_totals
-from spendlens.sources.table import Table
+from spendlens.storage.table import Table
 from spendlens.streaming.runner import cached, lacks_batch, start
 
 

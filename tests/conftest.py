@@ -3,7 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from spendlens import build_session
-from spendlens.sources import files
+from spendlens.storage import files
 from tests.odd_inputs import odd_tables
 from tests.support import data_dir, write_inputs
 

@@ -8,7 +8,7 @@ import pytest
 from spendlens.jobs.ingest import store_downloads
 from spendlens.schema import FIELDS
 from spendlens.sources.exports import file_verdicts, read_exports, read_folder
-from spendlens.sources.table import Table
+from spendlens.storage.table import Table
 from tests import files
 from tests.files import HEADER
 from tests.odd_inputs import NOON

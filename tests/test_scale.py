@@ -58,10 +58,10 @@ def test_ordered_results_do_not_depend_on_partitioning(spark, odd_dir, settings,
 def test_equal_rows_are_spread_over_tasks_and_still_numbered(spark, settings):
     rows = spark.range(30_000).selectExpr("'all' AS view", "if(id % 2 = 0, 7, id) AS value")
     with settings(LARGE_DATA):
-        ranges = sort_in_ranges(rows, ["value"], has_ties=True)
+        ranges = sort_in_ranges(rows, ["value"])
         sizes = ranges.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert max(size for _, size in tuples(sizes)) < 3_000
-        numbered = number_rows(rows, ["view"], ["value"], has_ties=True).select("pos", "value")
+        numbered = number_rows(rows, ["view"], ["value"]).select("pos", "value")
         assert sorted(tuples(numbered)) == list(enumerate(sorted(v for _, v in tuples(rows)), 1))
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from spendlens import MonthlyLedger, Table, read_ledger
 from spendlens.operators.quality import validate_chunks
 from spendlens.schema import FIELDS
-from spendlens.sources.scratch import materialize
+from spendlens.storage.scratch import materialize
 from tests.support import assert_same_rows, frame, line, tuples
 
 
