@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import join_lookup
 from spendlens.schema import FIELDS
 from spendlens.storage.scratch import materialize, measured
 
@@ -43,6 +44,7 @@ def learn_categories(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(struct(-lines, category)).category AS predicted_category"),
             F.expr("max(lines) / (sum(lines) + 1) AS confidence"),
+            F.expr("sum(lines) AS context_lines"),
         )
     )
 
@@ -50,15 +52,17 @@ def learn_categories(lines: DataFrame) -> DataFrame:
 def predict_categories(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence``. Lines that look alike are looked up once."""
     described = _with_contexts(lines).withColumn("look", F.xxhash64("contexts"))
+    questions = (
+        described.groupBy("look", "contexts")
+        .agg(F.expr("count(*) AS alike"))
+        .selectExpr("look", "alike", "posexplode(contexts) AS (level, context)")
+    )
     answers = (
-        described.select("look", "contexts")
-        .distinct()
-        .selectExpr("look", "posexplode(contexts) AS (level, context)")
-        .join(model, "context")
-        .groupBy("look")
+        join_lookup(questions.dropna(), model, ["context"], "context_lines")
+        .groupBy("look", "alike")
         .agg(F.expr("min_by(struct(predicted_category, confidence), level) AS answer"))
     )
-    return described.join(measured(answers), "look", "left").select(
+    return join_lookup(described, measured(answers), ["look"], "alike", "left").select(
         *lines.columns, "answer.predicted_category", "answer.confidence"
     )
 

@@ -9,6 +9,7 @@ counts and sums only, so it is fitted with one aggregation of the ledger.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.ranking import number_rows
 from spendlens.schema import FIELDS, NAME_FIELDS
 from spendlens.storage.scratch import materialize, measured
@@ -32,8 +33,7 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         f"greatest({_score('lowest')}, {_score('highest')}) >= {min_score}"
     )
     scored = (
-        _with_magnitude(ledger)
-        .join(materialize(suspects), _SERIES)
+        join_lookup(_with_magnitude(ledger), materialize(suspects), _SERIES, "peer_lines")
         .selectExpr(
             *FIELDS,
             "peer_lines",

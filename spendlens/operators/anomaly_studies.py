@@ -10,6 +10,7 @@ from spendlens.operators.anomalies import (
     FLAG_COLUMNS,
     FLAG_KEY,
     SERIES,
+    YEARLY_COLUMNS,
     Limits,
     find_anomalies,
     flaggable_series,
@@ -17,9 +18,10 @@ from spendlens.operators.anomalies import (
     modified_zscore,
     yearly_totals,
 )
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.names import repair_names
 from spendlens.operators.scopes import with_year
-from spendlens.storage.scratch import materialize
+from spendlens.storage.scratch import materialize, measured
 
 SWEEP_CHOICES = {
     "min_ratio": (0.1, 0.25, 0.5),
@@ -125,6 +127,60 @@ def flags_by_level(
     return flagged_years(yearly, limits, series).select("series_level", *FLAG_COLUMNS)
 
 
+def starts_and_stops(ledger: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Series that appear or vanish with at least ``min_change``, which no ratio can flag.
+
+    A series has ``started`` in a year if it had no line the year before, and ``stopped`` in the
+    year after its lines end. Either only counts if the buyer has other series in the empty year,
+    because otherwise that year is more likely missing from the ledger.
+    """
+    yearly = materialize(yearly_totals(ledger).select(*YEARLY_COLUMNS))
+    buyer_years = yearly.groupBy("buyer", F.col("year").alias("empty_year")).agg(
+        F.expr("count(*) AS series_count")
+    )
+    by_year = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY year)"
+    edges = (
+        yearly.selectExpr("*", f"lag(year) {by_year} AS before", f"lead(year) {by_year} AS after")
+        .where(F.abs("actual_real") >= limits.min_change)
+        .selectExpr(
+            *SERIES,
+            """stack(2,
+                'started', year, year - 1, before, actual_real,
+                'stopped', year + 1, year + 1, after, -actual_real
+            ) AS (event, year, empty_year, nearest_year, change)""",
+        )
+        .where("NOT nearest_year <=> empty_year")
+    )
+    events = join_lookup(edges, measured(buyer_years), ["buyer", "empty_year"], "series_count")
+    return events.selectExpr(*FLAG_KEY, "event", "change", "nearest_year IS NOT NULL AS is_pause")
+
+
+def offset_by_other_vendors(ledger: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """For each flag, how the buyer's other vendors in the category moved between the same years.
+
+    ``offset_share`` is the part of the flag's change that they cancel, from 0 to 1. Near 1 the
+    buyer has switched vendors rather than changed what it spends.
+    """
+    yearly = materialize(yearly_totals(ledger).select(*YEARLY_COLUMNS))
+    flags = materialize(flagged_years(yearly, limits).select(*FLAG_COLUMNS, "prior_year"))
+    market = ["buyer", "category", "market_year"]
+    both_years = flags.selectExpr(
+        *FLAG_KEY, "yoy_real_change", "stack(2, year, 1, prior_year, -1) AS (market_year, sign)"
+    )
+    markets = (
+        yearly.withColumnRenamed("year", "market_year")
+        .groupBy(*market)
+        .agg(F.expr("sum(actual_real) AS market_total"))
+    )
+    cancelled = "0 - others_change / yoy_real_change"
+    return (
+        both_years.join(markets, market)
+        .groupBy(*FLAG_KEY, "yoy_real_change")
+        .agg(F.expr("sum(sign * market_total) - yoy_real_change AS others_change"))
+        .withColumn("offset_share", F.expr(f"least(greatest({cancelled}, 0), 1)"))
+    )
+
+
 def _unusual_moves(moves: Column, limits: Limits) -> Column:
     """Of moves in ratio order, the large ones that stand out among them all, with their ``z``."""
     ratios = moves["ratio"]

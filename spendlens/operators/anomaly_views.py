@@ -3,13 +3,14 @@
 ``flags`` is the stored table of flags, and ``views`` has the columns of the ``anomaly_views`` input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
 from spendlens.functions.arrays import list_by
 from spendlens.functions.formatting import format_amount, format_percent, format_score
 from spendlens.operators.anomalies import FLAG_KEY, SERIES, Limits, flagged_years, yearly_totals
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.paging import clamp_page
 from spendlens.operators.ranking import Order, number_rows, top_rows
 from spendlens.operators.scopes import field_named_by, match_views
@@ -156,15 +157,18 @@ def largest_invoices(
     is whichever has the larger total.
     """
     rose = "abs(actual_real) >= abs(prior_real)"
-    flags = flagged_years(yearly_totals(ledger), limits).selectExpr(
+    yearly = yearly_totals(ledger).withColumn(
+        "prior_lines", F.lag("line_count").over(Window.partitionBy(*SERIES).orderBy("year"))
+    )
+    flags = flagged_years(yearly, limits).selectExpr(
         *FLAG_KEY,
         f"if({rose}, year, prior_year) AS driver_year",
         f"if({rose}, actual_real, prior_real) AS year_total",
+        f"if({rose}, line_count, prior_lines) AS year_lines",
     )
-    # Grouping without the join's year column leaves Spark free to split a hot series in the join.
+    lines = ledger.selectExpr(*SERIES, "year(paid_on) AS driver_year", "invoice_no", "amount")
     invoices = (
-        ledger.selectExpr(*SERIES, "year(paid_on) AS driver_year", "invoice_no", "amount")
-        .join(materialize(flags), [*SERIES, "driver_year"])
+        join_lookup(lines, materialize(flags), [*SERIES, "driver_year"], "year_lines")
         .groupBy(*FLAG_KEY, "invoice_no")
         .agg(
             F.expr("max(driver_year) AS driver_year"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.reports import label_category
 from spendlens.operators.scopes import with_year
 from spendlens.storage.scratch import materialize
@@ -56,14 +57,11 @@ def amount_yardsticks(ledger: DataFrame) -> DataFrame:
             "q[2] AS p99_amount",
         )
     )
-    # Grouping on the whole yardstick rather than the join key lets Spark split a hot category.
-    yardsticks = centres.select(*group, F.struct("*").alias("yardstick"))
-    deviation = f"percentile_approx(abs(amount - yardstick.median_amount), 0.5, {_QUANTILE_ACCURACY})"
+    deviation = f"percentile_approx(abs(amount - median_amount), 0.5, {_QUANTILE_ACCURACY})"
     return (
-        lines.join(yardsticks, group)
-        .groupBy("yardstick")
+        join_lookup(lines, centres, group, "value_count")
+        .groupBy(*centres.columns)
         .agg(F.expr(deviation).alias("mad_amount"))
-        .select("yardstick.*", "mad_amount")
     )
 
 

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.ranking import top_rows
 from spendlens.operators.scopes import with_year
-from spendlens.schema import NAME_FIELDS
-from spendlens.storage.scratch import is_small, materialize, measured
+from spendlens.schema import ID_FIELDS, NAME_FIELDS
+from spendlens.storage.scratch import can_broadcast, materialize, measured
 
 MAX_OPTIONS = 1500
 MAX_MATCHES = 50
@@ -37,26 +38,25 @@ def name_counts(ledger: DataFrame, fields: Sequence[str] = NAME_FIELDS) -> DataF
 
 
 def repair_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace known bad names in the columns, by exact match and without following chains."""
-    for column in columns:
-        lookup = fixes.selectExpr(f"bad_name AS {column}", "good_name AS _good")
-        repaired = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_good", column))
-        rows = repaired.drop("_good")
-    return rows
-
-
-def repair_stored_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``repair_names`` for a large stored table.
+    """Replace known bad names in the columns, by exact match and without following chains.
 
-    Fixes that are too many to broadcast would shuffle the table once per column. So they are first
-    narrowed to those that each column needs, which for buyers and categories leaves few.
+    Fixes that are too many to broadcast would shuffle the rows once per column. So they are first
+    narrowed to those that each column needs, which for buyers and categories leaves few. That reads
+    the rows twice, so they should be stored.
     """
-    if is_small(fixes):
-        return repair_names(rows, fixes, columns)
-    used = stack_names(rows, columns).toDF("dim", "bad_name").distinct()
-    needed = materialize(used.join(fixes, "bad_name"))
+    fixes = fixes.selectExpr("bad_name AS name", "good_name AS _good")
+    are_few = can_broadcast(fixes)
+    if not are_few:
+        fixes = materialize(name_counts(rows, columns).join(fixes, "name"))
     for column in columns:
-        rows = repair_names(rows, measured(needed.where(F.col("dim") == column)), [column])
+        if are_few:
+            found = rows.join(fixes.withColumnRenamed("name", column), column, "left")
+        else:
+            needed = fixes.where(F.col("dim") == column).selectExpr(
+                f"name AS {column}", "_good", "line_count AS _uses"
+            )
+            found = join_lookup(rows, measured(needed), [column], "_uses", "left")
+        rows = found.withColumn(column, F.coalesce("_good", column)).drop("_good", "_uses")
     return rows
 
 
@@ -127,6 +127,36 @@ def propose_fixes(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
     return matches.join(known, "damaged_name", "left_anti").select(*matches.columns)
 
 
+def fixes_from_ids(provider_lines: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Suggest fixes from the provider's ids, under which all spellings of a name are filed.
+
+    A spelling is mapped to the one that its id has most often. A spelling that occurs under several
+    ids says nothing certain and is left alone, as is one that the fixes cover already.
+    """
+    each_dim = ", ".join(f"'{dim}', {key}, {dim}" for dim, key in zip(NAME_FIELDS, ID_FIELDS))
+    spellings = materialize(
+        provider_lines.selectExpr(f"stack({len(NAME_FIELDS)}, {each_dim}) AS (dim, id, name)")
+        .where("id IS NOT NULL AND name IS NOT NULL")
+        .groupBy("dim", "id", "name")
+        .agg(F.expr("count(*) AS line_count"))
+    )
+    commonest = spellings.groupBy("dim", "id").agg(
+        F.expr("min(struct(-line_count, name)).name AS good_name"),
+        F.expr("max(line_count) AS good_lines"),
+    )
+    return (
+        spellings.groupBy("dim", F.col("name").alias("bad_name"))
+        .agg(
+            F.expr("if(count(*) = 1, max(id), NULL) AS id"),
+            F.expr("sum(line_count) AS bad_lines"),
+        )
+        .join(commonest, ["dim", "id"])
+        .where("bad_name != good_name")
+        .join(fixes.select("bad_name"), "bad_name", "left_anti")
+        .selectExpr("dim", "id AS provider_id", "bad_name", "good_name", "bad_lines", "good_lines")
+    )
+
+
 def follow_fixes(fixes: DataFrame) -> DataFrame:
     """Follow chains of fixes to each ``final_name``, or find that they run ``in_loop``.
 

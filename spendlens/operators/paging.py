@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import is_any_day
+from spendlens.operators.joins import join_views
 from spendlens.operators.ranking import Order, number_rows
 from spendlens.operators.scopes import filter_columns, passes_filters, with_year
 
@@ -50,15 +51,20 @@ def page_lines(ledger: DataFrame, days: DataFrame, order: Order) -> DataFrame:
     ``days`` is the stored result of ``locate_pages``, with the views' filters, and ``order`` sorts
     the lines of one day. The list of days, which the calendar bounds, is pushed into the scan.
     """
-    days = days.where("on_page").withColumnRenamed("paid_on", "_day")
+    days = days.where("on_page")
     dates, has_undated, busiest_day = days.selectExpr(
-        "collect_set(string(_day))", "count_if(_day IS NULL) > 0", "nvl(max(row_count), 0)"
+        "collect_set(string(paid_on))", "count_if(paid_on IS NULL) > 0", "nvl(max(row_count), 0)"
     ).first()
-    wanted = is_any_day("paid_on", dates) | (F.isnull("paid_on") & has_undated)
+    lines = ledger.where(is_any_day("paid_on", dates) | (F.isnull("paid_on") & has_undated))
+    day_or_undated = F.expr("nvl(string(paid_on), '')")
     candidates = (
-        with_year(ledger.where(wanted))
-        .join(days, F.expr("paid_on <=> _day") & passes_filters(days))
-        .drop("_day", "year", "on_page", "row_count", *filter_columns(days))
+        join_views(
+            with_year(lines).withColumn("_day", day_or_undated),
+            days.withColumn("_day", day_or_undated).drop("paid_on", "on_page", "row_count"),
+            "_day",
+        )
+        .where(passes_filters(days))
+        .drop("_day", "year", *filter_columns(days))
     )
     return (
         number_rows(candidates, ["view_id", "day_start"], order, largest_group=busiest_day)

@@ -51,7 +51,7 @@ def mark_overlaps(ledger: DataFrame) -> DataFrame:
     """Add ``superseded``: whether a later chunk has delivered the line's day again.
 
     Equal lines can be real, so nothing is compared line by line. Each day belongs to the last
-    chunk that covers it, and lines look their day up in that table of one row per day.
+    chunk that covers it. That table has one row per calendar day, so it is broadcast.
     """
     require_chunks(ledger)
     owners = (
@@ -65,7 +65,7 @@ def mark_overlaps(ledger: DataFrame) -> DataFrame:
     superseded = (
         "paid_on BETWEEN chunk_from AND chunk_to AND owner != struct(chunk_from, chunk_to)"
     )
-    return ledger.join(materialize(owners), "paid_on", "left").select(
+    return ledger.join(F.broadcast(materialize(owners)), "paid_on", "left").select(
         *ledger.columns, F.expr(f"nvl({superseded}, false) AS superseded")
     )
 

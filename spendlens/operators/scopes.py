@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import paid_in_year
+from spendlens.operators.joins import join_views
 
 _FILTER_PREFIX = "want_"
 
@@ -69,12 +70,10 @@ def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
         offered.append(key.format(field))
         same_type = f"try_cast({name} AS {types[field]})"
         wanted.append(f"WHEN {name} IS NOT NULL THEN {key.format(same_type)}")
-    return (
-        rows.selectExpr("*", f"explode(array({', '.join(offered)}, 0L)) AS _key")
-        .join(views.selectExpr("*", f"CASE {' '.join(wanted)} ELSE 0L END AS _key"), "_key")
-        .where(passes_filters(views))
-        .drop("_key", *filters)
-    )
+    keyed_rows = rows.selectExpr("*", f"explode(array({', '.join(offered)}, 0L)) AS _key")
+    keyed_views = views.selectExpr("*", f"CASE {' '.join(wanted)} ELSE 0L END AS _key")
+    pairs = join_views(keyed_rows, keyed_views, "_key")
+    return pairs.where(passes_filters(views)).drop("_key", *filters)
 
 
 def aggregate_views(

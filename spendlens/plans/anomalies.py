@@ -179,3 +179,44 @@ FROM ({flags_sql("known", "as_of, buyer, vendor, category")}) GROUP BY ALL
 def anomaly_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags including those that larger ones mask."""
     return anomaly_studies.peel_flags(_yearly(spark, data_dir))
+
+
+def series_starts_and_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large series that appear or vanish."""
+    return anomaly_studies.starts_and_stops(input_ledger(spark, data_dir))
+
+
+SERIES_STARTS_AND_STOPS_SQL = f"""
+WITH yearly AS (
+    SELECT year, buyer, vendor, category, actual_real FROM ({scored_years_sql()})
+), edges AS (
+    SELECT *, unnest([-1, 1]) AS step FROM yearly WHERE abs(actual_real) >= 5000000
+), neighbours AS (
+    SELECT e.*, min(abs(y.year - e.year)) AS distance
+    FROM edges e LEFT JOIN yearly y ON e.buyer = y.buyer AND e.vendor = y.vendor
+        AND e.category = y.category AND sign(y.year - e.year) = step
+    WHERE (e.buyer, e.year + step) IN (SELECT (buyer, year) FROM yearly) GROUP BY ALL
+)
+SELECT greatest(year, year + step) AS year, buyer, vendor, category,
+    if(step = 1, 'stopped', 'started') AS event, -step * actual_real AS change,
+    distance IS NOT NULL AS is_pause
+FROM neighbours WHERE distance IS DISTINCT FROM 1
+"""
+
+
+def anomaly_vendor_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each flag other vendors cancel."""
+    return anomaly_studies.offset_by_other_vendors(input_ledger(spark, data_dir))
+
+
+ANOMALY_VENDOR_SWITCHES_SQL = f"""
+WITH moves AS (
+    SELECT year, f.buyer, f.vendor, f.category, yoy_real_change,
+        coalesce(sum(if(year(paid_on) = year, amount, -amount)), 0) AS others_change
+    FROM (FROM ({scored_years_sql()}) WHERE {IS_FLAGGED_SQL}) f LEFT JOIN ledger_lines l
+        ON f.buyer = l.buyer AND f.category = l.category AND f.vendor <> l.vendor
+        AND year(paid_on) IN (year, prior_year)
+    GROUP BY ALL
+)
+SELECT *, least(greatest(-others_change / yoy_real_change, 0), 1) AS offset_share FROM moves
+"""

@@ -120,6 +120,23 @@ FROM ({flags_sql()}) f JOIN ({scored_years_sql()}) h USING (buyer, vendor, categ
 """
 
 
+def anomaly_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories on pages."""
+    yearly = materialize(yearly_totals(input_ledger(spark, data_dir)))
+    flags = materialize(flagged_years(yearly))
+    pages = anomaly_views.ranked_pages(flags, read_input(spark, data_dir, "anomaly_views"))
+    return anomaly_views.with_history(materialize(pages), yearly).selectExpr(
+        "view_id", "pos", "inline(history) AS (history_year, amount, amount_text)"
+    )
+
+
+ANOMALY_PAGE_HISTORY_SQL = f"""{_VIEW_FLAGS}
+SELECT view_id, pos, h.year AS history_year, coalesce(h.actual_real, 0) AS amount,
+    coalesce({amount_text_sql("h.actual_real")}, '') AS amount_text
+FROM paged JOIN ({scored_years_sql()}) h USING (buyer, vendor, category)
+"""
+
+
 def anomaly_invoice_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five invoices that weigh most behind each flag."""
     return anomaly_views.largest_invoices(input_ledger(spark, data_dir))

@@ -76,6 +76,32 @@ GROUP BY ALL
 """
 
 
+def provider_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes from ids."""
+    fixes = read_input(spark, data_dir, "name_fixes")
+    return names.fixes_from_ids(read_input(spark, data_dir, "provider_lines"), fixes)
+
+
+PROVIDER_NAME_FIXES_SQL = """
+WITH mentions AS (
+    SELECT unnest(['buyer', 'vendor', 'category']) AS dim,
+        unnest([org_id, vendor_id, type_id]) AS provider_id,
+        unnest([buyer, vendor, category]) AS bad_name
+    FROM provider_lines
+), spellings AS (
+    SELECT *, count(*) AS bad_lines FROM mentions
+    WHERE provider_id IS NOT NULL AND bad_name IS NOT NULL GROUP BY ALL
+), ranked AS (
+    SELECT dim, provider_id, bad_name, first(bad_name) OVER one_id AS good_name, bad_lines,
+        first(bad_lines) OVER one_id AS good_lines
+    FROM spellings
+    WINDOW one_id AS (PARTITION BY dim, provider_id ORDER BY bad_lines DESC, bad_name)
+    QUALIFY count(*) OVER (PARTITION BY dim, bad_name) = 1
+)
+FROM ranked WHERE bad_name <> good_name AND bad_name NOT IN (SELECT bad_name FROM name_fixes)
+"""
+
+
 def name_fix_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each chain of name fixes ends, and the lines that each fix affects."""
     fixes = read_input(spark, data_dir, "name_fixes")

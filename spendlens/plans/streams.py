@@ -23,7 +23,7 @@ def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every raw file to a ledger as it lands, and return the lines."""
     folder = scratch_path(spark, "landed-files")
     ledger.append_landed_files(_stream(spark, data_dir, "raw_files"), folder).awaitTermination()
-    return Table(spark, f"{folder}/ledger").read().select("load_id", "file_id", *FIELDS)
+    return ledger.landed_lines(spark, folder).select("load_id", "file_id", *FIELDS)
 
 
 def stream_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _stream(spark, data_dir, "provider_lines")
     ledger.append_published_lines(lines, folder).awaitTermination()
     last_published = F.max("published_at").alias("last_published_at")
-    months = describe_months(Table(spark, f"{folder}/ledger").read(), last_published)
+    months = describe_months(ledger.published_lines(spark, folder), last_published)
     return months.drop("first_paid_on")
 
 

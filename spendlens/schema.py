@@ -9,6 +9,7 @@ FIELD_TYPES = {
     "amount": "double",
 }
 FIELDS = list(FIELD_TYPES)
+LINE_SCHEMA = ", ".join(f"{field} {kind}" for field, kind in FIELD_TYPES.items())
 NAME_FIELDS = ["buyer", "vendor", "category"]
 REQUIRED_FIELDS = ["paid_on", "buyer", "category", "amount"]
 
@@ -32,10 +33,7 @@ EXPORT_HEADERS = {
 }
 
 INPUT_SCHEMAS = {
-    "ledger_lines": (
-        "paid_on date, buyer string, vendor string, category string, invoice_no string, "
-        "amount double, chunk_from date, chunk_to date"
-    ),
+    "ledger_lines": f"{LINE_SCHEMA}, chunk_from date, chunk_to date",
     "provider_lines": (
         "published_at timestamp, booked_on date, org_id bigint, vendor_id bigint, type_id bigint, "
         "paid_text string, buyer string, vendor string, category string, invoice_no string, "

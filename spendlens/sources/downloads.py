@@ -3,6 +3,7 @@
 import http.client
 import string
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -28,6 +29,8 @@ EXPORT_QUERY = (
     "&timabil_fra={from_text}&timabil_til={to_text}"
 )
 TIMEOUT_SECONDS = 120
+# How long to wait before each new attempt, when the service is busy or the connection breaks.
+RETRY_SECONDS = (2, 10)
 
 _REPLY = pa.struct({"http_status": pa.int32(), "content_type": pa.string(), "content": pa.binary()})
 
@@ -51,11 +54,11 @@ def url_fetcher(url: str, connections: int = 8, headers: dict[str, str] | None =
     """
     template = url if "{" in url else f"{url}{'&' if '?' in url else '?'}{EXPORT_QUERY}"
 
-    def download(urls: pa.Array) -> pa.Array:
-        return pa.array((_get(address, headers or {}) for address in urls.to_pylist()), _REPLY)
+    def download_all(urls: pa.Array) -> pa.Array:
+        return pa.array((download(address, headers or {}) for address in urls.to_pylist()), _REPLY)
 
     def fetch(windows: DataFrame) -> DataFrame:
-        reply = F.arrow_udf(download, from_arrow_type(_REPLY)).asNondeterministic()
+        reply = F.arrow_udf(download_all, from_arrow_type(_REPLY)).asNondeterministic()
         replies = windows.repartition(connections).select(
             F.xxhash64(*WINDOW_KEY).alias("response_id"),
             *WINDOW_KEY,
@@ -77,16 +80,24 @@ def fill_template(template: str) -> Column:
     return F.concat_ws("", *pieces)
 
 
-def _get(url: str, headers: dict[str, str]) -> dict:
+def download(url: str, headers: dict[str, str]) -> dict:
+    """One reply's ``http_status``, ``content_type`` and ``content``, as far as there are any."""
     request = urllib.request.Request(url, headers=headers)
+    for pause in (0, *RETRY_SECONDS):
+        time.sleep(pause)
+        reply, may_pass = _attempt(request)
+        if not may_pass:
+            break
+    return reply
+
+
+def _attempt(request: urllib.request.Request) -> tuple[dict, bool]:
+    """The reply, and whether it is a failure that may pass."""
     try:
         with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
-            return {
-                "http_status": reply.status or 200,
-                "content_type": reply.headers.get("Content-Type"),
-                "content": reply.read(),
-            }
+            body = {"content_type": reply.headers.get("Content-Type"), "content": reply.read()}
+            return {"http_status": reply.status or 200} | body, False
     except urllib.error.HTTPError as error:
-        return {"http_status": error.code}
+        return {"http_status": error.code}, error.code == 429 or error.code >= 500
     except (OSError, http.client.HTTPException):
-        return {}
+        return {}, request.type != "file"

@@ -6,8 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A join side that is estimated below this is not worth a write to learn its real size.
-_SMALL_BYTES = 10 * 1024**2
 # A scan gives every core work once it has this much for each.
 _BYTES_PER_CORE = 128 * 1024**2
 
@@ -47,7 +45,7 @@ def measured(rows: DataFrame) -> DataFrame:
     join before it learns better. Unless even that estimate is small, the rows are written out so
     that the choice rests on their real size.
     """
-    return rows if is_small(rows) else materialize(rows)
+    return rows if can_broadcast(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -56,9 +54,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if estimated_bytes(rows) >= cores * _BYTES_PER_CORE else rows.repartition(cores)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark can already tell that the rows take only a few megabytes."""
-    return estimated_bytes(rows) <= _SMALL_BYTES
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are known to fit under ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

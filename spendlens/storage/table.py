@@ -7,8 +7,11 @@ nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from spendlens.storage import files
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_PREFIX = "write=v"
 
@@ -38,9 +43,13 @@ class Table:
         self.partition_by = partition_by
 
     def version(self) -> int:
-        """How many writes have been published."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """How many writes have been published. A stream makes many, so they are not listed."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        limit = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -111,7 +120,7 @@ class Table:
 
     def _contents(self, version: int) -> dict:
         if not version:
-            return {"folders": [], "notes": {}}
+            return {"partition_by": self.partition_by, "folders": [], "notes": {}}
         return json.loads(files.read_text(self.spark, self._version_file(version)))
 
     def _version_file(self, version: int) -> str:
@@ -127,11 +136,15 @@ class Table:
         if not version and holds_other_data(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other data; choose a new place for the table")
         before = self._contents(version)
+        if before["partition_by"] != self.partition_by:
+            raise ValueError(f"Open {self.path} with partition_by={before['partition_by']!r}")
         write = f"{_WRITE_PREFIX}{version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         after = {
             "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": self.partition_by,
             "folders": [*filter(keeps, before["folders"]), *self._folders_of(write)],
             "notes": before["notes"] | notes,
         }
         files.create_text(self.spark, self._version_file(version + 1), json.dumps(after))
+        log.info("Published version %d of %s", version + 1, self.path)

@@ -1,4 +1,7 @@
-"""Streams that keep a ledger current. Each stores it as the table ``ledger`` in its folder."""
+"""Streams that keep a ledger current. Each keeps its checkpoint and its tables in one folder.
+
+The two that only append use Spark's own Parquet sink, which commits every batch exactly once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,54 +11,61 @@ from spendlens.functions.amounts import sum_or_zero
 from spendlens.functions.dates import window_bounds
 from spendlens.operators.availability import type_lines
 from spendlens.operators.windows import WINDOW_KEY
-from spendlens.schema import FIELDS
+from spendlens.schema import FIELDS, INPUT_SCHEMAS, LINE_SCHEMA
 from spendlens.sources.exports import USABLE, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.storage.ledger import MonthlyLedger
-from spendlens.storage.scratch import spread
+from spendlens.storage.scratch import materialize, spread
 from spendlens.storage.table import Table
-from spendlens.streaming.runner import cached, lacks_batch, start
+from spendlens.streaming.runner import cached, lacks_batch, start, start_appending
+
+_PUBLISHED_LINE = f"{INPUT_SCHEMAS['ledger_lines']}, published_at timestamp, part_month date"
+_LANDED_LINE = (
+    f"load_id bigint, file_id bigint, file_name string, {LINE_SCHEMA}, "
+    "extra array<struct<header: string, value: string>>, status string"
+)
 
 
 def append_published_lines(
     provider_lines: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the provider's lines to the month in which they were booked, however late they are."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        ledger = MonthlyLedger(batch.sparkSession, f"{folder}/ledger")
-        if lacks_batch(ledger.table, batch_id):
-            ledger.append(batch, batch_id=batch_id)
-
     lines = type_lines(provider_lines).selectExpr(
         *FIELDS,
         "trunc(booked_on, 'month') AS chunk_from",
         "last_day(booked_on) AS chunk_to",
         "published_at",
+        "trunc(booked_on, 'month') AS part_month",
     )
-    return start(lines, folder, append, every)
+    return start_appending(lines, folder, "ledger", "part_month", every)
+
+
+def published_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger that ``append_published_lines`` has committed so far."""
+    return spark.read.schema(_PUBLISHED_LINE).parquet(f"{folder}/ledger")
 
 
 def append_landed_files(
     raw_files: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the lines of each new export, and list the files without any in ``rejected``.
+    """Append the lines of each new export, and set any other file aside under its status.
 
     Files must not change or overlap; ``replace_windows`` is for exports that are fetched again.
+    Parsing costs far more than moving the bytes, so every batch is first shared among all cores.
     """
+    cores = raw_files.sparkSession.sparkContext.defaultParallelism
+    read = read_exports(raw_files.repartition(cores, "file_id"))
+    rows = read.select("load_id", "file_id", "file_name", *FIELDS, "extra", "status")
+    return start_appending(rows, folder, "files", "status", every)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        ledger = Table(batch.sparkSession, f"{folder}/ledger")
-        rejected = Table(batch.sparkSession, f"{folder}/rejected")
-        with cached(read_exports(spread(batch))) as read:
-            if lacks_batch(ledger, batch_id):
-                lines = read.where("status = 'ok'").select("load_id", "file_id", *FIELDS, "extra")
-                ledger.append(lines, batch_id=batch_id)
-            if lacks_batch(rejected, batch_id):
-                files = read.where("status != 'ok'").drop("line_no", *FIELDS, "extra")
-                rejected.append(files, batch_id=batch_id)
 
-    return start(raw_files, folder, append, every)
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger that ``append_landed_files`` has committed so far."""
+    return _landed(spark, folder).where("status = 'ok'").drop("status")
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that ``append_landed_files`` has set aside, with the reason as ``status``."""
+    return _landed(spark, folder).where("status != 'ok'").drop(*FIELDS, "extra")
 
 
 def replace_windows(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -74,15 +84,8 @@ def replace_windows(responses: DataFrame, folder: str, every: str | None = None)
             if lacks_batch(log, batch_id):
                 log.append(verdicts, batch_id=batch_id)
             if lacks_batch(ledger, batch_id):
-                rivals = log.read().join(verdicts, WINDOW_KEY, "left_semi")
-                with cached(_winners(rivals).select("response_id")) as winners:
-                    lines = read.where("status = 'ok'").join(winners, "response_id", "left_semi")
-                    windows = verdicts.join(winners, "response_id", "left_semi")
-                    ledger.merge(
-                        lines.select(*WINDOW_KEY, *FIELDS, "extra", "part_month"),
-                        windows.select(*WINDOW_KEY, "part_month"),
-                        batch_id=batch_id,
-                    )
+                newest = verdicts.join(_winners(log.read()), "response_id", "left_semi")
+                _merge_windows(ledger, read, materialize(newest), batch_id)
 
     return start(responses, folder, replace, every)
 
@@ -105,6 +108,20 @@ def describe_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_LANDED_LINE).parquet(f"{folder}/files")
+
+
+def _merge_windows(ledger: Table, read: DataFrame, newest: DataFrame, batch_id: int) -> None:
+    lines = (
+        read.where("status = 'ok'")
+        .join(newest, "response_id", "left_semi")
+        .select(*WINDOW_KEY, *FIELDS, "extra", "part_month")
+        .hint("rebalance", "part_month")
+    )
+    ledger.merge(lines, newest.select(*WINDOW_KEY, "part_month"), batch_id=batch_id)
+
+
 def _read_responses(responses: DataFrame) -> DataFrame:
     """``read_exports`` for downloads; one that does not land keeps its landing status."""
     landed = land_responses(spread(responses)).withColumnRenamed("status", "landing")

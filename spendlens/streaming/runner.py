@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendlens.schema import INPUT_SCHEMAS
 from spendlens.storage import files
@@ -27,7 +27,8 @@ def watch(
         # The file source only takes a folder or a pattern.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark skips a file that is a week older than the newest, as a copied one may be.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
@@ -51,14 +52,21 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a job that runs ``every`` interval, or without one until it has caught up."""
+    return _writer(stream, folder, every).outputMode(output_mode).foreachBatch(apply_batch).start()
+
+
+def start_appending(
+    stream: DataFrame, folder: str, table: str, partition_by: str, every: str | None
+) -> StreamingQuery:
+    """Like ``start``, for a job that only adds its rows to a partitioned Parquet table."""
+    writer = _writer(stream, folder, every).format("parquet").partitionBy(partition_by)
+    return writer.start(f"{folder}/{table}")
+
+
+def _writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:

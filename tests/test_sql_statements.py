@@ -39,11 +39,14 @@ STATEMENTS = {
     anomalies.anomaly_after_name_repair: anomalies.ANOMALY_AFTER_NAME_REPAIR_SQL,
     anomalies.anomaly_rollup_levels: anomalies.ANOMALY_ROLLUP_LEVELS_SQL,
     anomalies.anomaly_backtest: anomalies.ANOMALY_BACKTEST_SQL,
+    anomalies.series_starts_and_stops: anomalies.SERIES_STARTS_AND_STOPS_SQL,
+    anomalies.anomaly_vendor_switches: anomalies.ANOMALY_VENDOR_SWITCHES_SQL,
     anomaly_views.anomaly_page: anomaly_views.ANOMALY_PAGE_SQL,
     anomaly_views.anomaly_row_labels: anomaly_views.ANOMALY_ROW_LABELS_SQL,
     anomaly_views.anomaly_export_csv: anomaly_views.ANOMALY_EXPORT_CSV_SQL,
     anomaly_views.anomaly_trend: anomaly_views.ANOMALY_TREND_SQL,
     anomaly_views.anomaly_history: anomaly_views.ANOMALY_HISTORY_SQL,
+    anomaly_views.anomaly_page_history: anomaly_views.ANOMALY_PAGE_HISTORY_SQL,
     anomaly_views.anomaly_invoice_drivers: anomaly_views.ANOMALY_INVOICE_DRIVERS_SQL,
     explorer.explorer_page: explorer.EXPLORER_PAGE_SQL,
     explorer.explorer_facets: explorer.EXPLORER_FACETS_SQL,
@@ -64,6 +67,7 @@ STATEMENTS = {
     names.dimension_options: names.DIMENSION_OPTIONS_SQL,
     names.name_search: names.NAME_SEARCH_SQL,
     names.corrupt_name_candidates: names.CORRUPT_NAME_CANDIDATES_SQL,
+    names.provider_name_fixes: names.PROVIDER_NAME_FIXES_SQL,
     names.name_fix_closure: names.NAME_FIX_CLOSURE_SQL,
     quality.ledger_validation: quality.LEDGER_VALIDATION_SQL,
     quality.chunk_overlap_repair: quality.CHUNK_OVERLAP_REPAIR_SQL,
