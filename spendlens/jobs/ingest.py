@@ -1,4 +1,4 @@
-"""The steps from downloads to typed chunks, each of which stores its result and what it rejected."""
+"""The steps from downloads to typed chunks. Each stores its result and what it rejected."""
 
 from collections.abc import Sequence
 
@@ -13,7 +13,7 @@ from spendlens.storage.table import Table
 
 
 def accept_requests(requests: DataFrame, rejected_path: str) -> DataFrame:
-    """Store the requests with a missing, invalid or reversed range, and return the others' windows."""
+    """Store the requests that have no valid range, and return the windows of the others."""
     Table(requests.sparkSession, rejected_path).overwrite(invalid_requests(requests))
     return split_into_months(requests)
 

@@ -121,7 +121,8 @@ def load_range(
 
 def _local_files(plan: DataFrame, raw_files: DataFrame) -> DataFrame:
     """The raw files that the plan reuses, and the fallback workbooks of its loads."""
-    wanted = plan.selectExpr("load_id", f"explode(array(file_name, '{FALLBACK_NAME}')) AS file_name")
+    names = F.array("file_name", F.lit(FALLBACK_NAME))
+    wanted = plan.select("load_id", F.explode(names).alias("file_name"))
     label = rf"nvl(regexp_substr(file_name, r'\d+_\d+'), '{FALLBACK_LABEL}')"
     return (
         raw_files.join(wanted, wanted.columns, "left_semi")
@@ -164,7 +165,7 @@ def _download(
 
 
 def _outcomes(requests: DataFrame, plan: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """How each load ends, given the ``status`` and ``line_count`` of each window that has a reply."""
+    """How each load ends, given the ``status`` and ``line_count`` of each answered window."""
     windows = (
         plan.join(verdicts, WINDOW_KEY, "left")
         .fillna("failed", ["status"])

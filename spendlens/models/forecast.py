@@ -48,7 +48,8 @@ def _with_forecast(histories: DataFrame, growth: float) -> DataFrame:
     return (
         histories.withColumn("grown", F.expr(grown))
         .withColumn("best", F.expr(best))
-        .selectExpr("* EXCEPT (grown, best)", "best.total AS forecast", f"{steadiness} AS steadiness")
+        .selectExpr("*", "best.total AS forecast", f"{steadiness} AS steadiness")
+        .drop("grown", "best")
     )
 
 
@@ -86,7 +87,7 @@ def _typical_growth(histories: DataFrame) -> float:
 
 
 def _interval_factors(histories: DataFrame, growth: float, coverage: float) -> list[float]:
-    """By steadiness, the factor within which ``coverage`` of last years fell from their forecast."""
+    """By steadiness, the factor around a forecast that held ``coverage`` of the last totals."""
     rehearsal = histories.selectExpr(
         "slice(history, 1, size(history) - 1) AS history",
         "element_at(history, -1).year AS target_year",

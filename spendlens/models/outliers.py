@@ -48,7 +48,7 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def learn_usual_amounts(ledger: DataFrame) -> DataFrame:
-    """Per series, the ``usual`` magnitude of a line and the ``uncertainty`` of that, as a variance."""
+    """Per series, the ``usual`` magnitude of a line and its ``uncertainty``, as a variance."""
     centre = "(mean * lines + prior_mean) / (lines + 1)"
     peer_squares = "greatest(squares - pow(extreme - mean, 2) * lines / greatest(peer_lines, 1), 0)"
     return (
@@ -87,7 +87,7 @@ def _score(magnitude: str) -> str:
 
 
 def _with_magnitude(ledger: DataFrame) -> DataFrame:
-    """A missing name counts as an empty one here, and a credit is as large as its absolute value."""
+    """A missing name counts as an empty one here, and a credit as a payment of its size."""
     return ledger.where("amount != 0 AND abs(amount) < double('inf')").selectExpr(
         *FIELDS,
         *(f"nvl({name}, '') AS {key}" for name, key in zip(NAME_FIELDS, _SERIES)),

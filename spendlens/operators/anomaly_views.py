@@ -1,6 +1,6 @@
 """Browsing the flags: ranked pages, other sort orders, trends and the detail behind a flag.
 
-``flags`` is the stored table of flags, and ``views`` has the columns of the ``anomaly_views`` input.
+``flags`` is the stored table, and ``views`` has the columns of the ``anomaly_views`` input.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,7 @@ MAX_INVOICES = 5
 
 _SORTABLE_NUMBERS = ["year", "yoy_real_pct", "yoy_real_change", "actual_real", "prior_real"]
 _SORTABLE_TEXTS = ["direction", *SERIES]
+SORTABLE_COLUMNS = [*_SORTABLE_NUMBERS, *_SORTABLE_TEXTS]
 
 
 def ranking() -> list[Column | str]:

@@ -73,7 +73,8 @@ def frequent_vendors(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     by month first, so that no task has to merge all those of a year.
     """
     tracked = round(12 / share)
-    shortlist = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {round(2 / share)})"
+    whole_year = f"approx_top_k_combine(sketch, {tracked})"
+    shortlist = f"approx_top_k_estimate({whole_year}, {round(2 / share)})"
     return (
         with_year(ledger.where("vendor IS NOT NULL AND paid_on IS NOT NULL"))
         .groupBy("year", F.month("paid_on"))

@@ -1,8 +1,8 @@
 """Joins of many lines to a smaller table, where one key may hold a third of the lines.
 
-The table is broadcast if its size allows. Otherwise its busy keys are salted: their lines are dealt
-out by the partition that they come from, and the key's row is copied to meet each share. Spark's
-own skew handling is not enough here, because it goes by bytes and repeated lines compress well.
+The table is broadcast if its size allows, and otherwise busy keys are kept from meeting in one
+task. Spark's own skew handling is not enough for that, because it goes by bytes and repeated lines
+compress well.
 """
 
 from collections.abc import Sequence
@@ -15,47 +15,41 @@ from spendlens.storage.scratch import can_broadcast, estimated_bytes
 MAX_VIEW_BYTES = 10 * 1024**2
 VIEW_SALTS = 64
 
-LINES_PER_SALT = 20_000
-MAX_SALTS = 65_536
-# Only this many keys are salted, so their list can be broadcast. Any other key has less than one
-# line in this many, and is joined as it is.
+# This many keys of a lookup are always broadcast. Any other has less than one line in this many.
 MAX_BUSY_KEYS = 10_000
 
 
 def join_views(rows: DataFrame, views: DataFrame, key: str) -> DataFrame:
-    """Inner-join rows to saved views, any one of which may cover all of them."""
+    """Inner-join rows to saved views, any one of which may cover all of them.
+
+    Views that are too many to broadcast are copied under every salt. A row's salt comes from its
+    partition, which a retried task reproduces.
+    """
     if estimated_bytes(views) <= MAX_VIEW_BYTES:
         return rows.join(F.broadcast(views), key)
-    rows, views = (side.withColumn("_salts", F.lit(VIEW_SALTS)) for side in (rows, views))
-    return _join_salted(rows, views, [key], "inner")
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % VIEW_SALTS)
+    copied = views.withColumn("_salt", F.expr(f"explode(sequence(0, {VIEW_SALTS - 1}))"))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], line_count: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner- or left-join rows to a stored table whose ``line_count`` tells how busy each key is.
+    """Inner- or left-join rows to a stored table with one or two rows per key.
 
-    The count only guides the salting, so an estimate gives the same rows.
+    Of a table that is too large to broadcast, the keys with the highest ``line_count`` still are.
+    Their rows, and those with a null key, stay where they are, and only the rest is shuffled. That
+    costs a second scan. The count only picks those keys, so an estimate gives the same result.
     """
     on = list(on)
     if can_broadcast(lookup):
         return rows.join(lookup, on, how)
-    busy_keys = (
-        lookup.where(f"{line_count} > {LINES_PER_SALT}")
-        .groupBy(*on)
-        .agg(F.max(line_count).alias("_lines"))
-        .orderBy(F.desc("_lines"), *on)
-        .limit(MAX_BUSY_KEYS)
-        .selectExpr(*on, f"int(least(ceil(_lines / {LINES_PER_SALT}), {MAX_SALTS})) AS _salts")
-    )
-    rows, lookup = (
-        side.join(F.broadcast(busy_keys), on, "left").fillna(1, ["_salts"])
-        for side in (rows, lookup)
-    )
-    return _join_salted(rows, lookup, on, how)
-
-
-def _join_salted(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    dealt = rows.withColumn("_salt", F.expr("spark_partition_id() % _salts")).drop("_salts")
-    copied = table.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    busiest = lookup.orderBy(F.desc(line_count), *on).limit(MAX_BUSY_KEYS)
+    busy_keys = F.broadcast(busiest.selectExpr(*on, "true AS _is_busy").distinct())
+    busy_lookup = F.broadcast(lookup.join(busy_keys, on, "left_semi"))
+
+    marked = rows.join(busy_keys, on, "left")
+    stays = F.expr(" OR ".join(["_is_busy IS NOT NULL", *(f"{name} IS NULL" for name in on)]))
+    in_place = marked.where(stays).join(busy_lookup, on, how)
+    shuffled = marked.where(~stays).join(lookup, on, how)
+    return in_place.unionByName(shuffled).drop("_is_busy")

@@ -45,21 +45,27 @@ def repair_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> D
     the rows twice, so they should be stored.
     """
     fixes = fixes.selectExpr("bad_name AS name", "good_name AS _good")
-    are_few = can_broadcast(fixes)
-    if not are_few:
-        fixes = materialize(name_counts(rows, columns).join(fixes, "name"))
+    if can_broadcast(fixes):
+        for column in columns:
+            rows = _take_fix(rows.join(fixes.toDF(column, "_good"), column, "left"), column)
+        return rows
+
+    names = materialize(name_counts(rows, columns).join(fixes, "name", "left"))
     for column in columns:
-        if are_few:
-            found = rows.join(fixes.withColumnRenamed("name", column), column, "left")
-        else:
-            needed = fixes.where(F.col("dim") == column).selectExpr(
-                f"name AS {column}", "_good", "line_count AS _uses"
-            )
-            found = join_lookup(rows, measured(needed), [column], "_uses", "left")
-        rows = found.withColumn(column, F.coalesce("_good", column)).drop("_good", "_uses")
+        used = names.where(F.col("dim") == column).selectExpr(
+            f"name AS {column}", "_good", "line_count AS _uses"
+        )
+        needed = measured(used.where("_good IS NOT NULL"))
+        # A busy name without a fix has to be known too, so that its rows are spared the shuffle.
+        lookup = needed if can_broadcast(needed) else used
+        rows = _take_fix(join_lookup(rows, lookup, [column], "_uses", "left").drop("_uses"), column)
     return rows
 
 
+def _take_fix(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.coalesce("_good", column)).drop("_good")
+
+
 def search_names(ledger: DataFrame, text: str, count: int = MAX_MATCHES) -> DataFrame:
     """The first names of each dimension that contain a text, ignoring case but not accents."""
     # Reading the count keeps the filter after the grouping, so a name is lower-cased only once.
@@ -68,6 +74,11 @@ def search_names(ledger: DataFrame, text: str, count: int = MAX_MATCHES) -> Data
     return top_rows(matches, ["dim"], ["name"], count).select("dim", "pos", "name")
 
 
+def first_names(rows: DataFrame, dim: str, count: int = MAX_OPTIONS) -> DataFrame:
+    """The first distinct names of one dimension, in order."""
+    return rows.select(dim).dropna().distinct().orderBy(dim).limit(count)
+
+
 def list_options(ledger: DataFrame, flags: DataFrame, count: int = MAX_OPTIONS) -> DataFrame:
     """What a user can pick in the ledger and in the flags: all years, and the first names."""
 

@@ -25,7 +25,7 @@ def change_bridge(ledger: DataFrame) -> DataFrame:
     """Split a buyer's change from its previous year into new, lost, growing and shrinking vendors.
 
     A vendor continues if its neighbouring year is also the buyer's. Vendors are summed up by their
-    neighbouring years before a buyer's rows meet, so a large buyer is no more rows than a small one.
+    neighbouring years before a buyer's rows meet, so even the largest buyer is only a few rows.
     """
     by_vendor = "OVER (PARTITION BY buyer, vendor ORDER BY year)"
     by_buyer = "PARTITION BY buyer ORDER BY year"
@@ -88,7 +88,9 @@ def vendor_concentration(ledger: DataFrame) -> DataFrame:
         return f"({spent}) * {MAIN_SHARE.denominator} < total * {MAIN_SHARE.numerator}"
 
     whole = "OVER (PARTITION BY buyer, year)"
-    earlier = "PARTITION BY buyer, year ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = (
+        "PARTITION BY buyer, year ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     deciding_ranges = (
         ranged.groupBy(*group, "_range")
         .agg(

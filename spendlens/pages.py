@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from spendlens.jobs.csv_exports import export_anomalies, export_drilldowns
 from spendlens.operators import anomaly_views, drilldown, explorer, reports
-from spendlens.operators.scopes import filter_ledger
+from spendlens.operators.names import first_names
+from spendlens.operators.scopes import filter_ledger, with_year
 from spendlens.schema import NAME_FIELDS
 from spendlens.sources.inputs import single_row
 from spendlens.storage.ledger import conform_ledger
@@ -26,6 +27,10 @@ def _in_order(result: DataFrame, *order: str) -> DataFrame:
     return result.drop("view_id").orderBy(*order)
 
 
+def _or_no_fixes(fixes: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return single_row(rows.sparkSession, "name_fixes").limit(0) if fixes is None else fixes
+
+
 def _check_choice(name: str, value: str | None, allowed: list[str]) -> None:
     if value is not None and value not in allowed:
         raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
@@ -50,9 +55,13 @@ class Explorer:
     def facets(self, fixes: DataFrame | None = None) -> DataFrame:
         """Line counts per buyer, vendor and category, each under the other filters."""
         view = _view(self.ledger, "explorer_views", **self._names())
-        if fixes is None:
-            fixes = single_row(self.ledger.sparkSession, "name_fixes").limit(0)
-        return _in_order(explorer.facet_counts(self._year_lines(), view, fixes), "facet", "pos")
+        counts = explorer.facet_counts(self._year_lines(), view, _or_no_fixes(fixes, self.ledger))
+        return _in_order(counts, "facet", "pos")
+
+    def years(self) -> DataFrame:
+        """The years to choose from, whatever the filters."""
+        years = with_year(conform_ledger(self.ledger)).select("year")
+        return years.dropna().distinct().orderBy("year")
 
     def _year_lines(self) -> DataFrame:
         return filter_ledger(conform_ledger(self.ledger), self.year)
@@ -81,6 +90,10 @@ class Drilldown:
         children = [dim for dim in drilldown.CHILD_DIMS if dim != self.parent_dim]
         _check_choice("child_dim", self.child_dim, children)
 
+    def parents(self) -> DataFrame:
+        """The first parent values to choose from."""
+        return first_names(conform_ledger(self.ledger), self.parent_dim)
+
     def selection(self) -> DataFrame:
         """The choices after checking them against the ledger."""
         return drilldown.check_selections(self._lines, self._view()).drop("view_id")
@@ -133,10 +146,19 @@ class FlagBrowser:
         """A page of ranked flags, with each one's history if the ``yearly`` table is given."""
         view = self._view(page=page, page_size=page_size)
         rows = anomaly_views.with_row_labels(anomaly_views.ranked_pages(self._named(), view))
-        return _in_order(rows if yearly is None else anomaly_views.with_history(rows, yearly), "pos")
+        if yearly is not None:
+            rows = anomaly_views.with_history(materialize(rows), yearly)
+        return _in_order(rows, "pos")
 
-    def sorted_by(self, column: str, descending: bool = False, locale: str = "UNICODE") -> DataFrame:
+    def names(self) -> DataFrame:
+        """The first values of ``dim`` to choose from, whatever the filters."""
+        return first_names(self.flags, self.dim)
+
+    def sorted_by(
+        self, column: str, descending: bool = False, locale: str = "UNICODE"
+    ) -> DataFrame:
         """All the flags in the order of one column."""
+        _check_choice("column", column, anomaly_views.SORTABLE_COLUMNS)
         view = self._view(sort_by=column, sort_desc=descending)
         return _in_order(anomaly_views.sort_flags(self._named(), view, locale), "pos")
 
@@ -171,6 +193,11 @@ class Report:
     def __post_init__(self):
         _check_choice("mode", self.mode, ["by_buyer", "by_category"])
 
+    def options(self, fixes: DataFrame | None = None) -> DataFrame:
+        """The buyers and categories to choose from, with their totals over the whole ledger."""
+        ledger = conform_ledger(self.ledger)
+        return reports.option_totals(ledger, _or_no_fixes(fixes, ledger)).orderBy("section", "pos")
+
     def table(self) -> DataFrame:
         """The grand total and then the groups, from the largest net spend down."""
         return _in_order(reports.report_tables(*self._inputs), "pos")

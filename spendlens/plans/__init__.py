@@ -2,4 +2,26 @@
 
 Where SQL can state what a query returns, a DuckDB statement stands beside it, and the tests hold
 the query to it. Queries that run a job write their tables to a new scratch folder.
+
+Throughout, repeated lines all count, names are compared exactly, and text sorts by code point.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

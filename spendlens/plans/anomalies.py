@@ -14,7 +14,12 @@ def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the yearly and flagged tables, and return the flags."""
+    """Store the yearly and flagged tables, and return the years in which a series moved abnormally.
+
+    A series is one buyer, vendor and category. A flag gives the year's total, that of the previous
+    observed year, and the change between them as an amount and as a fraction. The fraction's size
+    is the ``anomaly_score``. ``operators.anomalies.Limits`` holds what a change must reach.
+    """
     folder = scratch_path(spark, "anomalies")
     ledger_path = input_path(data_dir, "ledger_lines")
     return build_anomalies(spark, ledger_path, f"{folder}/yearly", f"{folder}/flags").flags
@@ -24,7 +29,11 @@ ANOMALY_FLAGS_SQL = flags_sql()
 
 
 def series_yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' yearly totals, compared with its previous observed year."""
+    """Every series' yearly totals, compared with its previous observed year, flagged or not.
+
+    Gaps are skipped rather than filled with zeros, and ``prior_year`` tells how far back the
+    comparison goes. A change from zero has no fraction and is scored by its amount.
+    """
     changes = anomalies.with_changes(_yearly(spark, data_dir))
     return changes.select(*anomalies.FLAG_COLUMNS, "prior_year")
 
@@ -37,7 +46,11 @@ FROM ({scored_years_sql()})
 
 
 def series_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' length, median change ratio and median deviation."""
+    """How each series usually moves: its years, its median change and their median deviation.
+
+    This is the yardstick of the anomaly rule. Medians are used because one wild year hardly shifts
+    them. Both are null for a series without any change to measure.
+    """
     return anomalies.series_statistics(_yearly(spark, data_dir))
 
 
@@ -50,7 +63,12 @@ FROM ({scored_years_sql()}) GROUP BY ALL
 
 
 def anomaly_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each series-year was or was not flagged."""
+    """Why each series-year was or was not flagged, with its modified z-score.
+
+    The ``verdict`` is ``flagged`` or the first test that fails, in this order: ``no_prior``,
+    ``short_series``, ``no_ratio``, ``small_ratio``, ``no_spread``, ``small_z``, ``small_prior``,
+    ``small_change``.
+    """
     return anomalies.explain_verdicts(_yearly(spark, data_dir))
 
 
@@ -72,7 +90,12 @@ FROM ({scored_years_sql()})
 
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workload that each of 81 choices of limits would give."""
+    """The workload that each of 81 choices of limits would give, for tuning them.
+
+    The limits on ratio, z-score, prior total and change each take a looser, the usual and a
+    stricter value. Every combination has a row with its flags, their series and buyers, and the
+    money they move.
+    """
     return anomaly_studies.sweep_limits(_yearly(spark, data_dir)).selectExpr(
         "CAST(min_ratio AS decimal(3, 2))",
         "CAST(min_z AS decimal(3, 2))",
@@ -101,7 +124,11 @@ GROUP BY ALL
 
 
 def anomaly_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags on the same part of every year."""
+    """Flags on like-for-like periods, so that an unfinished year does not look like a drop.
+
+    Every year is cut at the month and day of the ledger's latest payment, which is given as
+    ``cutoff``.
+    """
     return anomaly_studies.flags_year_to_date(input_ledger(spark, data_dir))
 
 
@@ -116,7 +143,11 @@ SELECT *, (FROM last_day) AS cutoff FROM ({flags_sql("so_far")})
 
 
 def anomaly_after_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags after merging known misspellings."""
+    """Flags after merging known misspellings, which otherwise split a series in two.
+
+    ``repaired_lines`` counts the lines of the flagged year that were renamed, and
+    ``flagged_before`` tells whether the flag also stands without any repair.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return anomaly_studies.flags_after_repair(input_ledger(spark, data_dir), fixes)
 
@@ -139,7 +170,11 @@ LEFT JOIN ({flags_sql()}) earlier USING (year, buyer, vendor, category)
 
 
 def anomaly_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags for whole buyers, vendors and categories, and for a buyer's categories."""
+    """Flags for whole buyers, vendors and categories, and for a buyer's categories.
+
+    A mere switch of vendor cancels out for the buyer, while many small changes can add up.
+    ``series_level`` names the columns that make a series; the other names are null.
+    """
     return anomaly_studies.flags_by_level(input_ledger(spark, data_dir))
 
 
@@ -159,7 +194,12 @@ FROM (
 
 
 def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each flag would first have been raised, and whether it lasted."""
+    """When each flag would first have been raised, and whether it lasted.
+
+    The rule is replayed as of the end of each of the ledger's years. There is one row per
+    series-year that was ever flagged, with the first and last such year, their number, and whether
+    it is ``still_flagged``.
+    """
     return anomaly_studies.backtest_flags(input_ledger(spark, data_dir))
 
 
@@ -177,12 +217,21 @@ FROM ({flags_sql("known", "as_of, buyer, vendor, category")}) GROUP BY ALL
 
 
 def anomaly_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags including those that larger ones mask."""
+    """Flags including those that larger ones mask.
+
+    A series is scored again without its flagged years until nothing more stands out or fewer than
+    three changes remain. ``round_no`` is the pass that found a flag, so the ordinary flags have 1.
+    """
     return anomaly_studies.peel_flags(_yearly(spark, data_dir))
 
 
 def series_starts_and_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large series that appear or vanish."""
+    """Large series that appear or vanish, which the anomaly rule cannot see.
+
+    The rule compares years that have lines, so it misses a new vendor that is paid a fortune at
+    once. The ``event`` is ``started`` or ``stopped``, the ``change`` is the spend that came or
+    went, and ``is_pause`` tells that the series also has lines beyond the empty year.
+    """
     return anomaly_studies.starts_and_stops(input_ledger(spark, data_dir))
 
 
@@ -205,7 +254,11 @@ FROM neighbours WHERE distance IS DISTINCT FROM 1
 
 
 def anomaly_vendor_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each flag other vendors cancel."""
+    """Which flags are only a switch of vendor, so that they can be looked at last.
+
+    ``others_change`` is how the buyer's spend with all other vendors in the category moved between
+    the flag's two years. ``offset_share`` is the part of the flag that this cancels, from 0 to 1.
+    """
     return anomaly_studies.offset_by_other_vendors(input_ledger(spark, data_dir))
 
 

@@ -38,7 +38,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def anomaly_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ranked and formatted page of flags for every saved anomaly view."""
+    """One page of flags for every saved anomaly view, from the highest score down.
+
+    A view filters on year, direction and one name. Its page size is kept between 25 and 500, and a
+    page past the end gives the last one. Rows carry the view's number of flags and pages, and the
+    score and percentage as they are shown.
+    """
     return anomaly_views.ranked_pages(*_inputs(spark, data_dir))
 
 
@@ -64,7 +69,11 @@ FROM paged
 
 
 def anomaly_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every saved anomaly view as CSV, and return the records read back."""
+    """Export every saved anomaly view as CSV, and return the records as read back.
+
+    An export holds all the view's flags in ranking order, whatever page it shows. Numbers keep
+    their full precision, since the files are meant for further analysis.
+    """
     return export_anomalies(*_inputs(spark, data_dir), scratch_path(spark, "anomaly-views"))
 
 
@@ -72,12 +81,20 @@ ANOMALY_EXPORT_CSV_SQL = f"{_VIEW_FLAGS} SELECT view_id, n AS pos, {_SHOWN} FROM
 
 
 def anomaly_resort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flags of every saved anomaly view, in the order of its chosen column."""
+    """All flags of every saved anomaly view, in the order of its ``sort_by`` column.
+
+    Names sort as in a dictionary, without regard to case or accents. Ties keep their ranking, as do
+    all flags of a view that names no sortable column.
+    """
     return anomaly_views.sort_flags(*_inputs(spark, data_dir))
 
 
 def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly number and size of every saved anomaly view's flags."""
+    """The number and size of every saved anomaly view's flags per year, split by direction.
+
+    Only the view's name filter applies, so that its chosen year and direction are seen among the
+    others.
+    """
     return anomaly_views.yearly_trend(*_inputs(spark, data_dir))
 
 
@@ -90,12 +107,16 @@ FROM named GROUP BY ALL
 
 
 def anomaly_trend_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved anomaly view's trend as JSON arrays for a chart."""
+    """``anomaly_trend`` for a chart: one row per view, with JSON arrays that line up by year."""
     return anomaly_views.trend_json(*_inputs(spark, data_dir))
 
 
 def anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flag's list of yearly totals, laid out as one row per entry."""
+    """Each flag's whole series, to tell a single spike from a lasting shift.
+
+    ``with_history`` gives a flag its yearly totals as one ordered list. Here the list is laid out
+    as a row per ``history_year``, while ``year`` stays the flagged one.
+    """
     yearly = materialize(yearly_totals(input_ledger(spark, data_dir)))
     flags = materialize(flagged_years(yearly).select(*FLAG_KEY))
     entries = anomaly_views.with_history(flags, yearly).selectExpr(
@@ -121,7 +142,7 @@ FROM ({flags_sql()}) f JOIN ({scored_years_sql()}) h USING (buyer, vendor, categ
 
 
 def anomaly_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histories on pages."""
+    """The history that each row of ``anomaly_page`` opens to, as one row per year of its series."""
     yearly = materialize(yearly_totals(input_ledger(spark, data_dir)))
     flags = materialize(flagged_years(yearly))
     pages = anomaly_views.ranked_pages(flags, read_input(spark, data_dir, "anomaly_views"))
@@ -138,7 +159,11 @@ FROM paged JOIN ({scored_years_sql()}) h USING (buyer, vendor, category)
 
 
 def anomaly_invoice_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five invoices that weigh most behind each flag."""
+    """The five invoices that weigh most behind each flag, as the first documents to ask for.
+
+    They are taken from whichever of the flag's two years is larger, so a drop is explained by what
+    was paid before. Credits can make an invoice's ``share`` of that year negative or above 1.
+    """
     return anomaly_views.largest_invoices(input_ledger(spark, data_dir))
 
 

@@ -49,7 +49,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def drilldown_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved drill-down's choices after checking them against the ledger."""
+    """Each saved drill-down's choices as they take effect, with the number of lines they select.
+
+    Saved choices go stale. An unknown dimension falls back to the first allowed one, a parent value
+    that no line has to the first in sort order, and a year without lines to all years.
+    """
     return drilldown.check_selections(*_inputs(spark, data_dir))
 
 
@@ -61,7 +65,11 @@ FROM choices c LEFT JOIN selected s USING (view_id) GROUP BY ALL
 
 
 def drilldown_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest children of each saved drill-down."""
+    """Where the money of each saved drill-down went: its 500 largest children.
+
+    Children are ranked by the size of their sum, so a large credit stands as high as a large
+    payment. Choices are first checked as in ``drilldown_selection``.
+    """
     return drilldown.largest_children(*_inputs(spark, data_dir))
 
 
@@ -75,7 +83,10 @@ GROUP BY view_id, parent_dim, parent_value, child_dim, child QUALIFY pos <= 500
 
 
 def drilldown_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved drill-down's spend per year."""
+    """Each saved drill-down's net spend in every year in which it has lines.
+
+    The view's own year is ignored, since these are the years to choose from.
+    """
     return drilldown.yearly_spend(*_inputs(spark, data_dir))
 
 
@@ -86,7 +97,10 @@ FROM scopes WHERE paid_on IS NOT NULL GROUP BY ALL
 
 
 def drilldown_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One page of the lines behind each saved drill-down."""
+    """One page of the lines behind each saved drill-down, newest first.
+
+    The page size is kept between 25 and 500, and a page past the end gives the last one.
+    """
     return drilldown.record_pages(*_inputs(spark, data_dir))
 
 
@@ -105,7 +119,11 @@ FROM numbered WHERE n // size + 1 = least(greatest(coalesce(numbered.page, 1), 1
 
 
 def drilldown_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every saved drill-down as CSV, and return the records read back."""
+    """Export all lines of every saved drill-down as CSV, and return the records as read back.
+
+    The files have the provider's headers, the newest lines first and amounts as they are shown. A
+    chosen year is taken literally, so a year without lines gives only the header.
+    """
     return export_drilldowns(*_inputs(spark, data_dir), scratch_path(spark, "drilldowns"))
 
 
@@ -118,7 +136,11 @@ FROM scopes WHERE year IS NULL OR year = year(paid_on)
 
 
 def drilldown_all_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest children of every buyer, vendor and category."""
+    """The 500 largest children of every buyer, vendor and category, to serve by lookup.
+
+    Each parent is broken down by the other two names and by invoice, over all years, and ranked as
+    in ``drilldown_page``.
+    """
     return drilldown.all_largest_children(input_ledger(spark, data_dir))
 
 

@@ -16,41 +16,76 @@ FORECAST_YEAR = 2024
 
 
 def approx_facet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's estimated distinct vendors and invoices, per year and overall."""
+    """Each buyer's estimated distinct vendors and invoices, to size facets and drill-downs.
+
+    There is a row per year, and one with year 0 for all years. The line count is exact, and the
+    estimates are typically within 1%.
+    """
     return estimates.facet_sizes(input_ledger(spark, data_dir))
 
 
 def approx_category_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated typical amount, spread and upper tail per category and year."""
+    """The typical line amount per category and year, its spread and its upper tail.
+
+    They are a yardstick for single lines. The median, the 90th and 99th percentile and the median
+    deviation are each within 0.1% of their true rank.
+    """
     return estimates.amount_yardsticks(input_ledger(spark, data_dir))
 
 
 def approx_frequent_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's most frequent vendors, with estimated line counts."""
+    """Each year's most frequent vendors, as a shortlist for the vendor facet.
+
+    It has every vendor with 0.2% of the year's lines and none with under 0.1%. Counts are estimated
+    to within 0.1% of the year's lines.
+    """
     return estimates.frequent_vendors(input_ledger(spark, data_dir))
 
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for the lines without one and for those of the held-out year."""
+    """A proposed category, with its confidence, for the lines that have none.
+
+    Reports show such lines as ``(empty)`` and the anomaly rule skips them. The lines of
+    ``HELD_OUT_YEAR`` are kept out of training and predicted too, and the accuracy on them is
+    logged.
+    """
     predictions, _ = fill_categories(input_ledger(spark, data_dir), HELD_OUT_YEAR)
     return predictions
 
 
 def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each established series' forecast and interval for a held-out year."""
+    """A forecast of ``FORECAST_YEAR`` and an 80% interval for each series with four earlier totals.
+
+    Nothing from that year or later is learned from, so its real total, ``actual_real``, is a fair
+    test.
+    """
     return forecast_series(yearly_totals(input_ledger(spark, data_dir)), FORECAST_YEAR)
 
 
 def buyer_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of buyers that buy similar things."""
+    """Six groups of buyers that buy similar things, so that each can be compared with its peers.
+
+    A buyer with at least 50 lines is described by their shares per category. Its ``distance`` from
+    the group's mean tells how typical it is.
+    """
     return peer_groups(input_ledger(spark, data_dir))
 
 
 def vendor_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one name that each spelling of a vendor stands for."""
+    """The one name that each spelling of a vendor stands for.
+
+    Spellings are joined if they differ only in case, spacing or encoding, if one is a damaged form
+    of the other, or if the fixes link them. ``matched_by`` tells which evidence leads to the
+    ``canonical_name``.
+    """
     return resolve_vendors(input_ledger(spark, data_dir), read_input(spark, data_dir, "name_fixes"))
 
 
 def line_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose amounts are most unusual for their buyer, vendor and category."""
+    """The lines whose amounts are unusual for their buyer, vendor and category, most unusual first.
+
+    This finds a slipped digit or a one-off payment that a yearly total hides. Each line comes with
+    the ``usual_amount``, the number of lines that this rests on, and its distance in standard
+    deviations.
+    """
     return unusual_lines(input_ledger(spark, data_dir))

@@ -16,7 +16,12 @@ _TOTALS = """
 
 
 def explorer_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One page of lines, with count and totals, for every saved explorer view."""
+    """One page of lines, newest first, for every saved explorer view.
+
+    A view filters on year, buyer, vendor and category. Each row also carries the count, pages, net
+    sum, payments and credits of all the view's lines. A page without lines is a single row with
+    ``pos`` 0, so the totals are never lost.
+    """
     views = read_input(spark, data_dir, "explorer_views")
     return explorer.explorer_pages(input_ledger(spark, data_dir).select(*FIELDS), views)
 
@@ -42,7 +47,12 @@ FROM totals t LEFT JOIN numbered l ON t.view_id = l.view_id AND n - skipped BETW
 
 
 def explorer_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line counts per buyer, vendor and category for every saved explorer view."""
+    """The buyers, vendors and categories that every saved explorer view can switch to.
+
+    A value's ``row_count`` is what choosing it would show, so a facet is counted under all filters
+    but its own. The ``label`` has the repaired name, but spellings stay apart because filters match
+    them exactly.
+    """
     return explorer.facet_counts(
         input_ledger(spark, data_dir),
         read_input(spark, data_dir, "explorer_views"),
@@ -71,7 +81,11 @@ FROM counts
 
 
 def explorer_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The explorer's totals for every combination of filters that has lines."""
+    """The explorer's totals for every combination of filters that has lines, to serve by lookup.
+
+    ``filter_mask`` tells which filters are set: 8 for year, 4 for buyer, 2 for vendor and 1 for
+    category. The row with mask 0 is the whole ledger.
+    """
     return explorer.totals_cube(input_ledger(spark, data_dir))
 
 
@@ -87,7 +101,11 @@ HAVING (grouping(year) = 1 OR year IS NOT NULL) AND (grouping(buyer) = 1 OR buye
 
 
 def ledger_display_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ledger in pages, with repaired names and formatted amounts."""
+    """The whole ledger as numbered pages of 50 lines, newest first, ready to publish.
+
+    Known misspellings are repaired after sorting, and amounts are shown in whole units with dots
+    between thousands.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return explorer.display_pages(input_ledger(spark, data_dir), fixes)
 

@@ -35,17 +35,33 @@ def _run_loads(spark: SparkSession, data_dir: str) -> LoadRun:
 
 
 def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every requested load, and return the lines of those that succeed."""
+    """Run every requested load, and return the lines of those that succeed.
+
+    Each month of a load comes from a raw file if there is one, and else from its last download. If
+    the first month fails to download or is empty, the load's fallback workbook stands in for all
+    months. Otherwise one unusable month fails the load, since a ledger with a silent hole would
+    show false drops in spending.
+    """
     return _run_loads(spark, data_dir).ledgers.select(*WINDOW_KEY, *FIELDS)
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every requested load, and return how each one ended."""
+    """Run every requested load, and return how each one ended, as the run log has it.
+
+    The ``status`` is ``loaded``, ``no_data``, ``failed`` or ``invalid_range``. A failed load names
+    the first window that stopped it and the reason. The row also tells how many windows came from
+    raw files and whether the fallback workbook was used.
+    """
     return _run_loads(spark, data_dir).outcomes
 
 
 def export_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every response, and return what became of it."""
+    """Store downloaded bodies as export files, and return what became of each response.
+
+    The format is told from the bytes, because declared content types are often wrong. An archive is
+    replaced by its first member unless it is a workbook. A ``landed`` response has its file's name,
+    size and checksum; the others are ``failed`` or ``bad_archive``.
+    """
     folder = scratch_path(spark, "landing")
     responses = read_input(spark, data_dir, "export_responses")
     return ingest.store_downloads(responses, f"{folder}/files", f"{folder}/log").select(
@@ -54,42 +70,77 @@ def export_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_files_to_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every raw file to a typed chunk, and return each file's verdict."""
+    """Convert every raw file to typed lines, and return one verdict per file.
+
+    Only a file that is ``ok`` gives lines, which the row counts, dates and sums. The others are set
+    aside as ``skipped`` (still downloading), ``unreadable``, ``html``, ``empty`` or
+    ``missing_columns`` (no date, buyer, category or amount).
+    """
     chunks = ingest.convert_files(_raw_files(spark, data_dir), scratch_path(spark, "chunks"))
     return exports.file_verdicts(chunks, ["file_id"])
 
 
 def read_delimited_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines of all CSV, TSV and other text exports."""
+    """The typed lines of all CSV, TSV and other text exports.
+
+    Every file is read with its own encoding and delimiter, and its columns are found by header.
+    Records with the wrong number of fields or an open quote are left out; ``delimited_rejects``
+    lists them. Web pages and files without the required columns are stored as rejected.
+    """
     return _lines_of_kind(spark, data_dir, "delimited")
 
 
 def read_json_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines of all JSON exports."""
+    """The typed lines of all JSON exports, one per object.
+
+    A file may be an array, a single object or an object per line. A file that is cut off or
+    otherwise broken gives no line at all, so that half a month is never taken for a whole one. It
+    is stored as rejected, as is one without the required keys.
+    """
     return _lines_of_kind(spark, data_dir, "json")
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines of all XLSX exports."""
+    """The typed lines of all XLSX exports, one per filled row of the active sheet.
+
+    The first filled row is the header. Formulas count as their stored values, and serial dates
+    follow the workbook's own epoch. Broken workbooks and those without the required columns are
+    stored as rejected.
+    """
     return _lines_of_kind(spark, data_dir, "workbook")
 
 
 def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the malformed records of the text exports, and return them."""
+    """Quarantine the records that reading a text export leaves out, and return them.
+
+    Each keeps its text as written, so that it can be mended by hand. The ``reason`` is ``too_few``
+    or ``too_many`` fields for the header, or an ``open_quote`` that swallows the rest of the file.
+    """
     return ingest.quarantine_records(_raw_files(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoding and delimiter of every text export, and whether it is a web page."""
+    """How every text export has to be read: its size, encoding and delimiter.
+
+    ``is_html`` marks the error and login pages that a service sends in place of an export.
+    """
     return exports.profile_text_files(spread(_raw_files(spark, data_dir)))
 
 
 def file_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw file seems to hold anything after its header."""
+    """Whether each raw file seems to hold anything after its header.
+
+    This is the quick probe that the search for a provider's first month uses. It validates nothing,
+    so a web page or a cut-off file can pass.
+    """
     probed = exports.probe_files(spread(_raw_files(spark, data_dir)))
     return probed.select("file_id", "file_name", "has_data")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and ledger field of every column of every text export."""
+    """Every column of every text export, to show how the provider's layout drifts over time.
+
+    A row names the ledger field that the header stands for, if any, and the narrowest of
+    ``bigint``, ``double``, ``date`` and ``string`` that fits all the column's values in the file.
+    """
     return column_types(exports.of_kinds(spread(_raw_files(spark, data_dir)), ["delimited"]))

@@ -32,7 +32,11 @@ def _provider(spark: SparkSession, data_dir: str) -> TableProvider:
 
 
 def write_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger by month, and account for each month as read back."""
+    """Store the ledger by month, and account for each month as read back.
+
+    A line is filed under the month of the export that delivered it rather than that of its payment.
+    That gives undated lines a place, and lets a reload replace exactly what one export brought.
+    """
     ledger = _new_ledger(spark)
     ledger.overwrite(input_ledger(spark, data_dir))
     chunk_count = F.expr("count(DISTINCT chunk_from, chunk_to) AS chunk_count")
@@ -63,7 +67,11 @@ LATEST_DATE_SQL = "SELECT max(paid_on) AS latest_paid_on FROM ledger_lines"
 
 
 def ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a ledger from the provider alone, and account for each window."""
+    """Build a ledger from nothing, from the provider's first month up to ``TODAY``.
+
+    There is one row per month window, also for an empty one, with the lines, undated lines, sum and
+    latest payment that the stored ledger has for it.
+    """
     return refresh.backfill(_new_ledger(spark), _provider(spark, data_dir), TODAY)
 
 
@@ -82,7 +90,12 @@ FROM days LEFT JOIN ({TYPED_LINES_SQL}) ON day = booked_on GROUP BY date_trunc('
 
 
 def ledger_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the months of ``RELOAD_RANGE``, and compare every month before and after."""
+    """Fetch the months of ``RELOAD_RANGE`` again, to pick up corrections and late lines.
+
+    There is one row per month, with its lines and sum before and after. Its ``action`` is ``kept``
+    outside the range, and inside it ``replaced``, ``added`` or, if the provider has withdrawn the
+    month, ``cleared``.
+    """
     ledger = _stored_ledger(spark, data_dir)
     return refresh.reload_range(ledger, _provider(spark, data_dir), *RELOAD_RANGE)
 
@@ -110,7 +123,12 @@ FROM lines WHERE stored OR reloaded GROUP BY part_month, reloaded
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the ledger up to date, and return all its lines."""
+    """Bring the ledger up to ``TODAY``, and return all its lines with their month.
+
+    Lines have no key, so the month of the latest stored payment is loaded again whole, along with
+    all later ones. No day is stored twice, and earlier months are neither read from the provider
+    nor rewritten.
+    """
     ledger = _stored_ledger(spark, data_dir)
     refresh.refresh(ledger, _provider(spark, data_dir), TODAY)
     return ledger.read().select("part_month", *FIELDS)
@@ -135,7 +153,11 @@ WHERE booked_on <= DATE '{TODAY}'
 
 
 def refresh_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled update, and return the new flags."""
+    """Run the scheduled update: ``ledger_refresh``, and then ``anomaly_build`` on its result.
+
+    The flags are rebuilt in full, because a new year moves a series' median and so can raise or
+    withdraw a flag in an old one.
+    """
     folder = scratch_path(spark, "anomalies")
     ledger, provider = _stored_ledger(spark, data_dir), _provider(spark, data_dir)
     return refresh.update(ledger, provider, TODAY, f"{folder}/yearly", f"{folder}/flags").flags
@@ -145,7 +167,12 @@ REFRESHED_FLAGS_SQL = flags_sql(f"({REFRESHED_LEDGER_SQL})")
 
 
 def anomaly_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the flags of a refreshed ledger into the stored ones, and return what changed."""
+    """Merge the flags of a refreshed ledger into the stored ones, and return what changed.
+
+    There is one row per flag from before or after, with its total and score on each side. Its
+    ``status`` is ``new``, ``withdrawn``, ``changed`` (its total or prior total moved by more than
+    half a cent) or ``same``, so that only the first three need another look.
+    """
     flags = Table(spark, scratch_path(spark, "flags"))
     flags.overwrite(find_anomalies(input_ledger(spark, data_dir)))
     return merge_flags(flags, find_anomalies(ledger_refresh(spark, data_dir)))

@@ -19,7 +19,10 @@ WITH mentions AS (
 
 
 def dimension_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years and names that can be picked in the ledger and in its flags."""
+    """What a filter can offer: all years and the first 1,500 names of each dimension, in order.
+
+    The lists are made once for the ledger and once for its flags, as ``source`` tells.
+    """
     ledger = input_ledger(spark, data_dir)
     return names.list_options(ledger, find_anomalies(ledger))
 
@@ -42,7 +45,10 @@ FROM choices WHERE option_value IS NOT NULL QUALIFY dim = 'year' OR pos <= 1500
 
 
 def name_search(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
-    """The names that contain a text, ignoring case."""
+    """The first 50 buyers, vendors and categories that contain a text, to find a name's spellings.
+
+    Case is ignored, but accents are not.
+    """
     return names.search_names(input_ledger(spark, data_dir), text)
 
 
@@ -53,7 +59,12 @@ FROM names WHERE contains(lower(name), lower('{SEARCH_TEXT}')) QUALIFY pos <= 50
 
 
 def corrupt_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested fixes for the damaged names that have none yet."""
+    """Suggested fixes for the damaged names that have none yet.
+
+    A failed conversion leaves ``?`` or U+FFFD in place of a letter beyond ASCII. The candidates are
+    the intact names that would look the same after that, and the one with the most lines is
+    suggested.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return names.propose_fixes(input_ledger(spark, data_dir), fixes)
 
@@ -77,7 +88,11 @@ GROUP BY ALL
 
 
 def provider_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixes from ids."""
+    """Suggested fixes for the spellings that the provider files under one id.
+
+    Each rarer spelling is mapped to the id's commonest one, with the lines of both as evidence.
+    This also finds renamings, which no likeness of the texts could.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return names.fixes_from_ids(read_input(spark, data_dir, "provider_lines"), fixes)
 
@@ -103,7 +118,11 @@ FROM ranked WHERE bad_name <> good_name AND bad_name NOT IN (SELECT bad_name FRO
 
 
 def name_fix_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each chain of name fixes ends, and the lines that each fix affects."""
+    """Where each name fix ends if chains of them are followed, for keeping the map in order.
+
+    Repairs take a single step, so a fix with several ``hops`` should be shortened and one that is
+    ``in_loop`` corrected. ``line_count`` tells how many ledger lines it affects.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return names.audit_fixes(input_ledger(spark, data_dir), fixes)
 

@@ -11,7 +11,12 @@ from spendlens.storage.table import Table
 
 
 def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and money that fail each check, per chunk."""
+    """How many lines of each chunk fail each check, and how much money they move.
+
+    The checks find missing fields, dates outside the chunk's window and damaged names.
+    ``unscorable`` lines lack a date or a name, and so never reach the anomaly rule. A check that
+    nothing fails still has its row.
+    """
     return quality.validate_chunks(input_ledger(spark, data_dir))
 
 
@@ -37,7 +42,12 @@ GROUP BY ALL
 
 
 def chunk_overlap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger without its doubled days, and return it."""
+    """Store the ledger without the days that overlapping exports delivered twice, and return it.
+
+    Such a day keeps only the lines of the later export, and the others go to a side table. Equal
+    lines within one export are real and stay, as do undated lines and those dated outside their
+    export's window.
+    """
     folder = scratch_path(spark, "overlaps")
     repaired = Table(spark, f"{folder}/repaired")
     repair_overlaps(input_ledger(spark, data_dir), repaired, Table(spark, f"{folder}/dropped"))
@@ -55,7 +65,12 @@ FROM ledger_lines l WHERE NOT EXISTS (
 
 
 def ledger_provider_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines on which the ledger and the provider disagree."""
+    """The lines on which the ledger and the provider disagree, in the months that both have.
+
+    A line is ``missing`` if the provider has it more often, and ``surplus`` if the ledger has.
+    Lines have no key, so a correction shows as one of each. A month that appears here is due for a
+    reload.
+    """
     provider_lines = read_input(spark, data_dir, "provider_lines")
     return quality.reconcile(input_ledger(spark, data_dir), provider_lines)
 
@@ -77,7 +92,12 @@ FROM counts WHERE stored_count <> provider_count
 
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the lines that were published too late for a refresh to find."""
+    """Per day of publication, the lines that came too late for a refresh to find them.
+
+    A line is late if it is booked before the ``mark``, the latest day that was already published.
+    Reloading the mark's month catches some; the ``earlier_month_lines`` need a longer reload, and
+    ``max_days_late`` tells how long.
+    """
     return quality.late_lines(read_input(spark, data_dir, "provider_lines"))
 
 
@@ -100,7 +120,11 @@ FROM lines JOIN marks USING (published_on) GROUP BY ALL
 
 
 def buyer_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of months in which a buyer has no lines."""
+    """Runs of months in which a buyer has no lines, which point to missing exports.
+
+    The lines of the months on either side tell a suspicious gap from that of a buyer who rarely
+    pays.
+    """
     return quality.month_gaps(input_ledger(spark, data_dir))
 
 
@@ -119,7 +143,11 @@ WHERE month_count > 0
 
 
 def repeated_invoice_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices whose same total was paid on more than one day."""
+    """Invoices whose same total was paid on more than one day.
+
+    ``excess`` is what remains overpaid once refunds of exactly that total are taken off. Equal
+    lines on a single day are one payment.
+    """
     return quality.repeated_payments(input_ledger(spark, data_dir))
 
 

@@ -36,7 +36,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def report_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table and grand total of every saved report."""
+    """Every saved report's table: a buyer's spend per category, or a category's per buyer.
+
+    Groups run from the largest net spend down, with payments and credits apart, after a grand total
+    at ``pos`` 0. Lines without a category appear as ``(empty)``. A selection that no line has is
+    cleared rather than giving an empty report.
+    """
     return reports.report_tables(*_inputs(spark, data_dir))
 
 
@@ -58,7 +63,11 @@ FROM report_views LEFT JOIN sums USING (view_id) GROUP BY view_id
 
 
 def report_option_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ledger's totals per buyer and per category."""
+    """The buyers and categories that a report can be made for, with their totals over all years.
+
+    Each ``section`` is in name order, and ``display_name`` is the repaired spelling. The one row of
+    ``all_buyers`` adds up the lines that have a buyer.
+    """
     fixes = read_input(spark, data_dir, "name_fixes")
     return reports.option_totals(input_ledger(spark, data_dir), fixes)
 
@@ -79,7 +88,11 @@ FROM lines WHERE buyer IS NOT NULL
 
 
 def report_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved report's spend per year and series."""
+    """Every saved report's spend per year and category or, in the other mode, per year and buyer.
+
+    Unlike the report's table, this applies both the selected buyer and the selected category, and
+    covers all years.
+    """
     return reports.yearly_series(*_inputs(spark, data_dir))
 
 
@@ -91,7 +104,11 @@ FROM series
 
 
 def report_top_series_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved report's largest series, with a value for each of its years."""
+    """The twelve largest series of ``report_yearly_series``, filled in for a chart.
+
+    Each has a row for every year in which the report has any line, with 0 where the series has
+    none.
+    """
     return reports.top_series_grid(*_inputs(spark, data_dir))
 
 
@@ -110,12 +127,20 @@ LEFT JOIN series USING (view_id, series_name, year)
 
 
 def report_chart_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved report's chart data as JSON."""
+    """Every saved report's chart as JSON, in one row per report.
+
+    It holds the years on the axis, the years that the report's table can be limited to, and the
+    series of ``report_top_series_grid`` as objects with a ``label`` and ``data``.
+    """
     return reports.chart_json(*_inputs(spark, data_dir))
 
 
 def buyer_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's yearly change, split by what happened to its vendors."""
+    """Why each buyer's spend changed from its previous observed year.
+
+    The change is split into new vendors, lost vendors, and the growth and the decline at vendors
+    that both years have. The four parts add up to the difference of the totals.
+    """
     return spending.change_bridge(input_ledger(spark, data_dir))
 
 
@@ -141,7 +166,11 @@ FROM vendors GROUP BY ALL
 
 
 def buyer_vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each buyer's yearly spend depends on a few vendors."""
+    """How much each buyer's yearly spend depends on a few vendors.
+
+    Among the vendors with a positive sum it gives the largest one's share, the Herfindahl index
+    (the sum of the squared shares) and how few of them make up four fifths of the spend.
+    """
     return spending.vendor_concentration(input_ledger(spark, data_dir))
 
 

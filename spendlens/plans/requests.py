@@ -36,7 +36,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month windows of every valid request. The others are stored with their problem."""
+    """The calendar months that each load has to ask the provider for.
+
+    The provider limits the size of an export, so an inclusive range is cut at month ends. There is
+    one row per load and window, with the label that names its files and the bounds as the provider
+    wants them written. A request with a missing, impossible or reversed range has no window, and is
+    stored with its problem instead.
+    """
     accepted = accept_requests(_requests(spark, data_dir), scratch_path(spark, "invalid-requests"))
     return accepted.select(*windows.WINDOW_KEY, "start_date", "end_date", "from_text", "to_text")
 
@@ -49,7 +55,11 @@ FROM windows
 
 
 def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests whose range is missing, invalid or reversed."""
+    """The requests that cannot be loaded, so that whoever made them can be told.
+
+    The ``problem`` is ``missing_date``, ``invalid_date`` (anything but a real ``yyyy-MM-dd``) or
+    ``reversed_range``.
+    """
     return windows.invalid_requests(_requests(spark, data_dir))
 
 
@@ -65,7 +75,12 @@ FROM requests ANTI JOIN windows USING (load_id)
 
 
 def pending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each window can reuse a raw file or has to be downloaded."""
+    """What a restart would still have to download, without opening any file.
+
+    There is one row per load and window. Its ``action`` is ``reuse`` if the load has a raw file of
+    exactly that window and is not forced; among several, XLSX is preferred, then CSV, TSV and JSON.
+    Otherwise it is ``download``.
+    """
     raw_files = read_input(spark, data_dir, "raw_files")
     plan = windows.plan_downloads(_requests(spark, data_dir), raw_files)
     return plan.select(*windows.WINDOW_KEY, "action", "candidate_count", "file_id", "file_name")
@@ -87,7 +102,12 @@ FROM candidates GROUP BY ALL
 
 
 def provider_window_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the provider would serve for each requested window."""
+    """What the provider would serve for each window, to size a load or to check it afterwards.
+
+    There is one row per load and window, also where nothing was booked. It covers the lines booked
+    in the window that have every id the request sets, and gives their number, sum and last
+    publication.
+    """
     lines = read_input(spark, data_dir, "provider_lines")
     return availability.window_manifest(_requests(spark, data_dir), lines)
 
@@ -102,7 +122,12 @@ GROUP BY ALL
 
 
 def earliest_date_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first month or day with data for each request."""
+    """Where each request's data begins, so that a first load need not walk through empty years.
+
+    An open start means 2017 and an open end means ``TODAY``. The ``status`` is ``found``,
+    ``no_data`` or ``invalid_date``. A find is the first day on which a line with the request's ids
+    was booked or, unless ``exact_day`` is set, the start of that day's window.
+    """
     lines = read_input(spark, data_dir, "provider_lines")
     return availability.earliest_dates(_requests(spark, data_dir), lines, TODAY)
 
@@ -125,7 +150,12 @@ FROM found
 
 
 def type_provider_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's lines with typed dates and amounts."""
+    """Every provider line, with a real date and amount in place of their text.
+
+    Dates may be ISO, with or without a time, or ``dd.MM.yyyy``. Amounts are plain decimals without
+    grouping or units. Anything else becomes null, because a line with one bad field is still a
+    payment.
+    """
     typed = availability.type_lines(read_input(spark, data_dir, "provider_lines"))
     return with_year(typed).select("booked_on", "year", *FIELDS)
 

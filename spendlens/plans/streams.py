@@ -20,14 +20,21 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every raw file to a ledger as it lands, and return the lines."""
+    """Append the lines of every raw file to a ledger as the file lands, and return that ledger.
+
+    Files are judged as in ``raw_files_to_chunks``. A bad one is set aside and does not stop the
+    stream.
+    """
     folder = scratch_path(spark, "landed-files")
     ledger.append_landed_files(_stream(spark, data_dir, "raw_files"), folder).awaitTermination()
     return ledger.landed_lines(spark, folder).select("load_id", "file_id", *FIELDS)
 
 
 def stream_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the provider's lines to a ledger as they are published, and account for each month."""
+    """Append the provider's lines to a ledger as they are published, and account for each month.
+
+    Unlike a refresh, this also catches lines that are published months after they were booked.
+    """
     folder = scratch_path(spark, "published-lines")
     lines = _stream(spark, data_dir, "provider_lines")
     ledger.append_published_lines(lines, folder).awaitTermination()
@@ -45,14 +52,22 @@ FROM ({TYPED_LINES_SQL}) GROUP BY ALL
 
 
 def stream_window_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each window at its newest usable download, and account for every window."""
+    """Keep each window's lines at its newest usable download, and account for every window.
+
+    An empty export clears its window, while a failed one or an older one that arrives late changes
+    nothing. ``response_id`` is the download in force, and is null if none was usable.
+    """
     folder = scratch_path(spark, "windows")
     ledger.replace_windows(_stream(spark, data_dir, "export_responses"), folder).awaitTermination()
     return ledger.describe_windows(spark, folder)
 
 
 def stream_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the reports' totals current while lines are published, and return them."""
+    """Keep the totals per year, buyer and category current while lines are published.
+
+    These are the totals from which reports are answered. A late line updates its year however old
+    that is.
+    """
     folder = scratch_path(spark, "report-totals")
     lines = _stream(spark, data_dir, "provider_lines")
     totals.maintain_report_totals(lines, folder).awaitTermination()
@@ -68,7 +83,11 @@ FROM ({TYPED_LINES_SQL}) GROUP BY ALL
 
 
 def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the flags current while the ledger arrives in several batches, and return them."""
+    """Keep the flags current while the ledger arrives in several batches, and return them.
+
+    After each batch they equal an ``anomaly_build`` on all lines so far, so a flag that new lines
+    no longer support is withdrawn.
+    """
     folder = scratch_path(spark, "flags")
     lines = replay(spark, input_path(data_dir, "ledger_lines"), "ledger_lines", REPLAY_BATCHES)
     totals.maintain_flags(lines, folder).awaitTermination()

@@ -11,6 +11,12 @@ DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ledger lines compress tenfold, so a megabyte of them is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job is a chain of many short plans. These two let it compile each piece of code only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -19,7 +19,7 @@ def json_text(content: str) -> Column:
 
 
 def json_table(content: str) -> Column:
-    """The ``header`` (all keys) and ``records`` (values as text) of a file; null if it is broken."""
+    """A file's ``header`` (all keys) and ``records`` (values as text); null if it is broken."""
 
     def as_table(objects: Column) -> Column:
         def under(header: Column) -> Column:

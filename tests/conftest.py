@@ -3,6 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from spendlens import build_session
+from spendlens.operators import joins, ranking
 from spendlens.storage import files
 from tests.odd_inputs import odd_tables
 from tests.support import data_dir, write_inputs
@@ -44,6 +45,22 @@ def settings(spark):
     return change
 
 
+@pytest.fixture
+def nothing_is_small(settings, monkeypatch):
+    """Make small tables take the paths of large ones: ranges, salts and many partitions."""
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_VIEW_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BUSY_KEYS", 3)
+    with settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "23",
+        }
+    ):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -52,7 +69,8 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Saved views and requests, but no lines or files to answer them with."""
-    kept = {name: rows for name, rows in odd_tables().items() if name.endswith(("views", "requests"))}
+    tables = odd_tables()
+    kept = {name: tables[name] for name in tables if name.endswith(("views", "requests"))}
     return write_inputs(tmp_path_factory.mktemp("empty"), **kept)
 
 

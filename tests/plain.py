@@ -18,7 +18,10 @@ FIELDS = ["paid_on", "buyer", "vendor", "category", "invoice_no", "amount"]
 def to_date(value) -> date | None:
     if not isinstance(value, str):
         return value
-    forms = {r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?": "%Y-%m-%d", r"\d\d\.\d\d\.\d{4}": "%d.%m.%Y"}
+    forms = {
+        r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?": "%Y-%m-%d",
+        r"\d\d\.\d\d\.\d{4}": "%d.%m.%Y",
+    }
     for pattern, form in forms.items():
         if re.fullmatch(pattern, value.strip(" ")):
             try:
@@ -48,7 +51,8 @@ def profile(name: str, content: bytes) -> tuple[str, str, str, bool]:
         encoding = "utf-8" if content.decode("utf-8", "ignore").encode() == content else "latin-1"
     codec = "utf-16-le" if encoding == "utf-16" else encoding
     text = content.decode(codec, "replace").removeprefix("\ufeff")
-    delimiter = "\t" if name.lower().endswith(".tsv") else max(",;\t|", key=text.split("\n")[0].count)
+    commonest = max(",;\t|", key=text.split("\n")[0].count)
+    delimiter = "\t" if name.lower().endswith(".tsv") else commonest
     return text, encoding, delimiter, text.lstrip().lower().startswith(("<!doctype", "<html"))
 
 
@@ -155,7 +159,8 @@ def read_file(name: str, content: bytes) -> tuple[str, list[tuple]]:
     places = field_places(rows[0])
     if None in (places[0], places[1], places[3], places[5]):
         return "missing_columns", []
-    return "ok", [_typed([None if at is None else row[at] for at in places], epoch) for row in rows[1:]]
+    records = ([None if at is None else row[at] for at in places] for row in rows[1:])
+    return "ok", [_typed(record, epoch) for record in records]
 
 
 def _typed(values: list, epoch: date | None) -> tuple:
@@ -245,7 +250,8 @@ def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tup
             windows[label], cached = read_file(name, own[name]), cached + 1
         else:
             windows[label] = read_response(max(tries, key=arrival)) if tries else ("failed", [])
-    fallback = bool(labels) and windows[labels[0]][0] in ("failed", "empty") and "export.xlsx" in own
+    starts_badly = bool(labels) and windows[labels[0]][0] in ("failed", "empty")
+    fallback = starts_badly and "export.xlsx" in own
     if fallback:
         windows = {"fallback": read_file("export.xlsx", own["export.xlsx"])}
     stops = [(label, why) for label, (why, _) in windows.items() if why not in ("ok", "empty")]

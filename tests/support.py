@@ -57,7 +57,8 @@ def line(paid_on: str | None, amount: float | None, **fields) -> dict:
     day = paid_on and date.fromisoformat(paid_on)
     chunk = day or date(2020, 1, 1)
     names = {"buyer": "Harbour", "vendor": "Ropes", "category": "Gear", "invoice_no": "007"}
-    return {"paid_on": day, "amount": amount, "chunk_from": chunk, "chunk_to": chunk} | names | fields
+    window = {"chunk_from": chunk, "chunk_to": chunk}
+    return {"paid_on": day, "amount": amount} | window | names | fields
 
 
 def series(millions: list[float | None], first_year: int = 2018, **fields) -> list[dict]:

@@ -9,7 +9,11 @@ import pytest
 
 from spendlens import FlagBrowser, Limits, find_anomalies
 from spendlens.operators.anomalies import explain_verdicts, yearly_totals
-from spendlens.operators.anomaly_studies import peel_flags
+from spendlens.operators.anomaly_studies import (
+    offset_by_other_vendors,
+    peel_flags,
+    starts_and_stops,
+)
 from spendlens.operators.anomaly_views import with_history
 from spendlens.plans import anomalies, anomaly_views
 from tests.support import assert_same_rows, frame, line, read_rows, run_sql, series, tuples
@@ -60,6 +64,22 @@ def test_limits_can_be_changed(spark):
     assert find_anomalies(ledger, Limits(min_prior=1_300_000)).count() == 1
 
 
+def test_a_switch_of_vendor_explains_a_flag(spark):
+    ledger = ledger_of(spark, {"new": [10, 11, 12, 13, 40], "old": [30, 30, 30, 20]})
+    assert tuples(offset_by_other_vendors(ledger).drop("buyer", "category")) == [
+        (2022, "new", 27e6, -20e6, 20 / 27)
+    ]
+
+
+def test_a_series_only_starts_or_stops_while_its_buyer_has_lines(spark):
+    lines = series([9, 9, 9, 9, 9]) + series([7], 2019, vendor="Cranes")
+    lines += series([1, 6], 2021, vendor="Cranes") + series([8], 2020, buyer="School")
+    assert_same_rows(
+        starts_and_stops(frame(spark, "ledger_lines", lines)).drop("buyer", "category"),
+        [(2019, "Cranes", "started", 7e6, False), (2020, "Cranes", "stopped", -7e6, True)],
+    )
+
+
 def peel_by_hand(totals: dict[int, float | None]) -> list[tuple]:
     years = sorted(totals)
     moves = {

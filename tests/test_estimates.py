@@ -17,7 +17,7 @@ from spendlens.operators.anomalies import yearly_totals
 from spendlens.operators.estimates import facet_sizes, frequent_vendors
 from spendlens.plans import estimates
 from spendlens.schema import FIELDS
-from spendlens.sources.inputs import input_ledger
+from spendlens.sources.inputs import input_ledger, read_input
 from tests.support import assert_same_rows, data_dir, frame, line, read_rows, tuples
 
 
@@ -194,6 +194,13 @@ def test_planted_outliers_rank_first(spark):
     assert found.first().usual_amount == pytest.approx(1e3, rel=0.2)
 
 
+def test_skipping_calm_series_loses_no_outlier(spark):
+    ledger = input_ledger(spark, data_dir("sf0.01"))
+    every_line = unusual_lines(ledger, min_score=0)
+    assert every_line.count() == ledger.where("amount != 0").count()
+    assert_same_rows(unusual_lines(ledger, min_score=3), every_line.where("outlier_score >= 3"))
+
+
 def test_outliers_are_few_and_densely_ranked(spark, folder):
     found = estimates.line_outlier_model(spark, folder).toArrow().to_pandas().sort_values("pos")
     assert len(found) < 0.01 * len(lines_in(folder))
@@ -238,6 +245,21 @@ def test_every_vendor_keeps_its_lines_and_follows_its_fix(spark, folder):
         assert len({identity[name] for name in fix.values() if name in identity}) <= 1
 
 
+def test_spellings_alone_recover_the_providers_vendor_ids(spark):
+    lines = read_input(spark, data_dir("sf0.01"), "provider_lines")
+    identities = resolve_vendors(lines, frame(spark, "name_fixes", []))
+    spellings = lines.select("vendor", "vendor_id").dropna().distinct().join(identities, "vendor")
+    spellings = spellings.toArrow().to_pandas()
+
+    def pairs(*keys: str) -> int:
+        sizes = spellings.groupby(list(keys)).size()
+        return (sizes * (sizes - 1) // 2).sum()
+
+    right = pairs("vendor_id", "canonical_name")
+    assert right > 50
+    assert right >= 0.99 * pairs("canonical_name") and right >= 0.95 * pairs("vendor_id")
+
+
 def test_connected_sets_match_a_plain_search(spark):
     rng = random.Random(0)
     chain = rng.sample(range(300), 300)

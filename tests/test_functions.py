@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.functions import dates, formatting, parsing
-from spendlens.functions.sniffing import decode_text
+from spendlens.functions.sniffing import decode_text, text_encoding
+from tests import plain
 
 
 def apply(spark, function, kind: str, values) -> list:
@@ -64,6 +65,15 @@ def test_broken_utf16_is_decoded_with_replacements(spark, encoding):
     assert decoded == [c.decode(encoding, "replace").removeprefix("\N{BOM}") for c in contents]
 
 
+def test_the_encoding_follows_the_zero_bytes(spark):
+    # Random bytes, made up to have zeros on either side, on both and on none.
+    rng = random.Random(0)
+    contents = [bytes(rng.choices(b"\x00\n\x41\xc3\xb0", k=n % 9)) for n in range(900)]
+    contents += [b"a" * 4095 + b"\0\0\0", b"a" * 4096 + b"\0", b"a" * 5000 + b"\xff"]
+    encodings = apply(spark, lambda _: text_encoding("value"), "binary", contents)
+    assert encodings == [plain.profile("", content)[1] for content in contents]
+
+
 @pytest.mark.parametrize("start", ["2024-03-02", "2024-02-30", "20240101", None])
 def test_bad_ranges_are_refused(start):
     with pytest.raises(ValueError):

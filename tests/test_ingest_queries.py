@@ -1,6 +1,6 @@
 """The queries that open files, against plain readers that take one file at a time."""
 
-import hashlib
+from hashlib import sha256
 
 import pytest
 
@@ -47,8 +47,9 @@ def test_file_verdicts(spark, folder, raw_files):
     expected = []
     for file in raw_files:
         days, amounts = plain.present(file["lines"], 0), plain.present(file["lines"], 5)
-        summary = (min(days, default=None), max(days, default=None), sum(amounts) if amounts else None)
-        expected.append((file["file_id"], file["kind"], file["status"], len(file["lines"]), *summary))
+        verdict = (file["file_id"], file["kind"], file["status"], len(file["lines"]))
+        span = (min(days, default=None), max(days, default=None))
+        expected.append((*verdict, *span, sum(amounts) if amounts else None))
     assert_same_rows(ingest.raw_files_to_chunks(spark, folder), expected)
 
 
@@ -88,7 +89,8 @@ def test_column_types(spark, folder, text_records):
         for place, (header, *values) in enumerate(zip(*rows) if len(rows) > 1 else []):
             field = dict(zip(plain.field_places(rows[0]), plain.FIELDS)).get(place)
             values = [value for value in values if value]
-            expected.append((file_id, place + 1, header, field, len(values), plain.column_type(values)))
+            kind = plain.column_type(values)
+            expected.append((file_id, place + 1, header, field, len(values), kind))
     assert_same_rows(ingest.infer_column_types(spark, folder), expected)
 
 
@@ -96,7 +98,7 @@ def test_landing(spark, folder):
     expected = []
     for response in read_rows(folder, "export_responses"):
         *verdict, content = plain.land(response)
-        digest = (None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())
+        digest = (None, None) if content is None else (len(content), sha256(content).hexdigest())
         expected.append((response["response_id"], response["load_id"], *verdict, *digest))
     assert_same_rows(ingest.export_landing(spark, folder), expected)
 

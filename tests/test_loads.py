@@ -1,10 +1,14 @@
 """A single load from a raw folder and downloads: reuse, force, fallback and restart."""
 
+from io import BytesIO
+from urllib.error import HTTPError
+from urllib.response import addinfourl
+
 import pytest
 
 from spendlens import ExportError, Table, load_range, read_ledger, url_fetcher
 from spendlens.operators.windows import split_into_months
-from spendlens.sources.downloads import EXPORT_QUERY, fill_template
+from spendlens.sources.downloads import EXPORT_QUERY, download, fill_template
 from tests import files
 from tests.support import frame, tuples
 
@@ -55,11 +59,32 @@ def test_a_stopped_forced_load_does_not_fetch_again(serve, load, stop_publishing
     assert load(force_download=True) == [1, 2]
 
 
-def test_other_ids_do_not_share_downloads(serve, load):
+def test_a_stopped_load_keeps_the_years_that_it_has_fetched(spark, tmp_path, serve):
+    labels, asked = ["20241231_20241231", "20250101_20250101"], []
+    for label in labels:
+        serve(label, 1)
+
+    def fail_once(windows):
+        for (label,) in tuples(windows.select("window_label")):
+            asked.append(label)
+            if asked == labels:
+                raise RuntimeError("stopped by the test")
+        return url_fetcher(f"{tmp_path.as_uri()}/-{{window_label}}", connections=1)(windows)
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        load_range(spark, "2024-12-31", "2025-01-01", fail_once, f"{tmp_path}/out")
+    assert load_range(spark, "2024-12-31", "2025-01-01", fail_once, f"{tmp_path}/out").count() == 2
+    assert asked == [*labels, labels[1]]
+
+
+def test_other_ids_share_neither_downloads_nor_files(spark, tmp_path, serve, load):
+    stored_files = []
     for org_id in (7, 8):
         serve(JANUARY, org_id, org_id)
         serve(FEBRUARY, org_id, org_id)
         assert load(org_id=org_id) == [org_id, org_id]
+        stored_files.append(set(Table(spark, f"{tmp_path}/out/ledgers").read().inputFiles()))
+    assert stored_files[0] < stored_files[1]
 
 
 def test_a_failed_load_publishes_nothing_and_is_logged(spark, tmp_path, serve, load):
@@ -90,3 +115,25 @@ def test_the_service_is_asked_with_ids_and_dotted_dates(spark):
     assert tuples(windows.select(fill_template(EXPORT_QUERY))) == [
         ("org_id=&vendor_id=5&type_id=&timabil_fra=03.02.2024&timabil_til=29.02.2024",)
     ]
+
+
+@pytest.mark.parametrize(
+    "replies, status",
+    [([503, None, 200], 200), ([404], 404), ([429, 500, 502], 502), ([None] * 3, None)],
+)
+def test_only_passing_failures_are_tried_again(monkeypatch, replies, status):
+    left = list(replies)
+
+    def answer(request, timeout):
+        code = left.pop(0)
+        if code is None:
+            raise TimeoutError
+        if code >= 400:
+            raise HTTPError(request.full_url, code, "refused", {}, None)
+        return addinfourl(BytesIO(b"lines"), {}, request.full_url, code)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    monkeypatch.setattr("spendlens.sources.downloads.RETRY_SECONDS", (0, 0))
+    # The address is made up for the test, and is never contacted.
+    assert download("https://provider.invalid/export", {}).get("http_status") == status
+    assert not left

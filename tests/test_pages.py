@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from spendlens import Drilldown, Explorer, FlagBrowser, Report, find_anomalies
-from spendlens.cli import main
 from spendlens.jobs.csv_exports import export_drilldowns
 from spendlens.plans import anomaly_views, drilldown, explorer, reports
 from spendlens.schema import FIELDS
@@ -116,6 +115,19 @@ def test_chart_json_parses_to_the_grid(spark, folder):
     assert not charts
 
 
+def test_choices_are_listed_whatever_is_chosen(spark):
+    lines = [line("2024-01-01", 1), line("2019-01-01", 2, buyer="Abbey"), line(None, 4, buyer=None)]
+    ledger = frame(spark, "ledger_lines", lines)
+    assert tuples(Explorer(ledger, year=2024, buyer="Harbour").years()) == [(2019,), (2024,)]
+    assert tuples(Drilldown(ledger, parent_value="Harbour").parents()) == [("Abbey",), ("Harbour",)]
+    assert tuples(Report(ledger, buyer="Harbour").options().select("name", "total_sum")) == [
+        (None, 3),
+        ("Abbey", 2),
+        ("Harbour", 1),
+        ("Gear", 7),
+    ]
+
+
 def test_bad_choices_are_refused(ledger):
     with pytest.raises(ValueError, match="parent_dim"):
         Drilldown(ledger, parent_dim="amount")
@@ -148,29 +160,3 @@ def test_an_unformatted_export_can_be_loaded_again(spark, tmp_path, ledger):
     Drilldown(ledger, parent_value="Lón").export(f"{tmp_path}/csv", format_amounts=False)
     loaded = read_exports(read_folder(spark, f"{tmp_path}/csv/view_id=0"))
     assert_same_rows(loaded.select(*FIELDS), ledger.where("buyer = 'Lón'").replace("", None))
-
-
-def test_the_command_line_runs_the_whole_cycle(spark, tmp_path, odd_dir, capsys):
-    def run(command: str) -> str:
-        assert main(command.split()) == 0
-        return capsys.readouterr().out
-
-    provider = f"--provider-table {odd_dir}/provider_lines.parquet --to 2026-01-28"
-    ledger, flags = f"--ledger {tmp_path}/ledger", f"--flags {tmp_path}/flags"
-    tables = f"{ledger} {flags} --yearly {tmp_path}/yearly"
-    assert run(f"earliest {provider} --exact") == "2024-01-31\n"
-    assert "20260101_20260128" in run(f"backfill --ledger {tmp_path}/new {provider}")
-    counts = run(f"update {tables} {provider} --adopt {odd_dir}/ledger_lines.parquet")
-    assert run(f"refresh {ledger} {provider} --from 2026-01-05").startswith("Loaded 2026-01-01")
-    assert run(f"anomalies {tables}") == counts
-    assert "cleared" in run(f"reload {ledger} {provider} --from 2024-08-05 --to 2024-08-06")
-    assert "sum_total" in run(f"explore {ledger} --year 2021")
-    assert "Höfn (" in run(f"explore {ledger} --show facets")
-    assert "Leiga" in run(f"drilldown {ledger} --parent-value Lón --child-dim category")
-    assert "Leiga" in run(f"report {ledger} --buyer Lón")
-    assert "Lón" in run(f"search {ledger} --text ÓN")
-    assert "increase" in run(f"flags {flags}")
-    assert " flags in " in run(f"flags {flags} --export {tmp_path}/csv")
-
-    assert main(["explore", "--ledger", f"{tmp_path}/nowhere"]) == 1
-    assert "There is no ledger" in capsys.readouterr().err

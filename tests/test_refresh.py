@@ -79,6 +79,25 @@ def test_backfill_starts_at_the_first_month_of_the_given_ids(spark, ledger):
         assert_same_rows(backfill(ledger, provider(spark, lines, org_id=2), "2024-03-05"), expected)
 
 
+def test_a_stopped_backfill_goes_on_where_it_was(ledger, source, monkeypatch):
+    asked, export = [], source.export
+
+    def fail_once_in_march(start: date, end: date):
+        asked.append(start.month)
+        if asked == [1, 3]:
+            raise ExportError("the service is down")
+        return export(start, end)
+
+    monkeypatch.setattr(source, "export", fail_once_in_march)
+    with pytest.raises(ExportError):
+        backfill(ledger, source, "2024-05-20", months_per_step=2)
+    assert paid_days(ledger) == DAYS[:4]
+    backfill(ledger, source, "2024-05-20", months_per_step=2)
+    assert (asked, paid_days(ledger)) == ([1, 3, 3, 5], DAYS)
+    backfill(ledger, source, "2024-05-20")
+    assert (asked[4:], paid_days(ledger)) == ([1], DAYS)
+
+
 def test_the_earliest_date_is_clipped_to_the_search(source):
     assert source.earliest("2024-01-02", "2024-12-31") == date(2024, 1, 2)
     assert source.earliest("2024-01-02", "2024-12-31", exact=True) == date(2024, 1, 10)

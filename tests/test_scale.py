@@ -5,23 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens import find_anomalies
-from spendlens.operators.names import follow_fixes
+from spendlens import Explorer, find_anomalies
+from spendlens.operators.joins import join_lookup
+from spendlens.operators.names import follow_fixes, repair_names
 from spendlens.operators.ranking import number_rows, sort_in_ranges, top_rows
-from spendlens.operators.scopes import filter_ledger
-from spendlens.plans import anomaly_views, drilldown, explorer, reports
+from spendlens.operators.scopes import filter_ledger, match_views
+from spendlens.plans import anomalies, anomaly_views, drilldown, estimates, explorer, reports
 from spendlens.sources.exports import read_exports
 from spendlens.sources.inputs import input_ledger, read_input
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
+from spendlens.storage.scratch import materialize
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, frame, tuples
 from tests.test_sql_statements import STATEMENTS
 
-# What Spark does when nothing is small: no broadcasts, and many partitions.
-LARGE_DATA = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "23",
-}
-
 
 @pytest.fixture
 def plan_of(capsys):
@@ -48,21 +43,73 @@ def steps(plan: str, name: str) -> int:
         reports.buyer_vendor_concentration,
         anomaly_views.anomaly_page,
         anomaly_views.anomaly_export_csv,
+        anomaly_views.anomaly_invoice_drivers,
+        anomalies.anomaly_after_name_repair,
+        anomalies.series_starts_and_stops,
     ],
 )
-def test_ordered_results_do_not_depend_on_partitioning(spark, odd_dir, settings, query):
-    with settings(LARGE_DATA):
-        assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+def test_results_do_not_depend_on_size_or_partitioning(spark, odd_dir, nothing_is_small, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
+def largest_partition(rows) -> int:
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return max(size for _, size in tuples(sizes))
 
 
-def test_equal_rows_are_spread_over_tasks_and_still_numbered(spark, settings):
+@pytest.fixture
+def lopsided(spark):
+    """Rows in many partitions, half of which have the same ``value``."""
+    return spark.range(0, 30_000, numPartitions=30).selectExpr(
+        "'all' AS view", "if(id % 2 = 0, 7, id) AS value"
+    )
+
+
+def test_equal_rows_are_spread_over_tasks_and_still_numbered(spark, nothing_is_small):
     rows = spark.range(30_000).selectExpr("'all' AS view", "if(id % 2 = 0, 7, id) AS value")
-    with settings(LARGE_DATA):
-        ranges = sort_in_ranges(rows, ["value"])
-        sizes = ranges.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert max(size for _, size in tuples(sizes)) < 3_000
-        numbered = number_rows(rows, ["view"], ["value"]).select("pos", "value")
-        assert sorted(tuples(numbered)) == list(enumerate(sorted(v for _, v in tuples(rows)), 1))
+    assert largest_partition(sort_in_ranges(rows, ["value"])) < 3_000
+    numbered = number_rows(rows, ["view"], ["value"]).select("pos", "value")
+    assert sorted(tuples(numbered)) == list(enumerate(sorted(v for _, v in tuples(rows)), 1))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_busy_key_is_joined_by_many_tasks(lopsided, nothing_is_small, how):
+    lookup = materialize(lopsided.where("value % 3 != 0").groupBy("value").count())
+    joined = join_lookup(lopsided, lookup, ["value"], "count", how)
+    assert largest_partition(joined) < 3_000
+    assert_same_rows(joined, lopsided.join(lookup, "value", how))
+
+
+def test_a_key_with_two_rows_is_joined_to_both(spark, nothing_is_small):
+    rows = spark.range(600).selectExpr("nullif(id % 6, 0) AS value", "id")
+    lookup = materialize(rows.groupBy("value", F.expr("id < 300 AS is_early")).count())
+    assert_same_rows(
+        join_lookup(rows, lookup, ["value"], "count", "left"), rows.join(lookup, "value", "left")
+    )
+
+
+@pytest.mark.parametrize("busy_name", ["'Harbour'", "NULL"])
+def test_a_busy_name_without_a_fix_is_not_gathered(spark, lopsided, nothing_is_small, busy_name):
+    rows = lopsided.selectExpr(f"if(value = 7, {busy_name}, string(value)) AS buyer")
+    fixes = frame(spark, "name_fixes", [{"bad_name": "9", "good_name": "Nine"}])
+    repaired = repair_names(rows, fixes, ["buyer"])
+    assert largest_partition(repaired.where("NOT buyer <=> 'Nine'")) < 3_000
+    assert_same_rows(repaired, rows.replace("9", "Nine"))
+
+
+def test_a_view_of_everything_is_matched_by_many_tasks(spark, lopsided, nothing_is_small):
+    views = spark.createDataFrame([(1, None), (2, 9)], "view_id int, want_value int")
+    matched = match_views(lopsided, views)
+    assert largest_partition(matched) < 6_000
+    assert_same_rows(matched.groupBy("view_id").count(), [(1, 30_000), (2, 1)])
+
+
+@pytest.mark.parametrize("query", [estimates.category_prediction, estimates.line_outlier_model])
+def test_models_do_not_depend_on_size_or_partitioning(spark, request, query):
+    expected = tuples(query(spark, data_dir("sf0.001")))
+    request.getfixturevalue("nothing_is_small")
+    assert expected
+    assert_same_rows(query(spark, data_dir("sf0.001")), expected)
 
 
 @pytest.mark.parametrize("count", [5, 1500])
@@ -82,6 +129,11 @@ def test_filters_reach_the_scan(spark, odd_dir, plan_of):
     assert "GreaterThanOrEqual(paid_on,2021-01-01)" in plan and "EqualTo(buyer,Höfn)" in plan
 
 
+def test_a_page_reads_only_its_own_days(spark, odd_dir, plan_of):
+    plan = plan_of(Explorer(input_ledger(spark, odd_dir)).page(page_size=1))
+    assert "EqualTo(paid_on,2025-11-28)" in plan and "IsNull(paid_on)" not in plan
+
+
 def test_flags_take_two_shuffles_and_five_columns(spark, odd_dir, plan_of):
     plan = plan_of(find_anomalies(input_ledger(spark, odd_dir)))
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "Join")) == (1, 2, 0)

@@ -1,11 +1,13 @@
 """Streams give the batch result whatever the order of arrival, and after being stopped."""
 
+import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
-from spendlens import Table
+from spendlens import Table, read_ledger
 from spendlens.plans.anomalies import ANOMALY_FLAGS_SQL
 from spendlens.plans.requests import TYPE_PROVIDER_LINES_SQL
 from spendlens.plans.streams import PUBLISHED_TOTALS_SQL
@@ -36,15 +38,23 @@ def stored(spark, tmp_path):
 
 
 @pytest.fixture
-def interrupted(odd_dir, deliver, stop_publishing):
-    """Deliver a table shuffled and in three parts, stopping the job in the midst of the second."""
+def interrupted(tmp_path, odd_dir, deliver, stop_publishing):
+    """Deliver a table shuffled and in three parts, stopping the job in the midst of the second.
 
-    def run(job, name: str, stop_at: str) -> list[dict]:
+    It stops before it publishes the table ``stop_at``, or else just before it commits the batch.
+    """
+
+    def run(job, name: str, stop_at: str | None = None) -> list[dict]:
         rows = read_rows(odd_dir, name)
         random.Random(0).shuffle(rows)
         deliver(job, name, rows[0::3])
-        with stop_publishing(stop_at):
+        if stop_at:
+            with stop_publishing(stop_at):
+                deliver(job, name, rows[1::3])
+        else:
             deliver(job, name, rows[1::3])
+            for commit_mark in ("1", ".1.crc"):
+                (tmp_path / "job" / "checkpoint" / "commits" / commit_mark).unlink()
         deliver(job, name, rows[2::3])
         deliver(job, name, None)
         return rows
@@ -52,25 +62,37 @@ def interrupted(odd_dir, deliver, stop_publishing):
     return run
 
 
-def test_published_lines_are_appended_once(odd_dir, interrupted, stored):
-    interrupted(ledger.append_published_lines, "provider_lines", stop_at="ledger")
+def test_published_lines_are_appended_once(spark, tmp_path, odd_dir, interrupted):
+    interrupted(ledger.append_published_lines, "provider_lines")
     expected = run_sql(odd_dir, TYPE_PROVIDER_LINES_SQL).select(FIELDS)
-    assert_same_rows(stored("ledger").select(*FIELDS), expected)
+    # A file that no batch committed, as a task that was stopped leaves behind.
+    committed = next((tmp_path / "job" / "ledger").glob("part_month=*/*.parquet"))
+    shutil.copy(committed, committed.with_name("part-stopped.parquet"))
+    assert_same_rows(ledger.published_lines(spark, f"{tmp_path}/job").select(*FIELDS), expected)
+    assert_same_rows(read_ledger(spark, f"{tmp_path}/job/ledger").select(*FIELDS), expected)
 
 
-def test_landed_files_are_appended_once(interrupted, stored):
-    files = interrupted(ledger.append_landed_files, "raw_files", stop_at="rejected")
+def test_landed_files_are_appended_once(spark, tmp_path, interrupted):
+    files = interrupted(ledger.append_landed_files, "raw_files")
     read = {file["file_id"]: plain.read_file(file["file_name"], file["content"]) for file in files}
     assert_same_rows(
-        stored("ledger").select("file_id", *FIELDS),
+        ledger.landed_lines(spark, f"{tmp_path}/job").select("file_id", *FIELDS),
         [(file_id, *line) for file_id, (_, lines) in read.items() for line in lines],
     )
     assert_same_rows(
-        stored("rejected").select("file_id", "status"),
+        ledger.rejected_files(spark, f"{tmp_path}/job").select("file_id", "status"),
         [(file_id, status) for file_id, (status, _) in read.items() if status != "ok"],
     )
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path, odd_dir, deliver):
+    rows = read_rows(odd_dir, "provider_lines")[:5]
+    deliver(ledger.append_published_lines, "provider_lines", rows)
+    os.utime(shutil.copy(tmp_path / "inbox/0.parquet", tmp_path / "inbox/old.parquet"), (1e9, 1e9))
+    deliver(ledger.append_published_lines, "provider_lines", None)
+    assert ledger.published_lines(spark, f"{tmp_path}/job").count() == 10
+
+
 def test_the_newest_export_replaces_its_window(spark, tmp_path, interrupted):
     responses = interrupted(ledger.replace_windows, "export_responses", stop_at="ledger")
     windows = ledger.describe_windows(spark, f"{tmp_path}/job")

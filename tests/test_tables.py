@@ -52,6 +52,26 @@ def test_merging_inserts_updates_and_deletes_within_touched_partitions(table, ro
     assert table.notes() == {"batch_id": 1}
 
 
+def test_merging_finds_the_partitions_of_its_keys(table, rows):
+    keys = rows((0, None, 0)).select("name")
+    table.merge(rows((2020, None, 9)), keys)
+    assert_same_rows(
+        table.read(), [(2020, "a", 1), (2020, None, 9), (2021, "a", 2), (None, "a", 4)]
+    )
+    assert [Path(folder).name for folder in table.superseded()] == ["year=2021"]
+
+
+def test_every_write_adds_a_version(table, rows):
+    for version in range(2, 10):
+        table.append(rows())
+        assert table.version() == version
+
+
+def test_a_table_keeps_its_partitioning(spark, table, rows):
+    with pytest.raises(ValueError, match="partition_by='year'"):
+        Table(spark, table.path).append(rows())
+
+
 def test_a_failed_write_changes_nothing(table):
     before = tuples(table.read())
     failing = table.read().where("assert_true(total < 4) IS NULL")
