@@ -1,6 +1,7 @@
 """Store the anomaly tables, so that browsing them never has to touch the ledger."""
 
 import logging
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from spendlens.operators.anomalies import (
     flagged_years,
     yearly_totals,
 )
-from spendlens.storage.ledger import read_ledger
+from spendlens.storage.ledger import MonthlyLedger, read_ledger
 from spendlens.storage.scratch import materialize
 from spendlens.storage.table import Table
 
@@ -39,10 +40,24 @@ def build_anomalies(
     yearly_path: str,
     flags_path: str,
     limits: Limits = Limits(),
+    from_year: int | None = None,
 ) -> AnomalyTables:
-    """Rebuild both tables from the whole ledger, which is scanned once."""
+    """Replace the yearly and flagged tables, with one scan of the ledger.
+
+    If no line of the years before ``from_year`` has changed since the last build, their stored
+    totals are kept and their lines are not read. All years are always scored again.
+    """
     yearly_table, flag_table = Table(spark, yearly_path), Table(spark, flags_path)
-    yearly_table.overwrite(yearly_totals(read_ledger(spark, ledger_path)).select(*YEARLY_COLUMNS))
+    stamp = Table(spark, ledger_path).stamp()
+    lines = read_ledger(spark, ledger_path)
+    if from_year is None:
+        totals = yearly_totals(lines).select(*YEARLY_COLUMNS)
+    else:
+        recent = yearly_totals(lines.where(F.col("paid_on") >= date(from_year, 1, 1)))
+        earlier = yearly_table.read().where(F.col("year") < from_year)
+        totals = earlier.unionByName(recent.select(*YEARLY_COLUMNS))
+    yearly_table.overwrite(totals, ledger=stamp)
+
     yearly = yearly_table.read()
     flag_table.overwrite(flagged_years(yearly, limits).select(*FLAG_COLUMNS))
     flags = flag_table.read()
@@ -51,6 +66,12 @@ def build_anomalies(
     return built
 
 
+def totals_are_current(ledger: MonthlyLedger, yearly_path: str) -> bool:
+    """Whether the yearly table was built from the ledger as it is now."""
+    built_from = Table(ledger.spark, yearly_path).notes().get("ledger")
+    return built_from is not None and built_from == ledger.table.stamp()
+
+
 def merge_flags(flag_table: Table, new_flags: DataFrame) -> DataFrame:
     """Make the stored flags equal to new ones, and tell what became of each flag.
 

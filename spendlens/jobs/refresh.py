@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
 from spendlens.functions.dates import SEARCH_START, as_date, as_range, month_starts, whole_months
-from spendlens.jobs.anomalies import AnomalyTables, build_anomalies
+from spendlens.jobs.anomalies import AnomalyTables, build_anomalies, totals_are_current
 from spendlens.operators.anomalies import Limits
 from spendlens.operators.quality import mark_overlaps
 from spendlens.operators.windows import split_into_months
@@ -134,9 +134,15 @@ def update(
     search_from: date | str = SEARCH_START,
     limits: Limits = Limits(),
 ) -> AnomalyTables:
-    """The scheduled update: ``refresh`` the ledger and, once that is published, rescore it."""
-    refresh(ledger, provider, end, start, search_from)
-    return build_anomalies(ledger.spark, ledger.path, yearly_path, flags_path, limits)
+    """The scheduled update: ``refresh`` the ledger and, once that is published, rescore it.
+
+    As a rule only the years that the refresh touched are added up again. If anything else has
+    changed the ledger since the last build, an update that was stopped included, all of them are.
+    """
+    before = ledger.read() if totals_are_current(ledger, yearly_path) else None
+    loaded_from = refresh(ledger, provider, end, start, search_from)
+    from_year = None if before is None else _first_changed_year(before, ledger.read(), loaded_from)
+    return build_anomalies(ledger.spark, ledger.path, yearly_path, flags_path, limits, from_year)
 
 
 def repair_overlaps(lines: DataFrame, repaired: Table | MonthlyLedger, dropped: Table) -> None:
@@ -149,6 +155,15 @@ def repair_overlaps(lines: DataFrame, repaired: Table | MonthlyLedger, dropped:
     repaired.overwrite(marked.where("NOT superseded").drop("superseded"))
 
 
+def _first_changed_year(before: DataFrame, after: DataFrame, loaded_from: date | None) -> int:
+    """A month can hold lines that were paid long before it, so this goes by their own dates."""
+    if loaded_from is None:
+        return date.max.year
+    changed = before.select("part_month", "paid_on").union(after.select("part_month", "paid_on"))
+    first = changed.where(F.col("part_month") >= loaded_from).selectExpr("year(min(paid_on))")
+    return first.first()[0] or date.max.year
+
+
 def _load(ledger: MonthlyLedger, provider: Provider, start: date, end: date, **notes) -> None:
     ledger.replace_months(provider.export(start, end), start, end, **notes)
     log.info("Loaded %s to %s into %s", start, end, ledger.path)

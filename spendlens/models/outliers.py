@@ -33,7 +33,7 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         f"greatest({_score('lowest')}, {_score('highest')}) >= {min_score}"
     )
     scored = (
-        join_lookup(_with_magnitude(ledger), materialize(suspects), _SERIES, "peer_lines")
+        join_lookup(_with_magnitude(ledger), measured(suspects), _SERIES, "peer_lines")
         .selectExpr(
             *FIELDS,
             "peer_lines",
@@ -51,7 +51,7 @@ def learn_usual_amounts(ledger: DataFrame) -> DataFrame:
     """Per series, the ``usual`` magnitude of a line and its ``uncertainty``, as a variance."""
     centre = "(mean * lines + prior_mean) / (lines + 1)"
     peer_squares = "greatest(squares - pow(extreme - mean, 2) * lines / greatest(peer_lines, 1), 0)"
-    return (
+    return materialize(
         _with_priors(_series_moments(ledger))
         .selectExpr(
             "*",

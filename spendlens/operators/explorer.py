@@ -11,7 +11,7 @@ from spendlens.functions.formatting import format_amount
 from spendlens.operators.names import repair_names
 from spendlens.operators.paging import locate_pages, page_lines
 from spendlens.operators.ranking import number_rows
-from spendlens.operators.scopes import aggregate_views, field_named_by, with_year
+from spendlens.operators.scopes import aggregate_views, with_year
 from spendlens.schema import FIELDS, NAME_FIELDS
 from spendlens.storage.scratch import materialize
 
@@ -86,17 +86,18 @@ def facet_counts(ledger: DataFrame, views: DataFrame, fixes: DataFrame) -> DataF
 
     A facet ignores its own filter, so that it shows what choosing another value would give.
     """
-    facets = views.withColumn("facet", F.explode(F.lit(NAME_FIELDS))).selectExpr(
+    facets = views.select("*", F.posexplode(F.lit(NAME_FIELDS)).alias("place", "facet")).selectExpr(
         "view_id",
+        "place",
         "facet",
         *(f"if(facet = '{name}', NULL, {name}) AS want_{name}" for name in _FILTERS),
     )
     counts = aggregate_views(
         with_year(ledger),
         facets,
-        [field_named_by("facet", NAME_FIELDS).alias("facet_value")],
+        [F.expr(f"elt(place + 1, {', '.join(NAME_FIELDS)}) AS facet_value")],
         [F.expr("count(*) AS row_count")],
-        settings=["facet"],
+        settings=["place"],
     ).select("view_id", "facet", "facet_value", "row_count")
     numbered = number_rows(counts.dropna(), ["view_id", "facet"], ["facet_value"])
     shown = repair_names(numbered.selectExpr("*", "facet_value AS shown"), fixes, ["shown"])

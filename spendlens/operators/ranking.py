@@ -54,7 +54,8 @@ def number_rows(
     """
     if largest_group is None:
         rows = materialize(rows)
-        largest_group = rows.count()
+        largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
+        largest_group = largest["count"] if largest else 0
     if largest_group > MAX_WINDOW_ROWS:
         return _number_ranges(store_in_ranges(rows, [*group, *order]), group)
     in_order = Window.partitionBy(*group).orderBy(*order)

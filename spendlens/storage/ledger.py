@@ -15,9 +15,11 @@ from spendlens.schema import (
     REQUIRED_FIELDS,
     header_spellings,
 )
+from spendlens.storage.scratch import fills_cluster
 from spendlens.storage.table import Table, holds_other_data
 
 _TEXT_PARSERS = {"paid_on": parse_date, "amount": parse_amount}
+_MAX_FILES_PER_TASK = 2
 
 
 def conform_ledger(rows: DataFrame) -> DataFrame:
@@ -149,5 +151,15 @@ def _with_month(lines: DataFrame) -> DataFrame:
 
 
 def _by_month(lines: DataFrame) -> DataFrame:
-    """Rebalancing gives a small month one file and spreads a large one over many tasks."""
-    return _with_month(lines).hint("rebalance", "part_month")
+    """Arrange lines so that writing them by month makes few, well-sized files.
+
+    Rebalancing gives a small month one file and spreads a large one over many tasks. Lines mostly
+    come in month order already, though, so for a large input a look at their dates can spare that.
+    """
+    lines = _with_month(lines)
+    if fills_cluster(lines):
+        files = lines.select(F.spark_partition_id().alias("task"), "part_month").distinct()
+        per_task = files.selectExpr("count(*) / greatest(count(DISTINCT task), 1)").first()[0]
+        if per_task <= _MAX_FILES_PER_TASK:
+            return lines
+    return lines.hint("rebalance", "part_month")

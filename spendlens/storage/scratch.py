@@ -6,8 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A scan gives every core work once it has this much for each.
-_BYTES_PER_CORE = 128 * 1024**2
+BYTES_PER_TASK = 128 * 1024**2
 
 
 @functools.cache
@@ -50,8 +49,12 @@ def measured(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows that are costly to process among all cores, if a scan would leave some idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if estimated_bytes(rows) >= cores * _BYTES_PER_CORE else rows.repartition(cores)
+    return rows if fills_cluster(rows) else rows.repartition(_cores(rows))
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether a scan of the rows gives every core a full task."""
+    return estimated_bytes(rows) >= _cores(rows) * BYTES_PER_TASK
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -62,3 +65,7 @@ def can_broadcast(rows: DataFrame) -> bool:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. For stored rows it is that of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

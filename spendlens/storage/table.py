@@ -55,6 +55,10 @@ class Table:
         """Whether anything has been published."""
         return self.version() > 0
 
+    def stamp(self) -> str | None:
+        """A name for the current rows that no other write shares; None before the first."""
+        return self._contents(self.version()).get("write")
+
     def notes(self) -> dict:
         """The notes of the current version."""
         return self._contents(self.version())["notes"]
@@ -143,6 +147,7 @@ class Table:
         after = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_by": self.partition_by,
+            "write": write,
             "folders": [*filter(keeps, before["folders"]), *self._folders_of(write)],
             "notes": before["notes"] | notes,
         }

@@ -17,6 +17,7 @@ from spendlens.storage.scratch import scratch_path
 from spendlens.storage.table import Table
 
 BYTES_PER_BATCH = 256 * 1024**3
+_REPLAY_FILES_PER_BATCH = 4
 
 
 def watch(
@@ -35,13 +36,18 @@ def watch(
 
 
 def replay(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
-    """Stream a stored table in several batches, splitting a copy first if it has too few files."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if len(rows.inputFiles()) < batches:
+    """Stream a stored table in several batches.
+
+    A batch is made of whole files, so a table with too few of them is first split in a copy.
+    """
+    file_count = len(files.list_names(spark, path))
+    if file_count < batches:
+        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        per_file = math.ceil(rows.count() / batches / _REPLAY_FILES_PER_BATCH)
         path = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    return watch(spark, path, name, math.ceil(len(rows.inputFiles()) / batches))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
+        file_count = len(files.list_names(spark, path))
+    return watch(spark, path, name, math.ceil(file_count / batches))
 
 
 def start(

@@ -20,6 +20,7 @@ from spendlens import (
 )
 from spendlens.jobs.anomalies import merge_flags
 from spendlens.jobs.refresh import repair_overlaps
+from spendlens.operators.anomalies import yearly_totals
 from spendlens.schema import FIELDS
 from tests import files
 from tests.support import assert_same_rows, frame, line, series, tuples
@@ -123,6 +124,30 @@ def test_a_stopped_update_can_be_run_again(spark, tmp_path, ledger, stop_publish
     assert (ledger.read().count(), built.yearly_rows, built.flag_rows) == (5, 5, 1)
 
 
+def test_an_update_adds_up_only_the_years_that_changed(spark, tmp_path, ledger, monkeypatch):
+    from_years = []
+
+    def record_and_build(*arguments):
+        from_years.append(arguments[-1])
+        return build_anomalies(*arguments)
+
+    def check_update(lines: list[dict]) -> None:
+        tables = (f"{tmp_path}/yearly", f"{tmp_path}/flags")
+        built = update(ledger, provider(spark, lines), "2022-12-31", *tables)
+        assert_same_rows(built.yearly, yearly_totals(ledger.read()).drop("line_count"))
+        assert_same_rows(built.flags, find_anomalies(ledger.read()))
+
+    monkeypatch.setattr("spendlens.jobs.refresh.build_anomalies", record_and_build)
+    spike = series([10, 11, 12, 13, 40])
+    check_update(spike)
+    check_update([*spike, line("2020-03-01", 9e7, chunk_from=date(2022, 7, 1))])
+    check_update(spike)
+    check_update(spike)
+    reload_range(ledger, provider(spark, []), "2018-01-01", "2018-12-31")
+    check_update(spike)
+    assert from_years == [None, 2020, 2020, 2022, None]
+
+
 def test_building_anomalies_needs_a_ledger(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no ledger"):
         build_anomalies(spark, f"{tmp_path}/ledger", f"{tmp_path}/yearly", f"{tmp_path}/flags")

@@ -128,6 +128,20 @@ def test_a_stray_line_stops_a_month_replacement(spark, tmp_path):
     assert_same_rows(ledger.read().select("amount"), [(1.0,), (2.0,)])
 
 
+@pytest.mark.parametrize("month, file_count", [("id div 200", 8), ("id % 4", 4)])
+def test_a_large_ledger_is_only_shuffled_if_its_months_are_mixed(
+    spark, tmp_path, monkeypatch, month, file_count
+):
+    monkeypatch.setattr("spendlens.storage.scratch.BYTES_PER_TASK", 1)
+    lines = spark.range(0, 800, numPartitions=8).selectExpr(
+        f"make_date(2024, int({month}) + 1, 1) AS paid_on", "id"
+    )
+    ledger = MonthlyLedger(spark, str(tmp_path))
+    ledger.overwrite(lines)
+    assert len(ledger.read().inputFiles()) == file_count
+    assert_same_rows(ledger.read().drop("part_month"), lines)
+
+
 def test_an_unpublished_write_is_not_taken_for_a_ledger(spark, tmp_path, stop_publishing):
     lines = frame(spark, "ledger_lines", [line("2024-01-05", 1)])
     with stop_publishing("ledger"):
