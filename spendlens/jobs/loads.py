@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_range
 from spendlens.jobs.ingest import convert_files
+from spendlens.operators.joins import join_lookup
 from spendlens.operators.windows import WINDOW_KEY, plan_downloads
 from spendlens.schema import FIELDS, ID_FIELDS
 from spendlens.sources.downloads import Fetcher
@@ -63,10 +64,9 @@ def run_loads(
     lost = downloads.where("status != 'landed'").selectExpr(*WINDOW_KEY, "status", "0L")
     outcomes = materialize(_outcomes(requests, plan, verdicts.union(lost)))
 
-    loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
+    loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback", "line_count")
     lines = (
-        chunks.where("status = 'ok'")
-        .join(loaded, "load_id")
+        join_lookup(chunks.where("status = 'ok'"), loaded, ["load_id"], "line_count")
         .where(f"used_fallback = (window_label = '{FALLBACK_LABEL}')")
         .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
     )

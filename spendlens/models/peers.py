@@ -1,5 +1,7 @@
 """Group buyers by what they buy, with k-means on the share of their lines in each category."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ MIN_LINES = 50
 # K-means sends its centres to every task, so their length is bounded. Any categories beyond this
 # many share dimensions while clustering; the reported distances always keep them apart.
 _MAX_DIMENSIONS = 65_536
+_PROFILES_PER_TASK = 100_000
 _SEEDS = range(10)
 
 
@@ -75,11 +78,14 @@ def _cluster(shares: DataFrame, group_count: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(index, value))) AS entries"))
         .select("buyer", _sparse_vector(dimensions, "entries").alias("features"))
     )
+    # The starting centres are sampled by position, so a fixed layout makes the groups repeatable.
+    partitions = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    in_fixed_order = profiles.repartition(partitions, "buyer").sortWithinPartitions("buyer")
     possible = profiles.select("features").distinct().limit(group_count)
     for seed in _SEEDS:
         model = KMeans(
             k=group_count, seed=seed, initSteps=2 + seed, maxIter=200, predictionCol="cluster"
-        ).fit(profiles)
+        ).fit(in_fixed_order)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == group_count or filled == possible.count():
             break

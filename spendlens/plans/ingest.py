@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import ingest
 from spendlens.jobs.loads import LoadRun, run_loads
+from spendlens.jobs.probe import probe_first_windows
 from spendlens.operators.windows import WINDOW_KEY
 from spendlens.schema import FIELDS
 from spendlens.sources import exports
 from spendlens.sources.delimited import column_types
-from spendlens.sources.downloads import recorded_fetcher
+from spendlens.sources.downloads import Fetcher, recorded_fetcher
 from spendlens.sources.inputs import read_input
 from spendlens.storage.scratch import scratch_path, spread
 
@@ -25,13 +26,13 @@ def _lines_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return chunks.where("status = 'ok'").select("file_id", *FIELDS)
 
 
+def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Fetcher]:
+    fetch = recorded_fetcher(read_input(spark, data_dir, "export_responses"))
+    return read_input(spark, data_dir, "load_requests"), _raw_files(spark, data_dir), fetch
+
+
 def _run_loads(spark: SparkSession, data_dir: str) -> LoadRun:
-    return run_loads(
-        read_input(spark, data_dir, "load_requests"),
-        _raw_files(spark, data_dir),
-        recorded_fetcher(read_input(spark, data_dir, "export_responses")),
-        scratch_path(spark, "loads"),
-    )
+    return run_loads(*_load_inputs(spark, data_dir), scratch_path(spark, "loads"))
 
 
 def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,15 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_loads(spark, data_dir).outcomes
 
 
+def earliest_export_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's first month with data, found from its raw files and downloads alone.
+
+    This is ``earliest_date_search`` for a provider whose lines cannot be queried. Exports are
+    probed as in ``file_has_data``, and a month that cannot be fetched fails the search.
+    """
+    return probe_first_windows(*_load_inputs(spark, data_dir))
+
+
 def export_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store downloaded bodies as export files, and return what became of each response.
 

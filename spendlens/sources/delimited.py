@@ -36,13 +36,19 @@ def _for_delimiter(pattern: str) -> str:
 
 _RECORDS = f"array_remove(regexp_extract_all(text, {_for_delimiter(_RECORD)}, 1), '')"
 
+# What stands between the quotes, followed by anything after the closing one as it is.
+_UNQUOTED_FIELD = rf"""concat(
+    replace(substr(regexp_substr(field, '{_QUOTED}'), 2), '""', '"'),
+    regexp_replace(field, r'\A{_QUOTED}"', '')
+)"""
+
 # A record's fields, or null if a quote never closes.
 _FIELDS_OF_RECORD = rf"""CASE
     WHEN NOT contains(record, '"') THEN split(record, '\\' || delimiter)
     WHEN regexp_instr(record || delimiter, {_for_delimiter(_ALL_CLOSED)}) = 1
     THEN transform(
         regexp_extract_all(record || delimiter, {_for_delimiter(f"({_CLOSED_FIELD})[,]")}, 1),
-        field -> if(startswith(field, '"'), regexp_replace(substr(field, 2), '"("?)', '$1'), field)
+        field -> if(startswith(field, '"'), {_UNQUOTED_FIELD}, field)
     )
 END"""
 

@@ -14,7 +14,7 @@ from spendlens.operators.windows import WINDOW_KEY
 from spendlens.schema import FIELDS, INPUT_SCHEMAS, LINE_SCHEMA
 from spendlens.sources.exports import USABLE, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.storage.scratch import materialize, spread
+from spendlens.storage.scratch import can_broadcast, materialize, measured, spread
 from spendlens.storage.table import Table
 from spendlens.streaming.runner import cached, lacks_batch, start, start_appending
 
@@ -84,8 +84,7 @@ def replace_windows(responses: DataFrame, folder: str, every: str | None = None)
             if lacks_batch(log, batch_id):
                 log.append(verdicts, batch_id=batch_id)
             if lacks_batch(ledger, batch_id):
-                newest = verdicts.join(_winners(log.read()), "response_id", "left_semi")
-                _merge_windows(ledger, read, materialize(newest), batch_id)
+                _merge_windows(ledger, read, _newest(verdicts, log.read()), batch_id)
 
     return start(responses, folder, replace, every)
 
@@ -112,6 +111,14 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LANDED_LINE).parquet(f"{folder}/files")
 
 
+def _newest(verdicts: DataFrame, log: DataFrame) -> DataFrame:
+    """The batch's responses that win their window. A small batch only consults its own windows."""
+    windows = measured(verdicts.select(*WINDOW_KEY))
+    if can_broadcast(windows):
+        log = log.join(windows, WINDOW_KEY, "left_semi")
+    return materialize(verdicts.join(_winners(log), "response_id", "left_semi"))
+
+
 def _merge_windows(ledger: Table, read: DataFrame, newest: DataFrame, batch_id: int) -> None:
     lines = (
         read.where("status = 'ok'")

@@ -237,19 +237,46 @@ def window_labels(request: dict) -> list[str]:
     return [f"{month[0]:%Y%m%d}_{month[-1]:%Y%m%d}" for month in months]
 
 
-def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tuple[tuple, list]:
-    """A load's outcome and its ledger rows."""
-    load_id, labels = request["load_id"], window_labels(request)
-    own = {file["file_name"]: file["content"] for file in raw_files if file["load_id"] == load_id}
-    windows, cached = {}, 0
-    for label in labels:
+def window_files(request: dict, own: dict[str, bytes], responses: list[dict]) -> dict[str, tuple]:
+    """Each window's origin (``cached`` or its landing status), file name and bytes."""
+    windows = {}
+    for label in window_labels(request):
         names = [f"payments_{label}.{suffix}" for suffix in ("xlsx", "csv", "tsv", "json")]
         name = next((name for name in names if name in own and not request["force_download"]), None)
-        tries = [r for r in responses if (r["load_id"], r["window_label"]) == (load_id, label)]
+        key = (request["load_id"], label)
+        tries = [r for r in responses if (r["load_id"], r["window_label"]) == key]
         if name:
-            windows[label], cached = read_file(name, own[name]), cached + 1
+            windows[label] = ("cached", name, own[name])
         else:
-            windows[label] = read_response(max(tries, key=arrival)) if tries else ("failed", [])
+            status, _, *file = land(max(tries, key=arrival)) if tries else ("failed", *[None] * 3)
+            windows[label] = (status, *file)
+    return windows
+
+
+def files_of(load_id: int, raw_files: list[dict]) -> dict[str, bytes]:
+    return {file["file_name"]: file["content"] for file in raw_files if file["load_id"] == load_id}
+
+
+def probe_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tuple:
+    """How the search for a load's first window with data ends."""
+    windows = window_files(request, files_of(request["load_id"], raw_files), responses)
+    for label, (_, name, content) in windows.items():
+        if name is None or has_data(name, content):
+            status = "failed" if name is None else "found"
+            return request["load_id"], status, label, date.fromisoformat(label[:8])
+    return request["load_id"], "no_data" if windows else "invalid_range", None, None
+
+
+def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tuple[tuple, list]:
+    """A load's outcome and its ledger rows."""
+    load_id, labels = request["load_id"], window_labels(request)
+    own = files_of(load_id, raw_files)
+    chosen = window_files(request, own, responses)
+    cached = sum(origin == "cached" for origin, _, _ in chosen.values())
+    windows = {
+        label: (origin, []) if name is None else read_file(name, content)
+        for label, (origin, name, content) in chosen.items()
+    }
     starts_badly = bool(labels) and windows[labels[0]][0] in ("failed", "empty")
     fallback = starts_badly and "export.xlsx" in own
     if fallback:

@@ -1,6 +1,7 @@
 """Reading single export files. All files, including the damaged ones, are made up for the tests."""
 
 import csv
+import random
 from datetime import date
 
 import pytest
@@ -9,10 +10,10 @@ from spendlens.jobs.ingest import store_downloads
 from spendlens.schema import FIELDS
 from spendlens.sources.exports import file_verdicts, read_exports, read_folder
 from spendlens.storage.table import Table
-from tests import files
+from tests import files, plain
 from tests.files import HEADER
 from tests.odd_inputs import NOON
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 RECORD = ["01.08.2021", "Höfn", ' "Þor" c\\o\nhf. ', "Leiga, skálar", "0070", "12.5"]
 TYPED = (date(2021, 8, 1), *RECORD[1:5], 12.5)
@@ -91,6 +92,42 @@ def test_files_without_lines_get_a_reason(spark):
     }
 
 
+def mutate(rng: random.Random, content: bytes, pieces: list[bytes]) -> bytes:
+    for _ in range(rng.randint(1, 3)):
+        at = rng.randrange(len(content) + 1)
+        content = content[:at] + rng.choice(pieces) + content[at + rng.choice([0, 0, 1, 3]) :]
+    return content
+
+
+@pytest.mark.parametrize(
+    "suffix, start, bodies, pieces",
+    [
+        (
+            "csv",
+            files.delimited([HEADER], ";"),
+            [b';a;"b;""";;"\n";1\r\n' * 3, b';;;;;\n\n"";;;;;""'],
+            [b"", b'"', b'""', b";", b",", b"\r", b"\n", b"\r\n", b" ", b"\\"],
+        ),
+        (
+            "json",
+            b"",
+            [b'[{"a":1},{}]', b'{"a":"}"}\n{}\n{"b":[]}', b'{\n"a":{}\n}', b"[]"],
+            [b"", b"[", b"]", b"{", b"}", b",", b'"', b"\n", b" ", b"{}", b"],[", b"null", b"\\"],
+        ),
+    ],
+    ids=["delimited", "json"],
+)
+def test_mutated_files_are_read_as_a_plain_reader_does(spark, suffix, start, bodies, pieces):
+    rng = random.Random(0)
+    mutants = {start + mutate(rng, rng.choice(bodies), pieces) for _ in range(6000)}
+    contents = {f"{content.removeprefix(start)}.{suffix}": content for content in mutants}
+    expected = []
+    for name, content in contents.items():
+        status, typed = plain.read_file(name, content)
+        expected += [(name, status, *line) for line in typed or [[None] * len(FIELDS)]]
+    assert_same_rows(read(spark, contents).select("file_name", "status", *FIELDS), expected)
+
+
 def test_the_best_spelling_wins_and_other_columns_are_kept(spark):
     rows = [["Upph?? l?nu", *HEADER, "Note", "Note"], ["99", *RECORD, "first", ""]]
     result = read(spark, {"a.csv": files.delimited(rows)})

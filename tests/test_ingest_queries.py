@@ -112,6 +112,13 @@ def test_loads(spark, folder, raw_files):
     assert_same_rows(ingest.ledger_load(spark, folder), [row for _, rows in loads for row in rows])
 
 
+def test_first_windows(spark, folder, raw_files):
+    responses, requests = read_rows(folder, "export_responses"), read_rows(folder, "load_requests")
+    expected = [plain.probe_load(request, raw_files, responses) for request in requests]
+    assert {row[1] for row in expected} == {"found", "failed", "no_data", "invalid_range"}
+    assert_same_rows(ingest.earliest_export_probe(spark, folder), expected)
+
+
 def test_streamed_files(spark, folder, raw_files):
     expected = [(f["load_id"], f["file_id"], *line) for f in raw_files for line in f["lines"]]
     assert_same_rows(streams.stream_raw_file_ingest(spark, folder), expected)

@@ -104,7 +104,10 @@ def test_a_view_of_everything_is_matched_by_many_tasks(spark, lopsided, nothing_
     assert_same_rows(matched.groupBy("view_id").count(), [(1, 30_000), (2, 1)])
 
 
-@pytest.mark.parametrize("query", [estimates.category_prediction, estimates.line_outlier_model])
+@pytest.mark.parametrize(
+    "query",
+    [estimates.category_prediction, estimates.line_outlier_model, estimates.buyer_peer_groups],
+)
 def test_models_do_not_depend_on_size_or_partitioning(spark, request, query):
     expected = tuples(query(spark, data_dir("sf0.001")))
     request.getfixturevalue("nothing_is_small")
