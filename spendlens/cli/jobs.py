@@ -77,6 +77,7 @@ def _load(spark: SparkSession, args: Namespace) -> str:
         args.raw_dir,
         args.fallback_workbook,
         args.force,
+        MonthlyLedger(spark, args.into) if args.into else None,
         **_ids(args),
     )
     return f"{lines.count()} lines in {args.folder}/ledgers"
@@ -134,7 +135,9 @@ def _stream(spark: SparkSession, args: Namespace) -> str:
 
 COMMANDS = {
     "earliest": Command(_earliest, f"{PROVIDER} search-from to exact"),
-    "load": Command(_load, f"folder {SERVICE} from to search-from raw-dir fallback-workbook force"),
+    "load": Command(
+        _load, f"folder into {SERVICE} from to search-from raw-dir fallback-workbook force"
+    ),
     "backfill": Command(_backfill, f"ledger {PROVIDER} to search-from search-to"),
     "reload": Command(_reload, f"ledger {PROVIDER} from to adopt"),
     "refresh": Command(_refresh, f"ledger {PROVIDER} from to search-from adopt"),

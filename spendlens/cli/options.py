@@ -37,6 +37,7 @@ OPTIONS = {
     "yearly": {"required": True, "help": "where the yearly totals are stored"},
     "flags": {"required": True, "help": "where the flags are stored"},
     "folder": {"required": True, "help": "where the job keeps its tables"},
+    "into": {"help": "a ledger in which the loaded lines also replace their months"},
     "adopt": {"help": "an existing Parquet ledger to start from, which is not copied or changed"},
     "fixes": {"help": "a Parquet table of bad_name and good_name, for the names that are shown"},
     "history": {"help": "where the yearly totals are stored, to show each flag's history"},

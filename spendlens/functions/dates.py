@@ -53,6 +53,14 @@ def is_any_day(column: str, days: Iterable[date | str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
+def chunk_of(day: Column | str, start: date, end: date) -> tuple[Column, Column]:
+    """The month window of a range that holds a day, as ``chunk_from`` and ``chunk_to``."""
+    return (
+        F.greatest(F.trunc(day, "month"), F.lit(start)).alias("chunk_from"),
+        F.least(F.last_day(day), F.lit(end)).alias("chunk_to"),
+    )
+
+
 def window_label(start: Column | str, end: Column | str) -> Column:
     """The name of a window, such as ``20240201_20240229``."""
     return F.concat_ws("_", F.date_format(start, "yyyyMMdd"), F.date_format(end, "yyyyMMdd"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import as_range
+from spendlens.functions.dates import as_range, chunk_of, window_bounds
 from spendlens.jobs.ingest import convert_files
 from spendlens.operators.joins import join_lookup
 from spendlens.operators.windows import WINDOW_KEY, plan_downloads
@@ -22,6 +22,7 @@ from spendlens.sources.exports import USABLE, file_verdicts, read_folder
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
 from spendlens.sources.providers import ExportError
+from spendlens.storage.ledger import MonthlyLedger
 from spendlens.storage.scratch import materialize, spread
 from spendlens.storage.table import Table
 
@@ -64,9 +65,10 @@ def run_loads(
     lost = downloads.where("status != 'landed'").selectExpr(*WINDOW_KEY, "status", "0L")
     outcomes = materialize(_outcomes(requests, plan, verdicts.union(lost)))
 
-    loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback", "line_count")
+    loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
+    sizes = verdicts.groupBy("load_id").agg(F.expr("sum(line_count) AS line_count"))
     lines = (
-        join_lookup(chunks.where("status = 'ok'"), loaded, ["load_id"], "line_count")
+        join_lookup(chunks.where("status = 'ok'"), loaded, ["load_id"], sizes)
         .where(f"used_fallback = (window_label = '{FALLBACK_LABEL}')")
         .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
     )
@@ -85,12 +87,14 @@ def load_range(
     raw_dir: str | None = None,
     fallback_workbook: str | None = None,
     force_download: bool = False,
+    into: MonthlyLedger | None = None,
     **ids: int | None,
 ) -> DataFrame:
     """Run one load and return its lines, or raise ``ExportError`` if it publishes none.
 
     ``raw_dir`` holds files that are already there for these ids, named ``payments_LABEL.SUFFIX``.
     The load is identified by its ids, so downloads for one buyer are never reused for another.
+    With ``into``, the lines also replace their months in that ledger, so that loads add up.
     """
     start, end = as_range(date_from, date_to)
     identity = repr([ids.get(name) for name in ID_FIELDS]).encode()
@@ -116,7 +120,20 @@ def load_range(
         raise ExportError(f"The export of {outcome.failed_label} is unusable: {outcome.reason}")
     if outcome.status == "no_data":
         raise ExportError(f"There are no lines from {start} to {end}")
-    return run.ledgers.where(F.col("load_id") == load_id).drop("load_id")
+    lines = run.ledgers.where(F.col("load_id") == load_id).drop("load_id")
+    if into is not None:
+        into.replace_months(_as_chunks(lines, start, end), start, end, ids)
+    return lines
+
+
+def _as_chunks(lines: DataFrame, start: date, end: date) -> DataFrame:
+    """Give a load's lines their window as ``chunk_from`` and ``chunk_to``.
+
+    A fallback workbook has no windows and may reach into months that the load must not replace. So
+    its lines go by their own dates, those outside the range stay out, and undated ones come first.
+    """
+    day = F.coalesce(window_bounds("window_label")[0], "paid_on", F.lit(start))
+    return lines.where(day.between(start, end)).select(*FIELDS, *chunk_of(day, start, end))
 
 
 def _local_files(plan: DataFrame, raw_files: DataFrame) -> DataFrame:

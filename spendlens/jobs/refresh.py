@@ -110,7 +110,8 @@ def refresh(
     """Load up to ``end``, and return the first day loaded, or None if there was nothing to load.
 
     Loading begins with the month of ``start``, or else of the ledger's latest payment, or else of
-    the provider's first line. Lines of earlier months that were published late are not picked up.
+    the provider's first line. Lines of earlier months that were published late are not picked up,
+    and the month of ``end`` is left with its days up to ``end`` only.
     """
     end = as_date(end)
     if start is not None:
@@ -165,7 +166,7 @@ def _first_changed_year(before: DataFrame, after: DataFrame, loaded_from: date |
 
 
 def _load(ledger: MonthlyLedger, provider: Provider, start: date, end: date, **notes) -> None:
-    ledger.replace_months(provider.export(start, end), start, end, **notes)
+    ledger.replace_months(provider.export(start, end), start, end, provider.ids, **notes)
     log.info("Loaded %s to %s into %s", start, end, ledger.path)
 
 

@@ -44,7 +44,6 @@ def learn_categories(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(struct(-lines, category)).category AS predicted_category"),
             F.expr("max(lines) / (sum(lines) + 1) AS confidence"),
-            F.expr("sum(lines) AS context_lines"),
         )
     )
 
@@ -52,17 +51,15 @@ def learn_categories(lines: DataFrame) -> DataFrame:
 def predict_categories(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence``. Lines that look alike are looked up once."""
     described = _with_contexts(lines).withColumn("look", F.xxhash64("contexts"))
-    questions = (
-        described.groupBy("look", "contexts")
-        .agg(F.expr("count(*) AS alike"))
-        .selectExpr("look", "alike", "posexplode(contexts) AS (level, context)")
-    )
+    looks = materialize(described.groupBy("look", "contexts").agg(F.expr("count(*) AS line_count")))
+    questions = looks.selectExpr("look", "posexplode(contexts) AS (level, context)").dropna()
+    askers = questions.groupBy("context").agg(F.expr("count(*) AS line_count"))
     answers = (
-        join_lookup(questions.dropna(), model, ["context"], "context_lines")
-        .groupBy("look", "alike")
+        join_lookup(questions, model, ["context"], askers)
+        .groupBy("look")
         .agg(F.expr("min_by(struct(predicted_category, confidence), level) AS answer"))
     )
-    return join_lookup(described, measured(answers), ["look"], "alike", "left").select(
+    return join_lookup(described, measured(answers), ["look"], looks, "left").select(
         *lines.columns, "answer.predicted_category", "answer.confidence"
     )
 

@@ -29,11 +29,11 @@ def unusual_lines(ledger: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     No line scores higher than its series' smallest or largest one. So only the few series in which
     one of those two reaches the score are joined back to the ledger.
     """
-    suspects = learn_usual_amounts(ledger).where(
-        f"greatest({_score('lowest')}, {_score('highest')}) >= {min_score}"
-    )
+    model = learn_usual_amounts(ledger)
+    suspects = model.where(f"greatest({_score('lowest')}, {_score('highest')}) >= {min_score}")
+    sizes = model.withColumnRenamed("peer_lines", "line_count")
     scored = (
-        join_lookup(_with_magnitude(ledger), measured(suspects), _SERIES, "peer_lines")
+        join_lookup(_with_magnitude(ledger), measured(suspects), _SERIES, sizes)
         .selectExpr(
             *FIELDS,
             "peer_lines",

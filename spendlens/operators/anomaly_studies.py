@@ -134,9 +134,12 @@ def starts_and_stops(ledger: DataFrame, limits: Limits = Limits()) -> DataFrame:
     year after its lines end. Either only counts if the buyer has other series in the empty year,
     because otherwise that year is more likely missing from the ledger.
     """
-    yearly = materialize(yearly_totals(ledger).select(*YEARLY_COLUMNS))
-    buyer_years = yearly.groupBy("buyer", F.col("year").alias("empty_year")).agg(
-        F.expr("count(*) AS series_count")
+    yearly = materialize(yearly_totals(ledger))
+    buyer_year = ["buyer", "empty_year"]
+    buyer_years = measured(
+        yearly.withColumnRenamed("year", "empty_year")
+        .groupBy(*buyer_year)
+        .agg(F.expr("sum(line_count) AS line_count"))
     )
     by_year = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY year)"
     edges = (
@@ -151,7 +154,7 @@ def starts_and_stops(ledger: DataFrame, limits: Limits = Limits()) -> DataFrame:
         )
         .where("NOT nearest_year <=> empty_year")
     )
-    events = join_lookup(edges, measured(buyer_years), ["buyer", "empty_year"], "series_count")
+    events = join_lookup(edges, buyer_years, buyer_year, key_sizes=buyer_years)
     return events.selectExpr(*FLAG_KEY, "event", "change", "nearest_year IS NOT NULL AS is_pause")
 
 

@@ -3,7 +3,7 @@
 ``flags`` is the stored table, and ``views`` has the columns of the ``anomaly_views`` input.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
@@ -158,18 +158,16 @@ def largest_invoices(
     is whichever has the larger total.
     """
     rose = "abs(actual_real) >= abs(prior_real)"
-    yearly = yearly_totals(ledger).withColumn(
-        "prior_lines", F.lag("line_count").over(Window.partitionBy(*SERIES).orderBy("year"))
-    )
+    yearly = yearly_totals(ledger)
     flags = flagged_years(yearly, limits).selectExpr(
         *FLAG_KEY,
         f"if({rose}, year, prior_year) AS driver_year",
         f"if({rose}, actual_real, prior_real) AS year_total",
-        f"if({rose}, line_count, prior_lines) AS year_lines",
     )
     lines = ledger.selectExpr(*SERIES, "year(paid_on) AS driver_year", "invoice_no", "amount")
+    sizes = yearly.withColumnRenamed("year", "driver_year")
     invoices = (
-        join_lookup(lines, materialize(flags), [*SERIES, "driver_year"], "year_lines")
+        join_lookup(lines, materialize(flags), [*SERIES, "driver_year"], sizes)
         .groupBy(*FLAG_KEY, "invoice_no")
         .agg(
             F.expr("max(driver_year) AS driver_year"),

@@ -59,7 +59,7 @@ def amount_yardsticks(ledger: DataFrame) -> DataFrame:
     )
     deviation = f"percentile_approx(abs(amount - median_amount), 0.5, {_QUANTILE_ACCURACY})"
     return (
-        join_lookup(lines, centres, group, "value_count")
+        join_lookup(lines, centres, group, centres.withColumnRenamed("value_count", "line_count"))
         .groupBy(*centres.columns)
         .agg(F.expr(deviation).alias("mad_amount"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.storage.scratch import can_broadcast, estimated_bytes
+from spendlens.storage.scratch import can_broadcast, estimated_bytes, materialize
 
 MAX_VIEW_BYTES = 10 * 1024**2
 VIEW_SALTS = 64
@@ -33,19 +33,19 @@ def join_views(rows: DataFrame, views: DataFrame, key: str) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], line_count: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_sizes: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Inner- or left-join rows to a stored table with one or two rows per key.
 
-    Of a table that is too large to broadcast, the keys with the highest ``line_count`` still are.
-    Their rows, and those with a null key, stay where they are, and only the rest is shuffled. That
-    costs a second scan. The count only picks those keys, so an estimate gives the same result.
+    If the table is too large to broadcast, its part for the busiest keys still is. Their rows, and
+    those with a null key, stay where they are, and only the rest is shuffled. That costs a second
+    scan, and only then is ``key_sizes`` read. It has one ``line_count`` per key of the rows, even
+    if the table lacks that key. An estimate is enough, because no result depends on it.
     """
     on = list(on)
     if can_broadcast(lookup):
         return rows.join(lookup, on, how)
-    busiest = lookup.orderBy(F.desc(line_count), *on).limit(MAX_BUSY_KEYS)
-    busy_keys = F.broadcast(busiest.selectExpr(*on, "true AS _is_busy").distinct())
+    busy_keys = F.broadcast(_busiest_keys(key_sizes, on))
     busy_lookup = F.broadcast(lookup.join(busy_keys, on, "left_semi"))
 
     marked = rows.join(busy_keys, on, "left")
@@ -53,3 +53,15 @@ def join_lookup(
     in_place = marked.where(stays).join(busy_lookup, on, how)
     shuffled = marked.where(~stays).join(lookup, on, how)
     return in_place.unionByName(shuffled).drop("_is_busy")
+
+
+def _busiest_keys(key_sizes: DataFrame, on: list[str]) -> DataFrame:
+    """At most a million keys hold a millionth of the lines each, which bounds the final merge."""
+    all_lines = key_sizes.agg(F.sum("line_count")).scalar()
+    return materialize(
+        key_sizes.where(F.col("line_count") >= all_lines / 1_000_000)
+        .orderBy(F.desc("line_count"))
+        .limit(MAX_BUSY_KEYS)
+        .selectExpr(*on, "true AS _is_busy")
+        .distinct()
+    )

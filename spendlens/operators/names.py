@@ -52,13 +52,9 @@ def repair_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> D
 
     names = materialize(name_counts(rows, columns).join(fixes, "name", "left"))
     for column in columns:
-        used = names.where(F.col("dim") == column).selectExpr(
-            f"name AS {column}", "_good", "line_count AS _uses"
-        )
-        needed = measured(used.where("_good IS NOT NULL"))
-        # A busy name without a fix has to be known too, so that its rows are spared the shuffle.
-        lookup = needed if can_broadcast(needed) else used
-        rows = _take_fix(join_lookup(rows, lookup, [column], "_uses", "left").drop("_uses"), column)
+        used = names.where(F.col("dim") == column).withColumnRenamed("name", column)
+        needed = measured(used.where("_good IS NOT NULL").select(column, "_good"))
+        rows = _take_fix(join_lookup(rows, needed, [column], used, "left"), column)
     return rows
 
 

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import as_date, window_bounds
+from spendlens.functions.dates import as_date, chunk_of, window_bounds
 from spendlens.operators.availability import type_lines
 from spendlens.operators.scopes import filter_ledger
 from spendlens.operators.windows import split_into_months
@@ -23,7 +23,9 @@ class ExportError(RuntimeError):
 
 
 class Provider(Protocol):
-    """A source of monthly exports, limited to the ids that it was made with."""
+    """A source of monthly exports, limited to the ``ids`` that it was made with."""
+
+    ids: dict[str, int | None]
 
     def earliest(self, start: date | str, end: date | str, exact: bool = False) -> date | None:
         """The first day with data in a range, or unless ``exact`` the start of its window."""
@@ -37,6 +39,7 @@ class TableProvider:
 
     def __init__(self, provider_lines: DataFrame, **ids: int | None):
         self.lines = filter_ledger(provider_lines, **ids)
+        self.ids = ids
 
     def earliest(self, start: date | str, end: date | str, exact: bool = False) -> date | None:
         start = as_date(start)
@@ -44,11 +47,8 @@ class TableProvider:
         return day if exact or day is None else max(day.replace(day=1), start)
 
     def export(self, start: date, end: date) -> DataFrame:
-        return type_lines(self._booked(start, end)).selectExpr(
-            *FIELDS,
-            f"greatest(trunc(booked_on, 'month'), DATE '{start}') AS chunk_from",
-            f"least(last_day(booked_on), DATE '{end}') AS chunk_to",
-        )
+        lines = type_lines(self._booked(start, end))
+        return lines.select(*FIELDS, *chunk_of("booked_on", start, end))
 
     def _booked(self, start: date, end: date) -> DataFrame:
         return self.lines.where(f"booked_on BETWEEN DATE '{start}' AND DATE '{end}'")

@@ -21,6 +21,10 @@ from spendlens.storage.table import Table, holds_other_data
 _TEXT_PARSERS = {"paid_on": parse_date, "amount": parse_amount}
 _MAX_FILES_PER_TASK = 2
 
+# What a ledger notes: the ledger it started from, the ranges that no longer come from that one, the
+# provider's ids that it is loaded with, and how far an unfinished backfill has come.
+_FRESH_NOTES = {"adopted": None, "replaced": [], "ids": None, "backfill": None}
+
 
 def conform_ledger(rows: DataFrame) -> DataFrame:
     """Give a table the ledger's field names and types, keeping any other columns.
@@ -95,7 +99,7 @@ class MonthlyLedger:
         Its lines are read where they lie, except for the months that are replaced later on.
         """
         source = _with_month(read_ledger(self.spark, source_path))
-        self.table.overwrite(source.limit(0), adopted=source_path, replaced=[])
+        self.table.overwrite(source.limit(0), **_FRESH_NOTES | {"adopted": source_path})
         return self
 
     def read(self) -> DataFrame:
@@ -117,27 +121,31 @@ class MonthlyLedger:
 
     def overwrite(self, lines: DataFrame) -> None:
         """Replace the whole ledger."""
-        self.table.overwrite(_by_month(lines), adopted=None, replaced=[])
-
-    def append(self, lines: DataFrame, **notes) -> None:
-        """Add lines to their months."""
-        self.table.append(_by_month(lines), **notes)
+        self.table.overwrite(_by_month(lines), **_FRESH_NOTES)
 
-    def replace_months(self, lines: DataFrame, start: date, end: date, **notes) -> None:
+    def replace_months(
+        self, lines: DataFrame, start: date, end: date, ids: dict | None = None, **notes
+    ) -> None:
         """Replace every month that a range touches, emptying those that get no line.
 
-        A line of any other month fails the job before anything is published.
+        A line of any other month fails the job before anything is published. So do lines that were
+        fetched under other ``ids`` than before, as one buyer's would wipe out those of all others.
         """
+        ids = {name: value for name, value in (ids or {}).items() if value is not None}
+        before = self.table.notes()
+        if before.get("ids") not in (None, ids):
+            raise ValueError(f"{self.path} was loaded with the ids {before['ids']}, not {ids}")
         first, last = whole_months(start, end)
         in_range = F.assert_true(
             F.col("part_month").between(first, last),
             f"A line lies outside the months from {first} to {last}",
         )
-        ranges = {*map(tuple, self.table.notes().get("replaced", [])), (str(first), str(last))}
+        ranges = {*map(tuple, before.get("replaced", [])), (str(first), str(last))}
         self.table.replace_partitions(
             _by_month(lines).where(in_range.isNull()),
             month_starts(first, last),
             replaced=sorted(ranges),
+            ids=ids,
             **notes,
         )
 

@@ -116,10 +116,15 @@ class Table:
         self.replace_partitions(kept.unionByName(rows), touched, **notes)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version no longer reads, for the storage's retention rules."""
-        current = set(self._contents(self.version())["folders"])
+        """Folders that will not be read again, for the storage's retention rules.
+
+        A write for the next version is not among them, because it may still be under way.
+        """
+        version = self.version()
+        current = set(self._contents(version)["folders"])
         writes = files.list_names(self.spark, self.path)
-        folders = (folder for write in writes for folder in self._folders_of(write))
+        past = (write for write in writes if _version_of(write) <= version)
+        folders = (folder for write in past for folder in self._folders_of(write))
         return [f"{self.path}/{folder}" for folder in folders if folder not in current]
 
     def _contents(self, version: int) -> dict:
@@ -153,3 +158,7 @@ class Table:
         }
         files.create_text(self.spark, self._version_file(version + 1), json.dumps(after))
         log.info("Published version %d of %s", version + 1, self.path)
+
+
+def _version_of(write: str) -> int:
+    return int(write.removeprefix(_WRITE_PREFIX).partition("-")[0])

@@ -6,11 +6,11 @@ from urllib.response import addinfourl
 
 import pytest
 
-from spendlens import ExportError, Table, load_range, read_ledger, url_fetcher
+from spendlens import ExportError, MonthlyLedger, Table, load_range, read_ledger, url_fetcher
 from spendlens.operators.windows import split_into_months
 from spendlens.sources.downloads import EXPORT_QUERY, download, fill_template
 from tests import files
-from tests.support import frame, tuples
+from tests.support import frame, line, tuples
 
 JANUARY, FEBRUARY = "20240131_20240131", "20240201_20240205"
 
@@ -104,6 +104,24 @@ def test_the_workbook_stands_in_when_the_first_window_fails(tmp_path, serve, loa
     assert load(fallback_workbook=f"{tmp_path}/saved.xlsx") == [50]
 
 
+def test_loads_add_up_in_a_monthly_ledger(spark, tmp_path, serve, load):
+    ledger = MonthlyLedger(spark, f"{tmp_path}/ledger")
+    ledger.overwrite(frame(spark, "ledger_lines", [line("2023-12-05", 9), line("2024-02-03", 8)]))
+
+    def stored() -> list[tuple]:
+        return sorted(tuples(ledger.read().selectExpr("string(chunk_from)", "amount")))
+
+    days = ["2023-12-05", "2024-02-04", ""]
+    rows = [files.HEADER, *([day, "Höfn", "Net", "Leiga", "1", n] for n, day in enumerate(days, 5))]
+    (tmp_path / "saved.xlsx").write_bytes(files.workbook(rows))
+    assert load(fallback_workbook=f"{tmp_path}/saved.xlsx", into=ledger) == [5, 6, 7]
+    assert stored() == [("2023-12-05", 9), ("2024-01-31", 7), ("2024-02-01", 6)]
+    serve(JANUARY, 1)
+    serve(FEBRUARY, 2)
+    load(into=ledger)
+    assert stored() == [("2023-12-05", 9), ("2024-01-31", 1), ("2024-02-01", 2)]
+
+
 def test_a_reversed_range_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="after its end"):
         load_range(spark, "2024-02-01", "2024-01-31", url_fetcher("file:///"), str(tmp_path))

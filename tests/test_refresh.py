@@ -61,6 +61,13 @@ def test_refreshing_in_steps_equals_one_load(ledger, source):
     assert set(january) < set(ledger.read().inputFiles())
 
 
+def test_one_buyers_lines_cannot_replace_those_of_all(spark, ledger, source):
+    refresh(ledger, source, "2024-05-31")
+    with pytest.raises(ValueError, match="org_id"):
+        refresh(ledger, provider(spark, [], org_id=7), "2024-05-31")
+    assert paid_days(ledger) == DAYS
+
+
 def test_a_reloaded_month_that_is_gone_is_cleared(spark, ledger, source):
     refresh(ledger, source, "2024-05-31")
     later = provider(spark, [line("2024-03-31", 5)])

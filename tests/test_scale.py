@@ -72,10 +72,15 @@ def test_equal_rows_are_spread_over_tasks_and_still_numbered(spark, nothing_is_s
     assert sorted(tuples(numbered)) == list(enumerate(sorted(v for _, v in tuples(rows)), 1))
 
 
+def sizes_of(rows):
+    return rows.groupBy("value").agg(F.expr("count(*) AS line_count"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_busy_key_is_joined_by_many_tasks(lopsided, nothing_is_small, how):
-    lookup = materialize(lopsided.where("value % 3 != 0").groupBy("value").count())
-    joined = join_lookup(lopsided, lookup, ["value"], "count", how)
+@pytest.mark.parametrize("known", ["value % 3 != 0", "value != 7"])
+def test_a_busy_key_is_joined_by_many_tasks(lopsided, nothing_is_small, how, known):
+    lookup = materialize(lopsided.where(known).groupBy("value").count())
+    joined = join_lookup(lopsided, lookup, ["value"], sizes_of(lopsided), how)
     assert largest_partition(joined) < 3_000
     assert_same_rows(joined, lopsided.join(lookup, "value", how))
 
@@ -83,9 +88,8 @@ def test_a_busy_key_is_joined_by_many_tasks(lopsided, nothing_is_small, how):
 def test_a_key_with_two_rows_is_joined_to_both(spark, nothing_is_small):
     rows = spark.range(600).selectExpr("nullif(id % 6, 0) AS value", "id")
     lookup = materialize(rows.groupBy("value", F.expr("id < 300 AS is_early")).count())
-    assert_same_rows(
-        join_lookup(rows, lookup, ["value"], "count", "left"), rows.join(lookup, "value", "left")
-    )
+    joined = join_lookup(rows, lookup, ["value"], sizes_of(rows), "left")
+    assert_same_rows(joined, rows.join(lookup, "value", "left"))
 
 
 @pytest.mark.parametrize("busy_name", ["'Harbour'", "NULL"])

@@ -80,6 +80,14 @@ def test_a_failed_write_changes_nothing(table):
     assert_same_rows(table.read(), before)
 
 
+def test_a_write_under_way_is_not_offered_for_removal(table, rows, stop_publishing):
+    with stop_publishing("table"):
+        table.append(rows((2030, "a", 1)))
+    assert table.superseded() == []
+    table.append(rows())
+    assert [Path(folder).name for folder in table.superseded()] == ["year=2030"]
+
+
 def test_a_reader_keeps_its_version(table, rows):
     earlier = table.read()
     table.overwrite(rows())
