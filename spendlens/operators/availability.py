@@ -34,13 +34,19 @@ def _with_choice(requests: DataFrame) -> DataFrame:
     return requests.withColumn("ids_set", F.expr(_IDS_SET)).fillna(0, ID_FIELDS)
 
 
-def _by_requested_choice(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat each line under every requested choice of ids that selects it: eight at most."""
+def _requested_days(lines: DataFrame, requests: DataFrame, *aggregates: str) -> DataFrame:
+    """One row per requested choice of ids and day with lines, with its ``line_count``.
+
+    A line counts under eight choices at most. If the requested ones are few enough to broadcast,
+    Spark moves that filter ahead of the grouping; otherwise only the days are joined.
+    """
     chosen = {name: F.expr(f"if(ids_set & {bit} = 0, 0, {name})") for name, bit in _BITS.items()}
     return (
         lines.selectExpr("*", f"explode(sequence(0, {sum(_BITS.values())})) AS ids_set")
         .where(f"ids_set & ({_IDS_SET}) = ids_set")
         .withColumns(chosen)
+        .groupBy(*_CHOICE, "booked_on")
+        .agg(F.expr("count(*) AS line_count"), *map(F.expr, aggregates))
         .join(measured(_with_choice(requests).select(*_CHOICE).distinct()), _CHOICE, "left_semi")
     )
 
@@ -50,16 +56,12 @@ def window_manifest(requests: DataFrame, provider_lines: DataFrame) -> DataFrame
     windows = _with_choice(split_into_months(requests)).selectExpr(
         *WINDOW_KEY, *_CHOICE, "start_date", "end_date", "trunc(start_date, 'month') AS month"
     )
-    days = (
-        _by_requested_choice(type_lines(provider_lines), requests)
-        .groupBy(*_CHOICE, "booked_on")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("sum(amount) AS amount_sum"),
-            F.expr("max(published_at) AS published_at"),
-        )
-        .selectExpr("*", "trunc(booked_on, 'month') AS month")
-    )
+    days = _requested_days(
+        type_lines(provider_lines),
+        requests,
+        "sum(amount) AS amount_sum",
+        "max(published_at) AS published_at",
+    ).selectExpr("*", "trunc(booked_on, 'month') AS month")
     same_month = " AND ".join(f"windows.{name} = days.{name}" for name in [*_CHOICE, "month"])
     in_window = F.expr(f"{same_month} AND booked_on BETWEEN start_date AND end_date")
     return (
@@ -91,14 +93,14 @@ def earliest_dates(requests: DataFrame, provider_lines: DataFrame, today: date)
         bound("date_from", SEARCH_START).alias("day"),
         bound("date_to", today).alias("last_day"),
     )
-    data_days = _by_requested_choice(provider_lines, requests).selectExpr(
+    data_days = _requested_days(provider_lines, requests).selectExpr(
         *_CHOICE, "booked_on AS day", "booked_on"
     )
     from_this_day = f"OVER (PARTITION BY {', '.join(_CHOICE)} ORDER BY day DESC)"
     next_data = (
         searches.select(*_CHOICE, "day")
-        .unionByName(data_days, allowMissingColumns=True)
         .distinct()
+        .unionByName(data_days, allowMissingColumns=True)
         .selectExpr("*", f"min(booked_on) {from_this_day} AS next_day")
         .where("booked_on IS NULL")
     )

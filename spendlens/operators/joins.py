@@ -19,17 +19,17 @@ VIEW_SALTS = 64
 MAX_BUSY_KEYS = 10_000
 
 
-def join_views(rows: DataFrame, views: DataFrame, key: str) -> DataFrame:
+def join_views(rows: DataFrame, views: DataFrame, *on: str) -> DataFrame:
     """Inner-join rows to saved views, any one of which may cover all of them.
 
     Views that are too many to broadcast are copied under every salt. A row's salt comes from its
     partition, which a retried task reproduces.
     """
     if estimated_bytes(views) <= MAX_VIEW_BYTES:
-        return rows.join(F.broadcast(views), key)
+        return rows.join(F.broadcast(views), list(on))
     dealt = rows.withColumn("_salt", F.spark_partition_id() % VIEW_SALTS)
     copied = views.withColumn("_salt", F.expr(f"explode(sequence(0, {VIEW_SALTS - 1}))"))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
 
 
 def join_lookup(

@@ -169,7 +169,7 @@ def follow_fixes(fixes: DataFrame) -> DataFrame:
 
     Every pass lets each unfinished walk take over the walk of the name it has reached, so chains
     of length n take log n passes. A chain's tail is a chain too, so once a pass finishes no walk,
-    those that remain can only be going round a loop.
+    those that remain can only be caught in a loop.
     """
     bad_names = fixes.selectExpr("bad_name AS good_name", "true AS goes_on")
     walks = fixes.join(bad_names, "good_name", "left").selectExpr(

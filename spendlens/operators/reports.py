@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import SIGNED_SUMS, add_signed_sums, signed_sums, sum_or_zero
 from spendlens.functions.arrays import list_by
+from spendlens.operators.joins import join_views
 from spendlens.operators.names import repair_names, stack_names
 from spendlens.operators.ranking import number_rows, top_rows
 from spendlens.operators.scopes import filter_ledger, match_views, with_year
@@ -42,9 +43,9 @@ def report_totals(ledger: DataFrame) -> DataFrame:
 def resolve_reports(totals: DataFrame, views: DataFrame) -> DataFrame:
     """Settle the mode of each of the ``report_views``, and clear a selection that no line has."""
     fields = ["buyer", "category"]
+    selected = views.unpivot("view_id", fields, "dim", "name")
     found = (
-        stack_names(totals, fields)
-        .join(views.unpivot("view_id", fields, "dim", "name"), ["dim", "name"])
+        join_views(stack_names(totals, fields), selected, "dim", "name")
         .groupBy("view_id")
         .agg(*(F.expr(f"any(dim = '{field}') AS has_{field}") for field in fields))
     )

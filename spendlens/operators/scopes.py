@@ -92,4 +92,4 @@ def aggregate_views(
     views = views.withColumn("_scope", F.min("view_id").over(twins))
     scopes = views.where("view_id = _scope").select("_scope", *settings, *filter_columns(views))
     groups = match_views(rows, scopes).groupBy("_scope", *settings, *by).agg(*aggregates)
-    return groups.join(views, ["_scope", *settings]).drop("_scope")
+    return join_views(groups, views, "_scope", *settings).drop("_scope")

@@ -32,6 +32,8 @@ def write_exports(
     ``headers`` renames columns for the files.
     """
     spark = sorted_rows.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists already; export to a new folder")
     renamed = sorted_rows.withColumnsRenamed(dict(headers))
     renamed.write.partitionBy("view_id").csv(path, emptyValue="", **_DIALECT)
 

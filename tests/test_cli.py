@@ -42,6 +42,7 @@ def test_the_whole_cycle(run, tmp_path, odd_dir):
     assert "increase" in run(f"flags {flags} --sort-by direction --descending --rows 1")
     assert "Leiga" in run(f"flags {flags} --show names")
     assert " flags in " in run(f"flags {flags} --export {tmp_path}/csv")
+    assert "exists already" in run(f"flags {flags} --export {tmp_path}/csv", status=1)
 
 
 def test_a_stream_catches_up(spark, run, tmp_path, odd_dir):

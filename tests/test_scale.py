@@ -10,7 +10,15 @@ from spendlens.operators.joins import join_lookup
 from spendlens.operators.names import follow_fixes, repair_names
 from spendlens.operators.ranking import number_rows, sort_in_ranges, top_rows
 from spendlens.operators.scopes import filter_ledger, match_views
-from spendlens.plans import anomalies, anomaly_views, drilldown, estimates, explorer, reports
+from spendlens.plans import (
+    anomalies,
+    anomaly_views,
+    drilldown,
+    estimates,
+    explorer,
+    reports,
+    requests,
+)
 from spendlens.sources.exports import read_exports
 from spendlens.sources.inputs import input_ledger, read_input
 from spendlens.storage.scratch import materialize
@@ -46,6 +54,8 @@ def steps(plan: str, name: str) -> int:
         anomaly_views.anomaly_invoice_drivers,
         anomalies.anomaly_after_name_repair,
         anomalies.series_starts_and_stops,
+        requests.provider_window_manifest,
+        requests.earliest_date_search,
     ],
 )
 def test_results_do_not_depend_on_size_or_partitioning(spark, odd_dir, nothing_is_small, query):
