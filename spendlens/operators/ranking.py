@@ -57,7 +57,7 @@ def number_rows(
         largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
         largest_group = largest["count"] if largest else 0
     if largest_group > MAX_WINDOW_ROWS:
-        return _number_ranges(store_in_ranges(rows, [*group, *order]), group)
+        return number_in_ranges(rows, group, order)
     in_order = Window.partitionBy(*group).orderBy(*order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -81,8 +81,9 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) ->
     return _first_rows(rows, group, order, count)
 
 
-def _number_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Turn ``_range`` and ``_serial`` into ``pos``, from 1 in each group, and ``group_size``."""
+def number_in_ranges(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """``number_rows`` for groups that are known to be large. It reads the rows twice."""
+    ranged = store_in_ranges(rows, [*group, *order])
     whole_group = Window.partitionBy(*group)
     rows_so_far = F.sum("_rows").over(whole_group.orderBy("_range"))
     offsets = (

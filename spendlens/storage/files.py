@@ -57,3 +57,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"Another writer created {path} first")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, under a name of its own choosing."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is missing, and return its full address."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toString()

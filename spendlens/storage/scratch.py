@@ -3,11 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.storage import files
+
 BYTES_PER_TASK = 128 * 1024**2
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 @functools.cache
 def _private_folder() -> tempfile.TemporaryDirectory:
@@ -19,7 +26,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = _private_folder().name
     return f"{root.rstrip('/')}/spendlens/{purpose}-{uuid.uuid4().hex}"
@@ -31,12 +38,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it gives Spark their measured size: a join broadcasts them if they
     are under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles with skew handling otherwise.
     """
+    return _store(rows, _made_in_scope.get())
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, remove the folders that ``materialize`` made inside it.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer, made = _made_in_scope.get(), []
+    token = _made_in_scope.set(made)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.remove_folder(spark, path)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Prepare a join side that is usually small, such as an aggregate of a large table.
 
@@ -67,5 +96,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

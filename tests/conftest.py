@@ -50,7 +50,6 @@ def nothing_is_small(settings, monkeypatch):
     """Make small tables take the paths of large ones: ranges, salts and many partitions."""
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_VIEW_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BUSY_KEYS", 3)
     with settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
