@@ -22,14 +22,17 @@ def _private_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="spendlens-", ignore_cleanup_errors=True)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+def scratch_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = _private_folder().name
-    return f"{root.rstrip('/')}/spendlens/{purpose}-{uuid.uuid4().hex}"
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return (root or _private_folder().name).rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the scratch folder."""
+    return f"{scratch_root(spark)}/spendlens/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
