@@ -28,7 +28,7 @@ from spendlens.storage.scratch import materialize, scratch_scope, spread
 TOXIC_FROM = 0.7
 
 # Below 64 literals Zstandard builds no Huffman table, so only matches change a window's length.
-WINDOW_BYTES = 60
+WINDOW_BYTES = 58
 MIN_MATCH_BYTES = 6
 
 _MAX_SAVING = 4
@@ -41,8 +41,11 @@ _FILLER = b"\x01"
 _MIN_ODDS_RATIO = 20
 _MIN_EVIDENCE = 6
 
-# Zstandard starts no match in the last bytes of its input, and stores very short inputs as they are.
-_PADDING = b" " + bytes(24)
+# Zstandard starts no match in the last bytes of its input, and does not compress a very short one.
+_PADDING = b"  " + bytes(24)
+
+# Filler between a dictionary's words and the window, so that all offsets cost about the same bits.
+_SETBACK_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -61,10 +64,13 @@ class Dictionaries:
 
     def _start_counting(self) -> Callable[[pa.Array], pa.Array]:
         ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
-        windows_of = re.compile(rb" .{1,%d}(?= )|.{2,%d}" % (WINDOW_BYTES, WINDOW_BYTES)).findall
+        whole_words = rb" \S.{0,%d}(?<! )(?= )" % (WINDOW_BYTES - 1)
+        windows_of = re.compile(whole_words + rb"|\S{1,%d}" % WINDOW_BYTES).findall
 
         def count(text: bytes) -> list[int]:
-            windows = [window + _PADDING for window in set(windows_of(b" " + text + b" "))]
+            # Each word gets spaces of its own, which a match on its neighbour cannot use up.
+            spaced = b" " + b"  ".join(text.split()) + b" "
+            windows = [window + _PADDING for window in set(windows_of(spaced))]
             saved = [n for w in windows if (n := len(ordinary(w)) - len(toxic(w))) > 0]
             return [len(windows), *(sum(n > least for n in saved) for least in range(_MAX_SAVING))]
 
@@ -187,14 +193,14 @@ def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionarie
     views = range(_FOLDS + 1)
     stems = "".join(f", transform(words, w -> left(w, {1 + letters}))" for letters in _STEM_LETTERS)
     fits = f"octet_length(w) BETWEEN {MIN_MATCH_BYTES - 2} AND {WINDOW_BYTES}"
-    words = f"transform(filter(array_distinct(split(text, ' ')), w -> {fits}), w -> ' ' || w || ' ')"
+    words = f"filter(array_distinct(split(text, ' ')), w -> {fits})"
 
     def documents(label: int) -> Column:
         return F.array(*(F.expr(f"count_if(label = {label} AND fold != {v})") for v in views))
 
     terms = materialize(
         examples.withColumn("text", _letters("text"))
-        .selectExpr("label", "fold", f"{words} AS words")
+        .selectExpr("label", "fold", f"transform({words}, w -> ' ' || w || ' ') AS words")
         .selectExpr("label", "fold", f"explode(array_distinct(concat(words{stems}))) AS term")
         .groupBy("term")
         .agg(documents(1).alias("toxic"), documents(0).alias("ordinary"))
@@ -251,12 +257,15 @@ def _find_lookalikes(terms: DataFrame, cues: list[str], limit: int) -> list:
 
 
 def _assemble(cues: list[str], lookalikes: list[str]) -> Dictionaries:
-    """Ordinary words lie at the same offsets in both, so that matching them costs the same."""
+    """Ordinary words lie at the same offsets in both, so that matching them costs the same.
+
+    The weightiest terms come last, because Zstandard tries only the latest of many alike.
+    """
     toxic_only = set(cues)
     shared = _FILLER.join(word.encode() for word in reversed(lookalikes) if word not in toxic_only)
-    own, margin = _FILLER.join(map(str.encode, cues)), _FILLER * 16
-    ordinary, toxic = (margin + x + margin + shared + margin for x in (_FILLER * len(own), own))
-    return Dictionaries(ordinary, toxic)
+    own = _FILLER.join(cue.encode() for cue in reversed(cues))
+    before, after = _FILLER * 16 + shared + _FILLER, _FILLER * _SETBACK_BYTES
+    return Dictionaries(before + _FILLER * len(own) + after, before + own + after)
 
 
 def _calibrate(labels: np.ndarray, savings: np.ndarray, share: float) -> tuple[int, float, float]:
