@@ -7,7 +7,7 @@ file, and crawlers differ in which record names which, so they are joined by ide
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import count_keys, join_lookup
+from spendlens.storage.lookup import count_keys, join_lookup
 from spendlens.storage.scratch import materialize
 
 
@@ -68,6 +68,7 @@ def list_pages(records: DataFrame) -> DataFrame:
     ``refers_to``, the ``target_uri`` and the ``request_line``. A revisit takes its size and digest
     from the response that it refers to; they are null if that is not among the records.
     """
+    page_id = "regexp_extract(string(payload), '(?m)^page-id: (.*)')"
     slim = materialize(
         records.selectExpr(
             "warc_type",
@@ -78,8 +79,7 @@ def list_pages(records: DataFrame) -> DataFrame:
             "if(warc_type = 'response', bigint(length(payload)), NULL) AS payload_bytes",
             "if(warc_type = 'response', sha2(payload, 256), NULL) AS payload_digest",
             r"if(warc_type = 'request', regexp_substr(http_headers, '^.*'), NULL) AS request_line",
-            r"""if(warc_type = 'metadata', try_cast(
-                regexp_extract(string(payload), '(?m)^page-id: (.*)') AS bigint), NULL) AS page_id""",
+            f"if(warc_type = 'metadata', try_cast({page_id} AS bigint), NULL) AS page_id",
         )
     )
     pages = materialize(

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import join_lookup
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, scratch_scope
 
 

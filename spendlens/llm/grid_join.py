@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components, unite
 from spendlens.llm.sampling import uniform
-from spendlens.operators.joins import join_lookup
 from spendlens.operators.ranking import number_in_ranges
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, scratch_scope
 
 GRID_AXES = 16
@@ -186,7 +186,7 @@ def _units(rows: np.ndarray) -> np.ndarray:
 
 
 def _join_blocks(blocked: DataFrame, grid: Grid) -> DataFrame:
-    """For each pair of blocks and each ``node`` linked there: its ``links``, and a root ``other``."""
+    """For each pair of blocks and ``node`` linked there: its ``links``, and a root ``other``."""
     visits = close_blocks(blocked, grid).selectExpr(
         "*", "explode(array_distinct(array(a, b))) AS block"
     )

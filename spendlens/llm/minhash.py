@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.batches import hash_texts, mix, offsets_of, split_words, text_udf
 from spendlens.llm.components import connected_components, unite
-from spendlens.operators.joins import join_lookup
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, scratch_scope
 
 SIGNATURE_SLOTS = 256

@@ -113,7 +113,7 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(lengths: np.ndarray, capacity: int, effort: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's bin and offset. The n-th piece of a length takes the n-th slot of that length."""
+    """Each piece's bin and offset. The n-th piece of a length takes its n-th slot."""
     bins = complete_bins(Counter(lengths.tolist()), capacity, effort * max(len(lengths), 1000))
     sizes = np.array([len(slots) for slots in bins])
     slots = np.array([length for slots in bins for length in slots])

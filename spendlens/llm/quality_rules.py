@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.arrays import let
-from spendlens.operators.joins import join_lookup
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize
 
 MIN_WORDS = 50
@@ -27,7 +27,7 @@ BASE_COUNTS_SQL = rf"""
 WITH split AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^{_BLANK}]+') AS words,
-        list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^{_BLANK}]')) AS lines
+        list_filter(split(body, chr(10)), lambda l: regexp_matches(l, '[^{_BLANK}]')) AS lines
     FROM documents
 ), stored AS MATERIALIZED (FROM split
 ), windows AS (
@@ -163,7 +163,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _group_quartiles(measured: DataFrame, rules: tuple[Rule, ...], min_group: int) -> DataFrame:
-    """The ``line_count`` of each ``stratum``, and the ``quartiles`` of each rule that apply to it."""
+    """The ``line_count`` of each ``stratum``, and the ``quartiles`` that apply to it."""
     sketches = [
         F.percentile_approx(
             F.expr(f"if(base_failed, NULL, {rule.measure})"), [0.25, 0.75], _SKETCH_ACCURACY

@@ -69,12 +69,12 @@ class ImportanceModel:
     def _with_keys(self, docs: DataFrame, seed: int) -> DataFrame:
         weigh = partial(_weigh, self.log_ratios)
         total = text_udf(lambda: weigh, "n_ngrams bigint, units bigint")("text")
-        shrink = f"least(1, try_divide({EXCERPT_NGRAMS}, total.n_ngrams))"
+        nats = f"total.units / {_UNITS_PER_NAT} * least(1, {EXCERPT_NGRAMS} / total.n_ngrams)"
         weighed = docs.select(F.struct("*").alias("row"), total.alias("total")).selectExpr(
             "row",
             "row.doc_id",
             "total.n_ngrams",
-            f"if(total.n_ngrams > 0, total.units / {_UNITS_PER_NAT} * {shrink}, NULL) AS log_weight",
+            f"if(total.n_ngrams > 0, {nats}, NULL) AS log_weight",
         )
         gumbel = -F.log(-F.log(uniform(F.lit(seed), "doc_id", "log_weight")))
         return weighed.withColumn("gumbel_key", F.col("log_weight") + gumbel)
@@ -89,7 +89,7 @@ def fit_importance(target: DataFrame, raw: DataFrame) -> ImportanceModel:
 
 
 def good_examples(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> DataFrame:
-    """A target: at most ``max_documents`` of the documents that have ``quality`` 1 in ``labels``."""
+    """A target: at most ``max_documents`` of those that have ``quality`` 1 in ``labels``."""
     good = labels.where("quality = 1").selectExpr("doc_id", "1 AS label")
     return training_sample(docs, good, max_documents).rows
 

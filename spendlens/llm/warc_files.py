@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendlens.operators.joins import join_lookup
 from spendlens.storage import files
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, scratch_scope
 
 # A revisit record is itself longer than this, so a smaller payload is simply stored again.
