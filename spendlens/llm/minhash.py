@@ -3,7 +3,7 @@
 Documents with the same set of shingles become one node first. Nodes that agree on a band of their
 signatures share a bucket, and any two nodes of a bucket end up either in one group or compared on
 their full sets. That is done without listing pairs, in tiles of bounded size, each of which returns
-at most one link per member:
+at most one link per member. Only the texts of nodes that share a bucket are ever moved.
 
 1. Every node is compared within its home, the nodes that have the same most central neighbour.
    This moves each text once and settles groups of copies of any size.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.batches import hash_texts, mix, offsets_of, split_words, text_udf
 from spendlens.llm.components import connected_components, unite
-from spendlens.storage.lookup import join_lookup
+from spendlens.storage.lookup import candidates, join_lookup, with_keys, without_keys
 from spendlens.storage.scratch import materialize, scratch_scope
 
 SIGNATURE_SLOTS = 256
@@ -97,13 +97,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("bool_or(kept) AS kept"))
         .where("line_count > 1 OR NOT kept")
     )
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = join_lookup(rows, exceptions, ["doc_id"], exceptions, "left_anti").select("row.*")
-    repeated = exceptions.where("kept")
+    kept, repeated = without_keys(docs, exceptions.select("doc_id")), exceptions.where("kept")
     if not repeated.count():
         return kept
-    repeats = join_lookup(rows, repeated, ["doc_id"], exceptions, "left_semi").select("row.*")
-    return kept.union(repeats.dropDuplicates(["doc_id"]))
+    return kept.union(with_keys(docs, repeated.select("doc_id")).dropDuplicates(["doc_id"]))
 
 
 def rows_per_band(threshold: float, max_miss: float) -> int:
@@ -197,17 +194,16 @@ def _group_nodes(docs: DataFrame, nodes: DataFrame, threshold: float, width: int
     shared = materialize(
         entries.groupBy("bucket").agg(F.expr("count(*) AS line_count")).where("line_count > 1")
     )
+    likely = candidates(entries, shared.select("bucket"))
     centrality = F.sum("line_count").over(Window.partitionBy("node"))
     members = materialize(
-        join_lookup(entries, shared, ["bucket"], shared).select(
+        join_lookup(likely, shared, ["bucket"], shared).select(
             "bucket", "node", "weight", centrality.alias("centrality")
         )
     )
     homes = _home_tiles(members)
-    all_texts = docs.selectExpr("bigint(doc_id) AS node", "text").where("text IS NOT NULL")
-    texts = materialize(
-        join_lookup(all_texts, homes.select("node"), ["node"], how="left_semi").distinct()
-    )
+    needed = with_keys(docs.selectExpr("bigint(doc_id) AS node", "text"), homes.select("node"))
+    texts = materialize(needed.where("text IS NOT NULL").distinct())
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = join_lookup(materialize(tiles), texts, ["node"]).groupBy("tile")
