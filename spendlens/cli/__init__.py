@@ -10,6 +10,7 @@ from spendlens.cli import jobs, queries
 from spendlens.cli.options import OPTIONS
 from spendlens.session import build_session
 from spendlens.sources.providers import ExportError
+from spendlens.storage.scratch import scratch_scope
 
 COMMANDS = jobs.COMMANDS | queries.COMMANDS
 
@@ -34,13 +35,15 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)
-    try:
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ExportError, FileExistsError, FileNotFoundError, ValueError) as error:
-        print(f"spendlens: {error}", file=sys.stderr)
-        return 1
-    if isinstance(result, DataFrame):
-        result.show(args.rows, truncate=60)
-    else:
-        print(result)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        try:
+            result = args.run(spark, args)
+        except (ExportError, FileExistsError, FileNotFoundError, ValueError) as error:
+            print(f"spendlens: {error}", file=sys.stderr)
+            return 1
+        if isinstance(result, DataFrame):
+            result.show(args.rows, truncate=60)
+        else:
+            print(result)
     return 0

@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.cli.options import LIMITS, PROVIDER, SERVICE, Command
+from spendlens.cli.options import FILES, LIMITS, PROVIDER, SERVICE, Command
 from spendlens.jobs import refresh
 from spendlens.jobs.anomalies import AnomalyTables, build_anomalies
+from spendlens.jobs.export_refresh import FileProvider
 from spendlens.jobs.loads import load_range
+from spendlens.jobs.shared_ledger import merge_load, merge_loads
 from spendlens.operators.anomalies import Limits
 from spendlens.schema import ID_FIELDS, INPUT_SCHEMAS
 from spendlens.sources.downloads import Fetcher, url_fetcher
@@ -35,10 +37,18 @@ def _fetcher(args: Namespace) -> Fetcher:
 def _provider(spark: SparkSession, args: Namespace) -> Provider:
     if bool(args.url) == bool(args.provider_table):
         raise ValueError("Give either --url or --provider-table")
+    options = (args.raw_dir, args.fallback_workbook, args.force)
+    if args.exports:
+        return FileProvider.for_ids(spark, _fetcher(args), args.exports, *options, **_ids(args))
+    if any(options):
+        raise ValueError("Give a folder as --exports to work with export files")
     if args.url:
         return ServiceProvider(spark, _fetcher(args), **_ids(args))
-    lines = spark.read.schema(INPUT_SCHEMAS["provider_lines"]).parquet(args.provider_table)
-    return TableProvider(lines, **_ids(args))
+    return TableProvider(_read(spark, args.provider_table, "provider_lines"), **_ids(args))
+
+
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def _ledger_and_provider(spark: SparkSession, args: Namespace) -> tuple[MonthlyLedger, Provider]:
@@ -83,6 +93,19 @@ def _load(spark: SparkSession, args: Namespace) -> str:
     return f"{lines.count()} lines in {args.folder}/ledgers"
 
 
+def _merge(spark: SparkSession, args: Namespace) -> str:
+    """Add loads of any dates and ids to a shared ledger."""
+    if not args.provider_table or bool(args.requests) == bool(args.start):
+        raise ValueError("Give --provider-table, and either --requests or --from")
+    ledger, invalid = MonthlyLedger(spark, args.ledger), 0
+    lines = _read(spark, args.provider_table, "provider_lines")
+    if args.requests:
+        invalid = merge_loads(ledger, _read(spark, args.requests, "load_requests"), lines).count()
+    else:
+        merge_load(ledger, lines, args.start, args.end, ledger.table.version() + 1, **_ids(args))
+    return f"{ledger.read().count()} lines in {args.ledger}, {invalid} invalid requests"
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the ledger from the provider's first month, or go on after a stop."""
     ledger, provider = MonthlyLedger(spark, args.ledger), _provider(spark, args)
@@ -128,6 +151,8 @@ def _stream(spark: SparkSession, args: Namespace) -> str:
     """Keep a table current from the files that appear in a folder."""
     input_name, start = STREAMS[args.job]
     settings = {"limits": _limits(args)} if args.job == "flags" else {}
+    if args.buckets and args.job not in ("files", "lines"):
+        settings["buckets"] = args.buckets
     query = start(watch(spark, args.source, input_name), args.folder, args.every, **settings)
     query.awaitTermination()
     return f"{args.folder} has caught up with {args.source}"
@@ -135,9 +160,8 @@ def _stream(spark: SparkSession, args: Namespace) -> str:
 
 COMMANDS = {
     "earliest": Command(_earliest, f"{PROVIDER} search-from to exact"),
-    "load": Command(
-        _load, f"folder into {SERVICE} from to search-from raw-dir fallback-workbook force"
-    ),
+    "load": Command(_load, f"folder into {SERVICE} from to search-from {FILES}"),
+    "merge": Command(_merge, "ledger provider-table requests from to org-id vendor-id type-id"),
     "backfill": Command(_backfill, f"ledger {PROVIDER} to search-from search-to"),
     "reload": Command(_reload, f"ledger {PROVIDER} from to adopt"),
     "refresh": Command(_refresh, f"ledger {PROVIDER} from to search-from adopt"),
@@ -145,5 +169,5 @@ COMMANDS = {
         _update, f"ledger yearly flags {PROVIDER} from to search-from adopt {LIMITS}"
     ),
     "anomalies": Command(_anomalies, f"ledger yearly flags {LIMITS}"),
-    "stream": Command(_stream, f"job source folder every {LIMITS}"),
+    "stream": Command(_stream, f"job source folder every buckets {LIMITS}"),
 }

@@ -37,7 +37,8 @@ OPTIONS = {
     "yearly": {"required": True, "help": "where the yearly totals are stored"},
     "flags": {"required": True, "help": "where the flags are stored"},
     "folder": {"required": True, "help": "where the job keeps its tables"},
-    "into": {"help": "a ledger in which the loaded lines also replace their months"},
+    "exports": {"help": "where to keep downloads and their log, so that a later run reuses them"},
+    "into": {"help": "a ledger in which the loaded lines also replace their days"},
     "adopt": {"help": "an existing Parquet ledger to start from, which is not copied or changed"},
     "fixes": {"help": "a Parquet table of bad_name and good_name, for the names that are shown"},
     "history": {"help": "where the yearly totals are stored, to show each flag's history"},
@@ -58,12 +59,14 @@ OPTIONS = {
     "raw-dir": {"help": "exports that are already there, named payments_LABEL.SUFFIX"},
     "fallback-workbook": {"help": "an XLSX file to load if the first month fails or is empty"},
     "force": {"action": "store_true", "help": "download months that are already there"},
+    "requests": {"help": "a Parquet table of load requests, in place of one range and its ids"},
     # What to flag
     **_LIMIT_OPTIONS,
     # Streams
     "job": {"required": True, "choices": STREAMS},
     "source": {"required": True, "help": "the folder in which new Parquet files appear"},
     "every": {"help": "keep running at an interval such as '5 minutes', rather than catch up once"},
+    "buckets": {"type": int, "help": "in how many buckets a new job keeps tables that it rewrites"},
     # Ready-made queries
     "query": {"required": True, "choices": sorted(catalog()), "metavar": "NAME"},
     "data": {"required": True, "help": "the folder that holds each input as NAME.parquet"},
@@ -91,5 +94,6 @@ OPTIONS = {
 
 LIMITS = " ".join(_LIMIT_OPTIONS)
 SERVICE = "url connections org-id vendor-id type-id"
-PROVIDER = f"{SERVICE} provider-table"
+FILES = "raw-dir fallback-workbook force"
+PROVIDER = f"{SERVICE} provider-table exports {FILES}"
 PAGING = "page page-size rows"

@@ -25,6 +25,8 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     explorer = Explorer(ledger, args.year, args.buyer, args.vendor, args.category)
     if args.show == "page":
         return explorer.page(args.page, args.page_size)
+    if args.show == "display":
+        return explorer.display(args.page, args.page_size, _fixes(spark, args))
     return explorer.facets(_fixes(spark, args)) if args.show == "facets" else explorer.years()
 
 
@@ -57,8 +59,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show how spend splits between buyers and categories."""
     ledger = read_ledger(spark, args.ledger)
     report = Report(ledger, args.mode, args.buyer, args.category, args.year)
-    if args.show == "options":
-        return report.options(_fixes(spark, args))
+    if args.show in ("display", "options"):
+        return getattr(report, args.show)(_fixes(spark, args))
     return getattr(report, args.show)()
 
 
@@ -79,7 +81,9 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | str:
 
 COMMANDS = {
     "explore": Command(
-        _explore, f"ledger year buyer vendor category fixes {PAGING}", shows="page facets years"
+        _explore,
+        f"ledger year buyer vendor category fixes {PAGING}",
+        shows="page display facets years",
     ),
     "drilldown": Command(
         _drilldown,
@@ -94,7 +98,7 @@ COMMANDS = {
     "report": Command(
         _report,
         "ledger mode buyer category year fixes rows",
-        shows="table yearly top_series chart options",
+        shows="table display yearly top_series chart options",
     ),
     "search": Command(_search, "ledger text rows"),
     "run": Command(_run, "query data out rows"),

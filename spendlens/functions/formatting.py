@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_amount
+from spendlens.schema import FIELDS, header_spellings
 
 
 def format_amount(amount: Column | str) -> Column:
@@ -17,6 +18,20 @@ def format_amount_text(text: Column | str) -> Column:
     return F.when(amount.isNotNull(), format_amount(amount)).otherwise(F.coalesce(text, F.lit("")))
 
 
+def format_extra(extra: Column | str) -> Column:
+    """A line's filled extra cells as ``header=value``, sorted and joined by semicolons.
+
+    A second column for one of the ledger's fields is not shown. Null gives empty text.
+    """
+    field_headers = [spelling for field in FIELDS for spelling in header_spellings(field)]
+
+    def as_text(cell: Column) -> Column:
+        header = F.trim(cell["header"])
+        return F.when(~header.isin(field_headers), F.concat(header, F.lit("="), cell["value"]))
+
+    return F.concat_ws("; ", F.sort_array(F.transform(extra, as_text)))
+
+
 def format_score(score: Column | str) -> Column:
     """Two decimals. A missing score is shown as zero."""
     return _decimals(F.coalesce(score, F.lit(0.0)), 2)

@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.anomalies import (
@@ -56,14 +56,19 @@ def build_anomalies(
         recent = yearly_totals(lines.where(F.col("paid_on") >= date(from_year, 1, 1)))
         earlier = yearly_table.read().where(F.col("year") < from_year)
         totals = earlier.unionByName(recent.select(*YEARLY_COLUMNS))
-    yearly_table.overwrite(totals, ledger=stamp)
+    yearly_rows = _replace_rows(yearly_table, totals, ledger=stamp)
 
     yearly = yearly_table.read()
-    flag_table.overwrite(flagged_years(yearly, limits).select(*FLAG_COLUMNS))
-    flags = flag_table.read()
-    built = AnomalyTables(yearly, flags, yearly.count(), flags.count())
-    log.info("Stored %d yearly totals and %d flags", built.yearly_rows, built.flag_rows)
-    return built
+    flag_rows = _replace_rows(flag_table, flagged_years(yearly, limits).select(*FLAG_COLUMNS))
+    log.info("Stored %d yearly totals and %d flags", yearly_rows, flag_rows)
+    return AnomalyTables(yearly, flag_table.read(), yearly_rows, flag_rows)
+
+
+def _replace_rows(table: Table, rows: DataFrame, **notes) -> int:
+    """Overwrite a table, and count the rows as they are written."""
+    written = Observation()
+    table.overwrite(rows.observe(written, F.expr("count(*) AS rows")), **notes)
+    return written.get["rows"]
 
 
 def totals_are_current(ledger: MonthlyLedger, yearly_path: str) -> bool:

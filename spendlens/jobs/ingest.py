@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendlens.operators.windows import invalid_requests, split_into_months
+from spendlens.schema import FIELDS
 from spendlens.sources.delimited import malformed_records
 from spendlens.sources.exports import KINDS, of_kinds, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.storage.scratch import measured, spread
+from spendlens.storage.ledger import MonthlyLedger
+from spendlens.storage.lookup import without_keys
+from spendlens.storage.scratch import materialize, measured, scratch_scope, spread
 from spendlens.storage.table import Table
 
 
@@ -23,28 +26,27 @@ def store_downloads(responses: DataFrame, files_path: str, log_path: str) -> Dat
 
     The files are rows of a table shaped like ``raw_files``, because millions of small objects are
     slow to list and a member's name is not safe to use as a path. Where responses share a name,
-    the last one wins.
+    the last one wins. Each archive is opened once, and the bodies that win are not shuffled.
     """
     spark = responses.sparkSession
     log = Table(spark, log_path)
-    log.overwrite(
-        land_responses(spread(responses)).selectExpr(
-            "* EXCEPT (content)",
-            "bigint(length(content)) AS byte_count",
-            "sha2(content, 256) AS sha256",
+    with scratch_scope(spark):
+        attempts = materialize(land_responses(spread(responses)))
+        log.overwrite(
+            attempts.selectExpr(
+                "* EXCEPT (content)",
+                "bigint(length(content)) AS byte_count",
+                "sha2(content, 256) AS sha256",
+            )
         )
-    )
-    logged = log.read()
-    winners = last_response_ids(logged.where("status = 'landed'"), ["load_id", "file_name"])
-    winning = responses.join(measured(winners.select("response_id")), "response_id", "left_semi")
-    Table(spark, files_path).overwrite(
-        land_responses(winning)
-        .selectExpr(
+        landed = attempts.where("status = 'landed'")
+        winners = last_response_ids(landed, ["load_id", "file_name"])
+        losers = measured(landed.select("response_id").join(winners, "response_id", "left_anti"))
+        stored = without_keys(landed, losers).selectExpr(
             "response_id AS file_id", "load_id", "file_name", "fetched_at AS modified_at", "content"
         )
-        .sortWithinPartitions("load_id")
-    )
-    return logged
+        Table(spark, files_path).overwrite(stored.sortWithinPartitions("load_id"))
+    return log.read()
 
 
 def convert_files(files: DataFrame, chunks_path: str, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -58,6 +60,14 @@ def convert_files(files: DataFrame, chunks_path: str, kinds: Sequence[str] = KIN
     return chunks.read()
 
 
+def combine_files(files: DataFrame, ledger: MonthlyLedger) -> None:
+    """Replace a ledger by the lines of all ``ok`` files, filed under the month of their payment.
+
+    Extra columns are kept as pairs of header and value, so that any header can be stored.
+    """
+    ledger.overwrite(read_exports(spread(files)).where("status = 'ok'").select(*FIELDS, "extra"))
+
+
 def quarantine_records(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Store the malformed records of the delimited files, and return them as stored."""
     quarantine = Table(files.sparkSession, quarantine_path)

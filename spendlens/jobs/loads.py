@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_range, chunk_of, window_bounds
-from spendlens.jobs.ingest import convert_files
-from spendlens.operators.joins import join_lookup
 from spendlens.operators.windows import WINDOW_KEY, plan_downloads
 from spendlens.schema import FIELDS, ID_FIELDS
 from spendlens.sources.downloads import Fetcher
-from spendlens.sources.exports import USABLE, file_verdicts, read_folder
+from spendlens.sources.exports import USABLE, read_exports, read_folder
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
 from spendlens.sources.providers import ExportError
 from spendlens.storage.ledger import MonthlyLedger
-from spendlens.storage.scratch import materialize, spread
+from spendlens.storage.lookup import with_keys, without_keys
+from spendlens.storage.scratch import materialize, measured, scratch_scope, spread
 from spendlens.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,7 +31,10 @@ log = logging.getLogger(__name__)
 FALLBACK_NAME = "export.xlsx"
 FALLBACK_LABEL = "fallback"
 
-_FILE = [*WINDOW_KEY, "file_name", "content"]
+# A chunk is known by its window, and by the raw file or download that it was read from.
+_CHUNK = [*WINDOW_KEY, "origin"]
+_FILE = [*_CHUNK, "file_name", "content"]
+_FAILURES_SHOWN = 5
 
 
 class LoadRun(NamedTuple):
@@ -48,34 +50,82 @@ def run_loads(
     """Run every request, reusing its raw files and fetching the windows that have none.
 
     A load is published only if all its windows could be read. Running again in the same folder
-    fetches only what has not landed yet, and replaces a load's lines rather than adding to them.
+    fetches only what has not landed yet, reads only files that have no chunk yet, and replaces a
+    load's lines rather than adding to them. A fallback workbook is only opened if it is needed.
     Downloads are split by year into ``waves``, so that a stop loses at most the wave under way.
     """
     spark = requests.sparkSession
+    chunks = Table(spark, f"{folder}/chunks", partition_by="run_no")
     ledgers = Table(spark, f"{folder}/ledgers", partition_by="run_no")
     run_log = Table(spark, f"{folder}/run_log")
     run_no = run_log.version() + 1
 
-    plan = materialize(plan_downloads(requests, raw_files))
-    downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no, waves)
-    files = _local_files(plan, raw_files).union(downloads.where("status = 'landed'").select(*_FILE))
-    chunks = convert_files(files, f"{folder}/chunks")
+    with scratch_scope(spark):
+        plan = materialize(plan_downloads(requests, raw_files))
+        downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no, waves)
+        downloads = downloads.withColumn("origin", F.expr("'download ' || attempt"))
+        landed = spread(downloads.where("status = 'landed'").select(*_FILE))
+        read = _store_chunks(chunks, _raw_files_of(plan, raw_files).union(landed), run_no)
+        lost = downloads.where("status != 'landed'").selectExpr(*_CHUNK, "status", "0L")
+        windows = materialize(_judge_windows(plan, read.union(lost)))
 
-    verdicts = file_verdicts(chunks, WINDOW_KEY).select(*WINDOW_KEY, "status", "line_count")
-    lost = downloads.where("status != 'landed'").selectExpr(*WINDOW_KEY, "status", "0L")
-    outcomes = materialize(_outcomes(requests, plan, verdicts.union(lost)))
-
-    loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
-    sizes = verdicts.groupBy("load_id").agg(F.expr("sum(line_count) AS line_count"))
-    lines = (
-        join_lookup(chunks.where("status = 'ok'"), loaded, ["load_id"], sizes)
-        .where(f"used_fallback = (window_label = '{FALLBACK_LABEL}')")
-        .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
-    )
-    ledgers.merge(lines, loaded.select("load_id"))
-    run_log.append(outcomes.withColumn("run_no", F.lit(run_no)))
+        workbooks = _store_chunks(chunks, _needed_workbooks(windows, raw_files), run_no)
+        outcomes = materialize(_outcomes(requests, windows, workbooks))
+        loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
+        lines = _lines_of(loaded, read.union(workbooks), chunks, run_no)
+        ledgers.merge(lines, loaded.select("load_id"))
+        run_log.append(outcomes.withColumn("run_no", F.lit(run_no)))
     log.info("Run %d has published its ledgers and outcomes in %s", run_no, folder)
-    return LoadRun(ledgers.read().drop("run_no"), outcomes)
+    outcomes = run_log.read().where(F.col("run_no") == run_no)
+    return LoadRun(ledgers.read().drop("run_no"), outcomes.drop("run_no"))
+
+
+def single_load(
+    spark: SparkSession,
+    raw_dir: str,
+    fallback_workbook: str | None = None,
+    force_download: bool = False,
+    **ids: int | None,
+) -> tuple[DataFrame, DataFrame]:
+    """One request without dates, and its raw files, as ``run_loads`` takes them.
+
+    ``raw_dir`` holds files that are already there for these ids, named ``payments_LABEL.SUFFIX``.
+    The load is identified by its ids, so downloads for one buyer are never reused for another.
+    """
+    identity = repr([ids.get(name) for name in ID_FIELDS]).encode()
+    load_id = int.from_bytes(hashlib.sha256(identity).digest()[:7])
+    values = {"load_id": load_id, "force_download": force_download}
+    request = single_row(spark, "load_requests", **values, **ids)
+    raw_files = read_folder(spark, raw_dir, load_id)
+    if fallback_workbook:
+        fallback = read_folder(spark, fallback_workbook, load_id)
+        renamed = {"file_name": F.lit(FALLBACK_NAME), "file_id": F.bitwise_not("file_id")}
+        raw_files = raw_files.where(F.col("file_name") != FALLBACK_NAME)
+        raw_files = raw_files.union(fallback.withColumns(renamed))
+    return request, raw_files
+
+
+def run_range(
+    requests: DataFrame, raw_files: DataFrame, fetch: Fetcher, folder: str, start: date, end: date
+) -> DataFrame:
+    """Run all requests over one range, and return their lines together.
+
+    If any of them fails, or none has a line, this raises ``ExportError``. The message names the
+    first failures, and the folder's ``run_log`` has them all.
+    """
+    unset = {name: F.lit(None).cast("bigint") for name in ID_FIELDS if name not in requests.columns}
+    dates = {"date_from": F.lit(str(start)), "date_to": F.lit(str(end))}
+    waves = end.year - start.year + 1
+    run = run_loads(requests.withColumns(unset | dates), raw_files, fetch, folder, waves)
+    endings = dict(run.outcomes.groupBy("status").count().collect())
+    if "failed" in endings:
+        first = run.outcomes.where("status = 'failed'").orderBy("load_id").take(_FAILURES_SHOWN)
+        reasons = (f"{row.failed_label} of load {row.load_id} is {row.reason}" for row in first)
+        raise ExportError(f"{endings['failed']} failed, see {folder}/run_log: {'; '.join(reasons)}")
+    if "loaded" not in endings:
+        raise ExportError(f"There are no lines from {start} to {end}")
+    loaded = run.outcomes.where("status = 'loaded'").select("load_id")
+    return with_keys(run.ledgers, loaded).drop("load_id")
 
 
 def load_range(
@@ -90,61 +140,84 @@ def load_range(
     into: MonthlyLedger | None = None,
     **ids: int | None,
 ) -> DataFrame:
-    """Run one load and return its lines, or raise ``ExportError`` if it publishes none.
+    """Run a ``single_load`` and return its lines, or raise ``ExportError`` if it publishes none.
 
-    ``raw_dir`` holds files that are already there for these ids, named ``payments_LABEL.SUFFIX``.
-    The load is identified by its ids, so downloads for one buyer are never reused for another.
-    With ``into``, the lines also replace their months in that ledger, so that loads add up.
+    With ``into``, the lines also replace those days in that ledger, so that loads add up. An export
+    does not tell on which of its days a line was booked. So if the range covers only a part of a
+    stored chunk, the rest of that chunk's days are loaded too.
     """
     start, end = as_range(date_from, date_to)
-    identity = repr([ids.get(name) for name in ID_FIELDS]).encode()
-    load_id = int.from_bytes(hashlib.sha256(identity).digest()[:7])
-    request = single_row(
-        spark,
-        "load_requests",
-        load_id=load_id,
-        date_from=start,
-        date_to=end,
-        force_download=force_download,
-        **ids,
-    )
-    raw_files = read_folder(spark, raw_dir or f"{folder}/raw", load_id)
-    if fallback_workbook:
-        fallback = read_folder(spark, fallback_workbook, load_id)
-        raw_files = raw_files.where(F.col("file_name") != FALLBACK_NAME).union(
-            fallback.withColumn("file_name", F.lit(FALLBACK_NAME))
-        )
-    run = run_loads(request, raw_files, fetch, folder, waves=end.year - start.year + 1)
-    outcome = run.outcomes.first()
-    if outcome.status == "failed":
-        raise ExportError(f"The export of {outcome.failed_label} is unusable: {outcome.reason}")
-    if outcome.status == "no_data":
-        raise ExportError(f"There are no lines from {start} to {end}")
-    lines = run.ledgers.where(F.col("load_id") == load_id).drop("load_id")
     if into is not None:
-        into.replace_months(_as_chunks(lines, start, end), start, end, ids)
+        start, end = into.whole_chunks(start, end)
+    load = single_load(spark, raw_dir or f"{folder}/raw", fallback_workbook, force_download, **ids)
+    lines = run_range(*load, fetch, folder, start, end)
+    if into is not None:
+        # A fallback workbook may reach into days that other loads have stored.
+        is_own = (F.col("window_label") != FALLBACK_LABEL) | F.col("paid_on").between(start, end)
+        own = lines.where(F.coalesce(is_own, F.lit(True)))
+        into.replace_days(as_chunks(own, start, end), start, end, ids)
     return lines
 
 
-def _as_chunks(lines: DataFrame, start: date, end: date) -> DataFrame:
-    """Give a load's lines their window as ``chunk_from`` and ``chunk_to``.
+def as_chunks(lines: DataFrame, start: date, end: date) -> DataFrame:
+    """Give the lines of a range their window as ``chunk_from`` and ``chunk_to``.
+
+    A fallback workbook has no windows. Its lines go by their own dates, or to the first window if
+    they have none within the range.
+    """
+    paid_on = F.when(F.col("paid_on").between(start, end), F.col("paid_on"))
+    day = F.coalesce(window_bounds("window_label")[0], paid_on, F.lit(start))
+    return lines.select(*FIELDS, *chunk_of(day, start, end), "extra")
+
+
+def _raw_files_of(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """The files that windows name by ``file_id``. If they are bucketed by it, no body is moved."""
+    wanted = measured(windows.select("file_id", "window_label").dropna())
+    origin = F.concat_ws(" ", "file_id", "file_name", F.unix_micros("modified_at"))
+    return spread(raw_files).join(wanted, "file_id").withColumn("origin", origin).select(*_FILE)
+
+
+def _needed_workbooks(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
+    workbooks = raw_files.where(F.col("file_name") == FALLBACK_NAME).select("load_id", "file_id")
+    needed = workbooks.join(windows.where("wants_fallback"), "load_id", "left_semi")
+    return _raw_files_of(needed.withColumn("window_label", F.lit(FALLBACK_LABEL)), raw_files)
 
-    A fallback workbook has no windows and may reach into months that the load must not replace. So
-    its lines go by their own dates, those outside the range stay out, and undated ones come first.
+
+def _store_chunks(chunks: Table, files: DataFrame, run_no: int) -> DataFrame:
+    """Read the files that have no chunk yet, and return each file's ``status`` and ``line_count``.
+
+    A window's new chunk replaces its old one. The chunks of other windows stay.
     """
-    day = F.coalesce(window_bounds("window_label")[0], "paid_on", F.lit(start))
-    return lines.where(day.between(start, end)).select(*FIELDS, *chunk_of(day, start, end))
 
+    def read(new_files: DataFrame) -> DataFrame:
+        return read_exports(new_files).withColumn("run_no", F.lit(run_no))
+
+    def verdicts() -> DataFrame:
+        return chunks.read().groupBy(*_CHUNK, "status").agg(F.expr("count(line_no) AS line_count"))
 
-def _local_files(plan: DataFrame, raw_files: DataFrame) -> DataFrame:
-    """The raw files that the plan reuses, and the fallback workbooks of its loads."""
-    names = F.array("file_name", F.lit(FALLBACK_NAME))
-    wanted = plan.select("load_id", F.explode(names).alias("file_name"))
-    label = rf"nvl(regexp_substr(file_name, r'\d+_\d+'), '{FALLBACK_LABEL}')"
+    if not chunks.exists():
+        chunks.overwrite(read(files))
+        return verdicts()
+    stored = chunks.read().where("nvl(line_no, 1) = 1").selectExpr(*WINDOW_KEY, "origin AS stored")
+    wanted = materialize(files.select(*_CHUNK).join(stored, WINDOW_KEY, "left"))
+    finished, outdated = (wanted.where(f"origin {test} stored") for test in ("=", "!="))
+    new = read(without_keys(files, finished.select(*WINDOW_KEY)))
+    if outdated.isEmpty():
+        chunks.append(new)
+    else:
+        chunks.merge(new, outdated.select(*WINDOW_KEY))
+    return verdicts().join(wanted, _CHUNK, "left_semi")
+
+
+def _lines_of(loaded: DataFrame, verdicts: DataFrame, chunks: Table, run_no: int) -> DataFrame:
+    """The lines of the chunks that the loads use, ordered so that one load's are read cheaply."""
+    is_workbook = F.col("window_label") == FALLBACK_LABEL
+    used = verdicts.join(loaded, "load_id").where(F.col("used_fallback") == is_workbook)
     return (
-        raw_files.join(wanted, wanted.columns, "left_semi")
-        .withColumn("window_label", F.expr(label))
-        .select(*_FILE)
+        with_keys(chunks.read().where("status = 'ok'"), measured(used.select(*WINDOW_KEY)))
+        .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
+        .hint("rebalance", "load_id")
+        .sortWithinPartitions("run_no", "load_id")
     )
 
 
@@ -181,9 +254,9 @@ def _download(
     return fresh.unionByName(stored.join(finished, finished.columns, "left_semi"))
 
 
-def _outcomes(requests: DataFrame, plan: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """How each load ends, given the ``status`` and ``line_count`` of each answered window."""
-    windows = (
+def _judge_windows(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Sum up each load's windows, given the ``status`` and ``line_count`` of those answered."""
+    return (
         plan.join(verdicts, WINDOW_KEY, "left")
         .fillna("failed", ["status"])
         .groupBy("load_id")
@@ -195,7 +268,11 @@ def _outcomes(requests: DataFrame, plan: DataFrame, verdicts: DataFrame) -> Data
             F.expr("sum(line_count) AS lines"),
         )
     )
-    workbooks = verdicts.where(F.col("window_label") == FALLBACK_LABEL).selectExpr(
+
+
+def _outcomes(requests: DataFrame, windows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """How each load ends, given its judged windows and the verdict on its fallback workbook."""
+    workbooks = workbooks.selectExpr(
         "load_id",
         f"if(status IN {USABLE}, NULL, struct(window_label, status)) AS workbook_stop",
         "line_count AS workbook_lines",

@@ -1,43 +1,57 @@
 """Find where many requests' data begins, for a provider that can only be asked for exports."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.windows import WINDOW_KEY, plan_downloads
+from spendlens.operators.windows import WINDOW_KEY, check_requests, plan_downloads
 from spendlens.sources.downloads import Fetcher
-from spendlens.sources.exports import probe_files
+from spendlens.sources.exports import read_exports
 from spendlens.sources.landing import land_responses
-from spendlens.storage.scratch import materialize, spread
+from spendlens.storage.scratch import materialize, measured, scratch_scope, spread
 
 
 def probe_first_windows(requests: DataFrame, raw_files: DataFrame, fetch: Fetcher) -> DataFrame:
-    """The first window of each request whose export has data, judged by the files themselves.
+    """The first window of each request whose export has lines, judged by the files themselves.
 
     The ``status`` is ``found``, ``no_data``, ``invalid_range`` or, if an earlier window could not
-    be fetched and so might have had data, ``failed``. The window is then that one.
+    be fetched or read and so might have had lines, ``failed``. The window is then that one.
+
+    All requests try their first month, and those that find it empty try the next two, then four,
+    and so on. No request fetches twice as many months as it had to.
     """
-    plan = materialize(plan_downloads(requests, raw_files))
+    with scratch_scope(requests.sparkSession) as keep:
+        month_no = F.expr("row_number() OVER (PARTITION BY load_id ORDER BY start_date)")
+        waiting = materialize(plan_downloads(requests, raw_files).withColumn("month_no", month_no))
+        settled = []
+        for wave in count(1):
+            is_due = F.col("month_no") < 2**wave
+            settled.append(materialize(_first_filled(waiting.where(is_due), raw_files, fetch)))
+            waiting = materialize(waiting.where(~is_due).join(settled[-1], "load_id", "left_anti"))
+            if waiting.isEmpty():
+                break
+        status = """CASE
+            WHEN problem IS NOT NULL THEN 'invalid_range'
+            WHEN first IS NULL THEN 'no_data'
+            WHEN first.status = 'ok' THEN 'found'
+            ELSE 'failed'
+        END AS status"""
+        firsts = reduce(lambda earlier, later: earlier.union(later), settled)
+        ended = check_requests(requests).join(firsts, "load_id", "left")
+        return keep(ended.selectExpr("load_id", status, "first.window_label", "first.start_date"))
+
+
+def _first_filled(windows: DataFrame, raw_files: DataFrame, fetch: Fetcher) -> DataFrame:
+    """For each load that has one, the ``first`` of the windows that is not known to be empty."""
     file = [*WINDOW_KEY, "file_name", "content"]
-    cached = spread(raw_files).join(plan.select("file_id", "window_label"), "file_id")
-    fetched = land_responses(spread(fetch(plan.where("action = 'download'"))))
-    probed = probe_files(cached.select(*file).union(fetched.select(*file))).selectExpr(
-        *WINDOW_KEY, "if(file_name IS NULL, NULL, has_data) AS has_data"
-    )
-    decisive = "struct(start_date, window_label, has_data)"
-    firsts = (
-        plan.join(probed, WINDOW_KEY, "left")
+    cached = raw_files.join(measured(windows.select("file_id", "window_label")), "file_id")
+    fetched = land_responses(fetch(windows.where("action = 'download'"))).where("status = 'landed'")
+    read = read_exports(spread(cached.select(*file).union(fetched.select(*file))))
+    return (
+        windows.join(read.select(*WINDOW_KEY, "status").distinct(), WINDOW_KEY, "left")
+        .where("NOT status <=> 'empty'")
         .groupBy("load_id")
-        .agg(
-            F.expr("count(*) AS window_count"),
-            F.expr(f"min({decisive}) FILTER (WHERE has_data IS NOT FALSE) AS first"),
-        )
-    )
-    status = """CASE
-        WHEN window_count IS NULL THEN 'invalid_range'
-        WHEN first IS NULL THEN 'no_data'
-        WHEN first.has_data THEN 'found'
-        ELSE 'failed'
-    END"""
-    return requests.join(firsts, "load_id", "left").selectExpr(
-        "load_id", f"{status} AS status", "first.window_label", "first.start_date"
+        .agg(F.expr("min(struct(start_date, window_label, status)) AS first"))
     )

@@ -20,13 +20,13 @@ MIN_HISTORY = 4
 RECENCY = 0.7
 # Series are classed as steadier than each of these past errors, or than none.
 STEADINESS_STEPS = (0.05, 0.1, 0.2, 0.4)
+# The symmetric error that the widest interval stands for. An error of 1 would make it infinite.
+WIDEST_ERROR = 0.99
 
 # Quantiles come from a histogram with this many steps per unit, which no partitioning can change.
 _RESOLUTION = 1000
-# A class with fewer errors than this borrows the interval of all series.
-_MIN_CLASS_SIZE = 30
-# An error of 1 would make an interval infinite.
-_WIDEST_ERROR = 0.99
+# Each class's errors are mixed with this many from all series, so a small class leans on those.
+_PRIOR_ERRORS = 30
 
 
 def _error(first: str, second: str) -> str:
@@ -62,20 +62,21 @@ def _histograms(values: DataFrame) -> dict[int, list[tuple[float, int]]]:
     return histograms
 
 
-def _quantile(histogram: list[tuple[float, int]], share: float, default: float) -> float:
+def _quantile(histogram: list[tuple[float, float]], share: float, default: float) -> float:
     steps = sorted(histogram)
     needed = share * sum(count for _, count in steps)
     seen = accumulate(count for _, count in steps)
-    value = next((value for (value, _), total in zip(steps, seen) if total >= needed), default)
-    return max(-_WIDEST_ERROR, min(value, _WIDEST_ERROR))
+    return next((value for (value, _), total in zip(steps, seen) if total >= needed), default)
 
 
-def _factor(error: float) -> float:
-    """The ratio between two totals that have this symmetric error."""
+def _factor(error: float, widest: float) -> float:
+    """The ratio between two totals that have this symmetric error, or at most the widest."""
+    error = max(-widest, min(error, widest))
     return (1 + error) / (1 - error)
 
 
-def _typical_growth(histories: DataFrame) -> float:
+def _typical_move(histories: DataFrame) -> float:
+    """The median change from one year to the next, as a signed symmetric error."""
     moves = (
         histories.selectExpr(
             "inline(arrays_zip(history, slice(history, 2, size(history)))) AS (old, new)"
@@ -83,11 +84,11 @@ def _typical_growth(histories: DataFrame) -> float:
         .where("new.year = old.year + 1 AND old.total > 0 AND new.total > 0")
         .selectExpr("0 AS class", "(new.total - old.total) / (new.total + old.total) AS value")
     )
-    return _factor(_quantile(_histograms(moves)[0], 0.5, default=0))
+    return _quantile(_histograms(moves)[0], 0.5, default=0)
 
 
-def _interval_factors(histories: DataFrame, growth: float, coverage: float) -> list[float]:
-    """By steadiness, the factor around a forecast that held ``coverage`` of the last totals."""
+def _interval_errors(histories: DataFrame, growth: float, coverage: float) -> list[float]:
+    """By steadiness, the error within which ``coverage`` of the last totals were forecast."""
     rehearsal = histories.selectExpr(
         "slice(history, 1, size(history) - 1) AS history",
         "element_at(history, -1).year AS target_year",
@@ -99,19 +100,23 @@ def _interval_factors(histories: DataFrame, growth: float, coverage: float) -> l
         )
     )
     pooled = [step for histogram in errors.values() for step in histogram]
-    factors = []
-    for steadiness in range(len(STEADINESS_STEPS) + 1):
-        own = errors[steadiness]
-        enough = sum(count for _, count in own) >= _MIN_CLASS_SIZE
-        factors.append(_factor(_quantile(own if enough else pooled, coverage, _WIDEST_ERROR)))
-    return factors
+    total = sum(count for _, count in pooled)
+    prior = [(error, count * _PRIOR_ERRORS / total) for error, count in pooled]
+    classes = range(len(STEADINESS_STEPS) + 1)
+    return [_quantile(errors[steadiness] + prior, coverage, default=1) for steadiness in classes]
 
 
-def forecast_series(yearly: DataFrame, year: int, coverage: float = 0.8) -> DataFrame:
+def forecast_series(
+    yearly: DataFrame, year: int, coverage: float = 0.8, widest_error: float = WIDEST_ERROR
+) -> DataFrame:
     """Forecast ``year`` for each established series from earlier years only.
 
     ``actual_real`` is that year's real total, for comparison, and null if the series has none.
+    Totals that change sign have an error of 1, which no finite interval covers. ``widest_error``
+    is where intervals stop growing; the default is a factor of 199 either way.
     """
+    if not 0 <= widest_error < 1:
+        raise ValueError("widest_error must be at least 0 and below 1")
     past = f"if(year < {year}, struct(year, actual_real AS total), NULL)"
     histories = materialize(
         yearly.where(f"year <= {year} AND actual_real IS NOT NULL")
@@ -122,8 +127,9 @@ def forecast_series(yearly: DataFrame, year: int, coverage: float = 0.8) -> Data
         )
         .where(f"size(history) >= {MIN_HISTORY}")
     )
-    growth = _typical_growth(histories)
-    factors = _interval_factors(histories, growth, coverage)
+    growth = _factor(_typical_move(histories), widest_error)
+    errors = _interval_errors(histories, growth, coverage)
+    factors = [_factor(error, widest_error) for error in errors]
     return (
         _with_forecast(histories.withColumn("target_year", F.lit(year)), growth)
         .withColumn("factor", F.get(F.lit(factors), "steadiness"))

@@ -9,9 +9,9 @@ counts and sums only, so it is fitted with one aggregation of the ledger.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import join_lookup
 from spendlens.operators.ranking import number_rows
 from spendlens.schema import FIELDS, NAME_FIELDS
+from spendlens.storage.lookup import count_keys, join_lookup
 from spendlens.storage.scratch import materialize, measured
 
 MIN_SCORE = 4.0
@@ -123,8 +123,8 @@ def _with_priors(series: DataFrame) -> DataFrame:
     vendors = series.groupBy(*offer).agg(
         F.expr("count(*) AS buyers"), F.expr("sum(mean) AS buyer_means")
     )
-    return (
-        series.join(measured(vendors), offer)
-        .join(measured(categories), "category_key")
-        .selectExpr("*", "(buyer_means - mean + category_mean) / buyers AS prior_mean")
-    )
+    with_priors = series
+    for priors, key in ((vendors, offer), (categories, ["category_key"])):
+        with_priors = join_lookup(with_priors, measured(priors), key, count_keys(series, key))
+    prior_mean = F.expr("(buyer_means - mean + category_mean) / buyers")
+    return with_priors.withColumn("prior_mean", prior_mean)

@@ -1,25 +1,24 @@
-"""Group buyers by what they buy, with k-means on the share of their lines in each category."""
+"""Group buyers by what they buy, with k-means on the share of their lines in each category.
 
-import math
+Profiles and centres are both tables with a row per category, so there may be any number of
+categories and buyers. Buyers with equal profiles are one weighted point, and so share a group.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spendlens.operators.ranking import number_rows
 from spendlens.operators.reports import label_category
-from spendlens.storage.scratch import materialize, measured
+from spendlens.storage.lookup import join_lookup
+from spendlens.storage.scratch import materialize, measured, scratch_scope
 
 GROUP_COUNT = 6
 MIN_LINES = 50
 
-# K-means sends its centres to every task, so their length is bounded. Any categories beyond this
-# many share dimensions while clustering; the reported distances always keep them apart.
-_MAX_DIMENSIONS = 65_536
-_PROFILES_PER_TASK = 100_000
-_SEEDS = range(10)
+# The groups are final once no more than this share of the buyers is nearer to another's mean.
+MAX_MISPLACED = 0.02
+
+# A mean is only nearer if it is by more than rounding, so that no point moves back and forth.
+_ROUNDING = 1e-13
 
 
 def peer_groups(
@@ -27,73 +26,113 @@ def peer_groups(
 ) -> DataFrame:
     """Each sizeable buyer's ``group_no``, and its squared ``distance`` from the group's mean.
 
-    Groups are numbered in the order of their first buyer's name.
+    There are ``group_count`` groups, or one per distinct profile if those are fewer. They are
+    numbered in the order of their first buyer's name.
     """
-    shares = _category_shares(ledger, min_lines)
-    members = materialize(_cluster(shares, group_count))
-    groups = (
-        members.groupBy("cluster")
-        .agg(F.expr("count(*) AS members"), F.expr("min(buyer) AS first_buyer"))
-        .selectExpr("cluster", "members", "row_number() OVER (ORDER BY first_buyer) AS group_no")
-    )
-    # There is one row per group, so these two broadcasts are bounded by group_count.
-    grouped = shares.join(members, "buyer").join(F.broadcast(groups), "cluster")
-    means = materialize(
-        grouped.groupBy("group_no", "category").agg(F.expr("sum(share) / max(members) AS mean"))
-    )
-    lengths = means.groupBy("group_no").agg(F.expr("sum(mean * mean) AS squared_length"))
-    # A category that a buyer lacks adds the mean's own square, which the length already holds.
-    distance = "greatest(max(squared_length) + sum(share * (share - 2 * mean)), 0) AS distance"
-    return (
-        grouped.join(means, ["group_no", "category"])
-        .join(F.broadcast(lengths), "group_no")
-        .groupBy("buyer", "line_count", "group_no")
-        .agg(F.expr(distance))
-    )
+    with scratch_scope(ledger.sparkSession) as keep:
+        shares = _category_shares(ledger, min_lines)
+        digests = (f"bit_xor(xxhash64({seed}, category, share))" for seed in (1, 2))
+        buyers = materialize(
+            shares.groupBy("buyer", "line_count").agg(
+                F.expr(f"format_string('%016x%016x', {', '.join(digests)}) AS profile")
+            )
+        )
+        points = materialize(
+            buyers.groupBy("profile").agg(
+                F.expr("count(*) AS weight"), F.expr("min(buyer) AS buyer")
+            )
+        )
+        entries = join_lookup(shares, points, ["buyer"]).select("profile", "category", "share")
+        placed = _cluster(points, materialize(entries), group_count)
+
+        # There is one row per group, so this window and broadcast are bounded by group_count.
+        numbers = (
+            placed.groupBy("cluster")
+            .agg(F.min("buyer").alias("first_buyer"))
+            .selectExpr("cluster", "row_number() OVER (ORDER BY first_buyer) AS group_no")
+        )
+        return keep(
+            join_lookup(buyers, placed.drop("buyer"), ["profile"])
+            .join(F.broadcast(numbers), "cluster")
+            .select("buyer", "line_count", "group_no", "distance")
+        )
 
 
 def _category_shares(ledger: DataFrame, min_lines: int) -> DataFrame:
     lines = label_category(ledger.where("buyer IS NOT NULL"))
     counts = materialize(lines.groupBy("buyer", "category").agg(F.expr("count(*) AS lines")))
     sizes = counts.groupBy("buyer").agg(F.expr("sum(lines) AS line_count"))
+    sizeable = join_lookup(counts, measured(sizes.where(f"line_count >= {min_lines}")), ["buyer"])
     return materialize(
-        counts.join(measured(sizes.where(f"line_count >= {min_lines}")), "buyer").selectExpr(
-            "buyer", "line_count", "category", "lines / line_count AS share"
+        sizeable.selectExpr("buyer", "line_count", "category", "lines / line_count AS share")
+    )
+
+
+def _starting_profiles(points: DataFrame, group_count: int) -> list[str]:
+    """Profiles are named by a hash, so the first ones are a random choice that never changes."""
+    return [row.profile for row in points.orderBy("profile").take(group_count)]
+
+
+def _cluster(points: DataFrame, entries: DataFrame, group_count: int) -> DataFrame:
+    """Each point's ``cluster`` and ``distance``. Every pass lowers their sum, so the passes end."""
+    starts = _starting_profiles(points, group_count)
+    clusters = range(max(len(starts), 1))
+    start_no = F.array_position(F.lit(starts).cast("array<string>"), F.col("profile"))
+    placed = points.withColumn("cluster", start_no.cast("int") - 1)
+    while True:
+        scored = materialize(_measure(placed, entries, clusters))
+        moves = scored.groupBy("cluster", "nearest").agg(F.sum("weight").alias("weight")).collect()
+        misplaced = sum(move.weight for move in moves if move.cluster != move.nearest)
+        all_placed = all(move.cluster >= 0 for move in moves)
+        if all_placed and misplaced <= MAX_MISPLACED * sum(move.weight for move in moves):
+            return scored
+        placed = scored.withColumn("cluster", F.col("nearest"))
+        for empty in sorted(set(clusters) - {move.nearest for move in moves}):
+            placed = _refill(placed, empty)
+
+
+def _measure(placed: DataFrame, entries: DataFrame, clusters: range) -> DataFrame:
+    """Add each point's ``distance`` from its cluster's mean, and the ``nearest`` cluster."""
+    sizes = dict(placed.groupBy("cluster").agg(F.sum("weight")).collect())
+    point = ["profile", "weight", "buyer", "cluster"]
+    rows = join_lookup(entries, placed.select(*point), ["profile"])
+    mean = "sum(if(cluster = {}, share * weight, 0)) / {}"
+    each_mean = (mean.format(cluster, sizes.get(cluster, "NULL")) for cluster in clusters)
+    means = materialize(
+        rows.groupBy("category").agg(
+            F.expr(f"array({', '.join(each_mean)}) AS means"), F.expr("count(*) AS line_count")
+        )
+    )
+    lengths = means.agg(F.array(*(F.expr(f"sum(pow(means[{n}], 2))") for n in clusters))).scalar()
+
+    # A category that a buyer lacks adds the mean's own square, which the length already holds.
+    own_parts = F.array(*(F.expr(f"sum(share * (share - 2 * means[{n}]))") for n in clusters))
+    is_least = f"d -> d <= array_min(distances) + {_ROUNDING}"
+    return (
+        join_lookup(rows, means, ["category"], means)
+        .groupBy(*point)
+        .agg(own_parts.alias("parts"))
+        .withColumn("lengths", lengths)
+        .withColumn("distances", F.expr("zip_with(parts, lengths, (own, rest) -> own + rest)"))
+        .withColumn("is_least", F.expr(f"transform(distances, {is_least})"))
+        .withColumn("first_least", F.array_position("is_least", True))
+        .selectExpr(
+            *point,
+            "greatest(get(distances, cluster), 0) AS distance",
+            "if(get(is_least, cluster), cluster, int(first_least) - 1) AS nearest",
+            "array_min(distances) AS least_distance",
         )
     )
 
 
-def _cluster(shares: DataFrame, group_count: int) -> DataFrame:
-    """Each buyer's ``cluster``. A start that leaves a cluster empty is followed by another."""
-    categories = number_rows(shares.groupBy("category").count(), [], [F.desc("count"), "category"])
-    dimensions = min(categories.count(), _MAX_DIMENSIONS)
-    if dimensions < 2 or group_count < 2:
-        return shares.selectExpr("buyer", "0 AS cluster").distinct()
-
-    profiles = materialize(
-        shares.join(categories, "category")
-        .groupBy("buyer", F.expr(f"int((pos - 1) % {dimensions}) AS index"))
-        .agg(F.expr("sum(share) AS value"))
-        .groupBy("buyer")
-        .agg(F.expr("sort_array(collect_list(struct(index, value))) AS entries"))
-        .select("buyer", _sparse_vector(dimensions, "entries").alias("features"))
+def _refill(placed: DataFrame, empty: int) -> DataFrame:
+    """Give an empty cluster the point that is farthest from any mean and not alone in its own."""
+    farthest = (
+        placed.groupBy("cluster")
+        .agg(F.expr("count(*) AS points"), F.expr("max(struct(least_distance, profile)) AS far"))
+        .where("points > 1")
+        .selectExpr("max(far).profile")
+        .first()[0]
     )
-    # The starting centres are sampled by position, so a fixed layout makes the groups repeatable.
-    partitions = math.ceil(profiles.count() / _PROFILES_PER_TASK)
-    in_fixed_order = profiles.repartition(partitions, "buyer").sortWithinPartitions("buyer")
-    possible = profiles.select("features").distinct().limit(group_count)
-    for seed in _SEEDS:
-        model = KMeans(
-            k=group_count, seed=seed, initSteps=2 + seed, maxIter=200, predictionCol="cluster"
-        ).fit(in_fixed_order)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == group_count or filled == possible.count():
-            break
-    return model.transform(profiles).select("buyer", "cluster")
-
-
-def _sparse_vector(size: int, entries: str) -> Column:
-    """SQL has no constructor for a sparse vector, but its JSON reader builds one without Python."""
-    fields = f"0 AS type, {size} AS size, {entries}.index AS indices, {entries}.value AS values"
-    as_json = F.expr(f"to_json(struct(struct({fields}) AS vector))")
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    moved = F.when(F.col("profile") == farthest, empty).otherwise(F.col("cluster"))
+    return placed.withColumn("cluster", moved)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.names import is_damaged, match_damaged_names, name_counts
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, measured
 
 
@@ -46,10 +47,10 @@ def connect(links: DataFrame) -> DataFrame:
         )
         if nodes.where("smallest < node AND degree > 1").isEmpty():
             return links
-        larger = links.join(measured(nodes.selectExpr("node AS b", "smallest")), "b")
+        larger = join_lookup(links, measured(nodes.selectExpr("node AS b", "smallest")), ["b"])
         larger = materialize(larger.selectExpr("a", "smallest AS b"))
         roots = measured(larger.groupBy("a").agg(F.min("b").alias("root")))
-        links = larger.join(roots, "a").selectExpr("if(b = root, a, b) AS a", "root AS b")
+        links = join_lookup(larger, roots, ["a"]).selectExpr("if(b = root, a, b) AS a", "root AS b")
 
 
 def resolve_vendors(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -78,9 +79,8 @@ def resolve_vendors(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
         .selectExpr("damaged_name AS key", "suggested_name AS mended_key")
         .join(names.where("replaced"), "key", "left_anti")
     )
-    fixed = fixes.join(names.selectExpr("name AS bad_name", "key AS a"), "bad_name").join(
-        names.selectExpr("name AS good_name", "key AS b"), "good_name"
-    )
+    fixed = fixes.join(names.selectExpr("name AS bad_name", "key AS a"), "bad_name")
+    fixed = join_lookup(fixed, names.selectExpr("name AS good_name", "key AS b"), ["good_name"])
     roots = connect(fixed.select("a", "b").union(mended)).toDF("key", "root")
 
     members = materialize(
@@ -99,8 +99,7 @@ def resolve_vendors(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
         ELSE 'name_fix'
     END AS matched_by"""
     return (
-        members.where("line_count > 0")
-        .join(measured(identities), "root")
+        join_lookup(members.where("line_count > 0"), measured(identities), ["root"])
         .join(mended, "key", "left")
         .selectExpr(
             "name AS vendor",

@@ -18,9 +18,9 @@ from spendlens.operators.anomalies import (
     modified_zscore,
     yearly_totals,
 )
-from spendlens.operators.joins import join_lookup
 from spendlens.operators.names import repair_names
 from spendlens.operators.scopes import with_year
+from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, measured
 
 SWEEP_CHOICES = {
@@ -177,7 +177,7 @@ def offset_by_other_vendors(ledger: DataFrame, limits: Limits = Limits()) -> Dat
     )
     cancelled = "0 - others_change / yoy_real_change"
     return (
-        both_years.join(markets, market)
+        join_lookup(both_years, measured(markets), market)
         .groupBy(*FLAG_KEY, "yoy_real_change")
         .agg(F.expr("sum(sign * market_total) - yoy_real_change AS others_change"))
         .withColumn("offset_share", F.expr(f"least(greatest({cancelled}, 0), 1)"))

@@ -2,7 +2,7 @@
 
 ``provider_lines`` has the columns of the input of that name. Many requests ask for the same large
 buyer, so lines are never joined to requests. They are first reduced to one row per day for each
-combination of ids that someone asks for.
+combination of ids that someone asks for, and each distinct question is answered once.
 """
 
 from datetime import date
@@ -15,7 +15,8 @@ from spendlens.functions.dates import SEARCH_START
 from spendlens.functions.parsing import parse_amount, parse_date, parse_iso_date
 from spendlens.operators.windows import WINDOW_KEY, split_into_months
 from spendlens.schema import ID_FIELDS
-from spendlens.storage.scratch import measured
+from spendlens.storage.lookup import candidates, count_keys, join_lookup
+from spendlens.storage.scratch import materialize, measured
 
 # A choice of ids as columns without nulls: a bit for each id that is set, and the ids or zeros.
 _CHOICE = ["ids_set", *ID_FIELDS]
@@ -34,28 +35,66 @@ def _with_choice(requests: DataFrame) -> DataFrame:
     return requests.withColumn("ids_set", F.expr(_IDS_SET)).fillna(0, ID_FIELDS)
 
 
+def _patterns(choices: DataFrame) -> list[int]:
+    """Which of the eight values of ``ids_set`` occur."""
+    return sorted(choices.agg(F.collect_set("ids_set")).first()[0])
+
+
 def _requested_days(lines: DataFrame, requests: DataFrame, *aggregates: str) -> DataFrame:
     """One row per requested choice of ids and day with lines, with its ``line_count``.
 
-    A line counts under eight choices at most. If the requested ones are few enough to broadcast,
-    Spark moves that filter ahead of the grouping; otherwise only the days are joined.
+    A line counts once for each pattern of ids in use. A filter of bounded size drops nearly all
+    choices that nobody asks for before they are grouped; any that it lets through are never read.
     """
+    choices = _with_choice(requests).select(*_CHOICE)
     chosen = {name: F.expr(f"if(ids_set & {bit} = 0, 0, {name})") for name, bit in _BITS.items()}
-    return (
-        lines.selectExpr("*", f"explode(sequence(0, {sum(_BITS.values())})) AS ids_set")
+    offered = (
+        lines.withColumn("ids_set", F.explode(F.lit(_patterns(choices)).cast("array<int>")))
         .where(f"ids_set & ({_IDS_SET}) = ids_set")
         .withColumns(chosen)
+    )
+    return (
+        candidates(offered, choices.to(offered.select(*_CHOICE).schema.toNullable()))
         .groupBy(*_CHOICE, "booked_on")
         .agg(F.expr("count(*) AS line_count"), *map(F.expr, aggregates))
-        .join(measured(_with_choice(requests).select(*_CHOICE).distinct()), _CHOICE, "left_semi")
     )
 
 
+def request_calendar(requests: DataFrame) -> DataFrame:
+    """Per choice of ids and ``month``, the ``last_loads``: each day's greatest covering request."""
+    ranges = (
+        _with_choice(split_into_months(requests))
+        .groupBy(*_CHOICE, "start_date", "end_date")
+        .agg(F.max("load_id").alias("load_id"))
+    )
+    last_on = "max(if({} BETWEEN day(start_date) AND day(end_date), load_id, NULL))"
+    days = map(last_on.format, range(1, 32))
+    return ranges.groupBy(*_CHOICE, F.trunc("start_date", "month").alias("month")).agg(
+        F.expr(f"array({', '.join(days)}) AS last_loads")
+    )
+
+
+def with_last_load(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``last_load``: the greatest request in a stored calendar that covers the line, or null.
+
+    There is one lookup for each pattern of ids in use, so a line is never copied.
+    """
+    covered = lines.withColumn("last_load", F.lit(None).cast("bigint"))
+    covered = dated = covered.withColumn("month", F.trunc("booked_on", "month"))
+    later = F.expr("greatest(last_load, last_loads[day(booked_on) - 1])")
+    for pattern in _patterns(calendar):
+        key = ["month", *(name for name, bit in _BITS.items() if pattern & bit)]
+        own = measured(calendar.where(F.col("ids_set") == pattern).select(*key, "last_loads"))
+        covered = join_lookup(covered, own, key, count_keys(dated, key), "left")
+        covered = covered.withColumn("last_load", later).drop("last_loads")
+    return covered.select(*lines.columns, "last_load")
+
+
 def window_manifest(requests: DataFrame, provider_lines: DataFrame) -> DataFrame:
     """The lines, amount and last publication that each requested window's export would have."""
-    windows = _with_choice(split_into_months(requests)).selectExpr(
-        *WINDOW_KEY, *_CHOICE, "start_date", "end_date", "trunc(start_date, 'month') AS month"
-    )
+    question = [*_CHOICE, "start_date", "end_date"]
+    asked = _with_choice(split_into_months(requests)).select(*WINDOW_KEY, *question)
+    windows = asked.selectExpr(*question, "trunc(start_date, 'month') AS month").distinct()
     days = _requested_days(
         type_lines(provider_lines),
         requests,
@@ -64,16 +103,17 @@ def window_manifest(requests: DataFrame, provider_lines: DataFrame) -> DataFrame
     ).selectExpr("*", "trunc(booked_on, 'month') AS month")
     same_month = " AND ".join(f"windows.{name} = days.{name}" for name in [*_CHOICE, "month"])
     in_window = F.expr(f"{same_month} AND booked_on BETWEEN start_date AND end_date")
-    return (
+    answers = materialize(
         windows.alias("windows")
         .join(days.alias("days"), in_window, "left")
-        .groupBy(*WINDOW_KEY)
+        .groupBy(*(f"windows.{name}" for name in question))
         .agg(
             F.expr("nvl(sum(line_count), 0) AS line_count"),
             sum_or_zero("amount_sum").alias("amount_sum"),
             F.expr("max(published_at) AS last_published_at"),
         )
     )
+    return join_lookup(asked, answers, question).drop(*question)
 
 
 def earliest_dates(requests: DataFrame, provider_lines: DataFrame, today: date) -> DataFrame:
@@ -110,7 +150,7 @@ def earliest_dates(requests: DataFrame, provider_lines: DataFrame, today: date)
         ELSE 'no_data'
     END"""
     earliest = "if(exact_day, next_day, greatest(trunc(next_day, 'month'), day))"
-    return searches.join(next_data, [*_CHOICE, "day"], "left").selectExpr(
+    return join_lookup(searches, measured(next_data), [*_CHOICE, "day"], how="left").selectExpr(
         "load_id",
         f"{status} AS status",
         f"if(next_day <= last_day, {earliest}, NULL) AS earliest_on",

@@ -5,12 +5,16 @@ parent value and, if it has one, of its child value. A year in which the scope h
 all years, except in exports, which take the year literally.
 """
 
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
+from spendlens.operators.explorer import only_fields
+from spendlens.operators.joins import join_views
 from spendlens.operators.names import stack_names
 from spendlens.operators.paging import clamp_page, locate_pages, page_lines
 from spendlens.operators.ranking import top_rows
@@ -22,7 +26,9 @@ PARENT_DIMS = NAME_FIELDS
 CHILD_DIMS = [*NAME_FIELDS, "invoice_no"]
 MAX_CHILDREN = 500
 
-_CHOICES = ["parent_dim", "parent_value", "child_dim"]
+_MAX_LISTED_PARENTS = 10_000
+_PARENT = ["parent_dim", "parent_value"]
+_CHOICES = [*_PARENT, "child_dim"]
 _IN_YEAR = "nvl(year(paid_on) = chosen_year, false) AS in_year"
 
 
@@ -37,17 +43,16 @@ def resolve_scopes(ledger: DataFrame, views: DataFrame) -> DataFrame:
         F.when(child.isin(CHILD_DIMS) & (child != parent), child).otherwise(first_other),
     )
 
-    values = stack_names(ledger).toDF("parent_dim", "parent_value").distinct()
-    dims = (
-        values.join(views.select("view_id", *values.columns), values.columns, "left")
-        .groupBy("parent_dim")
-        .agg(
-            F.expr("min(parent_value) AS least"),
-            F.expr("collect_set(parent_value) FILTER (WHERE view_id IS NOT NULL) AS chosen"),
-        )
-    )
-    resolved = views.join(dims, "parent_dim", "left").withColumn(
-        "parent_value", F.expr("if(array_contains(chosen, parent_value), parent_value, least)")
+    parents = views.select("view_id", *_PARENT)
+    names = stack_names(_lines_of_parents(ledger, parents)).toDF(*_PARENT)
+    found = join_views(names, parents, *_PARENT).selectExpr("view_id", "true AS found").distinct()
+    least = ledger.agg(F.struct(*(F.min(dim).alias(dim) for dim in PARENT_DIMS))).scalar()
+    resolved = (
+        views.join(found, "view_id", "left")
+        .withColumn("least", least)
+        .select("*", "least.*")
+        .withColumn("first_value", field_named_by("parent_dim", PARENT_DIMS))
+        .withColumn("parent_value", F.expr("if(found, parent_value, first_value)"))
     )
     filters = (
         f"CASE '{dim}' WHEN parent_dim THEN parent_value WHEN child_dim THEN child_value END "
@@ -72,8 +77,18 @@ def _nonempty(scopes: DataFrame) -> DataFrame:
     return scopes.where("parent_value IS NOT NULL")
 
 
-def _scope_lines(ledger: DataFrame, views: DataFrame) -> DataFrame:
-    return match_views(ledger, _nonempty(resolve_scopes(ledger, views)))
+def _lines_of_parents(ledger: DataFrame, views: DataFrame) -> DataFrame:
+    """Push the views' parent values into the scan, unless they are too many to list."""
+    parents = views.select(*_PARENT).dropna().take(_MAX_LISTED_PARENTS + 1)
+    if len(parents) > _MAX_LISTED_PARENTS:
+        return ledger
+    values = {dim: sorted({value for own, value in parents if own == dim}) for dim in PARENT_DIMS}
+    tests = (F.col(dim).isin(values[dim]) for dim in PARENT_DIMS if values[dim])
+    return ledger.where(reduce(or_, tests, F.lit(False)))
+
+
+def _scope_lines(ledger: DataFrame, scopes: DataFrame) -> DataFrame:
+    return match_views(_lines_of_parents(ledger, scopes), _nonempty(scopes))
 
 
 def _keep_chosen_year(summaries: DataFrame) -> DataFrame:
@@ -98,7 +113,7 @@ def check_selections(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's choices as they take effect, and the number of lines that they select."""
     scopes = resolve_scopes(ledger, views)
     counts = (
-        match_views(ledger, _nonempty(scopes))
+        _scope_lines(ledger, scopes)
         .groupBy("view_id")
         .agg(
             F.expr("count(*) AS all_lines"),
@@ -117,7 +132,7 @@ def check_selections(ledger: DataFrame, views: DataFrame) -> DataFrame:
 def yearly_spend(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's spend per year, whatever year it has chosen."""
     return (
-        with_year(_scope_lines(ledger, views).where("paid_on IS NOT NULL"))
+        with_year(_scope_lines(ledger, resolve_scopes(ledger, views)).where("paid_on IS NOT NULL"))
         .groupBy("view_id", "year")
         .agg(sum_or_zero("amount").alias("amount_sum"))
     )
@@ -131,7 +146,7 @@ def largest_children(ledger: DataFrame, views: DataFrame, count: int = MAX_CHILD
     """
     scopes = resolve_scopes(ledger, views)
     children = (
-        match_views(ledger, _nonempty(scopes))
+        _scope_lines(ledger, scopes)
         .select("view_id", F.expr(_IN_YEAR), _child().alias("child_value"), "amount")
         .groupBy("view_id", "in_year", "child_value")
         .agg(*_child_totals())
@@ -179,13 +194,14 @@ def all_largest_children(ledger: DataFrame, count: int = MAX_CHILDREN) -> DataFr
 def record_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's page of lines, newest first. A page past the end gives the last one."""
     scopes = _nonempty(resolve_scopes(ledger, views)).drop("child_value")
+    ledger = _lines_of_parents(ledger, scopes)
     days = aggregate_views(ledger, scopes, ["paid_on"], [F.expr("count(*) AS row_count")])
     days = _keep_chosen_year(days.selectExpr("*", _IN_YEAR)).selectExpr(
         "*", "sum(row_count) OVER (PARTITION BY view_id) AS scope_lines"
     )
     days = materialize(locate_pages(clamp_page(days, "scope_lines")).where("on_page"))
     order = [_child().asc_nulls_last(), F.asc_nulls_last("invoice_no"), F.asc_nulls_last("amount")]
-    return page_lines(ledger.select(*FIELDS), days, order).select(
+    return page_lines(only_fields(ledger), days, order).select(
         "view_id",
         "pos",
         "page",
@@ -200,6 +216,6 @@ def record_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
 
 def export_lines(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Every line that a view's export holds."""
-    lines = _scope_lines(ledger, views)
+    lines = _scope_lines(ledger, resolve_scopes(ledger, views))
     in_year = lines.where("chosen_year IS NULL OR chosen_year = year(paid_on)")
     return in_year.select("view_id", *FIELDS)

@@ -3,16 +3,18 @@
 ``views`` has the columns of the ``explorer_views`` input.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import signed_sums
-from spendlens.functions.formatting import format_amount
+from spendlens.functions.formatting import format_amount, format_extra
 from spendlens.operators.names import repair_names
 from spendlens.operators.paging import locate_pages, page_lines
 from spendlens.operators.ranking import number_rows
 from spendlens.operators.scopes import aggregate_views, with_year
-from spendlens.schema import FIELDS, NAME_FIELDS
+from spendlens.schema import FIELDS, NAME_FIELDS, PAID_SPAN
 from spendlens.storage.scratch import materialize
 
 PAGE_SIZE = 50
@@ -34,10 +36,11 @@ def _order_within_day() -> list[Column]:
     return [F.asc_nulls_last(field) for field in FIELDS if field != "paid_on"]
 
 
-def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
+def explorer_pages(ledger: DataFrame, views: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Each view's page of lines, newest first, with the count and totals of its whole scope.
 
-    Lines keep all the ledger's columns. An empty page is one row with ``pos`` 0 and the totals.
+    Lines keep all the ledger's columns, and those in ``then_by`` order lines with equal fields. An
+    empty page is one row with ``pos`` 0 and the totals.
     """
     views = views.selectExpr(
         "view_id",
@@ -45,9 +48,11 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
         f"greatest(nvl(page_size, {PAGE_SIZE}), 1) AS page_size",
         *(f"{name} AS want_{name}" for name in _FILTERS),
     )
-    others = ["_others.*"] if set(ledger.columns) - set(FIELDS) else []
+    own = [name for name in (*FIELDS, PAID_SPAN) if name in ledger.columns]
+    others = ["_others.*"] if len(ledger.columns) > len(own) else []
     if others:
-        ledger = ledger.selectExpr(*FIELDS, f"struct(* EXCEPT ({', '.join(FIELDS)})) AS _others")
+        ledger = ledger.selectExpr(*own, f"struct(* EXCEPT ({', '.join(own)})) AS _others")
+    order = [*_order_within_day(), *(f"_others.{name}" for name in then_by)]
 
     # Every view also gets a day without lines, which stands for its page if that turns out empty.
     days = aggregate_views(with_year(ledger), views, ["paid_on"], signed_sums()).unionByName(
@@ -65,7 +70,7 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
     )
     empty = days.where("is_empty_page").selectExpr("view_id", "0 AS pos", "page_size", "totals")
     return (
-        page_lines(ledger, days, _order_within_day())
+        page_lines(ledger, days, order)
         .unionByName(empty, allowMissingColumns=True)
         .selectExpr(
             "view_id",
@@ -81,10 +86,39 @@ def explorer_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def only_fields(ledger: DataFrame, *more: Column) -> DataFrame:
+    """Narrow a ledger to its six fields and ``more``, so that pages can still skip months."""
+    return ledger.select(*FIELDS, *{PAID_SPAN}.intersection(ledger.columns), *more)
+
+
+def shown_pages(ledger: DataFrame, views: DataFrame, fixes: DataFrame) -> DataFrame:
+    """``explorer_pages`` as people see them: repaired names, whole amounts and the extra columns.
+
+    Filters, totals and order go by the stored values, so only the lines on a page are repaired.
+    """
+    extra_text = format_extra("extra") if "extra" in ledger.columns else F.lit("")
+    lines = only_fields(ledger, extra_text.alias("extra_text"))
+    pages = materialize(explorer_pages(lines, views, then_by=["extra_text"]))
+    return repair_names(pages, fixes, NAME_FIELDS).select(
+        "view_id",
+        "pos",
+        "paid_on",
+        *NAME_FIELDS,
+        "invoice_no",
+        F.when(F.col("pos") > 0, format_amount("amount")).alias("amount_text"),
+        "extra_text",
+        "row_count",
+        format_amount("sum_total").alias("total_text"),
+        format_amount("sum_pos").alias("positive_text"),
+        format_amount("sum_neg").alias("negative_text"),
+    )
+
+
 def facet_counts(ledger: DataFrame, views: DataFrame, fixes: DataFrame) -> DataFrame:
     """Lines per buyer, vendor and category in each view, with a label such as ``Name (12.345)``.
 
-    A facet ignores its own filter, so that it shows what choosing another value would give.
+    A facet ignores its own filter, so that it shows what choosing another value would give. Lines
+    are counted by their filter columns first, so only those counts fan out to the views.
     """
     facets = views.select("*", F.posexplode(F.lit(NAME_FIELDS)).alias("place", "facet")).selectExpr(
         "view_id",
@@ -93,10 +127,10 @@ def facet_counts(ledger: DataFrame, views: DataFrame, fixes: DataFrame) -> DataF
         *(f"if(facet = '{name}', NULL, {name}) AS want_{name}" for name in _FILTERS),
     )
     counts = aggregate_views(
-        with_year(ledger),
+        with_year(ledger).groupBy(*_FILTERS).agg(F.expr("count(*) AS line_count")),
         facets,
         [F.expr(f"elt(place + 1, {', '.join(NAME_FIELDS)}) AS facet_value")],
-        [F.expr("count(*) AS row_count")],
+        [F.expr("sum(line_count) AS row_count")],
         settings=["place"],
     ).select("view_id", "facet", "facet_value", "row_count")
     numbered = number_rows(counts.dropna(), ["view_id", "facet"], ["facet_value"])

@@ -1,87 +1,20 @@
-"""Joins of many lines to a smaller table, where one key may hold a third of the lines.
-
-The table is broadcast if its size allows, and otherwise busy keys are kept from meeting in one
-task. Spark's own skew handling is not enough for that, because it goes by bytes and repeated lines
-compress well.
-"""
-
-from collections.abc import Sequence
+"""Joins of many lines to saved views, any one of which may cover all the lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.storage.scratch import can_broadcast, estimated_bytes, shuffle_partitions
+from spendlens.storage.lookup import count_keys, join_salted
+from spendlens.storage.scratch import estimated_bytes
 
 MAX_VIEW_BYTES = 10 * 1024**2
 
-# A key is busy if it has more than one row in this many, so fewer keys than this can be busy.
-MAX_BUSY_KEYS = 100_000
-
 
 def join_views(rows: DataFrame, views: DataFrame, *on: str) -> DataFrame:
-    """Inner-join rows to saved views, any one of which may cover all of them.
+    """Inner-join rows to views.
 
     Views that are too many to broadcast are copied under salts, each under as many as its share of
     the rows calls for. Counting those shares costs a second scan of the rows' keys.
     """
     if estimated_bytes(views) <= MAX_VIEW_BYTES:
         return rows.join(F.broadcast(views), list(on))
-    return _join_salted(rows, views, list(on), count_keys(rows, on), "inner")
-
-
-def count_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``line_count`` of every key, as ``join_lookup`` takes it."""
-    return rows.groupBy(*on).agg(F.expr("count(*) AS line_count"))
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    key_sizes: DataFrame | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join rows to a stored table with few rows per key: inner, left, left semi or left anti.
-
-    If the table is too large to broadcast, the rows of each busy key are dealt out over salts and
-    the table's rows for it are copied to match. The rows are read once either way.
-
-    Only then is ``key_sizes`` read. It has one ``line_count`` per key of the rows, even if the
-    table lacks that key. An estimate is enough, because no result depends on it. Without it the
-    keys are counted.
-    """
-    if can_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
-    sizes = count_keys(rows, on) if key_sizes is None else key_sizes
-    return _join_salted(rows, lookup, list(on), sizes, how)
-
-
-def _join_salted(
-    rows: DataFrame, lookup: DataFrame, on: list[str], key_sizes: DataFrame, how: str
-) -> DataFrame:
-    """A row's salt comes from its partition, which a retried task reproduces.
-
-    Rows with a null key match nothing, so they can take any salt without a copy of the table.
-    """
-    busy = F.broadcast(_busy_keys(key_sizes, on))
-    unmatched = " OR ".join(f"`{name}` IS NULL" for name in on)
-    salt = f"if({unmatched}, spark_partition_id(), spark_partition_id() % nvl(_salts, 1))"
-    dealt = rows.join(busy, on, "left").withColumn("_salt", F.expr(salt))
-    copied = lookup.join(busy, on, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))")
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
-
-
-def _busy_keys(key_sizes: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that would fill more than a quarter of a task, with the ``_salts`` that they need.
-
-    They are fetched once, so that both sides of the join see the same ones.
-    """
-    spark = key_sizes.sparkSession
-    shares = min(4 * shuffle_partitions(spark), MAX_BUSY_KEYS)
-    share = F.greatest(key_sizes.agg(F.sum("line_count") / shares).scalar(), F.lit(1))
-    salts = F.ceil(F.col("line_count") / share).cast("int").alias("_salts")
-    busy = key_sizes.select(*on, salts).where("_salts > 1").toArrow()
-    once_each = busy.group_by(on).aggregate([("_salts", "max")])
-    return spark.createDataFrame(once_each).withColumnRenamed("_salts_max", "_salts")
+    return join_salted(rows, views, on, count_keys(rows, on))

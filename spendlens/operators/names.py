@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import join_lookup
 from spendlens.operators.ranking import top_rows
 from spendlens.operators.scopes import with_year
 from spendlens.schema import ID_FIELDS, NAME_FIELDS
+from spendlens.storage.lookup import count_keys, join_lookup, with_keys
 from spendlens.storage.scratch import can_broadcast, materialize, measured
 
 MAX_OPTIONS = 1500
@@ -21,6 +21,13 @@ MAX_MATCHES = 50
 DAMAGE_MARKS = "\N{REPLACEMENT CHARACTER}?"
 _ANY_MARK = f"[{DAMAGE_MARKS}]"
 
+# Signs of a poor spelling: nothing at all, stray or unusual white space, a separate accent, or
+# UTF-8 that was read as Latin-1.
+UNTIDY = r"^$|^ | $|  |[\x00-\x1F\xA0\x{2000}-\x{200F}]|[\x{300}-\x{36F}]|[ÂÃ][\x80-\xBF]"
+
+# The lengths of the runs of letters by which damaged names find their candidates.
+_RUN_LENGTHS = (1, 2, 3, 5)
+
 
 def is_damaged(name: str) -> Column:
     """Whether a name has lost a letter in some conversion."""
@@ -41,8 +48,8 @@ def repair_names(rows: DataFrame, fixes: DataFrame, columns: Sequence[str]) -> D
     """Replace known bad names in the columns, by exact match and without following chains.
 
     Fixes that are too many to broadcast would shuffle the rows once per column. So they are first
-    narrowed to those that each column needs, which for buyers and categories leaves few. That reads
-    the rows twice, so they should be stored.
+    narrowed to those that each column needs, which for buyers and categories leaves few. Finding
+    those reads the rows' names once more, so the rows should be stored.
     """
     fixes = fixes.selectExpr("bad_name AS name", "good_name AS _good")
     if can_broadcast(fixes):
@@ -96,29 +103,15 @@ def list_options(ledger: DataFrame, flags: DataFrame, count: int = MAX_OPTIONS)
 def match_damaged_names(names: DataFrame) -> DataFrame:
     """For each damaged name in ``name_counts``, the intact names that it may have been.
 
-    A mark stands for any one non-ASCII character. Names are never compared in pairs: each intact
-    name is damaged in the ways that were seen for names of its outline, and then looked up.
+    A mark stands for any one non-ASCII character. So only names with the same outline of ASCII
+    characters can match, and within it only their other ``letters`` matter.
     """
-    outlined = names.withColumn("outline", F.regexp_replace("name", r"[^\x00-\x7F]", "?"))
-    damaged = outlined.where(is_damaged("name")).withColumn(
-        "marked", F.regexp_replace("name", _ANY_MARK, "?")
-    )
-    stencils = damaged.select(
-        "dim", "outline", F.regexp_replace("marked", "[^?]", ".").alias("stencil")
-    ).distinct()
-    through_stencil = F.expr(
-        "array_join(zip_with(split(name, ''), split(stencil, ''), (c, s) -> if(s = '?', s, c)), '')"
-    )
-    candidates = (
-        outlined.where(~is_damaged("name"))
-        .join(stencils, ["dim", "outline"])
-        .groupBy("dim", through_stencil.alias("marked"))
-        .agg(
-            F.expr("count(*) AS candidate_count"),
-            F.expr("min_by(name, struct(-line_count, name)) AS suggested_name"),
-        )
+    damaged, trials = damage_trials(names)
+    candidates = trials.groupBy("outline", "run", "letters").agg(
+        F.expr("count(*) AS candidate_count"),
+        F.expr("min_by(name, struct(-line_count, name)) AS suggested_name"),
     )
-    return damaged.join(candidates, ["dim", "marked"], "left").selectExpr(
+    return damaged.join(candidates, ["outline", "run", "letters"], "left").selectExpr(
         "dim",
         "name AS damaged_name",
         "line_count",
@@ -127,6 +120,44 @@ def match_damaged_names(names: DataFrame) -> DataFrame:
     )
 
 
+def damage_trials(names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The damaged names, and the intact ones damaged in each way that could make them equal one.
+
+    A damaged name takes the ``run`` of its remaining letters that the fewest intact names have in
+    that place. Only those names are tried, and only once for each pattern of marks. So names are
+    never compared in pairs, even in a script without ASCII, whose names share few outlines.
+    """
+    block = ["outline", "run"]
+    outline = F.concat_ws(" ", "dim", F.regexp_replace("name", r"[^\x00-\x7F]", "?"))
+    letters = F.regexp_replace(F.regexp_replace("name", r"[\x00-\x7F&&[^?]]", ""), _ANY_MARK, "?")
+    named = names.select("dim", "name", "line_count").withColumns(
+        {"outline": F.sha2(outline, 224), "letters": letters}
+    )
+    damaged = materialize(named.where(is_damaged("name")))
+    intact = with_keys(named.where(~is_damaged("name")), damaged.select("outline").distinct())
+    offers = materialize(intact.withColumn("run", _runs()))
+    sizes = materialize(count_keys(offers, block))
+
+    asked = damaged.withColumn("run", _runs()).where("NOT contains(run, '?')")
+    damaged = materialize(
+        join_lookup(asked, sizes.withColumnRenamed("line_count", "offers"), block, how="left")
+        .groupBy(*damaged.columns)
+        .agg(F.expr("min(struct(nvl(offers, 0), run)).run AS run"))
+    )
+    stencils = damaged.selectExpr(*block, "regexp_replace(letters, '[^?]', '.') AS stencil")
+    marked = "zip_with(split(letters, ''), split(stencil, ''), (own, s) -> if(s = '?', s, own))"
+    trials = join_lookup(offers, measured(stencils.distinct()), block, sizes)
+    return damaged, trials.withColumn("letters", F.expr(f"array_join({marked}, '')"))
+
+
+def _runs() -> Column:
+    """One row for each short run of ``letters`` after its place, and one for the empty run."""
+    runs = ", ".join(f"at || concat_ws('', slice(each, at + 1, {n}))" for n in _RUN_LENGTHS)
+    every_run = f"flatten(transform(each, (letter, at) -> array({runs})))"
+    listed = f"transform(array(split(letters, '')), each -> {every_run})[0]"
+    return F.expr(f"explode(array_union({listed}, array('')))")
+
+
 def propose_fixes(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
     """Suggest a replacement for every damaged name that the fixes do not cover yet."""
     known = fixes.selectExpr("bad_name AS damaged_name")
@@ -137,8 +168,10 @@ def propose_fixes(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
 def fixes_from_ids(provider_lines: DataFrame, fixes: DataFrame) -> DataFrame:
     """Suggest fixes from the provider's ids, under which all spellings of a name are filed.
 
-    A spelling is mapped to the one that its id has most often. A spelling that occurs under several
-    ids says nothing certain and is left alone, as is one that the fixes cover already.
+    A spelling is mapped to its id's best one. That is never damaged, untidy or itself replaced by a
+    fix, so no suggestion closes a loop, and an id without such a spelling gets none. The best is
+    one that the fixes already lead to, then one in mixed case, and then the commonest. A spelling
+    that occurs under several ids says nothing certain and is left alone, as is one that has a fix.
     """
     each_dim = ", ".join(f"'{dim}', {key}, {dim}" for dim, key in zip(NAME_FIELDS, ID_FIELDS))
     spellings = materialize(
@@ -147,17 +180,25 @@ def fixes_from_ids(provider_lines: DataFrame, fixes: DataFrame) -> DataFrame:
         .groupBy("dim", "id", "name")
         .agg(F.expr("count(*) AS line_count"))
     )
-    commonest = spellings.groupBy("dim", "id").agg(
-        F.expr("min(struct(-line_count, name)).name AS good_name"),
-        F.expr("max(line_count) AS good_lines"),
-    )
-    return (
-        spellings.groupBy("dim", F.col("name").alias("bad_name"))
+    endorsed = fixes.selectExpr("good_name AS name", "true AS endorsed").distinct()
+    preference = "struct(endorsed IS NULL, name IN (upper(name), lower(name)), -line_count, name)"
+    best = (
+        spellings.where(~is_damaged("name") & ~F.col("name").rlike(UNTIDY))
+        .join(fixes.selectExpr("bad_name AS name"), "name", "left_anti")
+        .join(endorsed, "name", "left")
+        .groupBy("dim", "id")
         .agg(
-            F.expr("if(count(*) = 1, max(id), NULL) AS id"),
-            F.expr("sum(line_count) AS bad_lines"),
+            F.expr(f"min_by(name, {preference}) AS good_name"),
+            F.expr(f"min_by(line_count, {preference}) AS good_lines"),
         )
-        .join(commonest, ["dim", "id"])
+    )
+    certain = spellings.groupBy(F.col("name").alias("bad_name")).agg(
+        F.expr("max(dim) AS dim"),
+        F.expr("if(count(*) = 1, max(id), NULL) AS id"),
+        F.expr("sum(line_count) AS bad_lines"),
+    )
+    return (
+        join_lookup(certain, measured(best), ["dim", "id"], count_keys(spellings, ["dim", "id"]))
         .where("bad_name != good_name")
         .join(fixes.select("bad_name"), "bad_name", "left_anti")
         .selectExpr("dim", "id AS provider_id", "bad_name", "good_name", "bad_lines", "good_lines")
@@ -172,7 +213,7 @@ def follow_fixes(fixes: DataFrame) -> DataFrame:
     those that remain can only be caught in a loop.
     """
     bad_names = fixes.selectExpr("bad_name AS good_name", "true AS goes_on")
-    walks = fixes.join(bad_names, "good_name", "left").selectExpr(
+    walks = join_lookup(fixes, bad_names, ["good_name"], how="left").selectExpr(
         "bad_name", "good_name AS reached", "1L AS hops", "goes_on IS NULL AS finished"
     )
     unfinished_before = None
@@ -183,7 +224,7 @@ def follow_fixes(fixes: DataFrame) -> DataFrame:
             break
         unfinished_before = unfinished
         onward = walks.selectExpr("bad_name AS reached", "struct(reached, hops, finished) AS next")
-        extended = walks.where("NOT finished").join(onward, "reached")
+        extended = join_lookup(walks.where("NOT finished"), onward, ["reached"])
         walks = walks.where("finished").union(
             extended.selectExpr("bad_name", "next.reached", "hops + next.hops", "next.finished")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import is_any_day
 from spendlens.operators.joins import join_views
 from spendlens.operators.ranking import Order, number_rows
-from spendlens.operators.scopes import filter_columns, passes_filters, with_year
+from spendlens.operators.scopes import filter_columns, passes_filters, skip_months, with_year
 
 # Rows on a page of drill-down records or of anomalies.
 DEFAULT_PAGE_SIZE = 100
@@ -55,6 +55,8 @@ def page_lines(ledger: DataFrame, days: DataFrame, order: Order) -> DataFrame:
     dates, has_undated, busiest_day = days.selectExpr(
         "collect_set(string(paid_on))", "count_if(paid_on IS NULL) > 0", "nvl(max(row_count), 0)"
     ).first()
+    if not has_undated:
+        ledger = skip_months(ledger, [(day, day) for day in dates])
     lines = ledger.where(is_any_day("paid_on", dates) | (F.isnull("paid_on") & has_undated))
     day_or_undated = F.expr("nvl(string(paid_on), '')")
     candidates = (

@@ -5,12 +5,13 @@ ledger. So a window is only used on rows that were counted and found few. Otherw
 are cut into ranges, and only small summaries of the ranges ever meet in one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.storage.scratch import materialize, measured
+from spendlens.storage.scratch import materialize, measured, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -72,11 +73,16 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) ->
     """The first ``count`` rows of each group, numbered from 1 as ``pos``.
 
     Up to a threshold, Spark itself cuts every group to ``count`` rows per partition before the
-    group is gathered. Above it, the same is done here.
+    group is gathered. Above it, the same is done here. If the partitions are so many that their
+    first rows are still too much for one task, they are merged in two levels.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count > threshold:
-        parts = rows.withColumn("_origin", F.spark_partition_id())
+    partitions = shuffle_partitions(rows.sparkSession)
+    levels = [F.spark_partition_id()] if count > threshold else []
+    if count * partitions > MAX_WINDOW_ROWS:
+        levels.append(F.spark_partition_id() % math.isqrt(partitions))
+    for origin in levels:
+        parts = rows.withColumn("_origin", origin)
         rows = _first_rows(parts, [*group, "_origin"], order, count).drop("_origin", "pos")
     return _first_rows(rows, group, order, count)
 

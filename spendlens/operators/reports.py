@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import SIGNED_SUMS, add_signed_sums, signed_sums, sum_or_zero
 from spendlens.functions.arrays import list_by
+from spendlens.functions.formatting import format_amount
 from spendlens.operators.joins import join_views
 from spendlens.operators.names import repair_names, stack_names
 from spendlens.operators.ranking import number_rows, top_rows
@@ -89,6 +90,21 @@ def report_tables(totals: DataFrame, reports: DataFrame) -> DataFrame:
     return listed.unionByName(grand_totals, allowMissingColumns=True)
 
 
+def shown_tables(totals: DataFrame, reports: DataFrame, fixes: DataFrame) -> DataFrame:
+    """``report_tables`` as shown: with a repaired ``display_label``, and sums in whole units."""
+    tables = materialize(report_tables(totals, reports))
+    labelled = tables.withColumn("display_label", F.col("group_label"))
+    kinds = ("total", "positive", "negative")
+    return repair_names(labelled, fixes, ["display_label"]).select(
+        "view_id",
+        "pos",
+        "group_label",
+        "display_label",
+        *(format_amount(f"{kind}_sum").alias(f"{kind}_text") for kind in kinds),
+        "row_count",
+    )
+
+
 def option_totals(ledger: DataFrame, fixes: DataFrame) -> DataFrame:
     """Totals of the whole ledger per buyer and per category, and over all named buyers."""
     names = (

@@ -5,12 +5,14 @@ filters that is not null. All views are answered together, in one pass over the
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import paid_in_year
 from spendlens.operators.joins import join_views
+from spendlens.schema import PAID_SPAN
 
 _FILTER_PREFIX = "want_"
 
@@ -21,13 +23,24 @@ def filter_ledger(ledger: DataFrame, year: int | None = None, **values: str | No
     The conditions are plain comparisons, so they reach the Parquet scan.
     """
     if year is not None:
-        ledger = ledger.where(paid_in_year(int(year)))
+        ledger = ledger.where(paid_in_year(year := int(year)))
+        if date.min.year <= year <= date.max.year:
+            ledger = skip_months(ledger, [(date(year, 1, 1), date(year, 12, 31))])
     for field, value in values.items():
         if value is not None:
             ledger = ledger.where(F.col(field) == value)
     return ledger
 
 
+def skip_months(ledger: DataFrame, ranges: Sequence[tuple[date | str, date | str]]) -> DataFrame:
+    """Leave a monthly ledger's folders unread if none of their lines was paid in any range."""
+    if PAID_SPAN not in ledger.columns:
+        return ledger
+    listed = ", ".join(f"array(DATE '{first}', DATE '{last}')" for first, last in ranges)
+    overlaps = f"exists(array({listed}), r -> r[0] <= {PAID_SPAN}[1] AND r[1] >= {PAID_SPAN}[0])"
+    return ledger.where(f"{PAID_SPAN} IS NULL OR {overlaps}" if ranges else "false")
+
+
 def with_year(ledger: DataFrame) -> DataFrame:
     """Add the calendar year of payment."""
     return ledger.withColumn("year", F.year("paid_on"))

@@ -52,6 +52,14 @@ class Explorer:
         view = _view(lines, "explorer_views", page=page, page_size=page_size)
         return _in_order(explorer.explorer_pages(lines, view), "pos")
 
+    def display(
+        self, page: int = 1, page_size: int = explorer.PAGE_SIZE, fixes: DataFrame | None = None
+    ) -> DataFrame:
+        """``page`` with repaired names, formatted amounts and extra columns as text."""
+        lines = filter_ledger(self._year_lines(), **self._names())
+        view = _view(lines, "explorer_views", page=page, page_size=page_size)
+        return _in_order(explorer.shown_pages(lines, view, _or_no_fixes(fixes, lines)), "pos")
+
     def facets(self, fixes: DataFrame | None = None) -> DataFrame:
         """Line counts per buyer, vendor and category, each under the other filters."""
         view = _view(self.ledger, "explorer_views", **self._names())
@@ -202,6 +210,11 @@ class Report:
         """The grand total and then the groups, from the largest net spend down."""
         return _in_order(reports.report_tables(*self._inputs), "pos")
 
+    def display(self, fixes: DataFrame | None = None) -> DataFrame:
+        """``table`` with repaired names and formatted sums."""
+        fixes = _or_no_fixes(fixes, self.ledger)
+        return _in_order(reports.shown_tables(*self._inputs, fixes), "pos")
+
     def yearly(self) -> DataFrame:
         """The spend per year and series."""
         return _in_order(reports.yearly_series(*self._inputs), "pos")

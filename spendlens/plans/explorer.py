@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.jobs.ingest import combine_files
 from spendlens.operators import explorer
 from spendlens.plans.shared import LINE_FIELDS, amount_text_sql, repaired_name_sql
-from spendlens.schema import FIELDS
 from spendlens.sources.inputs import input_ledger, read_input
+from spendlens.storage.ledger import MonthlyLedger, read_ledger
+from spendlens.storage.scratch import scratch_path
 
 _NEWEST_FIRST = "paid_on DESC NULLS LAST, buyer, vendor, category, invoice_no, amount"
 _TOTALS = """
@@ -23,7 +25,7 @@ def explorer_page(spark: SparkSession, data_dir: str) -> DataFrame:
     ``pos`` 0, so the totals are never lost.
     """
     views = read_input(spark, data_dir, "explorer_views")
-    return explorer.explorer_pages(input_ledger(spark, data_dir).select(*FIELDS), views)
+    return explorer.explorer_pages(explorer.only_fields(input_ledger(spark, data_dir)), views)
 
 
 EXPLORER_PAGE_SQL = f"""
@@ -46,6 +48,21 @@ FROM totals t LEFT JOIN numbered l ON t.view_id = l.view_id AND n - skipped BETW
 """
 
 
+def exports_to_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines of all readable raw files as a ledger, and show each saved view's page of it.
+
+    Pages are those of ``explorer_page``, with repaired names and amounts in whole units. Columns
+    that an export has beyond the ledger's own are kept, and shown together as ``extra_text``.
+    """
+    ledger = MonthlyLedger(spark, scratch_path(spark, "ledger"))
+    combine_files(read_input(spark, data_dir, "raw_files"), ledger)
+    return explorer.shown_pages(
+        read_ledger(spark, ledger.path),
+        read_input(spark, data_dir, "explorer_views"),
+        read_input(spark, data_dir, "name_fixes"),
+    )
+
+
 def explorer_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers, vendors and categories that every saved explorer view can switch to.
 

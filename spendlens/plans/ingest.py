@@ -59,8 +59,8 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_export_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first month with data, found from its raw files and downloads alone.
 
-    This is ``earliest_date_search`` for a provider whose lines cannot be queried. Exports are
-    probed as in ``file_has_data``, and a month that cannot be fetched fails the search.
+    This is ``earliest_date_search`` for a provider whose lines cannot be queried. A month that
+    cannot be fetched or read, such as an error page, fails the search, since it might have data.
     """
     return probe_first_windows(*_load_inputs(spark, data_dir))
 
@@ -140,8 +140,8 @@ def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw file seems to hold anything after its header.
 
-    This is the quick probe that the search for a provider's first month uses. It validates nothing,
-    so a web page or a cut-off file can pass.
+    This is a quick look at a landing zone. It validates nothing, so a web page or a cut-off file
+    can pass.
     """
     probed = exports.probe_files(spread(_raw_files(spark, data_dir)))
     return probed.select("file_id", "file_name", "has_data")

@@ -5,11 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import window_bounds
+from spendlens.functions.formatting import format_extra
 from spendlens.jobs import refresh
 from spendlens.jobs.anomalies import merge_flags
+from spendlens.jobs.export_refresh import FileProvider, refresh_from_exports
+from spendlens.jobs.shared_ledger import merge_loads
 from spendlens.operators.anomalies import find_anomalies
 from spendlens.plans.shared import LINE_FIELDS, STORED_LINES_SQL, TODAY, TYPED_LINES_SQL, flags_sql
 from spendlens.schema import FIELDS
+from spendlens.sources.downloads import recorded_fetcher
 from spendlens.sources.inputs import input_ledger, input_path, read_input
 from spendlens.sources.providers import TableProvider
 from spendlens.storage.ledger import MonthlyLedger
@@ -152,6 +157,55 @@ WHERE booked_on <= DATE '{TODAY}'
 """
 
 
+def ledger_refresh_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the ledger up to ``TODAY`` from export files, and return all its lines.
+
+    Every standing request is loaded as in ``ledger_load``, from the month of the latest stored
+    payment on. Their lines replace those months together, or not at all if any request fails.
+    ``extra_text`` shows the columns that an export has beyond the ledger's own.
+    """
+    ledger = _stored_ledger(spark, data_dir)
+    tables = ("refresh_requests", "refresh_files", "refresh_responses")
+    requests, raw_files, responses = (read_input(spark, data_dir, name) for name in tables)
+    fetch, folder = recorded_fetcher(responses), scratch_path(spark, "loads")
+    first_export = responses.agg(F.min(window_bounds("window_label")[0])).first()[0]
+    provider = FileProvider(requests, raw_files, fetch, folder)
+    refreshed = refresh_from_exports(ledger, provider, TODAY, first_export=first_export)
+    extra_text = format_extra("extra") if refreshed else F.lit("")
+    return ledger.read().select("part_month", *FIELDS, extra_text.alias("extra_text"))
+
+
+def ledger_merge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow one ledger from all requested loads, and return its lines with the last load of each.
+
+    The older half of the requests is one run and the newer half the next. A load replaces only the
+    lines of its own days and ids, so overlapping loads neither erase nor double each other's.
+    """
+    ledger = _new_ledger(spark)
+    requests = read_input(spark, data_dir, "load_requests")
+    middle = requests.agg(F.percentile_approx("load_id", 0.5)).first()[0]
+    for run in (F.col("load_id") <= middle, F.col("load_id") > middle):
+        merge_loads(ledger, requests.where(run), read_input(spark, data_dir, "provider_lines"))
+    return ledger.read().select("part_month", "load_id", *FIELDS)
+
+
+MERGED_LEDGER_SQL = f"""
+WITH requests AS (
+    SELECT *, try_cast(date_from AS DATE) AS first_day, try_cast(date_to AS DATE) AS last_day
+    FROM load_requests
+), lines AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line_no FROM ({TYPED_LINES_SQL})
+)
+SELECT part_month, max(load_id) AS load_id, {LINE_FIELDS}
+FROM lines l JOIN requests r ON booked_on BETWEEN first_day AND last_day
+    AND (r.org_id IS NULL OR r.org_id = l.org_id)
+    AND (r.vendor_id IS NULL OR r.vendor_id = l.vendor_id)
+    AND (r.type_id IS NULL OR r.type_id = l.type_id)
+WHERE first_day::VARCHAR = date_from AND last_day::VARCHAR = date_to
+GROUP BY line_no, part_month, {LINE_FIELDS}
+"""
+
+
 def refresh_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled update: ``ledger_refresh``, and then ``anomaly_build`` on its result.
 

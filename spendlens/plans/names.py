@@ -90,14 +90,14 @@ GROUP BY ALL
 def provider_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested fixes for the spellings that the provider files under one id.
 
-    Each rarer spelling is mapped to the id's commonest one, with the lines of both as evidence.
-    This also finds renamings, which no likeness of the texts could.
+    Each spelling is mapped to the id's best one, with the lines of both as evidence. That is a
+    clean name which no fix replaces. This also finds renamings, which no likeness of texts could.
     """
     fixes = read_input(spark, data_dir, "name_fixes")
     return names.fixes_from_ids(read_input(spark, data_dir, "provider_lines"), fixes)
 
 
-PROVIDER_NAME_FIXES_SQL = """
+PROVIDER_NAME_FIXES_SQL = f"""
 WITH mentions AS (
     SELECT unnest(['buyer', 'vendor', 'category']) AS dim,
         unnest([org_id, vendor_id, type_id]) AS provider_id,
@@ -106,14 +106,19 @@ WITH mentions AS (
 ), spellings AS (
     SELECT *, count(*) AS bad_lines FROM mentions
     WHERE provider_id IS NOT NULL AND bad_name IS NOT NULL GROUP BY ALL
-), ranked AS (
-    SELECT dim, provider_id, bad_name, first(bad_name) OVER one_id AS good_name, bad_lines,
-        first(bad_lines) OVER one_id AS good_lines
-    FROM spellings
-    WINDOW one_id AS (PARTITION BY dim, provider_id ORDER BY bad_lines DESC, bad_name)
-    QUALIFY count(*) OVER (PARTITION BY dim, bad_name) = 1
+), best AS (
+    SELECT DISTINCT ON (dim, provider_id) dim, provider_id, bad_name AS good_name,
+        bad_lines AS good_lines
+    FROM spellings ANTI JOIN name_fixes USING (bad_name)
+    WHERE NOT regexp_matches(bad_name, '[{names.DAMAGE_MARKS}]|{names.UNTIDY}')
+    ORDER BY bad_name NOT IN (SELECT f.good_name FROM name_fixes f),
+        bad_name IN (upper(bad_name), lower(bad_name)), bad_lines DESC, bad_name
+), certain AS (
+    FROM spellings QUALIFY count(*) OVER (PARTITION BY bad_name) = 1
 )
-FROM ranked WHERE bad_name <> good_name AND bad_name NOT IN (SELECT bad_name FROM name_fixes)
+SELECT dim, provider_id, bad_name, good_name, bad_lines, good_lines
+FROM certain JOIN best USING (dim, provider_id)
+WHERE bad_name <> good_name AND bad_name NOT IN (SELECT bad_name FROM name_fixes)
 """
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.jobs.refresh import repair_overlaps
 from spendlens.operators import quality
 from spendlens.plans.shared import LINE_FIELDS, STORED_LINES_SQL, TYPED_LINES_SQL
-from spendlens.sources.inputs import input_ledger, read_input
+from spendlens.sources.inputs import input_ledger, input_path, read_input
+from spendlens.storage.ledger import read_ledger
 from spendlens.storage.scratch import scratch_path
 from spendlens.storage.table import Table
 
@@ -15,9 +16,11 @@ def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The checks find missing fields, dates outside the chunk's window and damaged names.
     ``unscorable`` lines lack a date or a name, and so never reach the anomaly rule. A check that
-    nothing fails still has its row.
+    nothing fails still has its row. A column that is missing or stored with another type raises
+    ``ValueError``, although other queries would fill or convert it.
     """
-    return quality.validate_chunks(input_ledger(spark, data_dir))
+    as_stored = read_ledger(spark, input_path(data_dir, "ledger_lines"), conform=False)
+    return quality.validate_chunks(as_stored)
 
 
 LEDGER_VALIDATION_SQL = r"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import reports, spending
-from spendlens.plans.shared import repaired_name_sql
+from spendlens.plans.shared import amount_text_sql, repaired_name_sql
 from spendlens.sources.inputs import input_ledger, read_input
 from spendlens.storage.scratch import materialize
 
@@ -62,6 +62,25 @@ FROM report_views LEFT JOIN sums USING (view_id) GROUP BY view_id
 """
 
 
+def report_display_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``report_page`` as it is shown: known misspellings repaired, and sums in whole units.
+
+    Names are repaired last, so two spellings stay two rows. The total is rounded after adding, so
+    the groups as shown need not add up to it.
+    """
+    fixes = read_input(spark, data_dir, "name_fixes")
+    return reports.shown_tables(*_inputs(spark, data_dir), fixes)
+
+
+REPORT_DISPLAY_TABLE_SQL = f"""
+SELECT view_id, pos, group_label, {repaired_name_sql("group_label")} AS display_label,
+    coalesce({amount_text_sql("total_sum")}, '') AS total_text,
+    {amount_text_sql("positive_sum")} AS positive_text,
+    {amount_text_sql("negative_sum")} AS negative_text, row_count
+FROM ({REPORT_PAGE_SQL})
+"""
+
+
 def report_option_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers and categories that a report can be made for, with their totals over all years.
 

@@ -86,7 +86,7 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the flags current while the ledger arrives in several batches, and return them.
 
     After each batch they equal an ``anomaly_build`` on all lines so far, so a flag that new lines
-    no longer support is withdrawn.
+    no longer support is withdrawn. Batches are bounded by bytes and made of whole files.
     """
     folder = scratch_path(spark, "flags")
     lines = replay(spark, input_path(data_dir, "ledger_lines"), "ledger_lines", REPLAY_BATCHES)

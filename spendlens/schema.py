@@ -16,6 +16,9 @@ REQUIRED_FIELDS = ["paid_on", "buyer", "category", "amount"]
 # The inclusive window of the export that delivered a line.
 CHUNK_FIELDS = ["chunk_from", "chunk_to"]
 
+# A column that a monthly ledger is read with: two days between which its month's lines were paid.
+PAID_SPAN = "paid_span"
+
 # The provider's ids of buyer, vendor and category, on which a request can filter.
 ID_FIELDS = ["org_id", "vendor_id", "type_id"]
 
@@ -64,7 +67,10 @@ INPUT_SCHEMAS = {
         "page_size int, sort_by string, sort_desc boolean"
     ),
     "report_views": "view_id bigint, mode string, buyer string, category string, year int",
+    "refresh_requests": "load_id bigint, org_id bigint, force_download boolean",
 }
+INPUT_SCHEMAS["refresh_responses"] = INPUT_SCHEMAS["export_responses"]
+INPUT_SCHEMAS["refresh_files"] = INPUT_SCHEMAS["raw_files"]
 
 
 def header_spellings(field: str) -> list[str]:

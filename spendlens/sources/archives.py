@@ -132,8 +132,6 @@ def _cell_text(cell: Element, space: str, strings: list[str]) -> str:
         return strings[int(value)]
     if kind == "b":
         return "TRUE" if value == "1" else "FALSE"
-    if kind == "n" and not value.isdigit() and float(value).is_integer():
-        return str(int(float(value)))
     return value
 
 
@@ -143,8 +141,9 @@ def _sheet_row(row: Element, strings: list[str]) -> dict:
         column = 0
         for letter in cell.get("r", "").rstrip("0123456789"):
             column = column * 26 + int(letter, 36) - 9
-        if column > len(cells) + 1:
-            cells.extend([""] * (min(column, _LAST_COLUMN) - 1 - len(cells)))
+        if column > _LAST_COLUMN:
+            raise ValueError("A cell lies beyond the last column that a workbook can have")
+        cells.extend([""] * (column - 1 - len(cells)))
         if cell.get("t", "n") == "n":
             numeric.append(len(cells))
         cells.append(_cell_text(cell, space, strings))

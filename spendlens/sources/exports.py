@@ -29,11 +29,16 @@ _PARSERS = {"paid_on": parse_date, "amount": parse_amount}
 def read_folder(spark: SparkSession, path: str, load_id: int = 0) -> DataFrame:
     """A folder's files, or a single file, in the shape of the ``raw_files`` input.
 
-    A missing path has no files. Spark does not list files of zero bytes.
+    A missing path has no files. Spark skips files of zero bytes, which are exports without lines,
+    so those are added from the folder's listing.
     """
     if not file_system.exists(spark, path):
         return spark.read.schema(INPUT_SCHEMAS["raw_files"]).parquet()
-    return spark.read.load(path, format="binaryFile").select(
+    found = spark.read.load(path, format="binaryFile").drop("length")
+    if empty := file_system.empty_files(spark, path):
+        listed = spark.createDataFrame(empty, "path string, millis bigint")
+        found = found.union(listed.selectExpr("path", "timestamp_millis(millis)", "X''"))
+    return found.select(
         F.xxhash64("path").alias("file_id"),
         F.lit(load_id).cast("bigint").alias("load_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -153,20 +158,30 @@ def _with_table(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def _workbook_table(sheet: str) -> Column:
-    """A sheet's header and records, with serial numbers in the date column written as dates."""
+    """A sheet's header and records, with serial dates as dates and whole codes as plain digits.
+
+    Numbers in other columns stay as the workbook has them.
+    """
     rows, from_1904 = F.col(f"{sheet}.rows"), F.col(f"{sheet}.from_1904")
     header = f"get({sheet}.rows, 0).cells"
-
-    def with_dates(row: Column, date_at: Column) -> Column:
-        serial = F.get(row.cells, date_at).try_cast("double")
-        day = serial_date(serial, from_1904).cast("string")
-        dated = F.transform(row.cells, lambda cell, at: F.when(at == date_at, day).otherwise(cell))
-        return F.when(F.array_contains(row.numeric, date_at), dated).otherwise(row.cells)
-
-    def records(date_at: Column) -> Column:
-        return F.transform(F.slice(rows, 2, F.size(rows)), lambda row: with_dates(row, date_at))
-
-    table = F.struct(
-        F.expr(header).alias("header"), let(column_of("paid_on", header), records).alias("records")
-    )
+    texts = F.array(*(column_of(field, header) for field in FIELDS if field not in _PARSERS))
+    places = F.struct(column_of("paid_on", header).alias("date"), texts.alias("texts"))
+
+    def as_text(row: Column, places: Column) -> Column:
+        def convert(cell: Column, at: Column) -> Column:
+            number = cell.try_cast("double")
+            digits = F.when(number == F.rint(number), cell.try_cast("decimal(38)").cast("string"))
+            return (
+                F.when(~F.array_contains(row.numeric, at), cell)
+                .when(at == places["date"], serial_date(number, from_1904).cast("string"))
+                .when(F.array_contains(places["texts"], at), F.coalesce(digits, cell))
+                .otherwise(cell)
+            )
+
+        return F.transform(row.cells, convert)
+
+    def records(places: Column) -> Column:
+        return F.transform(F.slice(rows, 2, F.size(rows)), lambda row: as_text(row, places))
+
+    table = F.struct(F.expr(header).alias("header"), let(places, records).alias("records"))
     return F.when(F.isnotnull(sheet), table)

@@ -11,6 +11,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BETWEEN_LINES = r"\}[ \t\r]*+\n\s*+\{"
 _NEXT_LINE = r"\n[ \t\r]*+\S"
 
+# A number that Spark would respell, such as 1.50, and all that comes before the next such value.
+_DECIMAL = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+_UP_TO_DECIMAL = rf'(?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_DECIMAL}))*+:\s*+'
+
 
 def json_text(content: str) -> Column:
     """The bytes as UTF-8, without a byte order mark or leading white space."""
@@ -19,7 +23,7 @@ def json_text(content: str) -> Column:
 
 
 def json_table(content: str) -> Column:
-    """A file's ``header`` (all keys) and ``records`` (values as text); null if it is broken."""
+    """A file's ``header`` (all keys) and ``records`` (values as written); null if it is broken."""
 
     def as_table(objects: Column) -> Column:
         def under(header: Column) -> Column:
@@ -32,7 +36,8 @@ def json_table(content: str) -> Column:
         return let(keys, lambda header: F.when(header.isNotNull(), under(header)))
 
     is_utf8 = F.is_valid_utf8(F.col(content).cast("string"))
-    return F.when(is_utf8, let(let(json_text(content), _objects), as_table))
+    quoted = F.regexp_replace(json_text(content), rf"\G({_UP_TO_DECIMAL})({_DECIMAL})", '$1"$2"')
+    return F.when(is_utf8, let(let(quoted, _objects), as_table))
 
 
 def _objects(text: Column) -> Column:

@@ -12,7 +12,7 @@ from spendlens.operators.scopes import filter_ledger
 from spendlens.operators.windows import split_into_months
 from spendlens.schema import FIELDS
 from spendlens.sources.downloads import Fetcher
-from spendlens.sources.exports import USABLE, probe_files, read_exports
+from spendlens.sources.exports import USABLE, read_exports
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
 from spendlens.storage.scratch import materialize, spread
@@ -55,7 +55,7 @@ class TableProvider:
 
 
 class ServiceProvider:
-    """Downloads exports with a fetcher. Any window that fails raises ``ExportError``."""
+    """Downloads exports and keeps none of them. Any window that fails raises ``ExportError``."""
 
     def __init__(self, spark: SparkSession, fetch: Fetcher, **ids: int | None):
         self.spark = spark
@@ -84,7 +84,7 @@ class ServiceProvider:
         _raise_for_any(read.where(~F.col("status").isin(*USABLE)))
         first, last = window_bounds("window_label")
         lines = read.where("status = 'ok'")
-        return lines.select(*FIELDS, first.alias("chunk_from"), last.alias("chunk_to"))
+        return lines.select(*FIELDS, first.alias("chunk_from"), last.alias("chunk_to"), "extra")
 
     def _request(self, start: date, end: date) -> DataFrame:
         dates = {"date_from": str(start), "date_to": str(end)}
@@ -98,8 +98,10 @@ class ServiceProvider:
         return landed.select("window_label", "file_name", "content")
 
     def _first_with_data(self, requests: DataFrame) -> tuple[date, date] | None:
-        with_data = probe_files(self._download(requests)).where("has_data")
-        return with_data.orderBy("window_label").select(*window_bounds("window_label")).first()
+        filled = read_exports(self._download(requests)).where("status != 'empty'")
+        first = materialize(filled.select("window_label", "status").sort("window_label").limit(1))
+        _raise_for_any(first.where("status != 'ok'"))
+        return first.select(*window_bounds("window_label")).first()
 
 
 def _raise_for_any(failures: DataFrame) -> None:

@@ -36,6 +36,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(iter_names(spark, folder))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The visible files of zero bytes at a path, each with its time of change in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return [
+        (entry.getPath().toString(), entry.getModificationTime())
+        for entry in file_system.listStatus(location)
+        if not entry.getLen() and entry.isFile() and entry.getPath().getName()[0] not in "._"
+    ]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,17 +1,20 @@
 """The stored ledger: one row per paid invoice line, with no key, so equal rows are all real."""
 
+import json
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_starts, whole_months
+from spendlens.functions.dates import as_date, month_starts, whole_months
 from spendlens.functions.parsing import parse_amount, parse_date
 from spendlens.schema import (
     CHUNK_FIELDS,
     FIELD_TYPES,
     FIELDS,
     INPUT_SCHEMAS,
+    PAID_SPAN,
     REQUIRED_FIELDS,
     header_spellings,
 )
@@ -68,20 +71,27 @@ def require_chunks(ledger: DataFrame) -> None:
         raise ValueError(f"The ledger needs these columns: {', '.join(wrong)}")
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger that a job has published, or any plain Parquet file or folder of lines."""
+def read_ledger(spark: SparkSession, path: str, conform: bool = True) -> DataFrame:
+    """Read a ledger that a job has published, or any plain Parquet file or folder of lines.
+
+    A plain one goes through ``conform_ledger`` unless that is turned off. A monthly one gets the
+    column ``paid_span``, by which date filters skip months.
+    """
     stored = MonthlyLedger(spark, path)
     if stored.exists():
-        return stored.read()
+        return stored.read(with_spans=True)
     if not holds_other_data(spark, path):
         raise FileNotFoundError(f"There is no ledger at {path}; load or backfill one first")
-    return conform_ledger(spark.read.parquet(path))
+    lines = spark.read.parquet(path)
+    return conform_ledger(lines) if conform else lines
 
 
 class MonthlyLedger:
     """A ledger stored by ``part_month``, the month of the export that delivered each line.
 
-    Lines have no key, so the only safe way to load a day again is to replace its whole month.
+    Lines have no key, so the only safe way to load a day again is to replace all that its export
+    delivered. A month may hold lines that were paid long before it, so the ledger notes between
+    which days each month's lines were paid.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -99,12 +109,15 @@ class MonthlyLedger:
         Its lines are read where they lie, except for the months that are replaced later on.
         """
         source = _with_month(read_ledger(self.spark, source_path))
-        self.table.overwrite(source.limit(0), **_FRESH_NOTES | {"adopted": source_path})
+        self.table.overwrite(source.limit(0), **_FRESH_NOTES | {"adopted": source_path}, spans={})
         return self
 
-    def read(self) -> DataFrame:
-        """All current lines."""
+    def read(self, with_spans: bool = False) -> DataFrame:
+        """All current lines, and on request the ``paid_span`` of their month, if that is known."""
         lines, notes = self.table.read_with_notes()
+        if with_spans and notes.get("spans"):
+            spans = F.from_json(F.lit(json.dumps(notes["spans"])), "map<string, array<date>>")
+            lines = lines.withColumn(PAID_SPAN, spans[F.col("part_month").cast("string")])
         if not notes.get("adopted"):
             return lines
         adopted = read_ledger(self.spark, notes["adopted"])
@@ -121,7 +134,29 @@ class MonthlyLedger:
 
     def overwrite(self, lines: DataFrame) -> None:
         """Replace the whole ledger."""
-        self.table.overwrite(_by_month(lines), **_FRESH_NOTES)
+        lines, spans = _observe_spans(_by_month(lines), {})
+        self.table.overwrite(lines, **_FRESH_NOTES, spans=spans)
+
+    def whole_chunks(self, start: date, end: date) -> tuple[date, date]:
+        """Widen a range until no stored chunk lies partly inside it."""
+        lines = self._months(start, end)
+        chunks = lines.select(*_chunk_bounds(lines)).distinct().collect()
+        while True:
+            days = [day for a, b in chunks if a <= end and b >= start for day in (a, b)]
+            if all(start <= day <= end for day in days):
+                return start, end
+            start, end = min(start, *days), max(end, *days)
+
+    def replace_days(
+        self, lines: DataFrame, start: date, end: date, ids: dict | None = None
+    ) -> None:
+        """Replace the chunks in a range from ``whole_chunks``, and keep the rest of its months."""
+        if self.whole_chunks(start, end) != (start, end):
+            raise ValueError(f"A stored chunk lies only partly within {start} to {end}")
+        stored = self._months(start, end)
+        kept = stored.where(~_chunk_bounds(stored)[0].between(start, end))
+        kept = kept.withColumns(dict(zip(CHUNK_FIELDS, _chunk_bounds(kept))))
+        self.replace_months(kept.unionByName(lines, allowMissingColumns=True), start, end, ids)
 
     def replace_months(
         self, lines: DataFrame, start: date, end: date, ids: dict | None = None, **notes
@@ -141,21 +176,50 @@ class MonthlyLedger:
             f"A line lies outside the months from {first} to {last}",
         )
         ranges = {*map(tuple, before.get("replaced", [])), (str(first), str(last))}
-        self.table.replace_partitions(
-            _by_month(lines).where(in_range.isNull()),
-            month_starts(first, last),
-            replaced=sorted(ranges),
-            ids=ids,
-            **notes,
-        )
+        checked = _with_month(lines).where(in_range.isNull())
+        notes |= {"replaced": sorted(ranges), "ids": ids}
+        self.replace_listed(checked, month_starts(first, last), **notes)
+
+    def replace_listed(self, lines: DataFrame, months: Iterable[date], **notes) -> None:
+        """Replace some of the table's own months by lines that all belong to them."""
+        months = set(map(str, months))
+        before = self.table.notes().get("spans", {})
+        kept = {month: span for month, span in before.items() if month not in months}
+        lines, spans = _observe_spans(_by_month(lines), kept)
+        self.table.replace_partitions(lines, months, spans=spans, **notes)
+
+    def _months(self, start: date, end: date) -> DataFrame:
+        return self.read_or_empty().where(F.col("part_month").between(*whole_months(start, end)))
 
 
 def _month_source(lines: DataFrame) -> str:
     return "chunk_from" if "chunk_from" in lines.columns else "paid_on"
 
 
+def _chunk_bounds(lines: DataFrame) -> list[Column]:
+    """A line that has no chunk counts as delivered on the day of its payment."""
+    names = [name if name in lines.columns else "paid_on" for name in CHUNK_FIELDS]
+    return [F.coalesce(name, "paid_on") for name in names]
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("part_month", F.trunc(_month_source(lines), "month"))
+    return lines.drop(PAID_SPAN).withColumn("part_month", F.trunc(_month_source(lines), "month"))
+
+
+def _observe_spans(lines: DataFrame, others: dict) -> tuple[DataFrame, Callable[[], dict]]:
+    """The lines, and a function that adds their months' spans to others once they are written."""
+    written = Observation()
+    paid_month = f"trunc(least(greatest(paid_on, DATE '{date.min}'), DATE '{date.max}'), 'month')"
+    pairs = F.expr(f"collect_set(if(paid_on IS NULL, NULL, part_month || ' ' || {paid_month}))")
+
+    def spans() -> dict:
+        found = {}
+        for month, paid in sorted(pair.split() for pair in written.get["pairs"].split(",") if pair):
+            first, last = map(str, whole_months(as_date(paid), as_date(paid)))
+            found[month] = [found.get(month, [first])[0], last]
+        return others | found
+
+    return lines.observe(written, F.array_join(pairs, ",").alias("pairs")), spans
 
 
 def _by_month(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ compress well.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,16 @@ def join_salted(
     on = list(on)
     has_null = " OR ".join(f"{name} IS NULL" for name in on)
     busy = _busy_keys(key_sizes, on)
-    if busy is None:
-        rows, lookup = (side.withColumn("_salts", F.lit(1)) for side in (rows, lookup))
-    else:
-        rows, lookup = (side.join(F.broadcast(busy), on, "left") for side in (rows, lookup))
-    salt = f"if({has_null}, spark_partition_id(), spark_partition_id() % nvl(_salts, 1))"
-    dealt = rows.withColumn("_salt", F.expr(salt))
-    copied = lookup.withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if busy is None:
+            return side.withColumn("_salts", F.expr("array(0)"))
+        marked = side.join(F.broadcast(busy), on, "left")
+        return marked.withColumn("_salts", F.expr("nvl(_salts, array(0))"))
+
+    salt = f"if({has_null}, spark_partition_id(), _salts[spark_partition_id() % size(_salts)])"
+    dealt = with_salts(rows).withColumn("_salt", F.expr(salt))
+    copied = with_salts(lookup).withColumn("_salt", F.explode("_salts"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -111,14 +116,24 @@ def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _busy_keys(key_sizes: DataFrame, on: list[str]) -> DataFrame | None:
-    """The keys that would fill more than a quarter of a task, with the ``_salts`` that they need.
+    """The keys that would fill over a quarter of a task, with ``_salts`` that lead to other tasks.
 
     They are fetched once, so that both sides of the join see the same ones.
     """
     spark = key_sizes.sparkSession
-    shares = min(4 * shuffle_partitions(spark), MAX_BUSY_KEYS)
-    share = F.greatest(key_sizes.agg(F.sum("line_count") / shares).scalar(), F.lit(1))
-    salts = F.ceil(F.col("line_count") / share).cast("int").alias("_salts")
-    busy = key_sizes.select(*on, salts).where("_salts > 1").toArrow()
+    partitions = shuffle_partitions(spark)
+    share = key_sizes.agg(F.sum("line_count") / min(4 * partitions, MAX_BUSY_KEYS)).scalar()
+    task_of_salt = f"salt -> pmod(hash({', '.join(on)}, salt), {partitions})"
+    busy = (
+        key_sizes.withColumn("_shares", F.col("line_count") / F.greatest(share, F.lit(1)))
+        .where("_shares > 1")
+        .selectExpr(*on, f"transform(sequence(0, int(_shares)), {task_of_salt}) AS _tasks")
+        .toArrow()
+    )
     once_each = {repr(key): row for row, key in enumerate(busy.select(on).to_pylist())}
-    return spark.createDataFrame(busy.take(list(once_each.values()))) if once_each else None
+    if not once_each:
+        return None
+    busy = busy.take(list(once_each.values()))
+    salts = [np.unique(tasks, return_index=True)[1] for tasks in busy["_tasks"].to_pylist()]
+    salted = busy.select(on).append_column("_salts", pa.array(salts).cast(pa.list_(pa.int32())))
+    return spark.createDataFrame(salted)

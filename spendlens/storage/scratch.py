@@ -100,8 +100,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions a shuffle deals its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions a shuffle deals its rows, before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _cores(rows: DataFrame) -> int:

@@ -2,45 +2,57 @@
 
 Spark's overwrite mode deletes before it writes, so a stopped job can leave a table half replaced,
 and it cannot empty a partition. Here each write goes to a new folder, and a small JSON file that
-lists the table's current folders is added last. Readers see the old table or the new one, and
-nothing is ever deleted. A table takes one writer at a time.
+lists the table's current folders is added last. Readers see the old table or the new one. The
+folders are hidden from a plain Parquet read, which would count replaced rows too, so such a read
+fails instead. A table takes one writer at a time.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.storage import files
+from spendlens.storage.lookup import with_keys, without_keys
+from spendlens.storage.scratch import measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_PREFIX = "write=v"
 
+# The only visible file of a table. A plain Parquet read fails on it, and shows its name.
+_NOTICE = "READ_WITH_spendlens.Table.txt"
+
+# For each table, the writes that this process has published, and their folders that are left.
+_own_writes: dict[str, dict[str, set[str]]] = defaultdict(dict)
+
 
 def holds_other_data(spark: SparkSession, path: str) -> bool:
     """Whether there is data at a path that was not written as a ``Table``."""
-    return any(not name.startswith(_WRITE_PREFIX) for name in files.iter_names(spark, path))
+    return any(name != _NOTICE for name in files.iter_names(spark, path))
 
 
 class Table:
     """A table at ``path``, optionally partitioned by a column of few dates, numbers or keywords.
 
     Every write takes keyword ``notes``, which are published with the rows and stay until a later
-    write changes them. Streams use one to remember the last batch that they applied.
+    write changes them. Streams use one to remember the last batch that they applied. A note that
+    is a function is called once the rows are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._data = f"{self.path}/_data"
 
     def version(self) -> int:
         """How many writes have been published. A stream makes many, so they are not listed."""
@@ -63,19 +75,20 @@ class Table:
         """The notes of the current version."""
         return self._contents(self.version())["notes"]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        return self.read_with_notes()[0]
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not affect them."""
+        return self.read_with_notes(partitions)[0]
 
-    def read_with_notes(self) -> tuple[DataFrame, dict]:
-        """The current rows and the notes that were published with them."""
+    def read_with_notes(self, partitions: Iterable | None = None) -> tuple[DataFrame, dict]:
+        """``read``, and the notes that were published with those rows."""
         version = self.version()
         if not version:
             raise FileNotFoundError(f"There is no table at {self.path}")
         contents = self._contents(version)
         schema = StructType.fromJson(contents["schema"])
-        folders = [f"{self.path}/{folder}" for folder in contents["folders"]]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        is_wanted = None if partitions is None else self._is_among(partitions)
+        folders = [f"{self._data}/{folder}" for folder in filter(is_wanted, contents["folders"])]
+        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
         return rows.to(schema), contents["notes"]
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
@@ -88,11 +101,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable, **notes) -> None:
         """Replace the listed partitions, emptying those without rows. Others are not touched."""
-        replaced = tuple(
-            f"/{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            for value in values
-        )
-        self._publish(rows, lambda folder: not folder.endswith(replaced), notes)
+        is_replaced = self._is_among(values)
+        self._publish(rows, lambda folder: not is_replaced(folder), notes)
 
     def merge(self, rows: DataFrame, keys: DataFrame, **notes) -> None:
         """Delete the stored rows that match ``keys`` in all its columns, and insert ``rows``.
@@ -103,17 +113,18 @@ class Table:
         if not self.exists():
             self.overwrite(rows, **notes)
             return
-        stored, keys = self.read().alias("stored"), keys.alias("keys")
-        same = F.expr(" AND ".join(f"stored.{name} <=> keys.{name}" for name in keys.columns))
-        kept = stored.join(keys, same, "left_anti")
-        if self.partition_by is None:
-            self.overwrite(kept.unionByName(rows), **notes)
-            return
-        hits = keys if self.partition_by in keys.columns else stored.join(keys, same, "left_semi")
-        touched = [row[0] for row in hits.select(self.partition_by).distinct().collect()]
-        partition = F.col(self.partition_by)
-        kept = kept.where(partition.isin(touched) | (partition.isNull() & F.lit(None in touched)))
-        self.replace_partitions(kept.unionByName(rows), touched, **notes)
+        with scratch_scope(self.spark):
+            if self.partition_by is None:
+                self.overwrite(_by_keys(without_keys, self.read(), keys).unionByName(rows), **notes)
+                return
+            touched = self.partitions_of(keys)
+            kept = _by_keys(without_keys, self.read(touched), keys)
+            self.replace_partitions(kept.unionByName(rows), touched, **notes)
+
+    def partitions_of(self, keys: DataFrame) -> list:
+        """The partitions in which rows that match ``keys`` can lie."""
+        hits = keys if self.partition_by in keys.columns else _by_keys(with_keys, self.read(), keys)
+        return [row[0] for row in hits.select(self.partition_by).distinct().collect()]
 
     def superseded(self) -> list[str]:
         """Folders that will not be read again, for the storage's retention rules.
@@ -122,10 +133,30 @@ class Table:
         """
         version = self.version()
         current = set(self._contents(version)["folders"])
-        writes = files.list_names(self.spark, self.path)
+        writes = files.list_names(self.spark, self._data)
         past = (write for write in writes if _version_of(write) <= version)
         folders = (folder for write in past for folder in self._folders_of(write))
-        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+        return [f"{self._data}/{folder}" for folder in folders if folder not in current]
+
+    def clean_up(self, earlier_versions: int = 0) -> None:
+        """Remove the superseded folders that this process wrote itself.
+
+        Those of the last ``earlier_versions`` before the current one stay, for readers that are
+        still at work. What other runs wrote is left to the retention rules.
+        """
+        version, own = self.version(), _own_writes[self.path]
+        recent = range(max(version - earlier_versions, 1), version + 1)
+        needed = {folder for number in recent for folder in self._contents(number)["folders"]}
+        for write, folders in list(own.items()):
+            for folder in folders - needed if folders & needed else [write]:
+                files.remove_folder(self.spark, f"{self._data}/{folder}")
+            own[write] = folders & needed
+            if not own[write]:
+                del own[write]
+
+    def _is_among(self, values: Iterable) -> Callable[[str], bool]:
+        names = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return lambda folder: folder.rpartition("=")[2] in names
 
     def _contents(self, version: int) -> dict:
         if not version:
@@ -138,27 +169,75 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [write]
-        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
+        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self._data}/{write}")]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=self.partition_by)
 
     def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
         version = self.version()
-        if not version and holds_other_data(self.spark, self.path):
-            raise FileExistsError(f"{self.path} holds other data; choose a new place for the table")
+        if not version:
+            self._claim_path()
         before = self._contents(version)
         if before["partition_by"] != self.partition_by:
             raise ValueError(f"Open {self.path} with partition_by={before['partition_by']!r}")
         write = f"{_WRITE_PREFIX}{version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        self._write(rows, f"{self._data}/{write}")
+
+        kept, added = list(filter(keeps, before["folders"])), self._folders_of(write)
+        schema = rows.schema.toNullable().jsonValue()
+        if kept:
+            earlier = before["schema"]["fields"]
+            schema["fields"] += [field for field in earlier if field["name"] not in rows.columns]
+        notes = {name: note() if callable(note) else note for name, note in notes.items()}
         after = {
-            "schema": rows.schema.toNullable().jsonValue(),
+            "schema": schema,
             "partition_by": self.partition_by,
             "write": write,
-            "folders": [*filter(keeps, before["folders"]), *self._folders_of(write)],
+            "folders": kept + added,
             "notes": before["notes"] | notes,
         }
         files.create_text(self.spark, self._version_file(version + 1), json.dumps(after))
+        _own_writes[self.path][write] = set(added)
         log.info("Published version %d of %s", version + 1, self.path)
 
+    def _claim_path(self) -> None:
+        if holds_other_data(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds other data; choose a new place for the table")
+        if not files.exists(self.spark, notice := f"{self.path}/{_NOTICE}"):
+            files.create_text(self.spark, notice, "The last file in _versions lists the folders.\n")
+
+
+class BucketedTable(Table):
+    """A table in buckets by a hash of its ``key``, so that changing few keys rewrites few rows.
+
+    The number of buckets is settled by the first write. A plain ``Table`` can read it too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int):
+        super().__init__(spark, path, partition_by="bucket")
+        self.key = key
+        self.buckets = self.notes().get("buckets", buckets)
+
+    def partitions_of(self, keys: DataFrame) -> list[int]:
+        return [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        super()._write(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), path)
+
+    def _publish(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
+        super()._publish(rows, keeps, notes | {"buckets": self.buckets})
+
+
+def _by_keys(choose: Callable, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Apply ``with_keys`` or ``without_keys`` on a struct, in which null equals null."""
+    key = F.struct(*keys.columns).alias("_key")
+    wanted = measured(keys.to(rows.select(*keys.columns).schema).select(key))
+    return choose(rows.select("*", key), wanted).drop("_key")
+
 
 def _version_of(write: str) -> int:
     return int(write.removeprefix(_WRITE_PREFIX).partition("-")[0])

@@ -14,9 +14,10 @@ from spendlens.operators.windows import WINDOW_KEY
 from spendlens.schema import FIELDS, INPUT_SCHEMAS, LINE_SCHEMA
 from spendlens.sources.exports import USABLE, read_exports
 from spendlens.sources.landing import land_responses, last_response_ids
-from spendlens.storage.scratch import can_broadcast, materialize, measured, spread
-from spendlens.storage.table import Table
-from spendlens.streaming.runner import cached, lacks_batch, start, start_appending
+from spendlens.storage.lookup import with_keys
+from spendlens.storage.scratch import materialize, spread
+from spendlens.storage.table import BucketedTable, Table
+from spendlens.streaming.runner import BUCKETS, GRACE_BATCHES, lacks_batch, start, start_appending
 
 _PUBLISHED_LINE = f"{INPUT_SCHEMAS['ledger_lines']}, published_at timestamp, part_month date"
 _LANDED_LINE = (
@@ -68,23 +69,30 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark, folder).where("status != 'ok'").drop(*FIELDS, "extra")
 
 
-def replace_windows(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def replace_windows(
+    responses: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep each window's lines equal to those of its newest usable download.
 
     Every response is recorded in ``responses`` with its status. That log decides which one is
-    newest, so an older export that arrives late changes nothing. Only the months in which a window
-    changes are rewritten.
+    newest, so an older export that arrives late changes nothing. Both tables are in buckets by
+    window, and a batch reads and rewrites only the buckets of its own windows.
     """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        log = Table(batch.sparkSession, f"{folder}/responses")
-        ledger = Table(batch.sparkSession, f"{folder}/ledger", partition_by="part_month")
-        with cached(_read_responses(batch)) as read:
-            verdicts = read.where("nvl(line_no, 1) = 1").drop("line_no", *FIELDS, "extra")
-            if lacks_batch(log, batch_id):
-                log.append(verdicts, batch_id=batch_id)
-            if lacks_batch(ledger, batch_id):
-                _merge_windows(ledger, read, _newest(verdicts, log.read()), batch_id)
+        log = BucketedTable(batch.sparkSession, f"{folder}/responses", WINDOW_KEY, buckets)
+        ledger = BucketedTable(batch.sparkSession, f"{folder}/ledger", WINDOW_KEY, buckets)
+        read = materialize(_read_responses(batch))
+        verdicts = read.where("nvl(line_no, 1) = 1").drop("line_no", *FIELDS, "extra")
+        if lacks_batch(log, batch_id):
+            log.append(verdicts, batch_id=batch_id)
+        if lacks_batch(ledger, batch_id):
+            winners = _winners(log.read(log.partitions_of(verdicts)))
+            newest = materialize(verdicts.join(winners, "response_id", "left_semi"))
+            lines = with_keys(read.where("status = 'ok'"), newest.select("response_id"))
+            lines = lines.select(*WINDOW_KEY, *FIELDS, "extra", "part_month")
+            ledger.merge(lines, newest.select(*WINDOW_KEY), batch_id=batch_id)
+        ledger.clean_up(GRACE_BATCHES)
 
     return start(responses, folder, replace, every)
 
@@ -111,24 +119,6 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LANDED_LINE).parquet(f"{folder}/files")
 
 
-def _newest(verdicts: DataFrame, log: DataFrame) -> DataFrame:
-    """The batch's responses that win their window. A small batch only consults its own windows."""
-    windows = measured(verdicts.select(*WINDOW_KEY))
-    if can_broadcast(windows):
-        log = log.join(windows, WINDOW_KEY, "left_semi")
-    return materialize(verdicts.join(_winners(log), "response_id", "left_semi"))
-
-
-def _merge_windows(ledger: Table, read: DataFrame, newest: DataFrame, batch_id: int) -> None:
-    lines = (
-        read.where("status = 'ok'")
-        .join(newest, "response_id", "left_semi")
-        .select(*WINDOW_KEY, *FIELDS, "extra", "part_month")
-        .hint("rebalance", "part_month")
-    )
-    ledger.merge(lines, newest.select(*WINDOW_KEY, "part_month"), batch_id=batch_id)
-
-
 def _read_responses(responses: DataFrame) -> DataFrame:
     """``read_exports`` for downloads; one that does not land keeps its landing status."""
     landed = land_responses(spread(responses)).withColumnRenamed("status", "landing")

@@ -4,7 +4,6 @@ A job keeps its checkpoint and its tables in one folder. After a stop, Spark del
 again under the same id, and a table that has already published that id skips it.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,15 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendlens.schema import INPUT_SCHEMAS
 from spendlens.storage import files
-from spendlens.storage.scratch import scratch_path
+from spendlens.storage.scratch import estimated_bytes, scratch_scope
 from spendlens.storage.table import Table
 
 BYTES_PER_BATCH = 256 * 1024**3
-_REPLAY_FILES_PER_BATCH = 4
+
+# How many buckets a stream's tables have by default. Choose enough for about a gigabyte in each.
+BUCKETS = 32
+
+# A reader of a stream's table has this many batches' time before its files may be removed.
+GRACE_BATCHES = 3
 
 
 def watch(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that appear at a path, with the schema of the input ``name``."""
     if files.is_file(spark, path):
@@ -30,24 +34,13 @@ def watch(
         path = f"{folder}{slash}{{{file_name}}}"
     # By default Spark skips a file that is a week older than the newest, as a copied one may be.
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def replay(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
-    """Stream a stored table in several batches.
-
-    A batch is made of whole files, so a table with too few of them is first split in a copy.
-    """
-    file_count = len(files.list_names(spark, path))
-    if file_count < batches:
-        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-        per_file = math.ceil(rows.count() / batches / _REPLAY_FILES_PER_BATCH)
-        path = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
-        file_count = len(files.list_names(spark, path))
-    return watch(spark, path, name, math.ceil(file_count / batches))
+    """Stream a stored table in at least that many batches, as far as its whole files allow."""
+    size = estimated_bytes(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
+    return watch(spark, path, name, min(size // batches + 1, BYTES_PER_BATCH))
 
 
 def start(
@@ -58,7 +51,12 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a job that runs ``every`` interval, or without one until it has caught up."""
-    return _writer(stream, folder, every).outputMode(output_mode).foreachBatch(apply_batch).start()
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
+    return _writer(stream, folder, every).outputMode(output_mode).foreachBatch(run_batch).start()
 
 
 def start_appending(

@@ -1,7 +1,8 @@
 """Streams that keep totals and flags current.
 
 Lines can be published months late and must still count, so there is no watermark. The tables are
-stored by year, and a batch rewrites only the years that it touches.
+stored in hash buckets. A batch reads and rewrites only the buckets that it touches, and the copies
+that the stream has replaced are removed a few batches later.
 """
 
 from pyspark.sql import DataFrame
@@ -19,27 +20,34 @@ from spendlens.operators.anomalies import (
 )
 from spendlens.operators.availability import type_lines
 from spendlens.operators.reports import report_totals
-from spendlens.storage.table import Table
-from spendlens.streaming.runner import cached, lacks_batch, start
+from spendlens.storage.table import BucketedTable
+from spendlens.streaming.runner import BUCKETS, GRACE_BATCHES, cached, lacks_batch, start
+
+_GROUP = ["year", "buyer", "category"]
 
 
 def maintain_report_totals(
-    provider_lines: DataFrame, folder: str, every: str | None = None
+    provider_lines: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep the table ``totals`` equal to ``report_totals`` of all lines published so far."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The batch holds the whole new value of each changed group, so applying it twice is safe.
-        totals = Table(batch.sparkSession, f"{folder}/totals", partition_by="year")
+        totals = BucketedTable(batch.sparkSession, f"{folder}/totals", _GROUP, buckets)
         with cached(batch) as changed:
-            totals.merge(changed, changed.select("year", "buyer", "category"), batch_id=batch_id)
+            totals.merge(changed, changed.select(*_GROUP), batch_id=batch_id)
+        totals.clean_up(GRACE_BATCHES)
 
     running = report_totals(type_lines(provider_lines))
     return start(running, folder, upsert, every, output_mode="update")
 
 
 def maintain_flags(
-    lines: DataFrame, folder: str, every: str | None = None, limits: Limits = Limits()
+    lines: DataFrame,
+    folder: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
+    limits: Limits = Limits(),
 ) -> StreamingQuery:
     """Keep the tables ``yearly`` and ``flags`` equal to a rebuild from all lines seen so far.
 
@@ -48,29 +56,18 @@ def maintain_flags(
     """
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        yearly = Table(batch.sparkSession, f"{folder}/yearly", partition_by="year")
-        flags = Table(batch.sparkSession, f"{folder}/flags")
+        yearly = BucketedTable(batch.sparkSession, f"{folder}/yearly", SERIES, buckets)
+        flags = BucketedTable(batch.sparkSession, f"{folder}/flags", SERIES, buckets)
         with cached(yearly_totals(batch).select(*YEARLY_COLUMNS)) as added:
+            touched, changed_buckets = added.select(*SERIES), yearly.partitions_of(added)
             if lacks_batch(yearly, batch_id):
-                _add_totals(yearly, added, batch_id)
-            touched = added.select(*SERIES)
-            histories = yearly.read().join(touched, SERIES, "left_semi")
+                rows = yearly.read(changed_buckets).union(added) if yearly.exists() else added
+                totals = rows.groupBy(*FLAG_KEY).agg(F.expr("sum(actual_real) AS actual_real"))
+                yearly.replace_partitions(totals, changed_buckets, batch_id=batch_id)
+            histories = yearly.read(changed_buckets).join(touched, SERIES, "left_semi")
             rescored = flagged_years(histories, limits).select(*FLAG_COLUMNS)
             flags.merge(rescored, touched, batch_id=batch_id)
+        for table in (yearly, flags):
+            table.clean_up(GRACE_BATCHES)
 
     return start(lines, folder, rescore, every)
-
-
-def _add_totals(yearly: Table, added: DataFrame, batch_id: int) -> None:
-    if not yearly.exists():
-        yearly.overwrite(added, batch_id=batch_id)
-        return
-    years = [row.year for row in added.select("year").distinct().collect()]
-    totals = (
-        yearly.read()
-        .where(F.col("year").isin(years))
-        .unionByName(added)
-        .groupBy(*FLAG_KEY)
-        .agg(F.expr("sum(actual_real) AS actual_real"))
-    )
-    yearly.replace_partitions(totals, years, batch_id=batch_id)

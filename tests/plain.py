@@ -15,6 +15,19 @@ from tests.files import HEADER
 FIELDS = ["paid_on", "buyer", "vendor", "category", "invoice_no", "amount"]
 
 
+class Number(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, written: str):
+        self.written = written
+
+
+class Line(tuple):
+    """A line's six fields, which also knows its ``extra_text``."""
+
+    extra_text = ""
+
+
 def to_date(value) -> date | None:
     if not isinstance(value, str):
         return value
@@ -85,11 +98,12 @@ def split_records(text: str, delimiter: str) -> list[tuple[str, list[str] | None
 
 def json_rows(content: bytes) -> list[list]:
     text = content.decode("utf-8-sig")
+    parse = json.JSONDecoder(parse_float=Number).decode
     try:
-        parsed = json.loads(text)
+        parsed = parse(text)
         objects = parsed if isinstance(parsed, list) else [parsed]
     except ValueError:
-        objects = [json.loads(line) for line in text.split("\n") if line.strip()]
+        objects = [parse(line) for line in text.split("\n") if line.strip()]
     header = list(dict.fromkeys(key for entry in objects for key in entry.keys()))
     return [header, *([entry.get(key) for key in header] for entry in objects)]
 
@@ -109,7 +123,7 @@ def sheets(content: bytes) -> tuple[list[list[list]], int, date]:
         kind, stored = cell.getAttribute("t"), text(cell, "v")
         if not stored:
             return text(cell, "t") or None
-        return strings[int(stored)] or None if kind == "s" else stored if kind else float(stored)
+        return strings[int(stored)] or None if kind == "s" else stored if kind else Number(stored)
 
     def values(row) -> list:
         cells = {cell.getAttribute("r")[0]: value(cell) for cell in row.getElementsByTagName("c")}
@@ -159,8 +173,16 @@ def read_file(name: str, content: bytes) -> tuple[str, list[tuple]]:
     places = field_places(rows[0])
     if None in (places[0], places[1], places[3], places[5]):
         return "missing_columns", []
-    records = ([None if at is None else row[at] for at in places] for row in rows[1:])
-    return "ok", [_typed(record, epoch) for record in records]
+    headers = [str(header or "").strip(" ") for header in rows[0]]
+    extra = [(header, at) for at, header in enumerate(headers) if 0 not in field_places([header])]
+    return "ok", [_line(row, places, extra, epoch) for row in rows[1:]]
+
+
+def _line(row: list, places: list, extra: list[tuple[str, int]], epoch: date | None) -> Line:
+    line = Line(_typed([None if at is None else row[at] for at in places], epoch))
+    cells = [(header, getattr(row[at], "written", row[at])) for header, at in extra]
+    line.extra_text = "; ".join(sorted(f"{h}={v}" for h, v in cells if v not in (None, "")))
+    return line
 
 
 def _typed(values: list, epoch: date | None) -> tuple:
@@ -261,14 +283,15 @@ def probe_load(request: dict, raw_files: list[dict], responses: list[dict]) -> t
     """How the search for a load's first window with data ends."""
     windows = window_files(request, files_of(request["load_id"], raw_files), responses)
     for label, (_, name, content) in windows.items():
-        if name is None or has_data(name, content):
-            status = "failed" if name is None else "found"
+        verdict = name and read_file(name, content)[0]
+        if verdict != "empty":
+            status = "found" if verdict == "ok" else "failed"
             return request["load_id"], status, label, date.fromisoformat(label[:8])
     return request["load_id"], "no_data" if windows else "invalid_range", None, None
 
 
 def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tuple[tuple, list]:
-    """A load's outcome and its ledger rows."""
+    """A load's outcome, and its lines with the label of their window."""
     load_id, labels = request["load_id"], window_labels(request)
     own = files_of(load_id, raw_files)
     chosen = window_files(request, own, responses)
@@ -282,7 +305,7 @@ def run_load(request: dict, raw_files: list[dict], responses: list[dict]) -> tup
     if fallback:
         windows = {"fallback": read_file("export.xlsx", own["export.xlsx"])}
     stops = [(label, why) for label, (why, _) in windows.items() if why not in ("ok", "empty")]
-    rows = [(load_id, label, *line) for label, (_, lines) in windows.items() for line in lines]
+    rows = [(label, line) for label, (_, lines) in windows.items() for line in lines]
     rows = [] if stops else rows
     status = "loaded" if rows else "failed" if stops else "no_data" if labels else "invalid_range"
     stop = stops[0] if stops else (None, None)

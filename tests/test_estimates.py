@@ -147,7 +147,13 @@ def test_forecasts_are_finite_and_blind_to_later_years(spark, folder):
     assert_same_rows([row[:5] for row in forecasts], expected)
 
 
-def test_peer_groups_are_tight(spark, folder):
+@pytest.mark.parametrize("starts_with_empty_groups", [False, True])
+def test_peer_groups_are_tight(spark, folder, monkeypatch, starts_with_empty_groups):
+    def two_starts_repeated(points, count: int) -> list[str]:
+        return [row.profile for row in points.orderBy("profile").take(2)] * (count // 2)
+
+    if starts_with_empty_groups:
+        monkeypatch.setattr("spendlens.models.peers._starting_profiles", two_starts_repeated)
     lines = lines_in(folder).fillna({"category": "(empty)"})
     counts = pd.crosstab(lines.buyer, lines.category).loc[lambda table: table.sum(axis=1) >= 50]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -175,6 +181,13 @@ def test_few_distinct_profiles_give_as_many_groups(spark):
     assert_same_rows(groups, [(b, n, 0.0) for b, n in zip("abcde", [1, 2, 2, 1, 3])])
 
 
+def test_any_number_of_categories_is_kept_apart(spark):
+    lines = spark.range(140_000).selectExpr("string(id % 7) AS buyer", "string(id) AS category")
+    groups = peer_groups(lines)
+    assert {row.group_no for row in groups.collect()} == {1, 2, 3, 4, 5, 6}
+    assert_same_rows(groups.selectExpr("round(distance * 40000, 6)"), [(0.0,)] * 5 + [(1.0,)] * 2)
+
+
 def test_planted_outliers_rank_first(spark):
     rng = random.Random(0)
     lines = [

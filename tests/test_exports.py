@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from spendlens.functions.formatting import format_extra
 from spendlens.jobs.ingest import store_downloads
 from spendlens.schema import FIELDS
 from spendlens.sources.exports import file_verdicts, read_exports, read_folder
@@ -178,3 +179,22 @@ def test_the_last_response_wins_a_shared_name(spark, tmp_path):
         (2, "payments_w.csv", b"other load"),
     ]
     assert tuples(log.where("status = 'failed'").select("response_id")) == [(3,)]
+
+
+def test_extra_numbers_stay_as_written_and_no_cell_is_moved(spark):
+    header, line = [*files.HEADER, " Rate ", "Upph?? l?nu"], ["2024-01-05", "b", "v", "c"]
+    numbers = [("", f"<v>{text}</v>") for text in ("7.0", "2.50", "1.0", "9")]
+    as_json = files.json_array([header, [*line, "7", 2.5, 0, 9]]).replace(b": 0", b": 1.50e0")
+    far_cell = ("", '</c><c r="XFE2"><v>1</v>')
+    contents = {
+        "a.xlsx": files.workbook([header, line + numbers]),
+        "b.json": as_json,
+        "too_wide.xlsx": files.workbook([header, [*line, far_cell]]),
+    }
+    raw = frame(spark, "raw_files", [{"file_name": n, "content": c} for n, c in contents.items()])
+    read = read_exports(raw).orderBy("file_name")
+    assert tuples(read.select("status", "invoice_no", "amount", format_extra("extra"))) == [
+        ("ok", "7", 2.5, "Rate=1.0"),
+        ("ok", "7", 2.5, "Rate=1.50e0"),
+        ("unreadable", None, None, ""),
+    ]

@@ -1,12 +1,13 @@
 """The queries that open files, against plain readers that take one file at a time."""
 
+from datetime import date
 from hashlib import sha256
 
 import pytest
 
-from spendlens.plans import ingest, streams
+from spendlens.plans import explorer, ingest, maintenance, streams
 from tests import plain
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, data_dir, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +110,8 @@ def test_loads(spark, folder, raw_files):
     outcomes = [outcome for outcome, _ in loads]
     assert {outcome[1] for outcome in outcomes} == {"loaded", "failed", "no_data", "invalid_range"}
     assert_same_rows(ingest.load_outcomes(spark, folder), outcomes)
-    assert_same_rows(ingest.ledger_load(spark, folder), [row for _, rows in loads for row in rows])
+    lines = [(outcome[0], label, *line) for outcome, rows in loads for label, line in rows]
+    assert_same_rows(ingest.ledger_load(spark, folder), lines)
 
 
 def test_first_windows(spark, folder, raw_files):
@@ -127,3 +129,56 @@ def test_streamed_files(spark, folder, raw_files):
 def test_streamed_windows(spark, folder):
     expected = plain.newest_windows(read_rows(folder, "export_responses"))
     assert_same_rows(streams.stream_window_replace(spark, folder), expected)
+
+
+def test_explorer_pages_of_the_raw_files(spark, folder, raw_files):
+    def shown(amount: float | None) -> str:
+        return "" if amount is None else f"{amount:,.0f}".replace(",", ".")
+
+    def passes(line: tuple, wanted: list) -> bool:
+        values = (line[0] and line[0].year, *line[1:4])
+        return all(choice in (None, value) for choice, value in zip(wanted, values))
+
+    def display(line: plain.Line) -> tuple:
+        names = (fixes.get(name, name) for name in line[1:4])
+        return line[0], *names, line[4], shown(line[5]), line.extra_text
+
+    def newest_first(line: tuple) -> list:
+        values = [line[0] and -line[0].toordinal(), *line[1:], line.extra_text]
+        return [(value is None, value) for value in values]
+
+    fixes = {fix["bad_name"]: fix["good_name"] for fix in read_rows(folder, "name_fixes")}
+    lines = sorted((line for file in raw_files for line in file["lines"]), key=newest_first)
+    expected = []
+    for view_id, *wanted, page, size in (v.values() for v in read_rows(folder, "explorer_views")):
+        scope = [line for line in lines if passes(line, wanted)]
+        amounts = plain.present(scope, 5)
+        sums = [sum(amounts), sum(max(a, 0) for a in amounts), sum(-a for a in amounts if a < 0)]
+        totals, size = (len(scope), *map(shown, sums)), max(50 if size is None else size, 1)
+        on_page = scope[(max(page or 1, 1) - 1) * size :][:size]
+        rows = [(pos, *display(line)) for pos, line in enumerate(on_page, 1)]
+        expected += [(view_id, *row, *totals) for row in rows or [(0, *[None] * 7)]]
+    assert any(row[8] for row in expected)
+    assert_same_rows(explorer.exports_to_explorer(spark, folder), expected)
+
+
+def test_a_refresh_from_the_sample_exports(spark):
+    folder, first_month = data_dir("sf0.01"), date(2025, 11, 1)
+    tables = ("ledger_lines", "refresh_requests", "refresh_files", "refresh_responses")
+    stored, requests, files, responses = (read_rows(folder, name) for name in tables)
+    expected = [
+        (row["chunk_from"].replace(day=1), *(row[name] for name in plain.FIELDS), "")
+        for row in stored
+        if row["chunk_from"] < first_month
+    ]
+    for request in requests:
+        request |= {"date_from": str(first_month), "date_to": "2026-01-28"}
+        outcome, rows = plain.run_load(request, files, responses)
+        assert outcome[1] != "failed"
+        for label, line in rows:
+            day = line[0] if label == "fallback" else date.fromisoformat(label[:8])
+            in_range = day and first_month <= day <= date(2026, 1, 28)
+            month = day.replace(day=1) if in_range else first_month
+            expected.append((month, *line, line.extra_text))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(maintenance.ledger_refresh_from_exports(spark, folder), expected)

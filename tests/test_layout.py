@@ -5,7 +5,8 @@ from pathlib import Path
 
 import spendlens
 
-LAYERS = "schema session functions storage operators models sources jobs streaming plans pages cli"
+LAYERS = """schema session functions storage operators models sources jobs streaming plans pages cli
+    llm"""
 
 
 def test_packages_only_import_from_earlier_layers():

@@ -1,16 +1,28 @@
 """A single load from a raw folder and downloads: reuse, force, fallback and restart."""
 
+from datetime import date
 from io import BytesIO
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 
-from spendlens import ExportError, MonthlyLedger, Table, load_range, read_ledger, url_fetcher
+from spendlens import (
+    Explorer,
+    ExportError,
+    FileProvider,
+    MonthlyLedger,
+    Table,
+    load_range,
+    merge_load,
+    read_ledger,
+    refresh_from_exports,
+    url_fetcher,
+)
 from spendlens.operators.windows import split_into_months
 from spendlens.sources.downloads import EXPORT_QUERY, download, fill_template
 from tests import files
-from tests.support import frame, line, tuples
+from tests.support import assert_same_rows, frame, line, tuples
 
 JANUARY, FEBRUARY = "20240131_20240131", "20240201_20240205"
 
@@ -106,7 +118,8 @@ def test_the_workbook_stands_in_when_the_first_window_fails(tmp_path, serve, loa
 
 def test_loads_add_up_in_a_monthly_ledger(spark, tmp_path, serve, load):
     ledger = MonthlyLedger(spark, f"{tmp_path}/ledger")
-    ledger.overwrite(frame(spark, "ledger_lines", [line("2023-12-05", 9), line("2024-02-03", 8)]))
+    before = [line("2023-12-05", 9), line("2024-02-03", 8), line("2024-02-06", 4)]
+    ledger.overwrite(frame(spark, "ledger_lines", before))
 
     def stored() -> list[tuple]:
         return sorted(tuples(ledger.read().selectExpr("string(chunk_from)", "amount")))
@@ -115,11 +128,83 @@ def test_loads_add_up_in_a_monthly_ledger(spark, tmp_path, serve, load):
     rows = [files.HEADER, *([day, "Höfn", "Net", "Leiga", "1", n] for n, day in enumerate(days, 5))]
     (tmp_path / "saved.xlsx").write_bytes(files.workbook(rows))
     assert load(fallback_workbook=f"{tmp_path}/saved.xlsx", into=ledger) == [5, 6, 7]
-    assert stored() == [("2023-12-05", 9), ("2024-01-31", 7), ("2024-02-01", 6)]
+    assert stored() == [("2023-12-05", 9), ("2024-01-31", 7), ("2024-02-01", 6), ("2024-02-06", 4)]
     serve(JANUARY, 1)
     serve(FEBRUARY, 2)
     load(into=ledger)
-    assert stored() == [("2023-12-05", 9), ("2024-01-31", 1), ("2024-02-01", 2)]
+    assert stored() == [("2023-12-05", 9), ("2024-01-31", 1), ("2024-02-01", 2), ("2024-02-06", 4)]
+
+
+def test_loads_within_a_month_neither_erase_nor_double_lines(spark, tmp_path):
+    # The second line was booked on the 12th, although it is dated earlier.
+    booked = {5: "2024-01-05", 12: "2023-12-24", 20: "2024-01-20"}
+    for first, last in [(1, 15), (16, 31), (1, 31)]:
+        rows = [[booked[day], "b", "v", "c", "1", day] for day in booked if first <= day <= last]
+        content = files.delimited([files.HEADER, *rows])
+        (tmp_path / f"202401{first:02}_202401{last}").write_bytes(content)
+    fetch = url_fetcher(f"{tmp_path.as_uri()}/{{window_label}}", connections=1)
+    ledger = MonthlyLedger(spark, f"{tmp_path}/ledger")
+    for first, last, expected in [(1, 15, [5, 12]), (16, 31, [5, 12, 20]), (10, 18, [5, 12, 20])]:
+        days = date(2024, 1, first), date(2024, 1, last)
+        load_range(spark, *days, fetch, f"{tmp_path}/out", into=ledger)
+        assert sorted(row.amount for row in ledger.read().collect()) == expected
+    chunks = Table(spark, f"{tmp_path}/out/chunks").read()
+    assert chunks.select("window_label").distinct().count() == 3
+
+
+def test_finished_windows_and_an_unneeded_workbook_are_not_read(
+    spark, tmp_path, serve, load, stop_publishing
+):
+    serve(JANUARY, 1)
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / f"payments_{FEBRUARY}.csv").touch()
+    (tmp_path / "raw" / "export.xlsx").write_bytes(files.workbook(export(50)))
+    with stop_publishing("ledgers"):
+        load(raw_dir=f"{tmp_path}/raw")
+    assert load(raw_dir=f"{tmp_path}/raw") == [1]
+    ever_read = spark.read.parquet(f"{tmp_path}/out/chunks/_data").select("window_label", "status")
+    assert sorted(tuples(ever_read)) == [(JANUARY, "ok"), (FEBRUARY, "empty")]
+
+
+def test_a_refresh_from_exports_is_all_or_nothing_and_keeps_its_downloads(spark, tmp_path, serve):
+    ledger, january = MonthlyLedger(spark, f"{tmp_path}/ledger"), "20240101_20240131"
+    ledger.overwrite(frame(spark, "ledger_lines", [line("2023-12-05", 9), line("2024-01-03", 8)]))
+    december = [path for path in ledger.read().inputFiles() if "2023-12-01" in path]
+    fetch = url_fetcher(f"{tmp_path.as_uri()}/-{{window_label}}", connections=1)
+    provider = FileProvider.for_ids(spark, fetch, f"{tmp_path}/exports")
+
+    serve(january, 1)
+    assert not refresh_from_exports(ledger, provider, "2024-02-05")
+    assert tuples(provider.failures().drop("load_id")) == [(FEBRUARY, "failed")]
+    assert ledger.table.version() == 1
+
+    serve(january, 100)
+    header, row = export(2)
+    (tmp_path / f"-{FEBRUARY}").write_bytes(files.delimited([[*header, "Nr. `1`"], [*row, "007"]]))
+    assert refresh_from_exports(ledger, provider, "2024-02-05")
+    shown = Explorer(read_ledger(spark, ledger.path)).display().select("amount_text", "extra_text")
+    assert tuples(shown) == [("1", ""), ("2", "Nr. `1`=007"), ("9", "")]
+    assert set(december) < set(ledger.read().inputFiles())
+    assert not refresh_from_exports(ledger, provider, "2023-12-31")
+
+
+def test_a_shared_ledger_replaces_only_the_days_and_ids_of_a_load(spark, tmp_path):
+    def provider(amount: int, *lines: tuple):
+        rows = [{"booked_on": date(2024, 1, day), "org_id": org_id} for day, org_id in lines]
+        return frame(spark, "provider_lines", [row | {"amount_text": str(amount)} for row in rows])
+
+    ledger = MonthlyLedger(spark, f"{tmp_path}/ledger")
+    lines = [(9, 0), (10, 0), (10, 0), (15, 0), (15, 8), (15, None), (16, 0)]
+    merge_load(ledger, provider(1, *lines, (12, 0)), "2024-01-01", "2024-01-31", 1)
+    for _ in range(2):
+        merge_load(ledger, provider(2, *lines), "2024-01-10", "2024-01-15", 2, org_id=0)
+    stored = ledger.read().selectExpr("day(booked_on)", "org_id", "load_id", "amount")
+    loads = [1, 2, 2, 2, 1, 1, 1]
+    assert_same_rows(stored, [(*key, load, float(load)) for key, load in zip(lines, loads)])
+
+    ledger.overwrite(frame(spark, "ledger_lines", [line("2024-01-05", 1)]))
+    with pytest.raises(ValueError, match="does not know its lines' ids"):
+        merge_load(ledger, provider(3), "2024-01-01", "2024-01-31", 3)
 
 
 def test_a_reversed_range_is_refused(spark, tmp_path):

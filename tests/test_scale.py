@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether the library holds up on large data."""
 
+import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens import Explorer, find_anomalies
-from spendlens.operators.joins import join_lookup
-from spendlens.operators.names import follow_fixes, repair_names
+from spendlens import Explorer, MonthlyLedger, find_anomalies, read_ledger, recorded_fetcher
+from spendlens.operators.availability import earliest_dates, window_manifest
+from spendlens.operators.names import damage_trials, follow_fixes, repair_names
 from spendlens.operators.ranking import number_rows, sort_in_ranges, top_rows
 from spendlens.operators.scopes import filter_ledger, match_views
 from spendlens.plans import (
@@ -16,13 +18,16 @@ from spendlens.plans import (
     drilldown,
     estimates,
     explorer,
+    maintenance,
+    names,
     reports,
     requests,
 )
 from spendlens.sources.exports import read_exports
 from spendlens.sources.inputs import input_ledger, read_input
+from spendlens.storage.lookup import join_lookup, mark_candidates, with_keys, without_keys
 from spendlens.storage.scratch import materialize
-from tests.support import assert_matches_sql, assert_same_rows, data_dir, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, frame, line, tuples
 from tests.test_sql_statements import STATEMENTS
 
 
@@ -56,6 +61,9 @@ def steps(plan: str, name: str) -> int:
         anomalies.series_starts_and_stops,
         requests.provider_window_manifest,
         requests.earliest_date_search,
+        maintenance.ledger_merge_loads,
+        names.corrupt_name_candidates,
+        names.dimension_options,
     ],
 )
 def test_results_do_not_depend_on_size_or_partitioning(spark, odd_dir, nothing_is_small, query):
@@ -174,3 +182,89 @@ def test_a_long_chain_of_fixes_is_followed_to_its_end(spark):
     expected = [(str(n), "1000", 1000 - n, False) for n in range(1000)]
     expected += [(f"loop {n}", None, None, True) for n in range(90)]
     assert_same_rows(follow_fixes(frame(spark, "name_fixes", fixes)), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        drilldown.drilldown_selection,
+        drilldown.drilldown_page,
+        drilldown.drilldown_yearly,
+        drilldown.drilldown_records,
+        drilldown.drilldown_export_csv,
+    ],
+)
+def test_drilldowns_push_their_parents_into_the_scan(spark, odd_dir, plan_of, monkeypatch, query):
+    plans = []
+
+    def record_and_match(rows, views):
+        plans.append(plan_of(rows))
+        return match_views(rows, views)
+
+    for module in ("drilldown", "scopes"):
+        monkeypatch.setattr(f"spendlens.operators.{module}.match_views", record_and_match)
+    query(spark, odd_dir)
+    assert plans and all(re.search(r"PushedFilters: .*In\(buyer, ", plan) for plan in plans)
+
+
+def test_a_year_skips_months_and_still_finds_a_line_dated_outside_its_month(spark, tmp_path):
+    late = line("2021-12-31", 3, chunk_from=date(2023, 5, 1))
+    lines = [line("2021-01-01", 1), line("2022-01-01", 2), late, line(None, 4)]
+    MonthlyLedger(spark, str(tmp_path)).overwrite(frame(spark, "ledger_lines", lines))
+    ledger = read_ledger(spark, str(tmp_path))
+    # Damaged on purpose, so that reading this month would fail.
+    for path in tmp_path.glob("_data/*/part_month=2022-01-01/*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+    assert_same_rows(filter_ledger(ledger, year=2021).select("amount"), [(1.0,), (3.0,)])
+    page = Explorer(ledger, year=2021).page()
+    assert tuples(page.select("amount")) == [(3.0,), (1.0,)] and "paid_span" not in page.columns
+
+
+def test_names_are_repaired_in_one_scan(spark, odd_dir, nothing_is_small, plan_of):
+    fixes = read_input(spark, odd_dir, "name_fixes")
+    repaired = repair_names(input_ledger(spark, odd_dir), fixes, ["buyer", "vendor", "category"])
+    assert len(re.findall("ReadSchema: .*invoice_no", plan_of(repaired))) == 1
+
+
+def test_names_of_one_outline_are_not_tried_against_every_damage(spark):
+    # Invented names, a fifth of which are then damaged on purpose.
+    rng = random.Random(0)
+    intact = ["".join(rng.choices("абвгдежзиклмнопрстуф", k=12)) for _ in range(20_000)]
+    damaged = ["".join("?" if rng.random() < 0.2 else c for c in name) for name in intact[:4000]]
+    rows = [("vendor", name, 1) for name in {*intact, *damaged}]
+    _, trials = damage_trials(spark.createDataFrame(rows, ["dim", "name", "line_count"]))
+    assert 3500 < trials.count() < len(intact)
+
+
+def test_equal_requests_are_answered_by_many_tasks(spark, odd_dir, lopsided, nothing_is_small):
+    asked = lopsided.selectExpr(
+        "monotonically_increasing_id() AS load_id",
+        "'2024-01-01' AS date_from",
+        "'2024-01-31' AS date_to",
+        "value - 6 AS org_id",
+        *(f"bigint(NULL) AS {name}" for name in ("vendor_id", "type_id")),
+        "true AS exact_day",
+    )
+    lines = read_input(spark, odd_dir, "provider_lines")
+    manifest, firsts = window_manifest(asked, lines), earliest_dates(asked, lines, date.max)
+    for found in (manifest.where("line_count > 0"), firsts.where("status = 'found'")):
+        assert found.count() >= 15_000 and largest_partition(found) < 3_000
+
+
+def test_few_rows_move_to_find_or_drop_some_keys(spark, nothing_is_small):
+    rows = spark.range(50_000).selectExpr("'x' AS `odd.name`", "nullif(id, 1) AS id")
+    keys = materialize(spark.range(0, 50_000, 10))
+    assert 5000 <= mark_candidates(rows, keys).where("_may_match").count() < 5100
+    assert_same_rows(with_keys(rows, keys), rows.where("id % 10 = 0"))
+    assert_same_rows(without_keys(rows, keys), rows.where("NOT id % 10 <=> 0"))
+
+
+def test_bodies_that_are_bucketed_by_id_are_not_shuffled(
+    spark, odd_dir, tmp_path, nothing_is_small, plan_of
+):
+    responses = read_input(spark, odd_dir, "export_responses")
+    responses.write.bucketBy(4, "response_id").saveAsTable("responses", path=str(tmp_path))
+    fetch = recorded_fetcher(spark.table("responses"))
+    fetched = fetch(responses.select("load_id", "window_label"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(fetched))
+    assert shuffled and not any("content" in columns for columns in shuffled)

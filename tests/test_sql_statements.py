@@ -28,6 +28,7 @@ STATEMENTS = {
     maintenance.ledger_backfill: maintenance.LEDGER_BACKFILL_SQL,
     maintenance.ledger_range_reload: maintenance.LEDGER_RANGE_RELOAD_SQL,
     maintenance.ledger_refresh: maintenance.REFRESHED_LEDGER_SQL,
+    maintenance.ledger_merge_loads: maintenance.MERGED_LEDGER_SQL,
     maintenance.refresh_and_rescore: maintenance.REFRESHED_FLAGS_SQL,
     maintenance.anomaly_refresh_diff: maintenance.ANOMALY_REFRESH_DIFF_SQL,
     anomalies.anomaly_build: anomalies.ANOMALY_FLAGS_SQL,
@@ -59,6 +60,7 @@ STATEMENTS = {
     drilldown.drilldown_export_csv: drilldown.DRILLDOWN_EXPORT_CSV_SQL,
     drilldown.drilldown_all_parents: drilldown.DRILLDOWN_ALL_PARENTS_SQL,
     reports.report_page: reports.REPORT_PAGE_SQL,
+    reports.report_display_table: reports.REPORT_DISPLAY_TABLE_SQL,
     reports.report_option_totals: reports.REPORT_OPTION_TOTALS_SQL,
     reports.report_yearly_series: reports.REPORT_YEARLY_SERIES_SQL,
     reports.report_top_series_grid: reports.REPORT_TOP_SERIES_GRID_SQL,

@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from spendlens.plans.requests import TYPE_PROVIDER_LINES_SQL
 from spendlens.plans.streams import PUBLISHED_TOTALS_SQL
 from spendlens.schema import FIELDS
 from spendlens.streaming import ledger, totals
-from spendlens.streaming.runner import watch
+from spendlens.streaming.runner import GRACE_BATCHES, replay, watch
 from tests import plain
 from tests.support import arrow_table, assert_same_rows, read_rows, run_sql, series, tuples
 
@@ -117,3 +118,37 @@ def test_later_lines_withdraw_a_flag_of_an_earlier_year(deliver, stored):
     assert stored("flags").count() == 2
     deliver(totals.maintain_flags, "ledger_lines", series([10, 35, 8, 30], first_year=2022))
     assert tuples(stored("flags").select("vendor", "year")) == [("Other", 2021)]
+
+
+@pytest.mark.parametrize(
+    "job, name, table",
+    [
+        (totals.maintain_flags, "ledger_lines", "yearly"),
+        (totals.maintain_report_totals, "provider_lines", "totals"),
+        (ledger.replace_windows, "export_responses", "ledger"),
+    ],
+)
+def test_one_row_rewrites_one_bucket(odd_dir, deliver, stored, job, name, table):
+    rows = read_rows(odd_dir, name)
+    deliver(job, name, rows)
+    before = set(stored(table).inputFiles())
+    new = rows[0] | series([1])[0]
+    if name == "export_responses":
+        new = next(row for row in rows if plain.read_response(row)[0] == "ok")
+        new = new | {"response_id": 10**6, "fetched_at": max(row["fetched_at"] for row in rows)}
+    deliver(job, name, [new])
+    changed = before ^ set(stored(table).inputFiles())
+    assert len(before) > 20 and len({Path(path).parent.name for path in changed}) == 1
+
+
+def test_many_batches_leave_few_copies(spark, tmp_path, stored):
+    for year in range(2015, 2023):
+        folder = tmp_path / "lines" / f"delivery={year}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table("ledger_lines", series([1], year)), folder / "lines.parquet")
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+    lines = replay(spark, f"{tmp_path}/lines", "ledger_lines", 8)
+    totals.maintain_flags(lines, f"{tmp_path}/job").awaitTermination()
+    assert Table(spark, f"{tmp_path}/job/yearly").version() == stored("yearly").count() == 8
+    assert len(list(tmp_path.glob("job/yearly/_data/*"))) == GRACE_BATCHES + 1
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")) == scratch

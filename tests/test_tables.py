@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from spendlens import MonthlyLedger, Table, read_ledger
 from spendlens.operators.quality import validate_chunks
 from spendlens.schema import FIELDS
-from spendlens.storage.scratch import materialize
+from spendlens.storage.scratch import materialize, scratch_root, scratch_scope
 from tests.support import assert_same_rows, frame, line, tuples
 
 
@@ -100,6 +101,50 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_only_the_scratch_that_it_made(spark):
+    def is_there(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark) as keep:
+        step = materialize(earlier)
+        result = keep(step)
+    assert [is_there(rows) for rows in (earlier, step, result)] == [True, False, True]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(session)
+
+
+def test_a_plain_read_fails_rather_than_counting_replaced_rows(spark, table):
+    table.overwrite(table.read())
+    for reader in (spark.read, spark.read.schema("name string")):
+        with pytest.raises(Exception, match="READ_WITH_spendlens"):
+            reader.parquet(table.path).count()
+
+
+def test_cleaning_up_removes_only_superseded_folders_of_this_process(table, rows):
+    foreign = Path(table.path, "_data", "write=v1-another-run", "year=2020")
+    foreign.mkdir(parents=True)
+    table.replace_partitions(rows((2021, "b", 5)), [2021])
+    earlier = table.read()
+    table.replace_partitions(rows((2021, "c", 6)), [2021])
+    table.clean_up(earlier_versions=1)
+    assert earlier.count() == 3 and len(table.superseded()) == 2
+    table.clean_up()
+    assert table.superseded() == [str(foreign)]
+    assert_same_rows(table.read(), [(2020, "a", 1), (2021, "c", 6), (None, "a", 4)])
+
+
+def test_a_write_without_a_column_does_not_hide_it(table, rows):
+    table.append(rows((2030, "z", 1)).drop("total"))
+    assert table.read().where("total IS NOT NULL").count() == 4
+
+
 def test_a_ledger_with_export_headers_is_conformed(spark, tmp_path):
     # The headers are damaged on purpose, in the two ways that conversions damage them.
     columns = {
