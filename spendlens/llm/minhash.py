@@ -97,10 +97,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("bool_or(kept) AS kept"))
         .where("line_count > 1 OR NOT kept")
     )
-    kept, repeated = without_keys(docs, exceptions.select("doc_id")), exceptions.where("kept")
-    if not repeated.count():
-        return kept
-    return kept.union(with_keys(docs, repeated.select("doc_id")).dropDuplicates(["doc_id"]))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = without_keys(rows, exceptions.select("doc_id"))
+    repeated = exceptions.where("kept").select("doc_id")
+    if repeated.count():
+        kept = kept.union(with_keys(rows, repeated).dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
 
 
 def rows_per_band(threshold: float, max_miss: float) -> int:
