@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import as_bytes, mix, offsets_of, slices, text_udf
+from spendlens.llm.batches import Converter, as_bytes, mix, offsets_of, slices, text_udf
 from spendlens.llm.sampling import kth_largest, uniform
 from spendlens.llm.tokens import ID_BYTES, Encoder, load_tokenizer, make_encoder, share_tokenizer
 from spendlens.storage.scratch import materialize, scratch_scope
@@ -31,12 +31,13 @@ _FIRST_REACH = 6
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, max_shared_chunks: int = 100_000
+    docs: DataFrame, tokenizer_path: str, max_shared_chunks: int = 100_000, decode: bool = False
 ) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and ``token_ids`` of every row, and its ``reused_bytes``.
 
     ``max_shared_chunks`` bounds the table that is sent to the tasks, which takes the chunks that
     the most documents share. Any other chunk is encoded where it stands, with the same result.
+    ``decode`` adds the ``text`` of ``decode_documents`` without a second Python process per task.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any
     other. Other columns are ignored.
@@ -44,23 +45,26 @@ def encode_documents(
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
     shared = spark.sparkContext.broadcast(_encode_shared(docs, definition, max_shared_chunks))
+    fields = {"token_ids": "binary", "reused_bytes": "bigint"}
+    if decode:
+        fields["text"] = "string"
 
     def start():
         encode, known = make_encoder(definition.value), shared.value
+        decoders = [_make_decoder(definition.value)] if decode else []
 
         def encode_texts(texts: pa.Array) -> pa.Array:
-            rows = [_encode_chunked(text, cuts, known, encode) for text, cuts in find_cuts(texts)]
-            return pa.array(rows, pa.struct({"ids": pa.binary(), "reused_bytes": pa.int64()}))
+            pairs = (_encode_chunked(text, cuts, known, encode) for text, cuts in find_cuts(texts))
+            rows, reused = zip(*pairs)
+            ids = pa.array(rows, pa.binary())
+            columns = [ids, pa.array(reused), *(decoder(ids) for decoder in decoders)]
+            return pa.StructArray.from_arrays(columns, list(fields))
 
         return encode_texts
 
-    encoding = text_udf(start, "ids binary, reused_bytes bigint")("text").alias("encoding")
-    return docs.select("doc_id", encoding).selectExpr(
-        "doc_id",
-        f"length(encoding.ids) DIV {ID_BYTES} AS n_tokens",
-        "encoding.ids AS token_ids",
-        "encoding.reused_bytes",
-    )
+    encoding = text_udf(start, ", ".join(map(" ".join, fields.items())))("text")
+    encoded = docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
+    return encoded.selectExpr("doc_id", f"length(token_ids) DIV {ID_BYTES} AS n_tokens", *fields)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -69,27 +73,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are kept, ids outside the vocabulary are skipped, and null decodes as empty.
     """
     definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
-
-    def start():
-        tokenizer = load_tokenizer(definition.value)
-        id_count = max(tokenizer.get_vocab().values()) + 1
-        tokens = pa.array([*map(tokenizer.id_to_token, range(id_count)), None], pa.string())
-
-        def by_decoder(rows: pa.Array) -> pa.Array:
-            ids = (np.frombuffer(row, "<u4").tolist() for row in as_bytes(rows))
-            return pa.array([tokenizer.decode(each, skip_special_tokens=False) for each in ids])
-
-        def by_joining(rows: pa.Array) -> pa.Array:
-            ids = np.frombuffer(b"".join(as_bytes(rows)), "<u4")
-            found = tokens.take(np.minimum(ids, id_count))
-            if found.null_count:
-                return by_decoder(rows)
-            offsets = offsets_of(pc.binary_length(rows).to_numpy() // ID_BYTES)
-            return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), found), " ")
-
-        return by_joining if tokenizer.decoder is None else by_decoder
-
-    return encoded.withColumn("text", text_udf(start, "string")("token_ids"))
+    decode = text_udf(lambda: _make_decoder(definition.value), "string")
+    return encoded.withColumn("text", decode("token_ids"))
 
 
 def find_cuts(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
@@ -145,6 +130,27 @@ def repair_join(
         reach *= 2
 
 
+def _make_decoder(definition: str) -> Converter:
+    """A tokenizer without a decoder joins its tokens by spaces, which Arrow does in bulk."""
+    tokenizer = load_tokenizer(definition)
+    id_count = max(tokenizer.get_vocab().values()) + 1
+    tokens = pa.array([*map(tokenizer.id_to_token, range(id_count)), None], pa.string())
+
+    def by_decoder(rows: pa.Array) -> pa.Array:
+        ids = (np.frombuffer(row, "<u4").tolist() for row in as_bytes(rows))
+        return pa.array([tokenizer.decode(each, skip_special_tokens=False) for each in ids])
+
+    def by_joining(rows: pa.Array) -> pa.Array:
+        ids = np.frombuffer(b"".join(as_bytes(rows)), "<u4")
+        found = tokens.take(np.minimum(ids, id_count))
+        if found.null_count:
+            return by_decoder(rows)
+        offsets = offsets_of(pc.binary_length(rows).to_numpy() // ID_BYTES)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), found), " ")
+
+    return by_joining if tokenizer.decoder is None else by_decoder
+
+
 def _encode_chunked(
     text: bytes, cuts: list[int], known: dict[bytes, bytes], encode: Encoder
 ) -> tuple[bytes, int]:

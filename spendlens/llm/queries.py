@@ -11,7 +11,7 @@ Every query covers its whole table. The folder holds these, as ``NAME.parquet``:
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.bpe import decode_documents, encode_documents
+from spendlens.llm.bpe import encode_documents
 from spendlens.llm.captures import list_pages
 from spendlens.llm.grid_join import near_duplicate_vectors
 from spendlens.llm.language import fit_languages, read_pieces
@@ -102,9 +102,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded text."""
-    tokenizer = vocabulary_path(TOKENIZER_FILE)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, vocabulary_path(TOKENIZER_FILE), decode=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
