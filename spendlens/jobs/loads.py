@@ -7,6 +7,7 @@ The output folder holds four tables: ``downloads``, ``chunks``, ``ledgers`` and
 import hashlib
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 # A workbook of this name stands in for a load whose first window fails or is empty.
 FALLBACK_NAME = "export.xlsx"
 FALLBACK_LABEL = "fallback"
+_IS_WORKBOOK = f"window_label = '{FALLBACK_LABEL}'"
 
 # A chunk is known by its window, and by the raw file or download that it was read from.
 _CHUNK = [*WINDOW_KEY, "origin"]
@@ -59,17 +61,18 @@ def run_loads(
     ledgers = Table(spark, f"{folder}/ledgers", partition_by="run_no")
     run_log = Table(spark, f"{folder}/run_log")
     run_no = run_log.version() + 1
+    store_chunks = partial(_store_chunks, chunks, run_no=run_no, resumed=chunks.exists())
 
     with scratch_scope(spark):
         plan = materialize(plan_downloads(requests, raw_files))
         downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no, waves)
         downloads = downloads.withColumn("origin", F.expr("'download ' || attempt"))
         landed = spread(downloads.where("status = 'landed'").select(*_FILE))
-        read = _store_chunks(chunks, _raw_files_of(plan, raw_files).union(landed), run_no)
+        read = store_chunks(_raw_files_of(plan, raw_files).union(landed))
         lost = downloads.where("status != 'landed'").selectExpr(*_CHUNK, "status", "0L")
         windows = materialize(_judge_windows(plan, read.union(lost)))
 
-        workbooks = _store_chunks(chunks, _needed_workbooks(windows, raw_files), run_no)
+        workbooks = store_chunks(_needed_workbooks(windows, raw_files)).where(_IS_WORKBOOK)
         outcomes = materialize(_outcomes(requests, windows, workbooks))
         loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
         lines = _lines_of(loaded, read.union(workbooks), chunks, run_no)
@@ -153,7 +156,7 @@ def load_range(
     lines = run_range(*load, fetch, folder, start, end)
     if into is not None:
         # A fallback workbook may reach into days that other loads have stored.
-        is_own = (F.col("window_label") != FALLBACK_LABEL) | F.col("paid_on").between(start, end)
+        is_own = ~F.expr(_IS_WORKBOOK) | F.col("paid_on").between(start, end)
         own = lines.where(F.coalesce(is_own, F.lit(True)))
         into.replace_days(as_chunks(own, start, end), start, end, ids)
     return lines
@@ -183,10 +186,11 @@ def _needed_workbooks(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
     return _raw_files_of(needed.withColumn("window_label", F.lit(FALLBACK_LABEL)), raw_files)
 
 
-def _store_chunks(chunks: Table, files: DataFrame, run_no: int) -> DataFrame:
+def _store_chunks(chunks: Table, files: DataFrame, run_no: int, resumed: bool) -> DataFrame:
     """Read the files that have no chunk yet, and return each file's ``status`` and ``line_count``.
 
-    A window's new chunk replaces its old one. The chunks of other windows stay.
+    A window's new chunk replaces its old one, and the chunks of other windows stay. Unless the run
+    has ``resumed`` a folder, there are none, and the result covers all files that it has read.
     """
 
     def read(new_files: DataFrame) -> DataFrame:
@@ -195,8 +199,8 @@ def _store_chunks(chunks: Table, files: DataFrame, run_no: int) -> DataFrame:
     def verdicts() -> DataFrame:
         return chunks.read().groupBy(*_CHUNK, "status").agg(F.expr("count(line_no) AS line_count"))
 
-    if not chunks.exists():
-        chunks.overwrite(read(files))
+    if not resumed:
+        chunks.append(read(files))
         return verdicts()
     stored = chunks.read().where("nvl(line_no, 1) = 1").selectExpr(*WINDOW_KEY, "origin AS stored")
     wanted = materialize(files.select(*_CHUNK).join(stored, WINDOW_KEY, "left"))
@@ -211,8 +215,7 @@ def _store_chunks(chunks: Table, files: DataFrame, run_no: int) -> DataFrame:
 
 def _lines_of(loaded: DataFrame, verdicts: DataFrame, chunks: Table, run_no: int) -> DataFrame:
     """The lines of the chunks that the loads use, ordered so that one load's are read cheaply."""
-    is_workbook = F.col("window_label") == FALLBACK_LABEL
-    used = verdicts.join(loaded, "load_id").where(F.col("used_fallback") == is_workbook)
+    used = verdicts.join(loaded, "load_id").where(f"used_fallback = ({_IS_WORKBOOK})")
     return (
         with_keys(chunks.read().where("status = 'ok'"), measured(used.select(*WINDOW_KEY)))
         .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")

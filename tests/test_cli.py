@@ -7,6 +7,7 @@ from spendlens.cli import main
 from spendlens.plans import catalog
 from spendlens.plans.anomalies import ANOMALY_FLAGS_SQL
 from spendlens.plans.quality import BUYER_MONTH_GAPS_SQL
+from tests import files
 from tests.support import assert_matches_sql
 
 
@@ -45,6 +46,23 @@ def test_the_whole_cycle(run, tmp_path, odd_dir):
     assert "exists already" in run(f"flags {flags} --export {tmp_path}/csv", status=1)
 
 
+def test_loads_are_merged_and_shown(run, tmp_path, odd_dir):
+    ledger, fixes = f"--ledger {tmp_path}", f"--fixes {odd_dir}/name_fixes.parquet"
+    provider = f"--provider-table {odd_dir}/provider_lines.parquet"
+    assert "0 invalid" in run(f"merge {ledger} {provider} --from 2024-01-31 --to 2024-02-10")
+    assert "total_text" in run(f"explore {ledger} --show display {fixes}")
+    assert "blank" in run(f"report {ledger} --mode by_category --show display {fixes}")
+
+
+def test_a_refresh_falls_back_to_a_workbook(run, tmp_path):
+    (tmp_path / "saved.xlsx").write_bytes(files.workbook([files.HEADER, ["2020-01-01", *"bvc12"]]))
+    source = f"--url {tmp_path.as_uri()}/{{window_label}} --fallback-workbook {tmp_path}/saved.xlsx"
+    command = f"refresh --ledger {tmp_path}/ledger {source} --from 2024-01-09 --to 2024-02-10"
+    assert "--exports" in run(command, status=1)
+    assert run(f"{command} --exports {tmp_path}/exports").startswith("Loaded 2024-01-01")
+    assert "2024-01-31" in run(f"explore --ledger {tmp_path}/ledger --year 2020")
+
+
 def test_a_stream_catches_up(spark, run, tmp_path, odd_dir):
     run(f"stream --job flags --source {odd_dir}/ledger_lines.parquet --folder {tmp_path}")
     assert_matches_sql(Table(spark, f"{tmp_path}/flags").read(), odd_dir, ANOMALY_FLAGS_SQL)
