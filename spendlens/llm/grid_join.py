@@ -29,6 +29,8 @@ from spendlens.storage.scratch import materialize, scratch_scope
 GRID_AXES = 16
 LEAF_VECTORS = 512
 
+_EACH_AXIS = range(GRID_AXES)
+
 # Into how many intervals each upper level of the recursion cuts one.
 _FAN_OUT = 16
 
@@ -140,7 +142,7 @@ def close_blocks(blocked: DataFrame, grid: Grid) -> DataFrame:
         levels.append(_boxes(levels[-1].withColumn("run", F.expr(f"run DIV {_FAN_OUT}"))))
         last //= _FAN_OUT
 
-    gaps = (f"greatest(low_a[{n}] - high_b[{n}], low_b[{n}] - high_a[{n}], 0)" for n in _axes())
+    gaps = (f"greatest(low_a[{n}] - high_b[{n}], low_b[{n}] - high_a[{n}], 0)" for n in _EACH_AXIS)
     is_close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= grid.epsilon**2
     pairs = levels[-1].where("run = 0").selectExpr("dim", "0L AS a", "0L AS b")
     for boxes in reversed(levels):
@@ -152,13 +154,9 @@ def close_blocks(blocked: DataFrame, grid: Grid) -> DataFrame:
     return pairs
 
 
-def _axes() -> range:
-    return range(GRID_AXES)
-
-
 def _boxes(parts: DataFrame) -> DataFrame:
-    low = F.array(*(F.min(F.col("low")[axis]) for axis in _axes())).alias("low")
-    high = F.array(*(F.max(F.col("high")[axis]) for axis in _axes())).alias("high")
+    low = F.array(*(F.min(F.col("low")[axis]) for axis in _EACH_AXIS)).alias("low")
+    high = F.array(*(F.max(F.col("high")[axis]) for axis in _EACH_AXIS)).alias("high")
     return materialize(parts.groupBy("dim", "run").agg(low, high))
 
 

@@ -3,7 +3,7 @@
 Documents with the same set of shingles become one node first. Nodes that agree on a band of their
 signatures share a bucket, and any two nodes of a bucket end up either in one group or compared on
 their full sets. That is done without listing pairs, in tiles of bounded size, each of which returns
-at most one link per member. Only the texts of nodes that share a bucket are ever moved.
+at most one link per member:
 
 1. Every node is compared within its home, the nodes that have the same most central neighbour.
    This moves each text once and settles groups of copies of any size.
@@ -147,25 +147,55 @@ def super_minhash(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     signatures = np.full((len(sizes), SIGNATURE_SLOTS), _EMPTY_SLOT)
     unfinished = np.flatnonzero(sizes)
     signature_at = np.repeat(np.arange(len(sizes)) * SIGNATURE_SLOTS, sizes)
-    orders = np.tile(np.arange(SIGNATURE_SLOTS, dtype=np.uint8), len(elements))
-    order_at = np.arange(len(elements)) * SIGNATURE_SLOTS
+    shuffles = _Shuffles()
     for rank, seed in enumerate(_odd_factors(SIGNATURE_SLOTS)):
-        if not len(unfinished):
-            break
         draws = mix(elements + seed)
         fraction, choice = draws & (2**_FRACTION_BITS - 1), (draws >> _FRACTION_BITS).view(np.int64)
-        swap_at = order_at + rank + (choice * (SIGNATURE_SLOTS - rank) >> (64 - _FRACTION_BITS))
-        offers = fraction | (rank << _FRACTION_BITS)
-        np.minimum.at(signatures.reshape(-1), signature_at + orders[swap_at], offers)
-        orders[swap_at] = orders[order_at + rank]
+        places = rank + (choice * (SIGNATURE_SLOTS - rank) >> (64 - _FRACTION_BITS))
+        slots = signature_at + shuffles.swap(rank, places)
+        np.minimum.at(signatures.reshape(-1), slots, fraction | (rank << _FRACTION_BITS))
 
         has_gap = signatures[unfinished].max(axis=1) == _EMPTY_SLOT
+        if not has_gap.any():
+            break
         if not has_gap.all():
             stays, unfinished = np.repeat(has_gap, sizes[unfinished]), unfinished[has_gap]
-            elements, signature_at, order_at = elements[stays], signature_at[stays], order_at[stays]
+            elements, signature_at = elements[stays], signature_at[stays]
+            shuffles.keep(stays)
     return signatures
 
 
+class _Shuffles:
+    """A Fisher-Yates shuffle of the slots for each of many elements.
+
+    A large set is finished after one step, so the slots are only laid out for the second. That
+    keeps a very long text from taking a byte per slot and shingle.
+    """
+
+    def __init__(self):
+        self.first_places = self.orders = self.starts = None
+
+    def swap(self, rank: int, places: np.ndarray) -> np.ndarray:
+        """Bring the slot at each shuffle's place to ``rank``, and return those slots."""
+        if rank == 0:
+            self.first_places = places
+            return places
+        if rank == 1:
+            self.orders = np.tile(np.arange(SIGNATURE_SLOTS, dtype=np.uint8), len(places))
+            self.starts = np.arange(len(places)) * SIGNATURE_SLOTS
+            self.orders[self.starts + self.first_places] = 0
+        at = self.starts + places
+        slots, self.orders[at] = self.orders[at], self.orders[self.starts + rank]
+        return slots
+
+    def keep(self, stays: np.ndarray) -> None:
+        """Go on with only some of the shuffles."""
+        if self.starts is None:
+            self.first_places = self.first_places[stays]
+        else:
+            self.starts = self.starts[stays]
+
+
 def _odd_factors(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
 
