@@ -35,6 +35,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/spendlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def scoped_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` that is removed with the current ``scratch_scope``, if there is one."""
+    return _recorded(scratch_path(spark, purpose), _made_in_scope.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to scratch and read them back.
 
@@ -46,11 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = _recorded(scratch_path(spark, "rows"), made)
     rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _recorded(path: str, made: list[str] | None) -> str:
     if made is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
