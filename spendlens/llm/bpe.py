@@ -2,14 +2,16 @@
 
 A rolling hash cuts texts into chunks at places that depend only on the bytes nearby, so copies and
 quoted passages fall into the same chunks wherever they stand. All chunks of the corpus are counted.
-Those that several documents share are encoded once and sent to every task. A cut can fall inside a
-word, so each join of two chunks is then repaired, and the ids equal those of the whole text.
+Each one that several documents share is encoded once, by one of the tasks that has it, and its ids
+are handed to the others. A cut can fall inside a word, so each join of two chunks is then repaired,
+and the ids equal those of the whole text.
 
-No document is shuffled: only chunk hashes are, and one copy per task of each shared chunk.
+The documents are scanned three times and never move. Only hashes and ids are shuffled, one row per
+chunk and task, and a task receives just the chunks of its own documents.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import Converter, as_bytes, mix, offsets_of, slices, text_udf
-from spendlens.llm.sampling import kth_largest, uniform
+from spendlens.llm.task_files import leave_for_tasks, rows_for_task, task_number
 from spendlens.llm.tokens import ID_BYTES, Encoder, load_tokenizer, make_encoder, share_tokenizer
-from spendlens.storage.scratch import materialize, scratch_scope
+from spendlens.storage.lookup import candidates, join_salted
+from spendlens.storage.scratch import materialize, scoped_path, scratch_scope
 
 MIN_CHUNK_BYTES = 64
 MEAN_CHUNK_BYTES = 256
-MAX_SHARED_CHUNK_BYTES = 1024
 _FIRST_REACH = 6
 
 
-def encode_documents(
-    docs: DataFrame, tokenizer_path: str, max_shared_chunks: int = 100_000, decode: bool = False
-) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and ``token_ids`` of every row, and its ``reused_bytes``.
 
-    ``max_shared_chunks`` bounds the table that is sent to the tasks, which takes the chunks that
-    the most documents share. Any other chunk is encoded where it stands, with the same result.
     ``decode`` adds the ``text`` of ``decode_documents`` without a second Python process per task.
+    The documents should be stored. If their partitions change from one scan to the next, fewer
+    chunks are reused, but the ids are the same.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any
     other. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
-    shared = spark.sparkContext.broadcast(_encode_shared(docs, definition, max_shared_chunks))
+    docs = docs.select("doc_id", "text")
+    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = _encode_shared(docs, definition)
     fields = {"token_ids": "binary", "reused_bytes": "bigint"}
     if decode:
         fields["text"] = "string"
 
     def start():
-        encode, known = make_encoder(definition.value), shared.value
+        encode, known = make_encoder(definition.value), {}
         decoders = [_make_decoder(definition.value)] if decode else []
+        for table in rows_for_task(shared):
+            known.update(zip(table["key"].to_pylist(), table["ids"].to_pylist()))
 
         def encode_texts(texts: pa.Array) -> pa.Array:
             pairs = (_encode_chunked(text, cuts, known, encode) for text, cuts in find_cuts(texts))
@@ -169,57 +171,53 @@ def _encode_chunked(
     return bytes(ids), reused
 
 
-def _shareable_chunks(texts: pa.Array) -> Iterator[dict[int, bytes]]:
+def _chunks_of(batch: pa.RecordBatch) -> Iterator[dict[int, bytes]]:
     """For each text, its distinct chunks by a 63-bit hash. A collision only costs a reuse."""
-    for text, cuts in find_cuts(texts):
-        chunks = [text[a:b] for a, b in pairwise(cuts) if 0 < b - a <= MAX_SHARED_CHUNK_BYTES]
-        yield {xxhash.xxh3_64_intdigest(chunk) >> 1: chunk for chunk in chunks}
-
-
-def _most_shared(docs: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of up to ``limit`` chunks that the most documents share, and at least two."""
-
-    def hashes_of(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(list, _shareable_chunks(texts))), pa.list_(pa.int64()))
-
-    hashes = docs.select(text_udf(lambda: hashes_of, "array<bigint>")("text").alias("chunks"))
-    counts = hashes.selectExpr("explode(chunks) AS chunk").groupBy("chunk").count()
-    with scratch_scope(docs.sparkSession):
-        priority = (F.col("count") + uniform("chunk")).alias("priority")
-        shared = materialize(counts.where("count > 1").select("chunk", priority))
-        chosen = shared.where(F.col("priority") > kth_largest(shared, "priority", limit + 1))
-        return chosen.select("chunk").toArrow()["chunk"].to_numpy()
-
-
-def _encode_shared(docs: DataFrame, definition: Broadcast, limit: int) -> dict[bytes, bytes]:
-    """The ids of the most shared chunks by their 128-bit hash. Each is encoded by one task."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_most_shared(docs, limit))
-    if not len(wanted.value):
-        return {}
-
-    def pick_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = set(wanted.value.tolist())
-        for texts in (part for batch in batches for part in slices(batch["text"])):
-            found = []
-            for chunks in _shareable_chunks(texts):
-                found += [chunks[key] for key in missing.intersection(chunks)]
-                missing.difference_update(chunks)
-            yield pa.record_batch({"chunk": pa.array(found, pa.binary())})
-
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in slices(batch["text"]):
+        for text, cuts in find_cuts(texts):
+            chunks = [text[cut:end] for cut, end in pairwise(cuts) if cut < end]
+            yield {xxhash.xxh3_64_intdigest(chunk) >> 1: chunk for chunk in chunks}
+
+
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many ``documents`` of each batch a ``chunk`` occurs, and which ``task`` has them."""
+    for batch in batches:
+        hashes = np.fromiter(chain.from_iterable(_chunks_of(batch)), np.int64)
+        chunks, counts = np.unique(hashes, return_counts=True)
+        task = np.full(len(chunks), task_number())
+        yield pa.record_batch({"chunk": chunks, "documents": counts, "task": task})
+
+
+def _encode_shared(docs: DataFrame, definition: Broadcast) -> str:
+    """Leave each task the ``ids`` of its shared chunks, by their 128-bit hash as ``key``."""
+    spark = docs.sparkSession
+    folder = scoped_path(spark, "shared-chunks")
+
+    def encode_assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {n for table in rows_for_task(assignments) for n in table["chunk"].to_pylist()}
         encode = make_encoder(definition.value)
-        for chunks in (as_bytes(batch["chunk"]) for batch in batches):
-            keys = pa.array(list(map(xxhash.xxh3_128_digest, chunks)), pa.binary())
-            ids = pa.array(list(map(encode, chunks)), pa.binary())
-            yield pa.record_batch({"key": keys, "ids": ids})
-
-    table = (
-        docs.select("text")
-        .mapInArrow(pick_chunks, "chunk binary")
-        .distinct()
-        .coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(encode_chunks, "key binary, ids binary")
-        .toArrow()
-    )
-    wanted.unpersist()
-    return dict(zip(table["key"].to_pylist(), table["ids"].to_pylist()))
+        for batch in batches:
+            found = {}
+            for chunks in _chunks_of(batch) if waiting else ():
+                found |= {chunk: chunks[chunk] for chunk in waiting.intersection(chunks)}
+            waiting.difference_update(found)
+            keys = pa.array(map(xxhash.xxh3_128_digest, found.values()), pa.binary())
+            ids = pa.array(map(encode, found.values()), pa.binary())
+            yield pa.record_batch({"chunk": pa.array([*found], "int64"), "key": keys, "ids": ids})
+
+    with scratch_scope(spark):
+        seen = materialize(docs.mapInArrow(_count_chunks, "chunk long, documents long, task long"))
+        shared = materialize(
+            seen.groupBy("chunk")
+            .agg(
+                F.expr("sum(documents) AS documents"),
+                F.expr("count(*) AS line_count"),
+                F.expr("min_by(task, xxhash64(chunk, task)) AS task"),
+            )
+            .where("documents > 1")
+        )
+        assignments = leave_for_tasks(shared.select("task", "chunk"), scoped_path(spark, "chunks"))
+        encoded = docs.mapInArrow(encode_assigned, "chunk long, key binary, ids binary")
+        needed = candidates(seen, shared.select("chunk")).select("task", "chunk").distinct()
+        answered = join_salted(needed, encoded, ["chunk"], shared)
+        return leave_for_tasks(answered.select("task", "key", "ids"), folder)

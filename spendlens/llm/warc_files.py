@@ -1,8 +1,4 @@
-"""Write and read WARC 1.1 archives (ISO 28500), one file per task and one record at a time.
-
-Tasks open the files through Arrow's file systems, so the folder may be a shared mount, HDFS, S3 or
-Google Cloud Storage.
-"""
+"""Write and read WARC 1.1 archives (ISO 28500), one file per task and one record at a time."""
 
 import gzip
 import hashlib
@@ -16,13 +12,12 @@ from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlens.llm.task_files import locate, task_number
 from spendlens.storage import files
 from spendlens.storage.lookup import join_lookup
 from spendlens.storage.scratch import materialize, scratch_scope
@@ -60,7 +55,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            name = f"pages-{TaskContext.get().partitionId():05}.warc.gz"
+            name = f"pages-{task_number():05}.warc.gz"
             count = _write_file(location, name, chain([first], batches), date)
             yield pa.record_batch({"pages": [count]})
 
@@ -124,14 +119,8 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     )
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), ":/@"))
-
-
 def _write_file(location: str, name: str, batches: Iterator[pa.RecordBatch], date: str) -> int:
-    file_system, folder = _open(location)
+    file_system, folder = locate(location)
     draft, count = f"{folder}/.{uuid.uuid4().hex}.open", 0
     with file_system.open_output_stream(draft, None, _BATCH_BYTES) as out:
         for batch in batches:
@@ -189,7 +178,7 @@ def _record_id(kind: str, capture: str) -> str:
 
 def _read_file(location: str) -> Iterator[dict]:
     """Damaged content is reported as a row. A failing store raises, so that the task is retried."""
-    file_system, path = _open(location)
+    file_system, path = locate(location)
     with file_system.open_input_stream(path, None) as raw:
         stream = io.BufferedReader(raw, _BATCH_BYTES)
         stream = gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream

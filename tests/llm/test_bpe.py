@@ -63,12 +63,12 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert sum(map(len, first & second)) > 0.8 * len(passage)
 
 
-@pytest.mark.parametrize(("name", "limit"), [*zip(VOCABULARIES, (1000, 1000)), (TOKENIZER_FILE, 2)])
-def test_ids_and_decoded_texts_equal_those_of_the_library(spark, name, limit):
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_ids_and_decoded_texts_equal_those_of_the_library(spark, name):
     rng = random.Random(7)
     passage = prose(rng, 600)
     rows = [(n, prose(rng, 10 * n) + passage + prose(rng, 30)) for n in range(6)] + odd_rows()
-    encoded = encode_documents(with_clashes(documents(spark, rows)), vocabulary_path(name), limit)
+    encoded = encode_documents(with_clashes(documents(spark, rows)), vocabulary_path(name))
     result = decode_documents(encoded, vocabulary_path(name)).collect()
     expected = [(doc_id, library_ids(name, text)) for doc_id, text in rows]
     assert_same_rows(
@@ -76,7 +76,8 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, name, limit):
         [(n, len(ids), pack_ids(ids), tools(name)[0].decode(ids, False)) for n, ids in expected],
     )
     reused = [row.reused_bytes for row in result if row.doc_id in range(6)]
-    assert 0 < max(reused) <= 2048 if limit == 2 else min(reused) > len(passage) / 2
+    assert min(reused) > len(passage) / 2
+    assert_same_rows(encoded.coalesce(1).drop("reused_bytes"), [row[:3] for row in result])
 
 
 def test_null_and_unknown_ids_decode_as_nothing(spark):
