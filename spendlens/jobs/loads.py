@@ -181,9 +181,9 @@ def _raw_files_of(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
 
 
 def _needed_workbooks(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
-    workbooks = raw_files.where(F.col("file_name") == FALLBACK_NAME).select("load_id", "file_id")
+    workbooks = raw_files.where(F.col("file_name") == FALLBACK_NAME)
     needed = workbooks.join(windows.where("wants_fallback"), "load_id", "left_semi")
-    return _raw_files_of(needed.withColumn("window_label", F.lit(FALLBACK_LABEL)), raw_files)
+    return _raw_files_of(needed.withColumn("window_label", F.lit(FALLBACK_LABEL)), workbooks)
 
 
 def _store_chunks(chunks: Table, files: DataFrame, run_no: int, resumed: bool) -> DataFrame:
