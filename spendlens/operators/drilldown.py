@@ -5,11 +5,12 @@ parent value and, if it has one, of its child value. A year in which the scope h
 all years, except in exports, which take the year literally.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.amounts import sum_or_zero
@@ -26,14 +27,20 @@ PARENT_DIMS = NAME_FIELDS
 CHILD_DIMS = [*NAME_FIELDS, "invoice_no"]
 MAX_CHILDREN = 500
 
-_MAX_LISTED_PARENTS = 10_000
+# More views than this are joined to the lines, rather than listed in the plan.
+MAX_LISTED_VIEWS = 10_000
+
 _PARENT = ["parent_dim", "parent_value"]
 _CHOICES = [*_PARENT, "child_dim"]
 _IN_YEAR = "nvl(year(paid_on) = chosen_year, false) AS in_year"
 
 
-def resolve_scopes(ledger: DataFrame, views: DataFrame) -> DataFrame:
-    """Replace unknown dimensions and parent values by their defaults, and derive the filters."""
+def resolve_scopes(ledger: DataFrame, views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that some view may cover, and the views with their filters.
+
+    Unknown dimensions and parent values are replaced by their defaults. Unless the views are too
+    many to list, their parent values are pushed into the scan of the lines.
+    """
     parent, child = F.col("parent_dim"), F.col("child_dim")
     first_other = F.expr("if(parent_dim = 'buyer', 'vendor', 'buyer')")
     views = views.withColumn(
@@ -42,53 +49,66 @@ def resolve_scopes(ledger: DataFrame, views: DataFrame) -> DataFrame:
         "child_dim",
         F.when(child.isin(CHILD_DIMS) & (child != parent), child).otherwise(first_other),
     )
-
-    parents = views.select("view_id", *_PARENT)
-    names = stack_names(_lines_of_parents(ledger, parents)).toDF(*_PARENT)
-    found = join_views(names, parents, *_PARENT).selectExpr("view_id", "true AS found").distinct()
-    least = ledger.agg(F.struct(*(F.min(dim).alias(dim) for dim in PARENT_DIMS))).scalar()
-    resolved = (
-        views.join(found, "view_id", "left")
-        .withColumn("least", least)
-        .select("*", "least.*")
-        .withColumn("first_value", field_named_by("parent_dim", PARENT_DIMS))
-        .withColumn("parent_value", F.expr("if(found, parent_value, first_value)"))
-    )
+    asked = views.select(*_PARENT).take(MAX_LISTED_VIEWS + 1)
+    if len(asked) <= MAX_LISTED_VIEWS:
+        lines, resolved = _resolve_listed(ledger, views, asked)
+    else:
+        lines, resolved = ledger, _resolve_by_join(ledger, views)
     filters = (
         f"CASE '{dim}' WHEN parent_dim THEN parent_value WHEN child_dim THEN child_value END "
         f"AS want_{dim}"
         for dim in ["vendor", "buyer", "category", "invoice_no"]
     )
+    settings = ["child_value", "year AS chosen_year", "page", "page_size"]
+    return lines, resolved.selectExpr("view_id", *_CHOICES, *settings, *filters)
+
+
+def _resolve_listed(
+    ledger: DataFrame, views: DataFrame, asked: list[Row]
+) -> tuple[DataFrame, DataFrame]:
+    """One scan finds each dimension's least name, and which of the asked ones occur."""
+    wanted = {dim: {value for own, value in asked if own == dim} for dim in PARENT_DIMS}
+
+    def summary_of(dim: str) -> Column:
+        found = F.collect_set(F.when(_is_among(dim, wanted[dim]), F.col(dim)))
+        return F.struct(F.min(dim), found)
+
+    values, in_some_scope = [], []
+    for dim, (least, found) in zip(PARENT_DIMS, ledger.agg(*map(summary_of, PARENT_DIMS)).first()):
+        value = F.when(_is_among("parent_value", found), F.col("parent_value")).otherwise(least)
+        values.append(F.when(F.col("parent_dim") == dim, value))
+        needs_default = len(found) < len(wanted[dim])
+        in_some_scope.append(_is_among(dim, [*found, least] if needs_default else found))
+    resolved = views.withColumn("parent_value", F.coalesce(*values))
+    return ledger.where(reduce(or_, in_some_scope)), resolved
+
+
+def _resolve_by_join(ledger: DataFrame, views: DataFrame) -> DataFrame:
+    names, parents = stack_names(ledger).toDF(*_PARENT), views.select(*_PARENT).distinct()
+    found = join_views(names, parents, *_PARENT).distinct().withColumn("found", F.lit(True))
+    least = ledger.agg(F.struct(*(F.min(dim).alias(dim) for dim in PARENT_DIMS))).scalar()
     return materialize(
-        resolved.selectExpr(
-            "view_id",
-            *_CHOICES,
-            "child_value",
-            "year AS chosen_year",
-            "page",
-            "page_size",
-            *filters,
-        )
+        views.join(found, _PARENT, "left")
+        .withColumn("least", least)
+        .select("*", "least.*")
+        .withColumn("first_value", field_named_by("parent_dim", PARENT_DIMS))
+        .withColumn("parent_value", F.expr("if(found, parent_value, first_value)"))
+        .select(*views.columns)
     )
 
 
+def _is_among(column: str, names: Iterable[str | None]) -> Column:
+    listed = sorted(set(names) - {None})
+    return F.col(column).isin(listed) if listed else F.lit(False)
+
+
 def _nonempty(scopes: DataFrame) -> DataFrame:
     """A parent value is still null only if its whole column is, and then it selects nothing."""
     return scopes.where("parent_value IS NOT NULL")
 
 
-def _lines_of_parents(ledger: DataFrame, views: DataFrame) -> DataFrame:
-    """Push the views' parent values into the scan, unless they are too many to list."""
-    parents = views.select(*_PARENT).dropna().take(_MAX_LISTED_PARENTS + 1)
-    if len(parents) > _MAX_LISTED_PARENTS:
-        return ledger
-    values = {dim: sorted({value for own, value in parents if own == dim}) for dim in PARENT_DIMS}
-    tests = (F.col(dim).isin(values[dim]) for dim in PARENT_DIMS if values[dim])
-    return ledger.where(reduce(or_, tests, F.lit(False)))
-
-
-def _scope_lines(ledger: DataFrame, scopes: DataFrame) -> DataFrame:
-    return match_views(_lines_of_parents(ledger, scopes), _nonempty(scopes))
+def _scope_lines(lines: DataFrame, scopes: DataFrame) -> DataFrame:
+    return match_views(lines, _nonempty(scopes))
 
 
 def _keep_chosen_year(summaries: DataFrame) -> DataFrame:
@@ -111,9 +131,9 @@ def _child_totals() -> list[Column]:
 
 def check_selections(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's choices as they take effect, and the number of lines that they select."""
-    scopes = resolve_scopes(ledger, views)
+    lines, scopes = resolve_scopes(ledger, views)
     counts = (
-        _scope_lines(ledger, scopes)
+        _scope_lines(lines, scopes)
         .groupBy("view_id")
         .agg(
             F.expr("count(*) AS all_lines"),
@@ -132,7 +152,7 @@ def check_selections(ledger: DataFrame, views: DataFrame) -> DataFrame:
 def yearly_spend(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's spend per year, whatever year it has chosen."""
     return (
-        with_year(_scope_lines(ledger, resolve_scopes(ledger, views)).where("paid_on IS NOT NULL"))
+        with_year(_scope_lines(*resolve_scopes(ledger, views)).where("paid_on IS NOT NULL"))
         .groupBy("view_id", "year")
         .agg(sum_or_zero("amount").alias("amount_sum"))
     )
@@ -144,9 +164,9 @@ def largest_children(ledger: DataFrame, views: DataFrame, count: int = MAX_CHILD
     The chosen year and the other years are ranked side by side, which saves a scan to find out
     whether the year has lines. A null child proves that it has, but is not listed.
     """
-    scopes = resolve_scopes(ledger, views)
+    lines, scopes = resolve_scopes(ledger, views)
     children = (
-        _scope_lines(ledger, scopes)
+        _scope_lines(lines, scopes)
         .select("view_id", F.expr(_IN_YEAR), _child().alias("child_value"), "amount")
         .groupBy("view_id", "in_year", "child_value")
         .agg(*_child_totals())
@@ -193,15 +213,15 @@ def all_largest_children(ledger: DataFrame, count: int = MAX_CHILDREN) -> DataFr
 
 def record_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's page of lines, newest first. A page past the end gives the last one."""
-    scopes = _nonempty(resolve_scopes(ledger, views)).drop("child_value")
-    ledger = _lines_of_parents(ledger, scopes)
-    days = aggregate_views(ledger, scopes, ["paid_on"], [F.expr("count(*) AS row_count")])
+    lines, scopes = resolve_scopes(ledger, views)
+    scopes = _nonempty(scopes).drop("child_value")
+    days = aggregate_views(lines, scopes, ["paid_on"], [F.expr("count(*) AS row_count")])
     days = _keep_chosen_year(days.selectExpr("*", _IN_YEAR)).selectExpr(
         "*", "sum(row_count) OVER (PARTITION BY view_id) AS scope_lines"
     )
     days = materialize(locate_pages(clamp_page(days, "scope_lines")).where("on_page"))
     order = [_child().asc_nulls_last(), F.asc_nulls_last("invoice_no"), F.asc_nulls_last("amount")]
-    return page_lines(only_fields(ledger), days, order).select(
+    return page_lines(only_fields(lines), days, order).select(
         "view_id",
         "pos",
         "page",
@@ -216,6 +236,6 @@ def record_pages(ledger: DataFrame, views: DataFrame) -> DataFrame:
 
 def export_lines(ledger: DataFrame, views: DataFrame) -> DataFrame:
     """Every line that a view's export holds."""
-    lines = _scope_lines(ledger, resolve_scopes(ledger, views))
+    lines = _scope_lines(*resolve_scopes(ledger, views))
     in_year = lines.where("chosen_year IS NULL OR chosen_year = year(paid_on)")
     return in_year.select("view_id", *FIELDS)

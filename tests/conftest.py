@@ -3,7 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from spendlens import build_session
-from spendlens.operators import joins, ranking
+from spendlens.operators import drilldown, joins, ranking
 from spendlens.storage import files
 from tests.odd_inputs import odd_tables
 from tests.support import data_dir, write_inputs
@@ -51,6 +51,7 @@ def nothing_is_small(settings, monkeypatch):
     """Make small tables take the paths of large ones: ranges, salts and many partitions."""
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_VIEW_BYTES", 0)
+    monkeypatch.setattr(drilldown, "MAX_LISTED_VIEWS", 0)
     with settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
