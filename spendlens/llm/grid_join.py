@@ -13,6 +13,7 @@ vectors that are spread evenly over many dimensions little is, and the work is t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from spendlens.storage.scratch import materialize, scratch_scope
 GRID_AXES = 16
 LEAF_VECTORS = 512
 
+# A block has at most this many components, so a task's memory does not follow the vectors' length.
+BLOCK_COMPONENTS = 2**22
+
 _EACH_AXIS = range(GRID_AXES)
 
 # Into how many intervals each upper level of the recursion cuts one.
@@ -60,13 +64,14 @@ class Grid:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, block_size: int = 4096, sample_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.95, block_size: int = 2**16, sample_size: int = 4096
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of at least ``threshold``, in doubles.
 
     Returns ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
-    id that links lead to) and ``kept`` for every row. A task holds two blocks of ``block_size``
-    distinct vectors. The axes come from ``sample_size`` of them, and affect only the time taken.
+    id that links lead to) and ``kept`` for every row. A task holds two blocks of at most
+    ``block_size`` distinct vectors. The axes come from ``sample_size`` of them. Both affect only
+    the time taken.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing.
     Nor does a row without an id, which is kept and has no component. Vectors of different lengths
@@ -114,7 +119,9 @@ def near_duplicate_vectors(
 def sort_into_blocks(points: DataFrame, grid: Grid, block_size: int) -> DataFrame:
     """Add each point's ``place`` on the axes, its length ``dim``, and its ``block`` of that length.
 
-    Blocks are cut by count, so a crowded cell is spread over as many as it needs.
+    Blocks are cut by count, so a crowded cell is spread over as many as it needs. A block is
+    shuffled once for each block near it, so they are as large as a task's memory allows, unless
+    that would leave fewer than two pairs of blocks for each core.
     """
 
     @F.arrow_udf("array<double>")
@@ -131,7 +138,10 @@ def sort_into_blocks(points: DataFrame, grid: Grid, block_size: int) -> DataFram
     )
     cells = F.transform("place", lambda coordinate: F.floor(coordinate / grid.epsilon).cast("int"))
     numbered = number_in_ranges(placed.withColumn("cells", cells), ["dim"], ["cells", "node"])
-    return numbered.withColumn("block", F.expr(f"(pos - 1) DIV {block_size}"))
+    enough_blocks = math.ceil(2 * math.sqrt(points.sparkSession.sparkContext.defaultParallelism))
+    even_share = f"greatest(ceil(group_size / {enough_blocks}), {LEAF_VECTORS})"
+    size = f"least({block_size}, greatest({BLOCK_COMPONENTS} DIV dim, 1), {even_share})"
+    return numbered.withColumn("block", F.expr(f"(pos - 1) DIV {size}"))
 
 
 def close_blocks(blocked: DataFrame, grid: Grid) -> DataFrame:
@@ -207,7 +217,8 @@ class _Tile:
         self.vectors = _matrix(rows["embedding"].combine_chunks())
         self.squares = np.square(self.vectors).sum(axis=1)
         units = _units(self.vectors)
-        self.places, self.rough = grid.project(units), units.astype(np.float32)
+        places, self.rough = grid.project(units), units.astype(np.float32)
+        self.box_of = cache(lambda run: (places[run].min(axis=0), places[run].max(axis=0)))
         self.rough_threshold = grid.threshold - (units.shape[1] + 4) * np.finfo(np.float32).eps
         self.counts, self.roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
 
@@ -221,11 +232,11 @@ class _Tile:
         return pa.table(columns, ["node", "other", "links"])
 
     def _close_leaves(self, a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
-        left, right = self.places[a], self.places[b]
-        gaps = np.maximum(left.min(0) - right.max(0), right.min(0) - left.max(0)).clip(0)
+        (low_a, high_a), (low_b, high_b) = self.box_of(a), self.box_of(b)
+        gaps = np.maximum(low_a - high_b, low_b - high_a).clip(0)
         if np.linalg.norm(gaps) > self.grid.epsilon:
             return
-        if max(len(left), len(right)) <= LEAF_VECTORS:
+        if max(a.stop - a.start, b.stop - b.start) <= LEAF_VECTORS:
             yield a, b
             return
         for first in _halves(a):

@@ -40,6 +40,15 @@ def test_distant_blocks_are_skipped(spark):
     assert 50 <= close_blocks(sort_into_blocks(points, grid, 20), grid).count() < 50 * 51 / 2 / 5
 
 
+def test_longer_vectors_get_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr(grid_join, "BLOCK_COMPONENTS", 100)
+    rows = [(100 * dim + n, 1, [n + 1.0] * dim) for dim in (2, 10, 300) for n in range(60)]
+    points = spark.createDataFrame(rows, "node long, line_count long, embedding array<double>")
+    blocked = sort_into_blocks(points, Grid(np.eye(2, grid_join.GRID_AXES), 0.95), 40)
+    sizes = blocked.groupBy("dim", "block").count().groupBy("dim").max("count")
+    assert_same_rows(sizes, [(2, 40), (10, 10), (300, 1)])
+
+
 def test_odd_vectors(spark, nothing_is_small):
     unlinked = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(unlinked * 2, 100), (None, [1.0, 0.0])]
