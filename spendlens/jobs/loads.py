@@ -6,6 +6,7 @@ The output folder holds four tables: ``downloads``, ``chunks``, ``ledgers`` and
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from spendlens.functions.dates import as_range, chunk_of, window_bounds
 from spendlens.operators.windows import WINDOW_KEY, plan_downloads
 from spendlens.schema import FIELDS, ID_FIELDS
 from spendlens.sources.downloads import Fetcher
-from spendlens.sources.exports import USABLE, read_exports, read_folder
+from spendlens.sources.exports import KINDS, USABLE, read_exports, read_folder
 from spendlens.sources.inputs import single_row
 from spendlens.sources.landing import land_responses
 from spendlens.sources.providers import ExportError
@@ -68,15 +69,14 @@ def run_loads(
         downloads = _download(plan.where("action = 'download'"), fetch, folder, run_no, waves)
         downloads = downloads.withColumn("origin", F.expr("'download ' || attempt"))
         landed = spread(downloads.where("status = 'landed'").select(*_FILE))
-        read = store_chunks(_raw_files_of(plan, raw_files).union(landed))
+        read = store_chunks(_raw_files_of(plan, raw_files).union(landed), KINDS)
         lost = downloads.where("status != 'landed'").selectExpr(*_CHUNK, "status", "0L")
         windows = materialize(_judge_windows(plan, read.union(lost)))
 
-        workbooks = store_chunks(_needed_workbooks(windows, raw_files)).where(_IS_WORKBOOK)
-        outcomes = materialize(_outcomes(requests, windows, workbooks))
+        workbooks = store_chunks(_needed_workbooks(windows, raw_files), ["workbook"])
+        outcomes = materialize(_outcomes(requests, windows, workbooks.where(_IS_WORKBOOK)))
         loaded = outcomes.where("status = 'loaded'").select("load_id", "used_fallback")
-        lines = _lines_of(loaded, read.union(workbooks), chunks, run_no)
-        ledgers.merge(lines, loaded.select("load_id"))
+        ledgers.merge(_lines_of(loaded, plan, chunks, run_no), loaded.select("load_id"))
         run_log.append(outcomes.withColumn("run_no", F.lit(run_no)))
     log.info("Run %d has published its ledgers and outcomes in %s", run_no, folder)
     outcomes = run_log.read().where(F.col("run_no") == run_no)
@@ -186,7 +186,9 @@ def _needed_workbooks(windows: DataFrame, raw_files: DataFrame) -> DataFrame:
     return _raw_files_of(needed.withColumn("window_label", F.lit(FALLBACK_LABEL)), workbooks)
 
 
-def _store_chunks(chunks: Table, files: DataFrame, run_no: int, resumed: bool) -> DataFrame:
+def _store_chunks(
+    chunks: Table, files: DataFrame, kinds: Sequence[str], run_no: int, resumed: bool
+) -> DataFrame:
     """Read the files that have no chunk yet, and return each file's ``status`` and ``line_count``.
 
     A window's new chunk replaces its old one, and the chunks of other windows stay. Unless the run
@@ -194,7 +196,7 @@ def _store_chunks(chunks: Table, files: DataFrame, run_no: int, resumed: bool) -
     """
 
     def read(new_files: DataFrame) -> DataFrame:
-        return read_exports(new_files).withColumn("run_no", F.lit(run_no))
+        return read_exports(new_files, kinds).withColumn("run_no", F.lit(run_no))
 
     def verdicts() -> DataFrame:
         return chunks.read().groupBy(*_CHUNK, "status").agg(F.expr("count(line_no) AS line_count"))
@@ -213,11 +215,13 @@ def _store_chunks(chunks: Table, files: DataFrame, run_no: int, resumed: bool) -
     return verdicts().join(wanted, _CHUNK, "left_semi")
 
 
-def _lines_of(loaded: DataFrame, verdicts: DataFrame, chunks: Table, run_no: int) -> DataFrame:
+def _lines_of(loaded: DataFrame, plan: DataFrame, chunks: Table, run_no: int) -> DataFrame:
     """The lines of the chunks that the loads use, ordered so that one load's are read cheaply."""
-    used = verdicts.join(loaded, "load_id").where(f"used_fallback = ({_IS_WORKBOOK})")
+    windows = plan.join(loaded.where("NOT used_fallback"), "load_id", "left_semi")
+    workbooks = loaded.where("used_fallback").withColumn("window_label", F.lit(FALLBACK_LABEL))
+    used = windows.select(*WINDOW_KEY).union(workbooks.select(*WINDOW_KEY))
     return (
-        with_keys(chunks.read().where("status = 'ok'"), measured(used.select(*WINDOW_KEY)))
+        with_keys(chunks.read().where("status = 'ok'"), measured(used))
         .selectExpr(*WINDOW_KEY, *FIELDS, "extra", f"{run_no} AS run_no")
         .hint("rebalance", "load_id")
         .sortWithinPartitions("run_no", "load_id")
