@@ -89,7 +89,14 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) ->
 
 def number_in_ranges(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """``number_rows`` for groups that are known to be large. It reads the rows twice."""
-    ranged = store_in_ranges(rows, [*group, *order])
+    return number_stored_ranges(store_in_ranges(rows, [*group, *order]), group)
+
+
+def number_stored_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``number_rows`` for stored rows whose order is their ``_range``, then their ``_serial``.
+
+    A group's serials must be consecutive within a range. Only the ranges' counts are sorted.
+    """
     whole_group = Window.partitionBy(*group)
     rows_so_far = F.sum("_rows").over(whole_group.orderBy("_range"))
     offsets = (

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.ranking import number_rows
+from spendlens.operators.ranking import number_stored_ranges
 from spendlens.storage import files
+from spendlens.storage.scratch import materialize
 
 # Standard CSV that leaves text exactly as it is.
 _DIALECT = {
@@ -35,7 +36,9 @@ def write_exports(
     if files.exists(spark, path):
         raise FileExistsError(f"{path} exists already; export to a new folder")
     renamed = sorted_rows.withColumnsRenamed(dict(headers))
-    renamed.write.partitionBy("view_id").csv(path, emptyValue="", **_DIALECT)
+    # A session's limit on records would give several files the same part number.
+    writer = renamed.write.option("maxRecordsPerFile", 0).partitionBy("view_id")
+    writer.csv(path, emptyValue="", **_DIALECT)
 
     header = ",".join(name for name in renamed.columns if name != "view_id")
     written = set(files.list_names(spark, path))
@@ -50,14 +53,15 @@ def read_exports_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return records.selectExpr("view_id", "* EXCEPT (view_id)")
 
 
-def number_records(records: DataFrame, longest_export: int) -> DataFrame:
+def number_records(records: DataFrame) -> DataFrame:
     """Add each record's ``pos`` in its export, as the files have it, to ``read_exports_back``.
 
-    A file is read whole by one task, so its records get rising serial numbers.
+    A file is read whole by one task, so its records get consecutive serial numbers. The counts of
+    the files before it turn those into positions, and no record is sorted again.
     """
     places = {
-        "_part": F.expr(r"int(regexp_extract(_metadata.file_name, r'part-(\d+)', 1))"),
-        "_record": F.monotonically_increasing_id(),
+        "_range": F.expr(r"int(regexp_extract(_metadata.file_name, r'part-(\d+)', 1))"),
+        "_serial": F.monotonically_increasing_id(),
     }
-    numbered = number_rows(records.withColumns(places), ["view_id"], list(places), longest_export)
-    return numbered.drop("group_size", *places)
+    stored = materialize(records.withColumns(places))
+    return number_stored_ranges(stored, ["view_id"]).drop("group_size")

@@ -10,6 +10,7 @@ from spendlens import Drilldown, Explorer, FlagBrowser, Report, find_anomalies
 from spendlens.jobs.csv_exports import export_drilldowns
 from spendlens.plans import anomaly_views, drilldown, explorer, reports
 from spendlens.schema import FIELDS
+from spendlens.sources.csv_export import number_records, read_exports_back, write_exports
 from spendlens.sources.exports import read_exports, read_folder
 from spendlens.sources.inputs import input_ledger, read_input
 from tests.files import HEADER
@@ -156,6 +157,18 @@ def test_exports_are_standard_csv_in_order(spark, tmp_path, odd_dir, ledger, set
     assert_same_rows(exported, run_sql(odd_dir, drilldown.DRILLDOWN_EXPORT_CSV_SQL))
 
 
+def test_records_are_numbered_across_the_files_of_an_export(
+    spark, tmp_path, settings, nothing_is_small
+):
+    rows = spark.range(0, 500, numPartitions=12).selectExpr(
+        "id DIV 200 AS view_id", "id % 200 + 1 AS place", r"'two\nlines' AS note"
+    )
+    with settings({"spark.sql.files.maxRecordsPerFile": "7"}):
+        write_exports(rows, spark.range(4).toDF("view_id"), f"{tmp_path}/csv", {})
+    records = read_exports_back(spark, f"{tmp_path}/csv", "place bigint, note string")
+    assert_same_rows(number_records(records).select("view_id", "pos", "note"), tuples(rows))
+
+
 def test_an_unformatted_export_can_be_loaded_again(spark, tmp_path, ledger):
     Drilldown(ledger, parent_value="Lón").export(f"{tmp_path}/csv", format_amounts=False)
     loaded = read_exports(read_folder(spark, f"{tmp_path}/csv/view_id=0"))
