@@ -35,6 +35,7 @@ _MIN_WEIGHT = 1000
 _EMPTY_SLOT = np.iinfo(np.uint64).max
 _FRACTION_BITS = 40
 _MATRIX_CELLS = 4_000_000
+_TRACED_RANKS = 24
 
 
 def near_duplicates(
@@ -144,7 +145,7 @@ def super_minhash(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     and a set stops once its slots are all taken, because no later rank can win.
     """
     sizes = np.diff(offsets)
-    signatures = np.full((len(sizes), SIGNATURE_SLOTS), _EMPTY_SLOT)
+    signatures = np.full((len(sizes), SIGNATURE_SLOTS), _EMPTY_SLOT, np.uint64)
     unfinished = np.flatnonzero(sizes)
     signature_at = np.repeat(np.arange(len(sizes)) * SIGNATURE_SLOTS, sizes)
     shuffles = _Shuffles()
@@ -168,33 +169,41 @@ def super_minhash(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class _Shuffles:
     """A Fisher-Yates shuffle of the slots for each of many elements.
 
-    A large set is finished after one step, so the slots are only laid out for the second. That
-    keeps a very long text from taking a byte per slot and shingle.
+    Most sets are finished after a few steps, in which a slot is found by tracing the earlier swaps
+    back. Only the elements of small sets go on, and have their slots laid out at a byte each.
     """
 
     def __init__(self):
-        self.first_places = self.orders = self.starts = None
+        self.traced = []
+        self.orders = self.starts = None
 
     def swap(self, rank: int, places: np.ndarray) -> np.ndarray:
         """Bring the slot at each shuffle's place to ``rank``, and return those slots."""
-        if rank == 0:
-            self.first_places = places
-            return places
-        if rank == 1:
+        if rank < _TRACED_RANKS:
+            slots = places.astype(np.uint8)
+            self.traced.append(slots.copy())
+            for earlier in reversed(range(rank)):
+                slots[slots == self.traced[earlier]] = earlier
+            return slots
+        if rank == _TRACED_RANKS:
             self.orders = np.tile(np.arange(SIGNATURE_SLOTS, dtype=np.uint8), len(places))
             self.starts = np.arange(len(places)) * SIGNATURE_SLOTS
-            self.orders[self.starts + self.first_places] = 0
-        at = self.starts + places
-        slots, self.orders[at] = self.orders[at], self.orders[self.starts + rank]
-        return slots
+            for earlier, earlier_places in enumerate(self.traced):
+                self._swap_in_orders(earlier, earlier_places)
+        return self._swap_in_orders(rank, places)
 
     def keep(self, stays: np.ndarray) -> None:
         """Go on with only some of the shuffles."""
         if self.starts is None:
-            self.first_places = self.first_places[stays]
+            self.traced = [places[stays] for places in self.traced]
         else:
             self.starts = self.starts[stays]
 
+    def _swap_in_orders(self, rank: int, places: np.ndarray) -> np.ndarray:
+        at = self.starts + places
+        slots, self.orders[at] = self.orders[at], self.orders[self.starts + rank]
+        return slots
+
 
 def _odd_factors(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
