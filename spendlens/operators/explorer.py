@@ -4,11 +4,12 @@
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.amounts import signed_sums
+from spendlens.functions.amounts import add_signed_sums, signed_sums
 from spendlens.functions.formatting import format_amount, format_extra
 from spendlens.operators.names import repair_names
 from spendlens.operators.paging import locate_pages, page_lines
@@ -18,6 +19,7 @@ from spendlens.schema import FIELDS, NAME_FIELDS, PAID_SPAN
 from spendlens.storage.scratch import materialize
 
 PAGE_SIZE = 50
+CUBE_GROUPS_PER_TASK = 50_000
 
 _FILTERS = ["vendor", "buyer", "category", "year"]
 
@@ -139,22 +141,49 @@ def facet_counts(ledger: DataFrame, views: DataFrame, fixes: DataFrame) -> DataF
     return shown.select("view_id", "facet", "facet_value", "pos", "row_count", label.alias("label"))
 
 
+def _with_and_without(groups: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Repeat each group for every subset of the filters it has values for. The others turn null."""
+    for name in filters:
+        groups = (
+            groups.withColumn("is_set", F.explode(F.lit([True, False])))
+            .where(f"NOT is_set OR {name} IS NOT NULL")
+            .withColumn(name, F.expr(f"if(is_set, {name}, NULL)"))
+        )
+    return groups.drop("is_set")
+
+
 def totals_cube(ledger: DataFrame) -> DataFrame:
     """The explorer's totals for every combination of filters that has lines.
 
     ``filter_mask`` adds 8, 4, 2 and 1 for a filter on year, buyer, vendor and category. Lines are
     first reduced to their finest groups, so that only those are expanded sixteenfold.
+
+    Spark sizes a task by what it reads, not by what that expands to. So the groups are counted and
+    dealt into even slices of about ``CUBE_GROUPS_PER_TASK``. Each slice is added up by itself, and
+    a busy name then brings only one row per slice and year to the task that totals it.
     """
+    spark = ledger.sparkSession
     filters = ["year", *NAME_FIELDS]
-    finest = with_year(ledger).groupBy(*filters).agg(*signed_sums())
-    nothing = ledger.sparkSession.range(0, 1, numPartitions=1).selectExpr("0L AS row_count")
-    values_present = " + ".join(f"int({name} IS NOT NULL)" for name in filters)
-    return (
+    finest = materialize(with_year(ledger).groupBy(*filters).agg(*signed_sums()))
+    tasks = max(ceil(finest.count() / CUBE_GROUPS_PER_TASK), spark.sparkContext.defaultParallelism)
+    nothing = spark.range(0, 1, numPartitions=1).selectExpr("0L AS row_count")
+    slices = (
         finest.unionByName(nothing, allowMissingColumns=True)
-        .cube(*filters)
-        .agg(F.expr("int(15 - grouping_id()) AS filter_mask"), *map(F.expr, _totals()))
-        .where(f"bit_count(filter_mask) = {values_present}")
-        .selectExpr("filter_mask", "* EXCEPT (filter_mask)")
+        .withColumn("slice", F.pmod(F.hash(*filters), tasks))
+        .repartitionById(tasks, "slice")
+    )
+    yearly = (
+        _with_and_without(slices, NAME_FIELDS)
+        .groupBy("slice", *filters)
+        .agg(*add_signed_sums())
+        .repartition(tasks, *NAME_FIELDS)
+    )
+    mask = " + ".join(f"if({name} IS NULL, 0, {8 >> no})" for no, name in enumerate(filters))
+    return (
+        _with_and_without(yearly, ["year"])
+        .groupBy(*filters)
+        .agg(*map(F.expr, _totals()))
+        .selectExpr(f"{mask} AS filter_mask", "*")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens import Explorer, MonthlyLedger, find_anomalies, read_ledger, recorded_fetcher
 from spendlens.operators.availability import earliest_dates, window_manifest
+from spendlens.operators.explorer import totals_cube
 from spendlens.operators.names import damage_trials, follow_fixes, repair_names
 from spendlens.operators.ranking import number_rows, sort_in_ranges, top_rows
 from spendlens.operators.scopes import filter_ledger, match_views
@@ -90,6 +91,27 @@ def test_equal_rows_are_spread_over_tasks_and_still_numbered(spark, nothing_is_s
     assert sorted(tuples(numbered)) == list(enumerate(sorted(v for _, v in tuples(rows)), 1))
 
 
+@pytest.mark.parametrize("groups", [2_000, 6_000])
+def test_the_tasks_of_the_cube_do_not_grow_with_the_ledger(spark, monkeypatch, plan_of, groups):
+    monkeypatch.setattr("spendlens.operators.explorer.CUBE_GROUPS_PER_TASK", 150)
+    ledger = spark.range(groups).selectExpr(
+        "make_date(2020 + int(id % 3), 1, 1) AS paid_on",
+        "string(if(id % 2 = 0, 7, id)) AS buyer",
+        "string(id) AS vendor",
+        "string(id % 50) AS category",
+        "1D AS amount",
+    )
+    cube = totals_cube(ledger)
+    assert largest_partition(cube) <= 16 * 150
+    assert "ENSURE_REQUIREMENTS" not in plan_of(cube)
+
+
+def test_the_cube_adds_up_across_slices(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("spendlens.operators.explorer.CUBE_GROUPS_PER_TASK", 10)
+    query = explorer.explorer_totals_cube
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
 def sizes_of(rows):
     return rows.groupBy("value").agg(F.expr("count(*) AS line_count"))
 
